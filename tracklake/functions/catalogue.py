@@ -1,0 +1,75 @@
+"""Business rules of the catalogue: units, scales, labels and keys."""
+
+from tracklake.functions import exact
+from tracklake.functions.text import joined
+
+# The play count that scores 100 on the common popularity scale.
+PLAYS_FOR_TOP_SCORE = 20_000_000
+
+
+def duration_in_ms(duration: str, source: str) -> str:
+    """lastfm reports seconds, and no duration as 0; the others already report milliseconds."""
+    from_seconds = f"try_multiply(coalesce({duration}, 0), 1000L)"
+    return f"CASE WHEN {source} = 'lastfm' THEN {from_seconds} ELSE {duration} END"
+
+
+def duration_minutes(duration_ms: str) -> str:
+    return f"cast(round(cast({duration_ms} AS decimal(20, 0)) / 60000, 2) AS double)"
+
+
+def release_date(text: str) -> str:
+    """A year, month or day as the first date that it covers; null for any other text."""
+    return (
+        rf"CASE WHEN {text} RLIKE r'^(?!0000)\d{{4}}(-\d\d){{0,2}}\z' "
+        f"THEN try_cast({text} AS date) END"
+    )
+
+
+def popularity_score(popularity: str, source: str) -> str:
+    """The provider's own score. lastfm has none: its popularity is a play count."""
+    return f"CASE WHEN {source} IS DISTINCT FROM 'lastfm' THEN {popularity} END"
+
+
+def popularity_normalised(score: str, plays: str) -> str:
+    """The provider's score or, without one, the plays on a logarithmic scale up to 100."""
+    scaled = f"100 * ln(greatest({plays}, 1) + 1D) / ln({PLAYS_FOR_TOP_SCORE})"
+    return f"coalesce(cast({score} AS double), least(round({scaled}), 100D))"
+
+
+def genres_text(genres: str) -> str:
+    return joined(genres, ", ")
+
+
+def primary_genre(genres: str) -> str:
+    return f"CASE WHEN get({genres}, 0) != '' THEN get({genres}, 0) ELSE 'Unknown' END"
+
+
+def mode_label(mode: str) -> str:
+    return f"decode({mode}, 1, 'Major', 0, 'Minor', 'Unknown')"
+
+
+def content_hash(*values: str) -> str:
+    """MD5 of the values joined by ``|``, a null being empty text."""
+    texts = ", ".join(f"cast({value} AS string)" for value in values)
+    return f"md5({joined(f'array({texts})', '|')})"
+
+
+def mood_score(energy: str, valence: str) -> str:
+    return exact.midpoint(energy, valence, 3)
+
+
+def _band(value: str, upper_bounds: dict[str, int], above: str, missing: str) -> str:
+    bands = " ".join(f"WHEN {value} < {top} THEN '{label}'" for label, top in upper_bounds.items())
+    return f"CASE WHEN {value} IS NULL THEN '{missing}' {bands} ELSE '{above}' END"
+
+
+def era_bucket(year: str) -> str:
+    # Each era's label, with the first year after it.
+    eras = {"Classic (pre-1990)": 1990, "90s": 2000, "2000s": 2010, "2010s": 2020}
+    return _band(year, eras, above="Recent (2020+)", missing="Unknown Era")
+
+
+def tempo_category(bpm: str) -> str:
+    # Each tempo class's label, with the first tempo above it.
+    classes = {"Slow": 70, "Moderate": 120, "Fast": 160}
+    return _band(bpm, classes, above="Very Fast", missing="No Data")

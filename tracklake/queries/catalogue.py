@@ -1,0 +1,72 @@
+"""The models over a folder of input tables, and scratch storage for the queries that write."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import astuple
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from tracklake.models import dimension, fact
+from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
+from tracklake.plans.warehouse import Layers, Warehouse
+from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS
+from tracklake.sources.inputs import Inputs
+from tracklake.sources.raw import RawLayer
+from tracklake.sources.scratch import new_folder
+from tracklake.sources.tables import SnapshotTable
+
+
+class Catalogue(Inputs):
+    """Input tables with the models over them as lazy frames."""
+
+    @cached_property
+    def tracks(self) -> DataFrame:
+        return STG_TRACKS.latest(self.raw(TRACKS))
+
+    @cached_property
+    def artists(self) -> DataFrame:
+        return STG_ARTISTS.latest(self.raw(ARTISTS))
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return STG_AUDIO_FEATURES.latest(self.raw(AUDIO_FEATURES))
+
+    @cached_property
+    def daily_tracks(self) -> DataFrame:
+        return STG_TRACKS.daily(self.raw(TRACKS))
+
+    @cached_property
+    def first_dimension(self) -> DataFrame:
+        return dimension.snapshot(self.artists)
+
+    @cached_property
+    def artist_history(self) -> DataFrame:
+        return dimension.history(STG_ARTISTS.daily(self.raw(ARTISTS)))
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return fact.build(self.tracks, self.features, self.first_dimension)
+
+    def scratch_table(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, new_folder(self.spark, name))
+
+    def scratch_raw_layer(self) -> RawLayer:
+        """A writable copy of the raw tables."""
+        layer = RawLayer(self.spark, new_folder(self.spark, "raw"))
+        layer.restore(self.raw_tables())
+        return layer
+
+    @contextmanager
+    def scratch_warehouse(self) -> Iterator[Warehouse]:
+        """A warehouse that starts with the raw tables. Its files outlast its catalog entries."""
+        token = uuid.uuid4().hex
+        layers = Layers(*(f"{layer}_{token}" for layer in astuple(Layers())))
+        try:
+            warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"), layers)
+            warehouse.raw.restore(self.raw_tables())
+            yield warehouse
+        finally:
+            for database in astuple(layers):
+                self.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
