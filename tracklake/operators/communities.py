@@ -9,7 +9,7 @@ propagation, this does not let one hub swallow the graph: a heavy community is a
 from pyspark.sql import DataFrame
 
 from tracklake.operators.frames import derive, summarise
-from tracklake.operators.graphs import both_ways, final_labels, relabel
+from tracklake.operators.graphs import both_ways, relabel
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import first_per_key
 from tracklake.sources.scratch import checkpoint, materialise
@@ -35,12 +35,13 @@ def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-
     """
     links = materialise(both_ways(edges))
     total = links.selectExpr("coalesce(sum(weight), 1)").first()[0]
-    passes = [links.selectExpr("source AS node", "source AS label").distinct()]
+    labels = links.selectExpr("source AS node", "source AS label").distinct()
     while True:
         wishes = checkpoint(_wishes(links, total, resolution))
         if wishes.selectExpr("coalesce(sum(gain), 0)").first()[0] <= min_gain:
-            return final_labels(passes)
+            return labels.select("node", "label")
         # A community waits if its pick is about to move itself.
-        passes.append(lookup(wishes, wishes.selectExpr("node AS label"), ["label"], "left_anti"))
-        merged = relabel(links, passes[-1], "source", "target")
+        moves = lookup(wishes, wishes.selectExpr("node AS label"), ["label"], "left_anti")
+        labels = relabel(labels, moves, "label")
+        merged = relabel(links, moves, "source", "target")
         links = materialise(summarise(merged, ["source", "target"], weight="sum(weight)"))

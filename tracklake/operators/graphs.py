@@ -19,7 +19,8 @@ _STEPS_PER_CHECKPOINT = 8
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge in both directions, with its other columns."""
     turned = "array(struct(source, target), struct(target AS source, source AS target))"
-    return edges.selectExpr(f"inline({turned})", *(set(edges.columns) - {"source", "target"}))
+    others = [name for name in edges.columns if name not in ("source", "target")]
+    return edges.selectExpr(f"inline({turned})", *others)
 
 
 def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -31,7 +32,7 @@ def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def final_labels(passes: list[DataFrame]) -> DataFrame:
+def _final_labels(passes: list[DataFrame]) -> DataFrame:
     """Follow the first pass's labels through all later passes, joining the smallest ones first."""
     labels = passes[-1]
     for earlier in reversed(passes[:-1]):
@@ -53,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         edges = materialise(ends.distinct())
         if passes and edges.isEmpty():
-            return final_labels(passes)
+            return _final_labels(passes)
         first = ", ".join(
             f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("source", "target")
         )

@@ -72,13 +72,16 @@ def load_deliveries(
     verdicts = sorted(audited.collect())
     chosen = inspected.join(audited.where("chosen"), deliveries.DELIVERY_KEY, "left_semi")
     counts = summarise(chosen, ["entity", "run_date"], records="sum(records)").collect()
+    refused = [(each.run_date, _complaint(each)) for each in verdicts if not each.loadable]
+    if day and not verdicts:
+        refused = [(day, "nothing was delivered")]
     rows = deliveries.flatten(files, inspected)
     return _replace(
         raw,
         rows={entity: rows.where(F.col("entity") == entity.name) for entity in ENTITIES},
         days=sorted({verdict.run_date for verdict in verdicts if verdict.chosen}.union(clear)),
         counts={(row.entity, row.run_date): row.records for row in counts},
-        refused=[(each.run_date, _complaint(each)) for each in verdicts if not each.loadable],
+        refused=refused,
     )
 
 
@@ -121,6 +124,14 @@ def load_landed(
     )
 
 
+def load_folder(raw: RawLayer, folder: str, day: date | None = None) -> LoadReport:
+    """Load a landing zone or, if the folder is none, its ``<entity>/<day>/*.json`` array files."""
+    zone = LandingZone(raw.spark, folder)
+    if any(zone.days(entity) for entity in ENTITIES):
+        return load_landed(raw, zone, day)
+    return load_deliveries(raw, deliveries.read_folder(raw.spark, folder, day), day)
+
+
 def load_responses(raw: RawLayer, responses: DataFrame) -> Extraction:
     """Extract all providers and load their records without landing them.
 

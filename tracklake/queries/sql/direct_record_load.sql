@@ -1,18 +1,3 @@
-WITH records AS (
-    SELECT run_date, source, 'tracks' AS entity, track_id AS id FROM placeholder_features
-    UNION ALL SELECT run_date, source, 'tracks', track_id FROM spotify_tracks
-    UNION ALL SELECT run_date, source, 'artists', artist_id FROM lastfm_artists
-    UNION ALL SELECT run_date, source, 'artists', artist_id FROM deezer_artists
-    UNION ALL SELECT run_date, source, 'artists', artist_id FROM spotify_artists
-    UNION ALL SELECT run_date, source, 'audio_features', track_id FROM placeholder_features
-    UNION ALL SELECT run_date, source, 'audio_features', track_id FROM spotify_features
-),
-captures AS (SELECT run_date, max(fetched_at) AS loaded_at FROM api_responses GROUP BY ALL)
 SELECT * FROM stored_days WHERE run_date NOT IN (SELECT run_date FROM provider_extract WHERE landed)
 UNION ALL
-SELECT entity, run_date, count(*), count(DISTINCT id), max(loaded_at)
-FROM records
-JOIN provider_extract USING (run_date, source)
-JOIN captures USING (run_date)
-WHERE landed
-GROUP BY ALL
+SELECT entity, run_date, count(*), count(DISTINCT id), max(loaded_at) FROM extracted_rows GROUP BY ALL

@@ -4,6 +4,8 @@ A delivery is one extraction of a day, meant to hold all three entities. Its fil
 ``file_id``, ``entity``, ``run_date``, ``delivery``, ``landed_at`` and ``content``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ ELEMENTS = json_values.parse("content", "array<variant>")
 _ENTITY_NAMES = sorted(entity.name for entity in ENTITIES)
 
 
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_folder(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """The files ``<root>/<entity>/<day>/*.json`` as one delivery per day, ordered by name."""
-    found = spark.read.format("binaryFile").load(f"{root}/*/????-??-??/*.json")
+    found = spark.read.format("binaryFile").load(f"{root}/*/{day or '????-??-??'}/*.json")
     files = found.selectExpr(
         "path AS file_path",
         "split_part(path, '/', -3) AS entity",
