@@ -49,4 +49,4 @@ def layers():
 
 @pytest.fixture
 def warehouse(spark, tmp_path, layers):
-    return Warehouse(spark, str(tmp_path / "warehouse"), layers)
+    return Warehouse(spark, str(tmp_path / "the warehouse"), layers)

@@ -33,7 +33,11 @@ def test_streaks_and_churn_count_loads_not_calendar_days(spark):
     sightings = table(spark, "track_id string, run_date date", rows)
     assert_rows(
         trends.streaks(sightings).drop("first_seen", "last_seen"),
-        [("steady", 5, 1, 5, june(1), 5), ("twice", 4, 2, 2, june(1), 2), ("gone", 1, 1, 1, june(2), 0)],
+        [
+            ("steady", 5, 1, 5, june(1), 5),
+            ("twice", 4, 2, 2, june(1), 2),
+            ("gone", 1, 1, 1, june(2), 0),
+        ],
     )
     assert_rows(
         trends.churn(sightings),
@@ -62,7 +66,11 @@ def test_songs_match_by_the_closest_duration_then_by_none(spark):
         ("untitled", "deezer", "", 100_000),
     ]
     raw = [
-        raw_row(track(key, source=source, track_name=title, duration_ms=length, primary_artist_name="Nova"))
+        raw_row(
+            track(
+                key, source=source, track_name=title, duration_ms=length, primary_artist_name="Nova"
+            )
+        )
         for key, source, title, length in songs
     ]
     matched = matching.borrow_features(
@@ -91,7 +99,9 @@ def test_catalogue_size_is_within_five_percent(spark, data_dir, duck):
             for span, days in [("7d", 6), ("to_date", 10_000)]:
                 start = row.run_date - timedelta(days)
                 seen = {s[column] for s in sightings if start <= s["run_date"] <= row.run_date}
-                assert row[f"{counted}_{span}"] == pytest.approx(len(seen - {None}), rel=0.05, abs=2)
+                assert row[f"{counted}_{span}"] == pytest.approx(
+                    len(seen - {None}), rel=0.05, abs=2
+                )
 
 
 def test_daily_sketches_are_added_and_replaced_without_the_older_rows(spark, tmp_path):
@@ -99,7 +109,9 @@ def test_daily_sketches_are_added_and_replaced_without_the_older_rows(spark, tmp
     size = CatalogueSize(spark, str(tmp_path))
     size.add_days(table(spark, schema, [(june(1), "", None), (june(7), "wrong", "wrong")]))
     size.add_days(table(spark, schema, [(june(7), "b", "nova"), (june(8), "b", "")]))
-    assert_rows(size.estimates(), [(june(1), 1, 1, 0, 0), (june(7), 2, 2, 1, 1), (june(8), 1, 2, 2, 2)])
+    assert_rows(
+        size.estimates(), [(june(1), 1, 1, 0, 0), (june(7), 2, 2, 1, 1), (june(8), 1, 2, 2, 2)]
+    )
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, duck):
@@ -120,7 +132,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, duck):
 def test_similar_tracks_are_nearly_all_the_nearest(spark, data_dir, vectors):
     found = learned.similar_sounding_tracks(spark, data_dir).toPandas()
     points = vectors.to_numpy()
-    fifth = pd.Series([np.sort(np.linalg.norm(points - p, axis=1))[5] for p in points], vectors.index)
+    fifth = pd.Series(
+        [np.sort(np.linalg.norm(points - p, axis=1))[5] for p in points], vectors.index
+    )
     assert len(found) == 5 * len(vectors)
     assert (found.distance <= found.track_id.map(fifth) + 1e-9).mean() >= 0.9
 
@@ -135,9 +149,13 @@ def lloyd_cost(points, seed):
 
 
 def test_clusters_are_tight_and_repeatable(spark, data_dir, vectors):
-    found = learned.audio_clusters(spark, data_dir).toPandas().set_index("track_id").loc[vectors.index]
+    found = learned.audio_clusters(
+        spark, data_dir
+    ).toPandas().set_index("track_id").loc[vectors.index]
     points = vectors.to_numpy()
-    gaps = np.linalg.norm(points[:, None] - vectors.groupby(found.cluster_id).mean().to_numpy(), axis=2)
+    gaps = np.linalg.norm(
+        points[:, None] - vectors.groupby(found.cluster_id).mean().to_numpy(), axis=2
+    )
     sizes = list(np.bincount(found.cluster_id))
     assert len(sizes) == 8 and sizes == sorted(sizes, reverse=True)
     assert np.allclose(found.distance, gaps[np.arange(len(points)), found.cluster_id])
@@ -183,12 +201,16 @@ def test_models_cope_with_one_training_track_or_none(spark, ids, genre, score):
         [(key, "pop", 40, None, None) for key in ids],
     )
     flat = tracks.selectExpr("track_id", *(f"0D AS {name}" for name in sound.Z_COLUMNS))
-    assert {row.predicted_genre for row in learning.classify_genres(tracks, flat).collect()} == {genre}
-    assert {row.predicted_score for row in learning.predict_popularity(tracks, flat).collect()} == {score}
+    assert {
+        row.predicted_genre for row in learning.classify_genres(tracks, flat).collect()
+    } == {genre}
+    assert {
+        row.predicted_score for row in learning.predict_popularity(tracks, flat).collect()
+    } == {score}
 
 
 def test_the_forecast_beats_the_last_count(spark, data_dir):
-    found = learned.play_count_forecast(spark, data_dir).toPandas().dropna(subset="actual_plays")
+    found = estimated.play_count_forecast(spark, data_dir).toPandas().dropna(subset="actual_plays")
 
     def error(predicted):
         return ((predicted - found.actual_plays).abs() / found.actual_plays).median()
@@ -197,7 +219,11 @@ def test_the_forecast_beats_the_last_count(spark, data_dir):
 
 
 def test_the_forecast_ignores_the_day_that_it_predicts(spark):
-    histories = {"a": {1: 10, 2: 20, 5: 50, 9: 1}, "b": {1: 10, 2: 20, 5: 50}, "short": {1: 5, 2: 0, 5: 9}}
+    histories = {
+        "a": {1: 10, 2: 20, 5: 50, 9: 1},
+        "b": {1: 10, 2: 20, 5: 50},
+        "short": {1: 5, 2: 0, 5: 9},
+    }
     rows = [
         raw_row(track(key, source="lastfm", popularity=plays), day)
         for key, history in histories.items()
@@ -217,7 +243,9 @@ def test_recommendations_are_valid_and_beat_the_most_listed_tracks(spark):
     lists["deezer", "large"] = {f"d{k}" for k in range(40)}
     lists["deezer", "small"] = {"x", "y", "z"}
     hidden = {
-        key: min(held, key=lambda t: md5(f"{key[1]}|{t}")) for key, held in lists.items() if len(held) >= 5
+        key: min(
+            held, key=lambda t: md5(f"{key[1]}|{t}")
+        ) for key, held in lists.items() if len(held) >= 5
     }
     remaining = {key: held - {hidden.get(key)} for key, held in lists.items()}
     listings = Counter((key[0], t) for key, held in remaining.items() for t in held)
@@ -233,7 +261,9 @@ def test_recommendations_are_valid_and_beat_the_most_listed_tracks(spark):
 
     hits = Counter()
     for key, secret in hidden.items():
-        candidates = [t for provider, t in by_popularity if provider == key[0] and t not in remaining[key]]
+        candidates = [
+            t for provider, t in by_popularity if provider == key[0] and t not in remaining[key]
+        ]
         assert len(set(picks[key]) & set(candidates)) == len(picks[key]) == min(10, len(candidates))
         hits.update(learned=secret in picks[key], popular=secret in candidates[:10])
     assert hits["learned"] > 3 * hits["popular"]

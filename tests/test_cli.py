@@ -12,9 +12,18 @@ def test_from_responses_to_sql_step_by_step(spark, tmp_path, layers):
     captured = responses(spark, lastfm_day(1, ["a", "b"]) + lastfm_day(2, ["c"])[:1])
     captured.write.parquet(f"{tmp_path}/api_responses.parquet")
     data, landing = ["--data", str(tmp_path)], ["--folder", f"{tmp_path}/landing"]
-    target = ["--warehouse", f"{tmp_path}/warehouse", "--layers", layers.raw, layers.staging, layers.marts]
+    target = [
+        "--warehouse",
+        f"{tmp_path}/warehouse",
+        "--layers",
+        layers.raw,
+        layers.staging,
+        layers.marts,
+    ]
     stricter = tmp_path / "rules.json"
-    stricter.write_text(json.dumps([{"rule": "not_null", "model": "stg_tracks", "column": "album_id"}]))
+    stricter.write_text(
+        json.dumps([{"rule": "not_null", "model": "stg_tracks", "column": "album_id"}])
+    )
 
     assert main(["extract", *data, *landing, "--day", "2024-06-02"]) == Exit.REFUSED
     assert main(["extract", *data, *landing, "--day", "2024-06-01"]) == Exit.OK

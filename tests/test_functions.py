@@ -68,6 +68,18 @@ def test_readers(spark, read, cases):
     check(spark, read("parse_json(x)"), "string", cases)
 
 
+@pytest.mark.parametrize("kind", json_values.READERS)
+def test_the_fast_record_parser_agrees_with_the_readers(spark, kind):
+    scalars = ["null", "true", "0", "-7", "5.0", "1.5", "1e3", "1e-9", "1e999", str(2**63), "{}"]
+    texts = ["", "a|b", "true", "1.5", "12", "NaN", "[x]", "2024-02-29", "2024-2-9", "2024"]
+    values = [*scalars, *map(json.dumps, texts)]
+    values += ["[]", *(f'["a", {value}]' for value in values)]
+    records = [f'{{"other": "plain", "v": {value}}}' for value in values]
+    fast = json_values.parse_record("x", {"other": "string", "v": kind}) + ".v"
+    slow = json_values.READERS[kind]("parse_json(x)")
+    assert evaluate(spark, fast, "string", records) == evaluate(spark, slow, "string", values)
+
+
 def test_only_one_whole_object_is_parsed(spark):
     value = json_values.as_text(json_values.parse_keys("x", ["a", "b"]) + ".a")
     broken = [
@@ -123,7 +135,9 @@ def test_validity_agrees_with_pythons_parser(spark, texts):
             catalogue.release_date("x"),
             "string",
             {"2015": date(2015, 1, 1), "1999-07": date(1999, 7, 1), "2021-03-05": date(2021, 3, 5)}
-            | dict.fromkeys(["2020-02-30", "", "unknown", "0000", "0000-00-00", "2020-1", "2020\n"]),
+            | dict.fromkeys(
+                ["2020-02-30", "", "unknown", "0000", "0000-00-00", "2020-1", "2020\n"]
+            ),
         ),
         (
             catalogue.popularity_normalised("NULL", "x"),
@@ -154,17 +168,27 @@ def test_validity_agrees_with_pythons_parser(spark, texts):
             "double",
             {69.9: "Slow", 70: "Moderate", 120: "Fast", 160: "Very Fast", None: "No Data"},
         ),
-        (catalogue.mode_label("x"), "bigint", {1: "Major", 0: "Minor", 2: "Unknown", None: "Unknown"}),
+        (
+            catalogue.mode_label("x"),
+            "bigint",
+            {1: "Major", 0: "Minor", 2: "Unknown", None: "Unknown"},
+        ),
         (
             text.name_key("x"),
             "string",
             {" NOVA ": "nova", "\tÉ  a": "\té  a", "İ": "İ".lower(), "ΟΔΟΣ": "οδος"},
         ),
         (text.strip("x"), "string", {" \t a  b　\n": "a  b", " ": ""}),
-        (catalogue.content_hash("'nova'", "x", "80L", "1000L"), "string",
-         {"pop, rock": "c1692bcb49f2b0c7a22a664f8ea58c01"}),
-        (catalogue.content_hash("'echo'", "x", "0L", "0L"), "string",
-         dict.fromkeys(["", None], "5799fe442a119b3d0afe67bbe41c85ee")),
+        (
+            catalogue.content_hash("'nova'", "x", "80L", "1000L"),
+            "string",
+            {"pop, rock": "c1692bcb49f2b0c7a22a664f8ea58c01"},
+        ),
+        (
+            catalogue.content_hash("'echo'", "x", "0L", "0L"),
+            "string",
+            dict.fromkeys(["", None], "5799fe442a119b3d0afe67bbe41c85ee"),
+        ),
     ],
     ids=lambda value: "",
 )
@@ -191,5 +215,7 @@ def test_means_round_ties_away_from_zero(spark, values, mean):
 
 def test_literals_and_identifiers_survive_quoting(spark):
     awkward = "rock 'n' roll \\ `x`"
-    row = spark.range(1).selectExpr(f"{text.literal(awkward)} AS {text.identifier(awkward)}").first()
+    row = spark.range(1).selectExpr(
+        f"{text.literal(awkward)} AS {text.identifier(awkward)}"
+    ).first()
     assert row.asDict() == {awkward: awkward}

@@ -24,10 +24,16 @@ from tracklake.models import dimension, fact
 from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.operators.upsert import label_changes
 from tracklake.operators.versions import build_versions, merge_versions
-from tracklake.plans.incremental import IncrementalFact, merge_artists, merge_deliveries, upsert_into
+from tracklake.plans.incremental import (
+    IncrementalFact,
+    LatestRecords,
+    merge_artists,
+    merge_deliveries,
+)
 from tracklake.queries import history
 from tracklake.queries.expected import expected_sql
 from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS
+from tracklake.sources.raw import DayLoad, RawLayer
 from tracklake.sources.tables import SnapshotTable
 
 SNAPSHOT = "id int, valid_from date, content string"
@@ -67,15 +73,21 @@ def test_merging_follows_the_rules_for_every_short_sequence_of_snapshots(spark):
 
 def test_a_rebuilt_history_equals_merging_day_by_day(spark):
     counts = {1: 80, 2: 80, 3: 81, 4: 80, 6: None}
-    rows = [raw_row(artist("Nova", popularity=n, image_url=f"day {d}"), d) for d, n in counts.items()]
+    rows = [
+        raw_row(artist("Nova", popularity=n, image_url=f"day {d}"), d) for d, n in counts.items()
+    ]
     daily = STG_ARTISTS.daily(raw_table(spark, rows))
     rebuilt = dimension.history(daily)
     merged = rebuilt.limit(0)
     for day in counts:
-        merged = dimension.merge(merged, dimension.snapshot(daily.where(daily.run_date == june(day))))
+        merged = dimension.merge(
+            merged, dimension.snapshot(daily.where(daily.run_date == june(day)))
+        )
     assert_same(merged, rebuilt)
     for day, known in {0: [], 2: [(80, "day 1")], 3: [(81, "day 3")], 5: [(80, "day 4")]}.items():
-        assert_rows(dimension.as_of(rebuilt, june(day)).select("listener_count", "image_url"), known)
+        assert_rows(
+            dimension.as_of(rebuilt, june(day)).select("listener_count", "image_url"), known
+        )
 
 
 def snapshot_of(spark, day, *records):
@@ -89,7 +101,9 @@ def test_changes_name_the_fields_that_differ(spark):
         spark, 2, artist("SAME", image_url="new"), artist("Grown", followers=0), artist("Fresh")
     )
     assert_rows(
-        dimension.changes(stored, incoming).select("artist_name_key", "change_type", "changed_fields"),
+        dimension.changes(stored, incoming).select(
+            "artist_name_key", "change_type", "changed_fields"
+        ),
         [("grown", "changed", "follower_count"), ("fresh", "new", None)],
     )
 
@@ -152,16 +166,37 @@ def test_the_sample_deliveries_are_merged_rule_by_rule(spark, data_dir, duck):
 
 def test_an_upsert_replaces_whole_rows_and_a_failed_one_changes_nothing(spark, tmp_path):
     stored = SnapshotTable(spark, str(tmp_path))
-    upsert_into(stored, table(spark, "id int, v string", [(1, "kept"), (2, "old")]), ["id"])
+    stored.upsert(table(spark, "id int, v string", [(1, "kept"), (2, "old")]), ["id"])
     incoming = table(spark, "id int, v string", [(2, None), (3, "new")])
     with pytest.raises(Exception, match="lost"):
-        upsert_into(stored, incoming.where("raise_error('lost') IS NULL"), ["id"])
+        stored.upsert(incoming.where("raise_error('lost') IS NULL"), ["id"])
     assert_rows(stored.read(), [(1, "kept"), (2, "old")])
     for _ in range(4):
-        assert_rows(upsert_into(stored, incoming, ["id"]), [(1, "kept"), (2, None), (3, "new")])
+        assert_rows(stored.upsert(incoming, ["id"]), [(1, "kept"), (2, None), (3, "new")])
     assert len(list(tmp_path.glob("copy-*"))) == stored.copies
 
 
+def test_stored_staging_parses_only_new_days_until_an_old_one_is_replaced(spark, tmp_path):
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    stored = LatestRecords(SnapshotTable(spark, str(tmp_path / "staged")), STG_TRACKS)
+
+    def load_and_follow(day, *track_ids):
+        rows = [raw_row(track(track_id, popularity=day), day) for track_id in track_ids]
+        raw.replace_days({TRACKS: DayLoad(raw_table(spark, rows), {june(day): len(rows)})})
+        return dict(stored.follow(raw).select("track_id", "play_count").collect())
+
+    assert load_and_follow(1, "a", "b") == {"a": 1, "b": 1}
+    first_day = list(tmp_path.glob("raw/tracks/*/*.parquet"))
+    contents = [file.read_bytes() for file in first_day]
+    for file in first_day:
+        file.write_bytes(b"unreadable on purpose")
+    assert load_and_follow(2, "b", "c") == {"a": 1, "b": 2, "c": 2}
+    for file, content in zip(first_day, contents):
+        file.write_bytes(content)
+    assert load_and_follow(2, "c") == {"a": 1, "b": 1, "c": 2}
+    assert load_and_follow(1) == {"c": 2}
+
+
 def test_artist_and_feature_changes_reach_tracks_without_a_new_row(spark, tmp_path):
     names = ["untouched", "new artist", "new sound", "stale"]
     old = {
@@ -180,7 +215,8 @@ def test_artist_and_feature_changes_reach_tracks_without_a_new_row(spark, tmp_pa
     stored = IncrementalFact(spark, str(tmp_path))
     before = stored.merge({entity: raw_table(spark, rows) for entity, rows in old.items()})
     after = stored.merge({entity: raw_table(spark, rows) for entity, rows in new.items()})
-    assert dict(label_changes(before, after, ["track_id"]).select("track_id", "action").collect()) == {
+    actions = label_changes(before, after, ["track_id"]).select("track_id", "action")
+    assert dict(actions.collect()) == {
         "untouched": "unchanged",
         "stale": "unchanged",
         "new artist": "updated",
@@ -204,6 +240,8 @@ def test_the_merged_sample_fact_equals_a_rebuild(spark, data_dir, duck):
     rebuilt = expected(duck, "fct_audio_features")
     for row in rebuilt:
         before = stored.get(row["track_id"])
-        row["action"] = "inserted" if before is None else "unchanged" if before == row else "updated"
+        row[
+            "action"
+        ] = "inserted" if before is None else "unchanged" if before == row else "updated"
     merged = history.fact_incremental_merge(spark, data_dir)
     assert_rows(merged, [[row[name] for name in merged.columns] for row in rebuilt])

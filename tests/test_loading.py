@@ -68,12 +68,18 @@ def test_the_best_delivery_replaces_its_day_even_by_nothing(spark, raw):
     assert ids_by_day(raw, ARTISTS) == {2: ["old"], 3: ["old"]}
     assert report.failed_days == [june(2), june(3)]
     assert_rows(
-        raw.read(TRACKS, [june(1)]).select("ordinal", "loaded_at"), [(n, at(1, 23)) for n in range(3)]
+        raw.read(TRACKS, [june(1)]).select("ordinal", "loaded_at"),
+        [(n, at(1, 23)) for n in range(3)],
     )
 
 
 def test_a_folder_of_json_arrays_loads_one_day(raw, tmp_path):
-    contents = {"tracks/b": [track("é")], "tracks/a": [track("a")], "artists/a": [], "audio_features/a": []}
+    contents = {
+        "tracks/b": [track("é")],
+        "tracks/a": [track("a")],
+        "artists/a": [],
+        "audio_features/a": [],
+    }
     for day in (1, 2):
         for name, records in contents.items():
             entity, stem = name.split("/")
@@ -82,6 +88,16 @@ def test_a_folder_of_json_arrays_loads_one_day(raw, tmp_path):
             file.write_text(json.dumps(records, indent=2, ensure_ascii=False), encoding="utf-8")
     load.load_folder(raw, str(tmp_path / "arrays"), june(2))
     assert ids_by_day(raw, TRACKS) == {1: ["old"], 2: ["a", "é"], 3: ["old"]}
+    assert load.load_folder(raw, str(tmp_path / "arrays"), june(3)).failed_days == [june(3)]
+
+
+def test_an_archived_day_replays_even_if_it_lacks_an_entity(spark, raw, tmp_path):
+    tables = dict.fromkeys(ENTITIES, raw_table(spark, []))
+    tables[TRACKS] = raw_table(spark, [raw_row(track("b"), 2), raw_row(track("a"), 2)])
+    archive.export_all(tables, LandingZone(spark, str(tmp_path / "archive")))
+    load.load_folder(raw, str(tmp_path / "archive"))
+    assert ids_by_day(raw, TRACKS) == {1: ["old"], 2: ["b", "a"], 3: ["old"]}
+    assert ids_by_day(raw, ARTISTS) == {1: ["old"], 3: ["old"]}
 
 
 def test_extraction_replaces_only_the_days_it_accepts(spark, raw, tmp_path):
@@ -114,7 +130,9 @@ def test_providers_are_loaded_together_and_refused_alone(spark, raw):
         response("deezer chart_tracks", {"data": []}, 5, day=3),
     ]
     extraction = load.load_responses(raw, responses(spark, rows))
-    assert [(day.run_date.day, day.unique_tracks) for day in extraction.refused] == [(2, 49), (3, 0)]
+    assert [
+        (day.run_date.day, day.unique_tracks) for day in extraction.refused
+    ] == [(2, 49), (3, 0)]
     assert ids_by_day(raw, TRACKS) == {
         1: ["s", *map(str, range(1, 51)), "lfm:echo:l"],
         2: ["lfm:echo:l"],

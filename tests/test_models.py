@@ -6,7 +6,7 @@ from tests.support import artist, assert_rows, assert_same, at, june, raw_row, r
 from tracklake.models import dimension, fact, mart
 from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.operators.frames import derive
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint
 
 TRACK_FIELDS = ("source", "primary_artist_name", "popularity", "duration_ms", "release_date")
 TRACKS = [
@@ -67,7 +67,9 @@ def test_fact(small_fact):
 def test_mart_covers_only_the_newest_day(small_fact):
     trends = checkpoint(mart.build(small_fact))
     assert_rows(
-        trends.select("agg_type", "dimension_value", "track_count", "total_plays", "avg_popularity"),
+        trends.select(
+            "agg_type", "dimension_value", "track_count", "total_plays", "avg_popularity"
+        ),
         [
             ("top_artists", "Echo", 1, 1_000_000, 82.0),
             ("top_artists", "Ghost", 1, 850_000, 850_000.0),

@@ -55,7 +55,9 @@ def test_deduplication_shrinks_a_hot_key_before_the_shuffle(cluster_like):
 
 
 def test_numbering_is_gapless_across_slices(cluster_like):
-    rows = cluster_like.range(3000).selectExpr("id", "if(id < 2000, 0, id % 7) AS day", "id % 4 AS size")
+    rows = cluster_like.range(3000).selectExpr(
+        "id", "if(id < 2000, 0, id % 7) AS day", "id % 4 AS size"
+    )
     numbers, offsets, totals = [], [], defaultdict(Counter)
     for row in rows.collect():
         numbers.append((*row, totals[row.day]["rows"] + 1))
@@ -87,7 +89,11 @@ def test_best_partners_equal_brute_force(spark, monkeypatch):
 
     def ranking(member):
         scores = [
-            (other, len(held[member] & theirs), len(held[member] & theirs) / len(held[member] | theirs))
+            (
+                other,
+                len(held[member] & theirs),
+                len(held[member] & theirs) / len(held[member] | theirs),
+            )
             for other, theirs in held.items()
             if other != member and held[member] & theirs
         ]
@@ -141,7 +147,9 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 def test_hops_follow_directions_and_prefer_the_smallest_origin(spark):
     chain = [(f"n{n}", f"n{n + 1}") for n in range(1, 20)]
     edges = [("b", "n1"), ("c", "n1"), ("a", "b"), ("n20", "a"), ("upstream", "a"), *chain]
-    reached = graphs.shortest_hops(table(spark, EDGES, edges), table(spark, "node string", zip("abc")))
+    reached = graphs.shortest_hops(
+        table(spark, EDGES, edges), table(spark, "node string", zip("abc"))
+    )
     assert_rows(reached, [(o, 0, o) for o in "abc"] + [(f"n{n}", n, "b") for n in range(1, 21)])
 
 
@@ -155,7 +163,9 @@ def test_page_rank_is_within_its_tolerance_of_the_solution(spark):
         weights[a, b] = weights[b, a] = weight
     walk = weights / weights.sum(axis=0)
     solution = np.linalg.solve(np.eye(263) - 0.85 * walk, np.full(263, 0.15 / 263))
-    ranks = sorted(graphs.page_rank(table(spark, "source int, target int, weight bigint", edges)).collect())
+    ranks = sorted(
+        graphs.page_rank(table(spark, "source int, target int, weight bigint", edges)).collect()
+    )
     assert [row.degree for row in ranks] == list((weights > 0).sum(axis=0))
     assert [row.score for row in ranks] == pytest.approx(solution, rel=1e-3)
 

@@ -63,7 +63,10 @@ def test_stop_rules(spark):
         return {"tracks": {"items": [None, *[{"id": "x"}] * count], "next": more}}
 
     def playlist(count, trackless=0):
-        return {"items": [{"track": None}] * trackless + [{"track": {"id": "x"}}] * count, "next": "more"}
+        return {
+            "items": [{"track": None}] * trackless + [{"track": {"id": "x"}}] * count,
+            "next": "more",
+        }
 
     def found(count, more="more"):
         return {"data": deezer_items(count), "next": more}
@@ -77,7 +80,13 @@ def test_stop_rules(spark):
         ("spotify search_tracks", [search(3), None, search(3)], 2, 0, True),
         ("spotify search_tracks", [search(3), search(3)], 2, 6, False),
         ("spotify playlist_tracks", [playlist(300), playlist(300, 10), None], 2, 490, False),
-        ("spotify playlist_tracks", [playlist(0), playlist(2), {"next": "more"}, None], 3, 2, False),
+        (
+            "spotify playlist_tracks",
+            [playlist(0), playlist(2), {"next": "more"}, None],
+            3,
+            2,
+            False,
+        ),
         ("spotify playlist_tracks", [playlist(0), playlist(1)] * 600, 1000, 500, False),
         ("deezer search_tracks", [found(50), found(49), found(50)], 2, 99, False),
         ("deezer search_tracks", [found(50)] * 12 + [found(50, None), None], 13, 650, False),
@@ -116,7 +125,11 @@ def test_lastfm_ids_defaults_and_artists_known_only_from_tracks(spark):
         spark,
         [
             response("lastfm top_tracks", {"tracks": {"track": chart}}, 1),
-            response("lastfm top_artists", {"artists": {"artist": [{"name": "ECHO", "listeners": "5"}]}}, 2),
+            response(
+                "lastfm top_artists",
+                {"artists": {"artist": [{"name": "ECHO", "listeners": "5"}]}},
+                2,
+            ),
         ],
     )
     tracks = lastfm.tracks(captured)
@@ -139,13 +152,25 @@ def test_deezer_tells_absent_from_null_and_loses_an_artist_first_seen_unnamed(sp
         {"id": 1, "title": ""},
         {"id": 1, "title": "bare", "album": None, "artist": {"id": 7}},
         {"id": 2, "title": "nulls", "rank": None, "album": {"id": None, "title": None}},
-        {"id": 3, "title": "full", "duration": 2, "explicit_lyrics": 1, "artist": {"id": 7, "name": "Late"}},
+        {
+            "id": 3,
+            "title": "full",
+            "duration": 2,
+            "explicit_lyrics": 1,
+            "artist": {"id": 7, "name": "Late"},
+        },
     ]
     captured = responses(spark, [response("deezer chart_tracks", {"data": chart})])
     tracks = deezer.tracks(captured)
     assert_rows(
-        tracks.select("track_name", "duration_ms", "explicit", "popularity", "album_id", "album_name"),
-        [("bare", 0, False, 0, "", ""), ("nulls", 0, False, None, "", None), ("full", 2000, True, 0, "", "")],
+        tracks.select(
+            "track_name", "duration_ms", "explicit", "popularity", "album_id", "album_name"
+        ),
+        [
+            ("bare", 0, False, 0, "", ""),
+            ("nulls", 0, False, None, "", None),
+            ("full", 2000, True, 0, "", ""),
+        ],
     )
     assert deezer.artists(captured, tracks).isEmpty()
 
@@ -158,7 +183,12 @@ def test_spotify_validates_before_deduplicating_and_keeps_only_wanted_lookups(sp
         spotify_item("no artist", artists=[]),
         spotify_item("no length", duration_ms=None),
     ]
-    lookups = [None, {"id": "stranger"}, {"id": "guest", "followers": None}, {"id": "guest", "popularity": 9}]
+    lookups = [
+        None,
+        {"id": "stranger"},
+        {"id": "guest", "followers": None},
+        {"id": "guest", "popularity": 9},
+    ]
     measured = [{"id": "no album", "energy": 0.1}, {"id": "t", "energy": 0.5}]
     captured = responses(
         spark,
@@ -195,7 +225,9 @@ def test_an_empty_chart_is_usable_but_not_healthy(spark):
     ]
     report = health.diagnose(responses(spark, rows))
     assert_rows(
-        report.select("run_date", "chart_ok", "chart_error", "sample_title", "search_total", "verdict"),
+        report.select(
+            "run_date", "chart_ok", "chart_error", "sample_title", "search_total", "verdict"
+        ),
         [
             (june(1), True, None, None, 0, "unreachable"),
             (june(2), False, "client_error", None, 80, "search_only"),
@@ -209,10 +241,20 @@ def test_chart_movement_skips_days_without_an_edition(spark):
         body = {"data": [{"id": n, "title": "Song"} for n in ids]}
         return response("deezer chart_tracks", body, day, day, request_arg="world")
 
-    moves = movement(responses(spark, [edition(1, [1, 2, 3, 4]), edition(2, []), edition(9, [2, 0, 2, 1, 3, 5])]))
+    moves = movement(
+        responses(spark, [edition(1, [1, 2, 3, 4]), edition(2, []), edition(9, [2, 0, 2, 1, 3, 5])])
+    )
     assert_rows(
-        moves.where(moves.run_date > june(1)).select("track_id", "chart_rank", "previous_rank", "movement"),
-        [("2", 1, 2, "up"), ("1", 2, 1, "down"), ("3", 3, 3, "same"), ("5", 4, None, "new"), ("4", None, 4, "dropped")],
+        moves.where(moves.run_date > june(1)).select(
+            "track_id", "chart_rank", "previous_rank", "movement"
+        ),
+        [
+            ("2", 1, 2, "up"),
+            ("1", 2, 1, "down"),
+            ("3", 3, 3, "same"),
+            ("5", 4, None, "new"),
+            ("4", None, 4, "dropped"),
+        ],
     )
 
 

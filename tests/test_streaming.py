@@ -10,6 +10,7 @@ from tests.support import (
     assert_same,
     at,
     delivery,
+    final_plan,
     june,
     landing_files,
     raw_row,
@@ -25,6 +26,7 @@ from tracklake.sources.inputs import Inputs
 from tracklake.sources.raw import RawLayer
 from tracklake.sources.tables import SnapshotTable
 from tracklake.streaming.artists import ArtistHistory
+from tracklake.streaming.base import StreamJob
 from tracklake.streaming.landing import LandingIngest
 from tracklake.streaming.responses import ResponseHealth
 from tracklake.streaming.tracks import DailyLeaderboard, LatestTracks, TrackFeaturePairs
@@ -60,7 +62,7 @@ def run_with_a_crash(job, stream):
 
 
 def shuffled_batches(make_record):
-    """Three overlapping batches of raw rows for a few keys, with days and load times in disorder."""
+    """Three overlapping batches of raw rows for a few keys, in no order of day or load time."""
     draw = random.Random(5)
     rows = [
         raw_row(make_record(draw), draw.randint(1, 5), at(draw.randint(5, 8)), ordinal=n)
@@ -70,6 +72,18 @@ def shuffled_batches(make_record):
     return [rows[:50], rows[40:85], rows[80:] + [raw_row(None, ordinal=99)]]
 
 
+def test_batches_are_planned_adaptively(spark, inputs, state):
+    plans = []
+
+    class Probe(StreamJob):
+        def process(self, batch):
+            plans.append(final_plan(batch.groupBy("run_date").count()))
+
+    arrive(inputs, "raw_tracks", raw_table(spark, [raw_row(None)]))
+    Probe(spark, state).run(inputs.stream("raw_tracks"))
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_latest_tracks(spark, inputs, state):
     def record(draw):
         return track(f"t{draw.randrange(12)}", track_name=draw.choice(["A", "B", None]))
@@ -110,7 +124,11 @@ def test_features_pair_up_whenever_they_come(spark, inputs, state):
     send("raw_audio_features", raw_row({"track_id": "late", "tempo": 130}, 1, at(30)))
     assert_rows(
         pairs(),
-        [(june(1), "late", True, "Fast"), (june(2), "early", True, "Slow"), (june(3), "late", False, "No Data")],
+        [
+            (june(1), "late", True, "Fast"),
+            (june(2), "early", True, "Slow"),
+            (june(3), "late", False, "No Data"),
+        ],
     )
 
 
@@ -123,19 +141,27 @@ def test_a_correction_can_lower_an_artist_on_the_leaderboard(spark, inputs, stat
     known = raw_table(spark, [raw_row(artist("nova", genres=["pop"]))])
     artists.replace(dimension.snapshot(STG_ARTISTS.latest(known)))
     job = DailyLeaderboard(spark, state, artists)
-    arrive(inputs, "raw_tracks", raw_table(spark, [played("a", "Nova", 90, 1, 0), played("b", None, 50, 1, 1)]))
+    arrive(
+        inputs,
+        "raw_tracks",
+        raw_table(spark, [played("a", "Nova", 90, 1, 0), played("b", None, 50, 1, 1)]),
+    )
     job.run(inputs.stream("raw_tracks"))
     arrive(inputs, "raw_tracks", raw_table(spark, [played("a", "Nova", 10, 9, 2)]))
     run_with_a_crash(job, inputs.stream("raw_tracks"))
     assert_rows(
-        job.table.read().select("artist_rank", "artist_name", "track_count", "total_plays", "primary_genre"),
+        job.table.read().select(
+            "artist_rank", "artist_name", "track_count", "total_plays", "primary_genre"
+        ),
         [(1, None, 1, 50, None), (2, "Nova", 1, 10, "pop")],
     )
 
 
 def test_response_health_counts_each_attempt_once(spark, inputs, state):
     def attempt(request_id, minutes, status):
-        return response("deezer track", {}, request_id, status=status, fetched_at=at(1, minutes / 60))
+        return response(
+            "deezer track", {}, request_id, status=status, fetched_at=at(1, minutes / 60)
+        )
 
     job = ResponseHealth(spark, state)
     arrive(inputs, "api_responses", responses(spark, [attempt(1, 0, 200), attempt(2, 65, 200)]))

@@ -14,8 +14,9 @@ from tests.support import (
     with_raw_tables,
 )
 from tracklake.models import mart
+from tracklake.models.staging import STG_TRACKS
 from tracklake.plans import refresh
-from tracklake.plans.warehouse import DIMENSION, FACT, MART
+from tracklake.plans.warehouse import DIMENSION, FACT, MART, Warehouse
 from tracklake.queries import flows
 from tracklake.queries.expected import expected_sql
 from tracklake.records import ARTISTS, ENTITIES, TRACKS
@@ -36,7 +37,7 @@ def test_views_follow_loads_and_builds_merge_into_the_dimension(spark, warehouse
     assert spark.table(f"{layers.marts}.{FACT}").count() == 1
     load(2, followers=20)
     staged = spark.table(f"{layers.staging}.stg_tracks")
-    assert_rows(staged, warehouse.staged()["stg_tracks"].collect())
+    assert_rows(staged, STG_TRACKS.latest(warehouse.raw.read(TRACKS)).collect())
     assert staged.count() == 2
 
     merged = warehouse.build_marts()[DIMENSION].collect()
@@ -47,7 +48,15 @@ def test_views_follow_loads_and_builds_merge_into_the_dimension(spark, warehouse
     assert_rows(spark.table(f"{layers.marts}.{DIMENSION}"), merged)
 
 
-def test_a_refresh_that_stops_midway_is_completed_by_running_it_again(spark, warehouse, monkeypatch):
+def test_another_warehouse_cannot_take_over_the_layer_names(spark, warehouse, layers):
+    warehouse.build_staging()
+    with pytest.raises(ValueError, match="already stands for"):
+        Warehouse(spark, f"{warehouse.root}-other", layers).build_staging()
+
+
+def test_a_refresh_that_stops_midway_is_completed_by_running_it_again(
+    spark, warehouse, monkeypatch
+):
     captured = responses(spark, lastfm_day(1, ["a"], listeners=10) + lastfm_day(2, ["a", "b"], 20))
     first = refresh.daily_refresh(warehouse, captured, " LastFM ", june(1))
     assert first.failed_rules == []

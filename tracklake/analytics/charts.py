@@ -16,7 +16,7 @@ _EDITION = [*_CHART, "run_date"]
 
 
 def movement(responses: DataFrame) -> DataFrame:
-    """Each track's rank in each edition of a chart, against the edition before, however long ago."""
+    """Each track's rank in each day's edition of a chart, against the edition before."""
     listed = identified_items(responses, CHARTS).where(
         "request_arg IS NOT NULL AND track_id IS NOT NULL"
     )
@@ -51,10 +51,12 @@ def movement(responses: DataFrame) -> DataFrame:
 
 
 def top_per_genre(tracks: DataFrame, artists_with_genres: DataFrame, count: int = 10) -> DataFrame:
-    """The most played tracks of every genre of their artist, per source since their scales differ."""
+    """The most played tracks in each of their artists' genres, per source as scales differ."""
     most_played = ["play_count DESC NULLS LAST", "track_id"]
     # Only an artist's own best can be among a genre's best, which also defuses prolific artists.
-    contenders = top_per_group(tracks, ["artist_name_key", "source"], most_played, count, "own_rank")
+    contenders = top_per_group(
+        tracks, ["artist_name_key", "source"], most_played, count, "own_rank"
+    )
     genres = artists_with_genres.selectExpr(
         "artist_name_key", "explode(array_distinct(genres)) AS genre"
     )

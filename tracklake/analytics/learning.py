@@ -10,7 +10,7 @@ from tracklake.analytics.sound import Z_COLUMNS
 from tracklake.analytics.trends import play_steps
 from tracklake.functions.text import literal
 from tracklake.operators.frames import derive, summarise
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint
 
 # A quarter of the tracks, always the same ones, is kept out of training to judge a model by.
 HELD_OUT = "md5(track_id) < '4'"
@@ -63,7 +63,7 @@ def classify_genres(tracks: DataFrame, vectors: DataFrame, classes: int = 10) ->
 
 
 def predict_popularity(tracks: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The 0 to 100 score that a track's sound, release year and artist's audience lead one to expect."""
+    """The 0 to 100 score to be expected from a track's sound, year and artist's audience."""
     scored = tracks.where("popularity_score BETWEEN 0 AND 100").selectExpr(
         "track_id",
         "popularity_score",
@@ -74,7 +74,11 @@ def predict_popularity(tracks: DataFrame, vectors: DataFrame) -> DataFrame:
     )
     examples = checkpoint(scored.join(vectors, "track_id"))
     typical = summarise(
-        examples.where("NOT held_out"), [], size="count(*)", year="avg(year)", audience="avg(audience)"
+        examples.where("NOT held_out"),
+        [],
+        size="count(*)",
+        year="avg(year)",
+        audience="avg(audience)",
     ).first()
     known = ("track_id", "popularity_score", "held_out")
     if typical.size == 0:
@@ -85,14 +89,16 @@ def predict_popularity(tracks: DataFrame, vectors: DataFrame) -> DataFrame:
     inputs = assembler.transform(filled)
     regression = LinearRegression(labelCol="popularity_score", regParam=_RIDGE, solver="normal")
     predicted = regression.fit(inputs.where("NOT held_out")).transform(inputs)
-    return predicted.selectExpr(*known, "round(least(greatest(prediction, 0), 100), 6) AS predicted_score")
+    return predicted.selectExpr(
+        *known, "round(least(greatest(prediction, 0), 100), 6) AS predicted_score"
+    )
 
 
 def forecast_plays(daily_tracks: DataFrame, min_history: int = 3) -> DataFrame:
     """Forecast each track's cumulative plays on the newest day from its earlier days alone.
 
-    The last count is carried on at the track's median daily gain, which gaps and single wrong counts
-    hardly move.
+    The last count is carried on at the track's median daily gain, which gaps and single wrong
+    counts hardly move.
     """
     steps = checkpoint(play_steps(daily_tracks).drop("track_name"))
     past = "FILTER (WHERE run_date < target_date)"

@@ -10,14 +10,15 @@ from tracklake.operators.graphs import connected_components, relabel
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import first_per_key
 from tracklake.records import ARTISTS, TRACKS
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint
 
+BORROWED = ("danceability", "energy", "valence", "tempo_bpm")
 MAX_DURATION_GAP_MS = 2000
 # Shorter names resemble each other by chance.
 MIN_VARIANT_LENGTH = 8
 
 _SONG = ["artist_name_key", "title"]
-# Duration bands count up from 0; these two stand for no band at all.
+# Duration bands count up from 0. These two hold the offers without a duration, and all offers.
 _UNTIMED, _ANY_DURATION = -2, -3
 
 
@@ -28,21 +29,17 @@ def _best_matches(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     masses of recordings never has them all compared.
     """
     band = f"duration div {MAX_DURATION_GAP_MS}"
-    listings = offered.selectExpr(
-        *_SONG,
-        "track_id",
-        f"stack(2, if(duration > 0, {band}, {_UNTIMED}), nullif(duration, 0), {_ANY_DURATION}L, NULL) "
-        "AS (band, offered_duration)",
-    )
-    offers = summarise(
-        listings, [*_SONG, "band", "offered_duration"], matched_track_id="min(track_id)"
+    by_duration = derive(
+        offered, band=f"if(duration > 0, {band}, {_UNTIMED})", length="nullif(duration, 0)"
     )
+    listings = stack([by_duration, derive(offered, band=f"{_ANY_DURATION}L")])
+    offers = summarise(listings, [*_SONG, "band", "length"], matched_track_id="min(track_id)")
     timed_bands = f"array({band} - 1, {band}, {band} + 1, {_UNTIMED})"
     wishes = derive(
         wanted.select(*_SONG, "duration").distinct(),
         band=f"explode(if(duration > 0, {timed_bands}, array({_ANY_DURATION}L)))",
     )
-    met = derive(wishes.join(offers, [*_SONG, "band"]), duration_gap_ms="abs(duration - offered_duration)")
+    met = derive(wishes.join(offers, [*_SONG, "band"]), duration_gap_ms="abs(duration - length)")
     close = met.where(f"duration_gap_ms IS NULL OR duration_gap_ms <= {MAX_DURATION_GAP_MS}")
     return first_per_key(
         close, [*_SONG, "duration"], ["duration_gap_ms NULLS LAST", "matched_track_id"]
@@ -66,10 +63,9 @@ def borrow_features(tracks: DataFrame, features: DataFrame) -> DataFrame:
         "coalesce(source, 'spotify') = 'spotify' AND artist_name_key != '' AND title != ''"
     )
     matched = lookup(wanted, _best_matches(wanted, offered), [*_SONG, "duration"])
-    borrowed = ["danceability", "energy", "valence", "tempo_bpm"]
-    sounds = features.selectExpr("track_id AS matched_track_id", *borrowed)
+    sounds = features.selectExpr("track_id AS matched_track_id", *BORROWED)
     return lookup(matched, sounds, ["matched_track_id"]).select(
-        "track_id", "source", "matched_track_id", "duration_gap_ms", *borrowed
+        "track_id", "source", "matched_track_id", "duration_gap_ms", *BORROWED
     )
 
 

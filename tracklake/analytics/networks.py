@@ -12,7 +12,7 @@ from tracklake.providers import lastfm
 from tracklake.providers.endpoints import LASTFM_CHART, LASTFM_SIMILAR
 from tracklake.providers.registry import identified_items
 from tracklake.providers.responses import unwrap
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint, materialise
 
 _PAIR_TOTALS = {
     "shared_tracks": "sum(shared_tracks)",
@@ -52,7 +52,7 @@ def scenes(pairs: DataFrame) -> DataFrame:
 
     ``inside_share`` is the part of the artist's shared credits that stays within the scene.
     """
-    edges = checkpoint(_as_edges(pairs))
+    edges = materialise(_as_edges(pairs))
     labels = checkpoint(communities(edges))
     links = derive(graphs.both_ways(edges), artist_id="source")
     members = summarise(

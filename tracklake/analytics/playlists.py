@@ -9,7 +9,7 @@ from tracklake.operators.overlap import best_partners
 from tracklake.operators.ranking import top_per_group
 from tracklake.providers.endpoints import PLAYLISTS
 from tracklake.providers.registry import identified_items
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint
 
 PLAYLIST = ["provider", "request_arg"]
 TRACK = ["provider", "track_id"]
@@ -44,7 +44,7 @@ def recommend(members: DataFrame, count: int = 10) -> DataFrame:
     """The tracks that would best extend each playlist, numbered by ``pick_rank``.
 
     Each member votes for its partners by the number of playlists that they share. The provider's
-    most listed tracks break ties and fill up. ``members`` are read several times, so should be stored.
+    most listed tracks break ties and fill up. ``members`` should be stored.
     """
     listings = summarise(members, TRACK, rarity="-count(*)")
     popular = number_rows(listings, ["provider"], ["rarity", "track_id"], "place", start=1)
@@ -58,7 +58,9 @@ def recommend(members: DataFrame, count: int = 10) -> DataFrame:
         own="count(own) > 0",
     )
     candidates = lookup(tally.where("NOT own"), popular, TRACK, "inner")
-    picks = top_per_group(candidates, PLAYLIST, ["votes DESC NULLS LAST", "place"], count, "pick_rank")
+    picks = top_per_group(
+        candidates, PLAYLIST, ["votes DESC NULLS LAST", "place"], count, "pick_rank"
+    )
     return picks.select(*PLAYLIST, "pick_rank", "track_id")
 
 
@@ -70,12 +72,14 @@ def _fillers(members: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     sizes = summarise(members, PLAYLIST, size="count(*)")
     placed = lookup(lookup(members, popular, TRACK, "inner"), sizes, PLAYLIST, "inner")
     taken = stack([derive(sizes, place="0L"), placed.where(f"place < size + {count}")])
-    following = taken.selectExpr(*PLAYLIST, f"explode(sequence(place + 1, place + {count})) AS place")
+    following = taken.selectExpr(
+        *PLAYLIST, f"explode(sequence(place + 1, place + {count})) AS place"
+    )
     return lookup(following, popular, ["provider", "place"], "inner").select(*PLAYLIST, "track_id")
 
 
 def recommend_with_holdout(members: DataFrame, count: int = 10) -> DataFrame:
-    """Hide one member of each longer playlist and recommend from the rest, to see if it comes back."""
+    """Hide one member of each longer playlist, to see if the recommendations bring it back."""
     members = checkpoint(members)
     hidden = summarise(
         members,

@@ -1,10 +1,9 @@
-"""Estimates from small summaries that combine, for questions too costly to answer exactly each day."""
+"""Estimates from small summaries that combine, where exact answers would cost too much."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.operators.frames import summarise
 from tracklake.sources.tables import SnapshotTable
-from tracklake.plans.incremental import upsert_into
 
 # 2^14 registers: a standard error of 0.8%, in at most 16 kB.
 _REGISTER_BITS = 14
@@ -26,9 +25,12 @@ class CatalogueSize:
             return f"hll_sketch_agg('=' || {column}, {_REGISTER_BITS})"
 
         days = summarise(
-            track_candidates, ["run_date"], tracks=sketch("track_id"), artists=sketch("artist_name_key")
+            track_candidates,
+            ["run_date"],
+            tracks=sketch("track_id"),
+            artists=sketch("artist_name_key"),
         )
-        upsert_into(self._sketches, days, ["run_date"])
+        self._sketches.upsert(days, ["run_date"])
 
     def estimates(self) -> DataFrame:
         """Per day: the distinct tracks and artists of the last seven days, and to date."""

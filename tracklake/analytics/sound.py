@@ -3,13 +3,12 @@
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tracklake.models.fact import CONTINUOUS_MEASURES
 from tracklake.operators.clustering import k_means
 from tracklake.operators.frames import literal_rows, summarise
 from tracklake.operators.neighbours import nearest_neighbours
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint
 
 Z_COLUMNS = tuple(f"z_{name}" for name in CONTINUOUS_MEASURES)
 
@@ -25,7 +24,8 @@ def standardise(features: DataFrame) -> DataFrame:
     """Each fully measured track's measures as z-scores; a constant measure scores 0."""
     measured = checkpoint(fully_measured(features))
     moments = ", ".join(
-        f"avg({name}) AS mean_{name}, if(min({name}) < max({name}), stddev_pop({name}), 0) AS sd_{name}"
+        f"avg({name}) AS mean_{name}, "
+        f"if(min({name}) < max({name}), stddev_pop({name}), 0) AS sd_{name}"
         for name in CONTINUOUS_MEASURES
     )
     scaled = measured.withColumn("scale", measured.selectExpr(f"struct({moments})").scalar())
@@ -41,7 +41,7 @@ def _points(vectors: DataFrame) -> DataFrame:
 
 
 def similar_tracks(vectors: DataFrame, count: int = 5) -> DataFrame:
-    """The tracks that sound most like each track; the choice is approximate, the distances exact."""
+    """The tracks that sound most like each track, found approximately, at exact distances."""
     neighbours = nearest_neighbours(_points(vectors), count)
     return neighbours.toDF("track_id", "neighbour_rank", "neighbour_id", "distance")
 
@@ -55,9 +55,11 @@ def clusters(vectors: DataFrame, count: int = 8) -> DataFrame:
 def correlations(tracks: DataFrame, features: DataFrame) -> DataFrame:
     """Pearson's coefficient for each two of the measures and the popularity score, in one pass."""
     pairs = list(combinations(sorted([*CONTINUOUS_MEASURES, "popularity_score"]), 2))
-    values = ", ".join(f"struct(double({a}) AS x, double({b}) AS y)" for a, b in pairs)
+    values = ", ".join(
+        f"struct({n} AS pair, double({a}) AS x, double({b}) AS y)" for n, (a, b) in enumerate(pairs)
+    )
     rows = tracks.select("track_id", "popularity_score").join(fully_measured(features), "track_id")
-    points = rows.selectExpr(f"posexplode(array({values})) AS (pair, point)").select("pair", "point.*")
+    points = rows.selectExpr(f"inline(array({values}))")
     moments = summarise(
         points.dropna(),
         ["pair"],

@@ -1,13 +1,16 @@
-"""How the catalogue changes from day to day. Windows here hold one row per day of one track or artist."""
+"""How the catalogue changes from day to day.
 
-from datetime import date
+Every window and list here holds at most one entry per day, so the calendar bounds its size.
+"""
+
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.frames import derive, periods_in, summarise
 from tracklake.operators.ranking import first_per_key, over, top_per_group
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint
 
 
 def play_steps(daily_tracks: DataFrame) -> DataFrame:
@@ -28,15 +31,17 @@ def play_steps(daily_tracks: DataFrame) -> DataFrame:
 def trending(daily_tracks: DataFrame, count: int = 20) -> DataFrame:
     """Each day's tracks that gained the most plays per day since they were last seen."""
     rising = play_steps(daily_tracks).where("plays_gained > 0")
-    top = top_per_group(rising, ["run_date"], ["plays_per_day DESC", "track_id"], count, "trend_rank")
+    top = top_per_group(
+        rising, ["run_date"], ["plays_per_day DESC", "track_id"], count, "trend_rank"
+    )
     return top.selectExpr("run_date", "trend_rank", "* EXCEPT (run_date, trend_rank)")
 
 
 def _appearances(sightings: DataFrame) -> DataFrame:
-    """Each track's ``loads``: the ascending places, in the ``calendar`` of load days, of its days."""
+    """Each track's ``days``, and as ``loads`` their places in the ``calendar`` of load days."""
     seen = checkpoint(summarise(sightings, ["track_id"], days="sort_array(collect_set(run_date))"))
-    load_days: list[date] = periods_in(seen.selectExpr("explode(days) AS run_date"))
-    listed = F.from_json(F.lit(str([str(day) for day in load_days])), "array<date>")
+    load_days = periods_in(seen.selectExpr("explode(days) AS run_date"))
+    listed = F.from_json(F.lit(json.dumps(load_days, default=str)), "array<date>")
     return derive(
         seen.withColumn("calendar", listed),
         loads="transform(days, day -> cast(array_position(calendar, day) - 1 AS int))",
@@ -48,8 +53,9 @@ def streaks(sightings: DataFrame) -> DataFrame:
 
     A calendar day without any load breaks no run.
     """
-    starts = "filter(sequence(0, size(loads) - 1), i -> get(loads, i - 1) IS DISTINCT FROM loads[i] - 1)"
-    lengths = "transform(starts, (start, n) -> coalesce(get(starts, n + 1), size(loads)) - start + 0L)"
+    after_a_gap = "i -> get(loads, i - 1) IS DISTINCT FROM loads[i] - 1"
+    starts = f"filter(sequence(0L, size(loads) - 1), {after_a_gap})"
+    lengths = "transform(starts, (start, n) -> coalesce(get(starts, n + 1), size(loads)) - start)"
     runs = derive(derive(_appearances(sightings), starts=starts), lengths=lengths)
     return runs.selectExpr(
         "track_id",
@@ -64,13 +70,13 @@ def streaks(sightings: DataFrame) -> DataFrame:
 
 
 def churn(sightings: DataFrame) -> DataFrame:
-    """For each load: the tracks that are new, stayed, came back, or dropped out since the last one."""
+    """For each load: the tracks that are new, stayed, came back, or dropped out."""
     visits = _appearances(sightings).selectExpr("*", "posexplode(loads) AS (i, load)")
     arrival = (
         "CASE WHEN i = 0 THEN 'new_tracks' WHEN loads[i - 1] = load - 1 THEN 'stayed' "
         "ELSE 'returned' END"
     )
-    missed = "CASE WHEN get(loads, i + 1) IS DISTINCT FROM load + 1 THEN get(calendar, load + 1) END"
+    missed = "if(get(loads, i + 1) = load + 1, NULL, get(calendar, load + 1))"
     events = visits.selectExpr(
         f"stack(2, calendar[load], {arrival}, {missed}, 'dropped') AS (run_date, event)"
     )

@@ -19,7 +19,6 @@ from tracklake.providers.registry import DEFAULT_PROVIDER, provider_named
 from tracklake.quality import rules
 from tracklake.quality.suite import RULES
 from tracklake.queries.index import all_queries
-from tracklake.records import ENTITIES
 from tracklake.session import build_session
 from tracklake.sources.inputs import Inputs
 from tracklake.sources.landing import LandingZone
@@ -194,9 +193,9 @@ def _backfill(spark: SparkSession, args: Arguments) -> Exit:
 @_command("export", *_WAREHOUSE, "--folder", "--first", "--last")
 def _export(spark: SparkSession, args: Arguments) -> Exit:
     """Archive raw records as dated JSON, which 'load' can replay."""
-    raw, zone = _warehouse(spark, args).raw, LandingZone(spark, args.folder)
-    for entity in ENTITIES:
-        archive.export(between(raw.read(entity), args.first, args.last), entity, zone)
+    tables = _warehouse(spark, args).raw.tables()
+    days = {entity: between(rows, args.first, args.last) for entity, rows in tables.items()}
+    archive.export_all(days, LandingZone(spark, args.folder))
     return Exit.OK
 
 

@@ -1 +1 @@
-"""Scalar and aggregate expressions, written as Spark SQL text so that frames and views share them."""
+"""Expressions, written as Spark SQL text so that DataFrames and catalog views can share them."""

@@ -11,7 +11,7 @@ for anything they cannot read, so bad data never fails a job:
 An absent key is SQL null and a JSON null is a VARIANT null, so the two can be told apart.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 OBJECT = "map<string, variant>"
 
@@ -22,11 +22,18 @@ _STRICT_JSON = (
 _INTEGER = r"r'^-?\d+\z'"
 _NUMBER = r"r'^-?\d+(\.\d+)?([eE][-+]?\d+)?\z'"
 _DATE = r"r'^(?!0000)\d{4}-\d\d-\d\d\z'"
+# After a bar: how Spark spells a list, an object, a boolean or a fraction as text.
+_LOOKS_LIKE_JSON = r"""r'\|(?:[\[{]|(?:true|false|"-?Infinity"|-?\d++[.eE][-+.eE\d]++)(?:\||\z))'"""
 
 # Integers too long for 64 bits are held as decimals without a fraction.
 _TEXT_TYPES = ", ".join(["'STRING'", "'BIGINT'", *(f"'DECIMAL({n},0)'" for n in range(19, 39))])
 
 
+def _bind(value: str, name: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def parse(text: str, schema: str) -> str:
     """``text`` as a ``schema`` value; null unless it is exactly one valid JSON value of that shape.
 
@@ -36,7 +43,7 @@ def parse(text: str, schema: str) -> str:
     wrapped = f"""concat('{{"pair":[', {text}, ',null]}}')"""
     parsed = f"from_json({wrapped}, 'pair array<{schema}>, fault string', {_STRICT_JSON})"
     whole = "_json.fault IS NULL AND size(_json.pair) = 2 AND cast(_json.pair[1] AS string) IS NULL"
-    return f"transform(array({parsed}), _json -> CASE WHEN {whole} THEN _json.pair[0] END)[0]"
+    return _bind(parsed, "_json", f"CASE WHEN {whole} THEN _json.pair[0] END")
 
 
 def parse_keys(text: str, keys: Iterable[str]) -> str:
@@ -80,8 +87,12 @@ def as_boolean(value: str) -> str:
     return f"CASE WHEN schema_of_variant({value}) = 'BOOLEAN' THEN cast({value} AS boolean) END"
 
 
+def _date_from(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE {_DATE} THEN try_cast({text} AS date) END"
+
+
 def as_date(value: str) -> str:
-    return f"CASE WHEN cast({value} AS string) RLIKE {_DATE} THEN try_cast({value} AS date) END"
+    return _date_from(f"cast({value} AS string)")
 
 
 def as_list(value: str) -> str:
@@ -106,6 +117,28 @@ READERS: dict[str, Callable[[str], str]] = {
 }
 
 
+def parse_record(text: str, fields: Mapping[str, str]) -> str:
+    """A struct of typed ``fields``, read from a JSON object by the rules above.
+
+    Reading VARIANTs is slow, and a clean record does not need it: Spark's typed parser gives the
+    same values. That parser reports every mismatch but one, which is that it turns any value into
+    text. So only a record with a mismatch, or with text that looks like other JSON, is read again.
+    """
+    declared, plain, reread, texts = [], [], [], ["''"]
+    for name, kind in fields.items():
+        value = f"_plain.`{name}`"
+        # The typed parser is too lenient with dates, so they are parsed as text.
+        declared.append(f"`{name}`: {'string' if kind == 'date' else kind}")
+        plain.append(f"{_date_from(value) if kind == 'date' else value} AS `{name}`")
+        reread.append(f"{READERS[kind](f'_values.`{name}`')} AS `{name}`")
+        if kind in ("string", "array<string>"):
+            texts.append(value)
+    careful = _bind(parse_keys(text, fields), "_values", f"struct({', '.join(reread)})")
+    doubtful = f"_plain IS NULL OR concat_ws('|', {', '.join(texts)}) RLIKE {_LOOKS_LIKE_JSON}"
+    record = f"if({doubtful}, {careful}, struct({', '.join(plain)}))"
+    return _bind(parse(text, f"struct<{', '.join(declared)}>"), "_plain", record)
+
+
 def type_name(value: str) -> str:
     """The JSON type of a VARIANT: null, boolean, number, string, array or object."""
     return (

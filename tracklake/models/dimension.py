@@ -17,10 +17,10 @@ TRACKED = ("genres_str", "listener_count", "follower_count")
 
 def snapshot(staged_artists: DataFrame) -> DataFrame:
     """Each staged artist as an open version that starts on its ``run_date``."""
-    return staged_artists.selectExpr(
+    return staged_artists.drop("ingested_at").selectExpr(
         f"{content_hash('artist_name_key', *TRACKED)} AS {SURROGATE_KEY}",
         f"{content_hash('artist_name_key')} AS {NATURAL_KEY}",
-        "* EXCEPT (ingested_at, run_date)",
+        "* EXCEPT (run_date)",
         "run_date AS valid_from",
         "cast(NULL AS date) AS valid_to",
         "true AS is_current",

@@ -68,6 +68,10 @@ COLUMNS = (
 )
 
 
+def _sounds(features: DataFrame, *key: str) -> DataFrame:
+    return features.selectExpr(*key, *(name for name in SOUND_COLUMNS if name in features.columns))
+
+
 def _classified(tracks: DataFrame) -> DataFrame:
     return derive(
         tracks,
@@ -83,7 +87,7 @@ def with_sound(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
     Staging leaves both sides partitioned by track, so this join needs no shuffle.
     """
-    return _classified(tracks.join(features.select("track_id", *SOUND_COLUMNS), "track_id", "left"))
+    return _classified(tracks.join(_sounds(features, "track_id"), "track_id", "left"))
 
 
 def with_artist(tracks: DataFrame, artists: DataFrame) -> DataFrame:
@@ -101,11 +105,10 @@ def build_daily(
     daily_tracks: DataFrame, daily_features: DataFrame, artists: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """One fact per day, from that day's tracks and only what was known of them by then."""
-    sounds = daily_features.select("track_id", "run_date", *SOUND_COLUMNS)
-    heard = carry_forward(daily_tracks, sounds, "track_id")
+    heard = carry_forward(daily_tracks, _sounds(daily_features, "track_id", "run_date"), "track_id")
     versions = artists.selectExpr(*_FROM_ARTIST, "valid_from", "valid_to")
     credited = join_as_of(heard, versions, "artist_name_key", calendar)
-    return _classified(credited).selectExpr(*COLUMNS)
+    return _classified(credited).drop("valid_from", "valid_to")
 
 
 def most_played(tracks: DataFrame, count: int = 20) -> DataFrame:

@@ -6,15 +6,34 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracklake.functions import exact
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.ranking import newest_day, top_per_group
 
+SCHEMA = (
+    "agg_type string, dimension_value string, track_count bigint, total_plays bigint, "
+    "follower_count bigint, listener_count bigint, avg_popularity double, "
+    "avg_danceability double, avg_energy double, avg_valence double, avg_tempo_bpm double, "
+    "avg_mood_score double, era_bucket string, tempo_category string"
+)
+
 LEADERBOARD_SIZE = 100
 LEADERBOARD_ORDER = ("total_plays DESC NULLS LAST", "artist_name NULLS LAST")
 MIN_GENRE_TRACKS = 3
 
+# The staged columns that the mart depends on.
+TRACK_INPUTS = (
+    "artist_name_key",
+    "artist_name",
+    "release_date",
+    "play_count",
+    "popularity_normalised",
+    "source",
+)
+FEATURE_INPUTS = ("danceability", "energy", "valence", "tempo_bpm")
+
 
 class Measure(NamedTuple):
     """A SQL aggregate and the fact column that it reads."""
@@ -52,7 +71,9 @@ class Section:
         groups = summarise(fact, ["run_date", self.column], track_count="count(*)", **measures)
         groups = groups.where(f"track_count >= {self.min_tracks}")
         if self.leaderboard:
-            groups = top_per_group(groups, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "rank")
+            groups = top_per_group(
+                groups, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "rank"
+            )
         label = F.coalesce(self.column, F.lit(self.null_label)).alias("dimension_value")
         return groups.select("run_date", label, "track_count", *self.measures)
 
@@ -97,16 +118,12 @@ def build_daily(stored_fact: DataFrame) -> DataFrame:
         derive(section.per_day(stored_fact), agg_type=f"'{section.agg_type}'")
         for section in SECTIONS
     )
-    return sections.selectExpr(
-        "run_date",
-        "agg_type",
-        "dimension_value",
-        "track_count",
-        *_REACH,
-        *_PROFILE,
-        f"CASE WHEN agg_type = '{ERAS.agg_type}' THEN dimension_value END AS era_bucket",
-        "cast(NULL AS string) AS tempo_category",
+    padded = derive(
+        sections,
+        era_bucket=f"CASE WHEN agg_type = '{ERAS.agg_type}' THEN dimension_value END",
+        tempo_category="cast(NULL AS string)",
     )
+    return padded.selectExpr("run_date", *StructType.fromDDL(SCHEMA).names)
 
 
 def build(stored_fact: DataFrame) -> DataFrame:

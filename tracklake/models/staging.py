@@ -1,7 +1,8 @@
 """Staging: typed, valid rows in common units, of which the most recently loaded one counts."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -15,21 +16,15 @@ RECENCY = ("loaded_at DESC", "run_date DESC", "ordinal")
 LOAD_COLUMNS = ("loaded_at", "ordinal")
 
 
-def _parsed(fields: Sequence[str]) -> list[str]:
-    record = json_values.once(json_values.parse_keys("raw_data", fields), "_record")
-    return ["*", record]
-
-
-def _typed(entity: Entity, fields: Sequence[str]) -> list[str]:
-    readers = {name: json_values.READERS[entity.fields[name]] for name in fields}
-    typed = [f"{read(f'_record.{name}')} AS {name}" for name, read in readers.items()]
-    return ["* EXCEPT (_record)", *typed]
+def _typed_fields(entity: Entity, fields: Sequence[str]) -> str:
+    """A select item that gives the fields as columns. Being a generator, it parses only once."""
+    kinds = {name: entity.fields[name] for name in fields}
+    return f"inline(array({json_values.parse_record('raw_data', kinds)}))"
 
 
 def read_records(raw: DataFrame, entity: Entity, fields: Sequence[str] = ()) -> DataFrame:
     """Raw rows with the given fields of their record, by default all, as typed columns."""
-    fields = fields or list(entity.fields)
-    return raw.selectExpr(*_parsed(fields)).selectExpr(*_typed(entity, fields))
+    return raw.selectExpr("*", _typed_fields(entity, fields or list(entity.fields)))
 
 
 def with_record_id(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -44,25 +39,43 @@ def is_complete(entity: Entity) -> str:
 
 @dataclass(frozen=True, eq=False)
 class StagingModel:
-    """How one raw table is staged. ``columns`` are SQL select items over the typed record."""
+    """How one raw table is staged. ``columns`` are SQL expressions over the typed record."""
 
     name: str
     entity: Entity
     key: str
-    columns: tuple[str, ...]
+    columns: Mapping[str, str]
+
+    def only(self, *names: str) -> "StagingModel":
+        """The model with just its key, ``run_date`` and the named columns or record fields.
+
+        Spark prunes unused columns, but not the parsing of their JSON; this does.
+        """
+        kept = (self.key, "run_date", *names)
+        return replace(self, columns={name: self.columns.get(name, name) for name in kept})
 
-    def candidates(self, raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        """Every complete record as a staged row, with its load columns and ``extra`` fields."""
-        complete = read_records(raw, self.entity).where(is_complete(self.entity))
-        return complete.selectExpr(*self.columns, *extra, *LOAD_COLUMNS)
+    @property
+    def fields(self) -> list[str]:
+        """The record fields that the model reads."""
+        words = re.findall(r"\w+", " ".join([*self.columns.values(), *self.entity.required]))
+        return [name for name in self.entity.fields if name in words]
+
+    @property
+    def _select_list(self) -> list[str]:
+        return [*(f"{sql} AS {name}" for name, sql in self.columns.items()), *LOAD_COLUMNS]
+
+    def candidates(self, raw: DataFrame) -> DataFrame:
+        """Every complete record as a staged row, with its load columns."""
+        complete = read_records(raw, self.entity, self.fields).where(is_complete(self.entity))
+        return complete.selectExpr(*self._select_list)
 
     def winners(self, candidates: DataFrame, per_day: bool = False) -> DataFrame:
         """The most recent candidate of each key, over all days or within each."""
         return first_per_key(candidates, [self.key, "run_date"] if per_day else [self.key], RECENCY)
 
-    def latest(self, raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    def latest(self, raw: DataFrame) -> DataFrame:
         """The staging model: one row per key. An incomplete record never hides an older one."""
-        return self.winners(self.candidates(raw, extra)).drop(*LOAD_COLUMNS)
+        return self.winners(self.candidates(raw)).drop(*LOAD_COLUMNS)
 
     def daily(self, raw: DataFrame) -> DataFrame:
         """The model as computed on each day's rows alone: one row per key and day."""
@@ -70,47 +83,45 @@ class StagingModel:
 
     def view_sql(self, raw_table: str) -> str:
         """:meth:`latest` as the text of a catalog view."""
-        fields = list(self.entity.fields)
-        load_columns = ", ".join(LOAD_COLUMNS)
         return f"""
-            WITH parsed AS (SELECT {", ".join(_parsed(fields))} FROM {raw_table}),
-            typed AS (SELECT {", ".join(_typed(self.entity, fields))} FROM parsed),
+            WITH typed AS (SELECT *, {_typed_fields(self.entity, self.fields)} FROM {raw_table}),
             candidates AS (
-                SELECT {", ".join(self.columns)}, {load_columns}
-                FROM typed WHERE {is_complete(self.entity)}
+                SELECT {", ".join(self._select_list)} FROM typed WHERE {is_complete(self.entity)}
             ),
             ranked AS (SELECT *, row_number() {over([self.key], RECENCY)} AS _rank FROM candidates)
-            SELECT * EXCEPT ({load_columns}, _rank) FROM ranked WHERE _rank = 1
+            SELECT {", ".join(self.columns)} FROM ranked WHERE _rank = 1
         """
 
 
+def _copied(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
+
+
 _DURATION_MS = catalogue.duration_in_ms("duration_ms", "source")
 _SCORE = catalogue.popularity_score("popularity", "source")
-_PROVENANCE = ("source", "ingested_at", "run_date")
+_PROVENANCE = _copied("source", "ingested_at", "run_date")
 
 STG_TRACKS = StagingModel(
     name="stg_tracks",
     entity=TRACKS,
     key="track_id",
-    columns=(
-        "track_id",
-        "primary_artist_id AS artist_id",
-        f"{name_key('primary_artist_name')} AS artist_name_key",
-        "album_id",
-        "track_name",
-        "primary_artist_name AS artist_name",
-        "album_name",
-        "album_type",
-        f"{catalogue.release_date('release_date')} AS release_date",
-        f"{_DURATION_MS} AS duration_ms",
-        f"{catalogue.duration_minutes(_DURATION_MS)} AS duration_minutes",
-        "explicit AS is_explicit",
-        "popularity AS play_count",
-        f"{_SCORE} AS popularity_score",
-        f"{catalogue.popularity_normalised(_SCORE, 'popularity')} AS popularity_normalised",
-        "preview_url",
-        *_PROVENANCE,
-    ),
+    columns={
+        "track_id": "track_id",
+        "artist_id": "primary_artist_id",
+        "artist_name_key": name_key("primary_artist_name"),
+        **_copied("album_id", "track_name"),
+        "artist_name": "primary_artist_name",
+        **_copied("album_name", "album_type"),
+        "release_date": catalogue.release_date("release_date"),
+        "duration_ms": _DURATION_MS,
+        "duration_minutes": catalogue.duration_minutes(_DURATION_MS),
+        "is_explicit": "explicit",
+        "play_count": "popularity",
+        "popularity_score": _SCORE,
+        "popularity_normalised": catalogue.popularity_normalised(_SCORE, "popularity"),
+        "preview_url": "preview_url",
+        **_PROVENANCE,
+    },
 )
 
 # Artists are identified by name, because the ids on tracks and on artists often do not agree.
@@ -118,44 +129,38 @@ STG_ARTISTS = StagingModel(
     name="stg_artists",
     entity=ARTISTS,
     key="artist_name_key",
-    columns=(
-        "artist_id AS artist_id_raw",
-        "artist_name",
-        f"{name_key('artist_name')} AS artist_name_key",
-        f"{catalogue.genres_text('genres')} AS genres_str",
-        f"{catalogue.primary_genre('genres')} AS primary_genre",
-        "popularity AS listener_count",
-        "followers AS follower_count",
-        "image_url",
-        *_PROVENANCE,
-    ),
+    columns={
+        "artist_id_raw": "artist_id",
+        "artist_name": "artist_name",
+        "artist_name_key": name_key("artist_name"),
+        "genres_str": catalogue.genres_text("genres"),
+        "primary_genre": catalogue.primary_genre("genres"),
+        "listener_count": "popularity",
+        "follower_count": "followers",
+        "image_url": "image_url",
+        **_PROVENANCE,
+    },
 )
 
 STG_AUDIO_FEATURES = StagingModel(
     name="stg_audio_features",
     entity=AUDIO_FEATURES,
     key="track_id",
-    columns=(
-        "track_id",
-        "danceability",
-        "energy",
-        "loudness AS loudness_db",
-        "speechiness",
-        "acousticness",
-        "instrumentalness",
-        "liveness",
-        "valence",
-        "tempo AS tempo_bpm",
-        "tempo AS effective_tempo_bpm",
-        "key AS musical_key",
-        "mode AS musical_mode",
-        f"{catalogue.mode_label('mode')} AS key_mode_label",
-        "time_signature",
-        f"{_DURATION_MS} AS duration_ms",
-        "cast(NULL AS double) AS bpm_deezer",
-        "cast(NULL AS bigint) AS deezer_rank",
-        *_PROVENANCE,
-    ),
+    columns={
+        **_copied("track_id", "danceability", "energy"),
+        "loudness_db": "loudness",
+        **_copied("speechiness", "acousticness", "instrumentalness", "liveness", "valence"),
+        "tempo_bpm": "tempo",
+        "effective_tempo_bpm": "tempo",
+        "musical_key": "key",
+        "musical_mode": "mode",
+        "key_mode_label": catalogue.mode_label("mode"),
+        "time_signature": "time_signature",
+        "duration_ms": _DURATION_MS,
+        "bpm_deezer": "cast(NULL AS double)",
+        "deezer_rank": "cast(NULL AS bigint)",
+        **_PROVENANCE,
+    },
 )
 
 STAGING_MODELS = (STG_TRACKS, STG_ARTISTS, STG_AUDIO_FEATURES)

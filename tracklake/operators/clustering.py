@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.frames import derive, literal_rows, summarise
 from tracklake.operators.ranking import top_per_group
+from tracklake.scratch import checkpoint
 from tracklake.session import in_parallel
-from tracklake.sources.scratch import checkpoint
 
 RESTARTS = 4
 _VECTORS_PER_TASK = 50_000
@@ -36,7 +36,9 @@ def _assign(points: DataFrame, count: int) -> DataFrame:
     label = F.col("prediction")
     if unused := count - sum(size > 0 for size in best.summary.clusterSizes):
         # Rarely a cluster ends up empty. Fill it with a vector that its own cluster can spare.
-        leading = top_per_group(best.transform(training), ["prediction"], ["vector"], count, "place")
+        leading = top_per_group(
+            best.transform(training), ["prediction"], ["vector"], count, "place"
+        )
         spare = leading.where("place > 1").orderBy("weight", "vector").limit(unused)
         moved = [row[0] for row in spare.select(F.xxhash64("vector")).collect()]
         label = F.when(F.xxhash64("vector").isin(moved), F.xxhash64("vector")).otherwise(label)
@@ -44,7 +46,7 @@ def _assign(points: DataFrame, count: int) -> DataFrame:
 
 
 def k_means(points: DataFrame, dimensions: int, count: int) -> DataFrame:
-    """For ``id``, ``vector`` rows: the ``cluster``, from 0 by size, and the ``distance`` to its mean.
+    """Give ``id``, ``vector`` rows a ``cluster``, from 0 by size, and a ``distance`` to its mean.
 
     Equal vectors are fitted as one weighted point, and the best of several seeded runs is kept.
     """

@@ -12,7 +12,10 @@ from tracklake.operators.frames import derive, summarise
 from tracklake.operators.graphs import both_ways, relabel
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import first_per_key
-from tracklake.sources.scratch import checkpoint, materialise
+from tracklake.scratch import checkpoint, materialise
+
+# Communities roughly double in a pass, so only a degenerate graph is still merging by then.
+MAX_PASSES = 30
 
 
 def _wishes(links: DataFrame, total: int, resolution: float) -> DataFrame:
@@ -36,12 +39,13 @@ def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-
     links = materialise(both_ways(edges))
     total = links.selectExpr("coalesce(sum(weight), 1)").first()[0]
     labels = links.selectExpr("source AS node", "source AS label").distinct()
-    while True:
+    for _ in range(MAX_PASSES):
         wishes = checkpoint(_wishes(links, total, resolution))
         if wishes.selectExpr("coalesce(sum(gain), 0)").first()[0] <= min_gain:
-            return labels.select("node", "label")
+            break
         # A community waits if its pick is about to move itself.
         moves = lookup(wishes, wishes.selectExpr("node AS label"), ["label"], "left_anti")
         labels = relabel(labels, moves, "label")
         merged = relabel(links, moves, "source", "target")
         links = materialise(summarise(merged, ["source", "target"], weight="sum(weight)"))
+    return labels.select("node", "label")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
-from tracklake.sources.scratch import checkpoint, materialise
+from tracklake.scratch import checkpoint, materialise
 
 MAX_EDITS = 2
 MAX_ANCHORS = 32
@@ -45,7 +45,10 @@ def _split(entries: DataFrame) -> DataFrame:
 
 
 def near_pairs(texts: DataFrame, max_anchors: int = MAX_ANCHORS) -> DataFrame:
-    """For a column ``text`` of distinct texts of three or more code points: ``a < b`` and ``edits``."""
+    """The pairs ``a < b`` with their number of ``edits``.
+
+    The column ``text`` must hold distinct texts of at least three code points.
+    """
     entries = derive(
         derive(texts, width=f"explode(sequence(length(text) - {MAX_EDITS}, length(text)))"),
         bucket="xxhash64(width)",
@@ -59,12 +62,14 @@ def near_pairs(texts: DataFrame, max_anchors: int = MAX_ANCHORS) -> DataFrame:
         # Remainders under three long cannot be cut again, but then all the anchors are true pairs.
         sizes = summarise(anchors.where("width >= 3"), ["bucket"], anchors="count(*)")
         crowded = materialise(sizes.where(f"anchors > {max_anchors}").select("bucket"))
-        settled = lookup(anchors, crowded, ["bucket"], "left_anti").selectExpr("bucket", "text AS other")
-        candidates.append(lookup(entries.select("bucket", "text"), settled.hint("merge"), ["bucket"], "inner"))
+        settled = lookup(anchors, crowded, ["bucket"], "left_anti")
+        others = settled.selectExpr("bucket", "text AS other").hint("merge")
+        candidates.append(lookup(entries.select("bucket", "text"), others, ["bucket"], "inner"))
         if crowded.isEmpty():
             break
         entries = lookup(entries, crowded, ["bucket"], "left_semi").distinct()
-    compared = stack(candidates).where("text != other").selectExpr(
+    different = stack(candidates).where("text != other")
+    compared = different.selectExpr(
         "least(text, other) AS a",
         "greatest(text, other) AS b",
         f"levenshtein(text, other, {MAX_EDITS}) AS edits",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
-from tracklake.sources.scratch import checkpoint, materialise
+from tracklake.scratch import checkpoint, materialise
 
 _STEPS_PER_CHECKPOINT = 8
 
@@ -55,24 +55,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialise(ends.distinct())
         if passes and edges.isEmpty():
             return _final_labels(passes)
-        first = ", ".join(
-            f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("source", "target")
-        )
-        chosen = summarise(both_ways(edges), ["source"], label=f"min(least({first})).node")
+        ranked = f"struct(xxhash64({seed}, {{0}}) AS rank, {{0}} AS node)".format
+        first = f"min(least({ranked('source')}, {ranked('target')})).node"
+        chosen = summarise(both_ways(edges), ["source"], label=first)
         passes.append(checkpoint(chosen.withColumnRenamed("source", "node")))
         edges = relabel(edges, passes[-1], "source", "target")
 
 
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every ``node`` reachable from ``origins``: its fewest ``hops`` and smallest nearest ``origin``."""
+    """Each reachable ``node`` with its fewest ``hops`` and the smallest ``origin`` that near."""
     edges = materialise(edges.distinct())
     frontier = checkpoint(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
     reached = [frontier]
     while not frontier.isEmpty():
         followed = lookup(edges, frontier.withColumnRenamed("node", "source"), ["source"], "inner")
-        arrived = summarise(followed, ["target"], hops="min(hops) + 1", origin="min(origin)")
-        unseen = arrived.withColumnRenamed("target", "node").join(stack(reached), "node", "left_anti")
-        frontier = checkpoint(unseen)
+        arrivals = followed.selectExpr("target AS node", "hops", "origin")
+        arrived = summarise(arrivals, ["node"], hops="min(hops) + 1", origin="min(origin)")
+        frontier = checkpoint(arrived.join(stack(reached), "node", "left_anti"))
         reached.append(frontier)
         if len(reached) > 2 * _STEPS_PER_CHECKPOINT:
             reached = [materialise(stack(reached))]
@@ -84,9 +83,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     An undirected walk has real eigenvalues, so Chebyshev acceleration applies and needs about a
     third of the steps of plain iteration. Steps go on until no node's equation is off by more than
-    ``tolerance`` times the constant term, which bounds every score's relative error by ``tolerance``.
+    ``tolerance`` times the constant term, which bounds every score's relative error likewise.
     """
-    links = both_ways(checkpoint(edges))
+    links = both_ways(materialise(edges))
     nodes = checkpoint(summarise(links, ["source"], degree="count(*)", strength="sum(weight)"))
     shares = lookup(links, nodes, ["source"], "inner").selectExpr(
         "source", "target", "weight / strength AS share"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracklake.operators.frames import derive
 from tracklake.operators.numbering import number_rows
 from tracklake.operators.ranking import over
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint
 
 BLOCK_SIZE = 2048
 MAX_CURVES = 20
@@ -66,7 +66,7 @@ def _search_blocks(blocks: DataFrame, count: int) -> DataFrame:
 
 
 def nearest_neighbours(points: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For ``id``, ``vector`` rows: each id's ``count`` neighbours by ``rank``, at their true distance."""
+    """For ``id``, ``vector`` rows: ``count`` neighbours each, by ``rank``, at true distances."""
     points = checkpoint(points)
     total = max(points.count(), 1)
     blocks = math.ceil(total / block_size)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tracklake.operators.frames import derive, summarise
 from tracklake.operators.ranking import over
-from tracklake.sources.scratch import checkpoint, materialise
+from tracklake.scratch import checkpoint, materialise
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,8 +7,8 @@ just means a partner in fewer groups, which allows three exact shortcuts:
 * Of the partners that share only one group, none can beat that group's leaders: its first few
   members by number of groups and id.
 * Members that share two or more groups share one that is the largest of neither (prefix filtering;
-  Chaudhuri, Ganti and Kaushik, 2006). So nobody is paired up within their own largest group, and the
-  largest group of all yields no pairs.
+  Chaudhuri, Ganti and Kaushik, 2006). So nobody is paired up within their own largest group, and
+  the largest group of all yields no pairs.
 """
 
 from pyspark.sql import DataFrame
@@ -17,13 +17,13 @@ from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
 from tracklake.operators.pairs import tiled_self_join
 from tracklake.operators.ranking import top_per_group
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint
 
 _BEST_FIRST = ["shared DESC", "partner_degree", "partner"]
 
 
 def _profiles(memberships: DataFrame) -> DataFrame:
-    """Each member's number of groups, largest group, and a 128-bit fingerprint of its set of groups."""
+    """Each member's number of groups, the largest of them, and a 128-bit signature of them all."""
     sizes = summarise(memberships, ["group"], size="count(*)")
     return summarise(
         lookup(memberships, sizes, ["group"], "inner"),
@@ -37,9 +37,8 @@ def _profiles(memberships: DataFrame) -> DataFrame:
 def _multiple_overlaps(classes: DataFrame) -> DataFrame:
     """The exact overlap of all pairs of classes that may share more than one group."""
     lesser = classes.where("group != largest.group")
-    pairs = summarise(
-        tiled_self_join(lesser, "group", "member", ["degree", "largest"]), ["a", "b"], met="count(*)"
-    )
+    meetings = tiled_self_join(lesser, "group", "member", ["degree", "largest"])
+    pairs = summarise(meetings, ["a", "b"], met="count(*)")
     # The one shared group not counted yet can only be the smaller of the pair's largest groups.
     probes = derive(
         pairs,
@@ -64,32 +63,39 @@ def _leader_overlaps(classes: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _shortlists(classes: DataFrame, front: DataFrame, count: int) -> DataFrame:
+    """Each class's best partners: the ``front`` members of its best partner classes."""
+    overlaps = summarise(
+        stack([_multiple_overlaps(classes), _leader_overlaps(classes, count)]),
+        ["class", "partner", "partner_degree"],
+        shared="max(shared)",
+    )
+    best = top_per_group(overlaps, ["class"], _BEST_FIRST, count, "place")
+    wanted = best.selectExpr("class", "partner AS partner_class", "partner_degree", "shared")
+    rosters = front.selectExpr(
+        "min(member) OVER (PARTITION BY signature) AS partner_class", "member AS partner"
+    )
+    members = lookup(wanted, rosters, ["partner_class"], "inner")
+    return top_per_group(members, ["class"], _BEST_FIRST, count, "place")
+
+
 def best_partners(memberships: DataFrame, count: int) -> DataFrame:
-    """For distinct ``group``, ``member`` rows: ``member``, ``rank``, ``partner``, ``shared``, ``jaccard``."""
+    """Each ``member``'s best ``partner``s by ``rank``, with ``shared`` groups and ``jaccard``.
+
+    ``memberships`` are distinct rows of ``group`` and ``member``, both text.
+    """
     # A member may turn up among its own class's partners, so one more is kept until the end.
     spare = count + 1
     memberships = checkpoint(memberships)
     profiles = checkpoint(_profiles(memberships))
-    front = derive(
-        top_per_group(profiles, ["signature"], ["member"], spare, "place"),
-        first="min(member) OVER (PARTITION BY signature)",
-    )
-    representatives = front.where("place = 1").select("member", "degree", "largest")
-    classes = checkpoint(lookup(memberships, representatives, ["member"], "inner"))
+    # A class goes by the name of its first member, and only its front members can be partners.
+    front = top_per_group(profiles, ["signature"], ["member"], spare, "place")
+    firsts = front.where("place = 1").select("member", "degree", "largest")
+    classes = checkpoint(lookup(memberships, firsts, ["member"], "inner"))
 
-    overlaps = summarise(
-        stack([_multiple_overlaps(classes), _leader_overlaps(classes, spare)]),
-        ["class", "partner", "partner_degree"],
-        shared="max(shared)",
-    )
-    best_classes = top_per_group(overlaps, ["class"], _BEST_FIRST, spare, "place").selectExpr(
-        "class", "partner AS first", "partner_degree", "shared"
-    )
-    spelled_out = lookup(best_classes, front.selectExpr("first", "member AS partner"), ["first"], "inner")
-    shortlists = top_per_group(spelled_out, ["class"], _BEST_FIRST, spare, "place")
     signatures = profiles.selectExpr("member AS class", "signature")
-    offered = lookup(profiles, shortlists.join(signatures, "class"), ["signature"], "inner")
-    ranked = top_per_group(offered.where("member != partner"), ["member"], _BEST_FIRST, count, "rank")
-    return ranked.selectExpr(
-        "member", "rank", "partner", "shared", "shared / (degree + partner_degree - shared) AS jaccard"
-    )
+    shortlists = _shortlists(classes, front, spare).join(signatures, "class")
+    offers = lookup(profiles, shortlists, ["signature"], "inner").where("member != partner")
+    ranked = top_per_group(offers, ["member"], _BEST_FIRST, count, "rank")
+    jaccard = "shared / (degree + partner_degree - shared) AS jaccard"
+    return ranked.selectExpr("member", "rank", "partner", "shared", jaccard)

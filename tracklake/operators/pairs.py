@@ -11,7 +11,7 @@ TILE = 128
 
 
 def tiled_self_join(rows: DataFrame, group: str, member: str, carry: Sequence[str]) -> DataFrame:
-    """The ordered pairs of rows that share a ``group``, as structs ``a`` and ``b`` of their columns.
+    """The ordered pairs of rows that share a ``group``, as the structs ``a`` and ``b``.
 
     A group is hashed into blocks of about :data:`TILE` members, and each two blocks meet under a
     join key of their own. ``rows`` are read several times, so they should be stored.
@@ -32,10 +32,12 @@ def tiled_self_join(rows: DataFrame, group: str, member: str, carry: Sequence[st
 def list_tiles(rows: DataFrame, sorted_list: str) -> DataFrame:
     """Replace a sorted list by its blocks taken two at a time, as the lists ``low`` and ``high``.
 
-    Every two elements, the smaller in ``low`` and the greater in ``high``, occur in exactly one row.
+    Every two elements, the smaller in ``low`` and the greater in ``high``, meet in just one row.
     """
     last_block = f"(size({sorted_list}) - 1) div {TILE}"
-    blocks = derive(rows.where(f"size({sorted_list}) > 1"), _i=f"explode(sequence(0, {last_block}))")
+    blocks = derive(
+        rows.where(f"size({sorted_list}) > 1"), _i=f"explode(sequence(0, {last_block}))"
+    )
     tiles = derive(
         derive(blocks, _j=f"explode(sequence(_i, {last_block}))"),
         low=f"slice({sorted_list}, _i * {TILE} + 1, {TILE})",

@@ -1,24 +1,34 @@
 """Moving raw rows aside: to an archive that can be replayed, or to a quarantine."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tracklake.functions import json_values
 from tracklake.models.staging import read_records
+from tracklake.operators.frames import periods_in
 from tracklake.quality.audits import faulty_rows
 from tracklake.records import Entity
 from tracklake.sources.landing import LandingZone
 from tracklake.sources.tables import SnapshotTable
 
 
-def export(raw: DataFrame, entity: Entity, zone: LandingZone) -> None:
-    """Write the stored records, each once, to a landing zone, replacing the days that they cover."""
-    stored = raw.select("run_date", "ordinal", "raw_data").distinct()
-    objects = stored.where(f"{json_values.parse_keys('raw_data', [entity.id_field])} IS NOT NULL")
-    records = read_records(objects, entity).drop("raw_data")
+def export(
+    raw: DataFrame, entity: Entity, zone: LandingZone, empty_days: Iterable[date] = ()
+) -> None:
+    """Write the stored records, each once, to a landing zone, replacing the days they cover."""
+    objects = raw.where(f"{json_values.parse_keys('raw_data', [entity.id_field])} IS NOT NULL")
+    records = read_records(objects, entity).drop("raw_data", "loaded_at").distinct()
     # Gathers small days into one file each and splits large ones over many.
-    zone.write(entity, records.hint("rebalance", "run_date"))
+    zone.write(entity, records.hint("rebalance", "run_date"), empty_days)
+
+
+def export_all(raw: Mapping[Entity, DataFrame], zone: LandingZone) -> None:
+    """Export all tables so that every day can be loaded again, even one that lacks an entity."""
+    days = {entity: set(periods_in(rows)) for entity, rows in raw.items()}
+    for entity, rows in raw.items():
+        export(rows, entity, zone, empty_days=set().union(*days.values()) - days[entity])
 
 
 def quarantine(raw: Mapping[Entity, DataFrame], table: SnapshotTable) -> DataFrame:

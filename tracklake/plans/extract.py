@@ -13,10 +13,10 @@ from tracklake.operators.numbering import number_rows
 from tracklake.providers.common import one_after_another
 from tracklake.providers.registry import Provider, provider_named
 from tracklake.records import ARTISTS, AUDIO_FEATURES, ENTITIES, PROVIDERS, TRACKS, Entity
+from tracklake.scratch import checkpoint
 from tracklake.session import in_parallel
 from tracklake.sources.landing import LandingZone
 from tracklake.sources.raw import DayLoad
-from tracklake.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

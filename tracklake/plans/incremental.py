@@ -3,7 +3,9 @@
 Each step either completes or leaves its table as it was, and can be repeated without effect.
 """
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +22,12 @@ from tracklake.models.staging import (
 )
 from tracklake.operators.frames import derive, stack
 from tracklake.operators.joins import lookup
-from tracklake.operators.upsert import upsert, upsert_best
+from tracklake.operators.upsert import upsert_best
 from tracklake.records import ARTISTS, Entity
+from tracklake.scratch import materialise
 from tracklake.session import in_parallel
 from tracklake.sources import deliveries
-from tracklake.sources.scratch import materialise
+from tracklake.sources.raw import RawLayer
 from tracklake.sources.tables import SnapshotTable
 
 DIMENSION_STAMP = "updated_at"
@@ -36,11 +39,6 @@ def stamped(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.current_timestamp())
 
 
-def upsert_into(table: SnapshotTable, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Create the table from ``incoming``, or replace and insert its rows by ``key``."""
-    return table.replace(upsert(table.read(), incoming, key) if table.exists() else incoming)
-
-
 def merge_artists(table: SnapshotTable, snapshot: DataFrame, label: str = "merge") -> DataFrame:
     """Create the stored dimension from a snapshot, or merge the snapshot into it."""
     incoming = stamped(snapshot, DIMENSION_STAMP)
@@ -68,28 +66,51 @@ def merge_deliveries(table: SnapshotTable, files: DataFrame) -> None:
 
 
 class LatestRecords:
-    """A staging model as a stored table. Raw rows may be merged in any order and any number of times."""
+    """A staging model kept as a stored table."""
 
     def __init__(self, table: SnapshotTable, model: StagingModel):
         self._table = table
         self._model = model
 
-    def merge(self, raw: DataFrame) -> DataFrame:
-        """Merge raw rows, and return the keys that they mention."""
+    def merge(self, raw: DataFrame, label: str = "merge") -> DataFrame:
+        """Merge raw rows, in any order and any number of times; return the keys among them."""
         key = self._model.key
-        best = self._model.winners(self._model.candidates(raw))
         if not self._table.exists():
-            return self._table.replace(best).select(key)
-        incoming = materialise(best)
-        self._table.replace(upsert_best(self._table.read(), incoming, [key], RECENCY))
+            return self._table.replace(self._best(raw), label).select(key)
+        incoming = materialise(self._best(raw))
+        self._table.replace(upsert_best(self._table.read(), incoming, [key], RECENCY), label)
         return incoming.select(key)
 
+    def follow(self, raw: RawLayer) -> DataFrame:
+        """Make the table equal to the model over the whole raw table, and return it.
+
+        When days were only added at the end, as in a daily run, only they are parsed. When an
+        earlier day was replaced, its records may have hidden others, so the table is rebuilt. To
+        tell which, each write is labelled with a digest of the days that it covers.
+        """
+        versions = raw.day_versions(self._model.entity)
+        # digests[n] stands for the model's definition and its first n days.
+        digests = list(accumulate(versions.items(), _digest, initial=_digest(self._model.columns)))
+        stored = self._table.labels()[-1] if self._table.exists() else None
+        if stored not in digests:
+            self._table.replace(self._best(raw.read(self._model.entity)), digests[-1])
+        elif new_days := list(versions)[digests.index(stored) :]:
+            self.merge(raw.read(self._model.entity, new_days), digests[-1])
+        return self.read()
+
     def read(self) -> DataFrame:
         return self._table.read().drop(*LOAD_COLUMNS)
 
+    def _best(self, raw: DataFrame) -> DataFrame:
+        return self._model.winners(self._model.candidates(raw))
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
+
 
 class IncrementalFact:
-    """The fact under ``folder``, kept equal to a full rebuild by recomputing only affected tracks."""
+    """A stored fact, kept equal to a full rebuild by recomputing only the affected tracks."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -100,7 +121,7 @@ class IncrementalFact:
         }
 
     def merge(self, raw: Mapping[Entity, DataFrame]) -> DataFrame:
-        """Merge newly loaded raw rows and return the fact. After a stop, merge the same rows again."""
+        """Merge newly loaded raw rows and return the fact. After a stop, merge them again."""
         touched = in_parallel(
             self._spark, lambda model: self._staged[model].merge(raw[model.entity]), STAGING_MODELS
         )
@@ -114,7 +135,7 @@ class IncrementalFact:
             self._staged[STG_AUDIO_FEATURES].read(),
             dimension.snapshot(self._staged[STG_ARTISTS].read()),
         )
-        return upsert_into(self._table, stamped(rebuilt, FACT_STAMP), ["track_id"]).drop(FACT_STAMP)
+        return self._table.upsert(stamped(rebuilt, FACT_STAMP), ["track_id"]).drop(FACT_STAMP)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(FACT_STAMP)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.plans.extract import Extraction, between, extract
 from tracklake.records import ENTITIES, Entity
+from tracklake.scratch import checkpoint
 from tracklake.sources import deliveries
 from tracklake.sources.landing import LandingZone
 from tracklake.sources.raw import DayLoad, RawLayer
-from tracklake.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,8 @@ def _replace(
 
 
 def _complaint(delivery: Row) -> str:
-    missing = delivery.missing_entities or "none"
-    return f"delivery {delivery.delivery}: {delivery.bad_files} bad files, missing entities: {missing}"
+    faults = f"{delivery.bad_files} bad files, missing: {delivery.missing_entities or 'nothing'}"
+    return f"delivery {delivery.delivery} has {faults}"
 
 
 def load_deliveries(
@@ -100,11 +100,12 @@ def _stamped(rows: DataFrame, load_times: DataFrame | None) -> DataFrame:
 def load_landed(
     raw: RawLayer, zone: LandingZone, day: date | None = None, load_times: DataFrame | None = None
 ) -> LoadReport:
-    """Load one day, or all, from a landing zone; ``loaded_at`` is the clock unless given per day."""
+    """Load one day, or all, from a landing zone, stamped with ``load_times`` or the clock."""
     landed = {entity: zone.days(entity) for entity in ENTITIES}
     wanted = [day] if day else sorted(set().union(*landed.values()))
     lines = stack(derive(zone.lines(e, wanted), entity=f"'{e.name}'") for e in ENTITIES)
-    found = summarise(lines, ["entity", "run_date"], lines="count(*)", good="count(record)").collect()
+    tally = summarise(lines, ["entity", "run_date"], lines="count(*)", good="count(record)")
+    found = tally.collect()
     refused = [
         *((d, f"no {e.name} landed") for d in wanted for e in ENTITIES if d not in landed[e]),
         *((row.run_date, f"malformed {row.entity}") for row in found if row.good < row.lines),
@@ -112,7 +113,7 @@ def load_landed(
     days = sorted(set(wanted) - {refused_day for refused_day, _ in refused})
 
     def raw_rows(entity: Entity) -> DataFrame:
-        rows = zone.lines(entity, days).selectExpr("value AS raw_data", "record.ordinal", "run_date")
+        rows = derive(zone.lines(entity, days), raw_data="value", ordinal="record.ordinal")
         return _stamped(rows, load_times)
 
     return _replace(

@@ -16,15 +16,13 @@ from tracklake.plans.warehouse import MART, Warehouse
 from tracklake.providers.registry import DEFAULT_PROVIDER, provider_named
 from tracklake.quality import rules
 from tracklake.quality.suite import RULES
-from tracklake.session import in_parallel
-from tracklake.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a flow extracted, the mart that it stored (none if it stopped early), and broken rules."""
+    """What a flow extracted, the mart that it stored (if it got that far), and broken rules."""
 
     extraction: Extraction
     mart: DataFrame | None = None
@@ -70,11 +68,8 @@ def _build_and_test(
     warehouse: Warehouse, extraction: Extraction, suite: Sequence[rules.Rule], rebuild_history: bool
 ) -> Outcome:
     warehouse.build_staging()
-    # The marts and the rules both read staging; storing it parses the raw history only once.
-    views = warehouse.staged()
-    staged = in_parallel(warehouse.spark, lambda name: materialise(views[name]), views)
-    marts = warehouse.build_marts(staged, rebuild_history)
-    failed = rules.failed_rules(rules.report(staged | marts, suite))
+    models = warehouse.build_marts(rebuild_history)
+    failed = rules.failed_rules(rules.report(models, suite))
     if failed:
         log.warning(rules.describe(failed))
-    return Outcome(extraction, marts[MART], failed)
+    return Outcome(extraction, models[MART], failed)

@@ -1,19 +1,31 @@
-"""The warehouse: a raw, a staging and a mart layer, stored under one folder and listed in the catalog."""
+"""The warehouse: raw, staging and mart layers under one folder, listed in the catalog."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.functions.text import identifier, literal
 from tracklake.models import dimension, fact, mart
-from tracklake.models.staging import STAGING_MODELS, STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
+from tracklake.models.staging import (
+    STAGING_MODELS,
+    STG_ARTISTS,
+    STG_AUDIO_FEATURES,
+    STG_TRACKS,
+    StagingModel,
+)
 from tracklake.operators.frames import stack
-from tracklake.plans.incremental import DIMENSION_STAMP, FACT_STAMP, merge_artists, stamped
+from tracklake.plans.incremental import (
+    DIMENSION_STAMP,
+    FACT_STAMP,
+    LatestRecords,
+    merge_artists,
+    stamped,
+)
 from tracklake.quality import rules
 from tracklake.quality.suite import RULES
 from tracklake.records import ARTISTS
-from tracklake.sources import folders
+from tracklake.session import in_parallel
+from tracklake.sources.catalog import Database
 from tracklake.sources.landing import LandingZone
 from tracklake.sources.raw import RawLayer
 from tracklake.sources.tables import SnapshotTable
@@ -41,80 +53,69 @@ class Layers:
 
 
 class Warehouse:
-    """All state lives under ``root``. The catalog only points to it, and builds restore the pointers."""
+    """All state lives under ``root``; the catalog only points to it and can be rebuilt from it."""
 
     def __init__(self, spark: SparkSession, root: str, layers: Layers = Layers()):
         self.spark = spark
-        self.root = folders.qualified(spark, root)
-        self.layers = layers
-        self.landing = LandingZone(spark, f"{self.root}/landing")
-        self.raw = RawLayer(spark, f"{self.root}/raw", layers.raw)
+        self.root = root
+        self._databases = {layer: Database(spark, name) for layer, name in asdict(layers).items()}
+        self.landing = LandingZone(spark, f"{root}/landing")
+        self.raw = RawLayer(spark, f"{root}/raw", self._databases["raw"])
+        self._tables = {
+            model: SnapshotTable(spark, f"{root}/{layer}/{model}")
+            for model, (layer, _, _) in _LAYOUT.items()
+        }
 
     def table(self, model: str) -> SnapshotTable:
-        """The storage of a model in the mart layer."""
-        return SnapshotTable(self.spark, f"{self.root}/marts/{model}")
-
-    def catalog_name(self, model: str) -> str:
-        layer, _, _ = _LAYOUT[model]
-        return f"{identifier(getattr(self.layers, layer))}.{model}"
-
-    def staged(self) -> dict[str, DataFrame]:
-        """The staging models over the raw tables as they are now."""
-        return {model.name: model.latest(self.raw.read(model.entity)) for model in STAGING_MODELS}
+        return self._tables[model]
 
     def build_staging(self) -> None:
         """Define the staging views. They hold no data, so later loads show without a rebuild."""
         self.raw.create()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.layers.staging)}")
         for model in STAGING_MODELS:
-            query = model.view_sql(self.raw.table_name(model.entity))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(model.name)} AS {query}")
+            query = model.view_sql(self._databases["raw"].qualify(model.entity.name))
+            self._databases["staging"].define_view(model.name, query)
 
-    def build_marts(
-        self, staged: rules.Models | None = None, rebuild_history: bool = False
-    ) -> dict[str, DataFrame]:
-        """Update the dimension, then rebuild the fact and the mart; return all three as stored.
+    def build_marts(self, rebuild_history: bool = False) -> dict[str, DataFrame]:
+        """Update the dimension, then rebuild the fact and the mart; return all six models.
 
         The staged artists are merged into the dimension, or with ``rebuild_history`` it is
         recomputed from every day's snapshot, which also takes in days that were loaded late.
         """
-        staged = staged or self.staged()
+        models = self._stored_staging()
         if rebuild_history:
             history = dimension.history(STG_ARTISTS.daily(self.raw.read(ARTISTS)))
-            artists = self.table(DIMENSION).replace(stamped(history, DIMENSION_STAMP))
+            self.table(DIMENSION).replace(stamped(history, DIMENSION_STAMP))
         else:
-            snapshot = dimension.snapshot(staged[STG_ARTISTS.name])
-            artists = merge_artists(self.table(DIMENSION), snapshot)
-        self._publish(DIMENSION, artists)
-
-        joined = fact.build(staged[STG_TRACKS.name], staged[STG_AUDIO_FEATURES.name], artists)
-        tracks = self.table(FACT).replace(stamped(joined, FACT_STAMP))
-        self._publish(FACT, tracks)
+            merge_artists(self.table(DIMENSION), dimension.snapshot(models[STG_ARTISTS.name]))
+        models[DIMENSION] = self._publish(DIMENSION)
 
-        trends = self.table(MART).replace(mart.build(tracks))
-        self._publish(MART, trends)
-        return {DIMENSION: artists, FACT: tracks, MART: trends}
+        tracks, features = models[STG_TRACKS.name], models[STG_AUDIO_FEATURES.name]
+        joined = fact.build(tracks, features, models[DIMENSION])
+        self.table(FACT).replace(stamped(joined, FACT_STAMP))
+        models[FACT] = self._publish(FACT)
 
-    def models(self) -> dict[str, DataFrame]:
-        """All six models by name."""
-        stored = {name: self.table(name).read() for name in (DIMENSION, FACT, MART)}
-        return self.staged() | stored
+        self.table(MART).replace(mart.build(models[FACT]))
+        models[MART] = self._publish(MART)
+        return models
 
     def test(self, suite: Sequence[rules.Rule] = RULES) -> DataFrame:
-        """The report of the rules on the models as they are now."""
-        return rules.report(self.models(), suite)
+        """The report of the rules on the models as they are now. Nothing is written."""
+        staged = {model.name: model.latest(self.raw.read(model.entity)) for model in STAGING_MODELS}
+        marts = {name: self.table(name).read() for name in (DIMENSION, FACT, MART)}
+        return rules.report(staged | marts, suite)
 
     def attach(self) -> None:
         """List what is stored in this session's catalog, for querying by SQL, and build nothing."""
         self.build_staging()
         for name in (DIMENSION, FACT, MART):
             if self.table(name).exists():
-                self._publish(name, self.table(name).read())
+                self._publish(name)
 
     def inventory(self) -> DataFrame:
         """One row per model, read through the catalog: its size and its newest day."""
         return stack(
-            self.spark.table(self.catalog_name(model)).selectExpr(
+            self.spark.table(self._databases[layer].qualify(model)).selectExpr(
                 f"'{layer}' AS layer",
                 f"'{model}' AS model",
                 f"'{stored_as}' AS stored_as",
@@ -124,16 +125,15 @@ class Warehouse:
             for model, (layer, stored_as, day) in _LAYOUT.items()
         )
 
-    def _publish(self, model: str, stored: DataFrame) -> None:
-        """Point the model's catalog table at its current contents, adding any new columns."""
-        name, location = self.catalog_name(model), literal(self.table(model).location())
-        columns = {column: f"{identifier(column)} {kind}" for column, kind in stored.dtypes}
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.layers.marts)}")
-        if not self.spark.catalog.tableExists(name):
-            schema = ", ".join(columns.values())
-            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {location}")
-            return
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        known = self.spark.table(name).columns
-        if added := [definition for column, definition in columns.items() if column not in known]:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+    def _stored_staging(self) -> dict[str, DataFrame]:
+        """The views' rows from stored copies, so that a build need not parse all of history."""
+
+        def follow(model: StagingModel) -> DataFrame:
+            return LatestRecords(self.table(model.name), model).follow(self.raw)
+
+        copies = in_parallel(self.spark, follow, STAGING_MODELS)
+        return {model.name: rows for model, rows in copies.items()}
+
+    def _publish(self, model: str) -> DataFrame:
+        self._databases["marts"].publish(model, self.table(model))
+        return self.table(model).read()

@@ -26,7 +26,7 @@ def _request_ends(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
     ``room`` left for entries on that page if they are cut.
 
     A page matters only if it stops the request or brings it nearer to its maximum of entries, so
-    the end lies within that many such pages. This bounds the running sum for requests of any length.
+    the end lies within that many such pages. This bounds the running sum for any request.
     """
     paged = [endpoint for endpoint in endpoints if endpoint.paging]
     capped = [endpoint for endpoint in paged if endpoint.paging.max_entries]

@@ -124,7 +124,8 @@ def classify(responses: DataFrame) -> DataFrame:
     """One row per attempt: its outcome, the provider's error if any, and whether it is final."""
 
     def error_part(lastfm_path: str, deezer_path: str, read: Callable[[str], str]) -> str:
-        part = f"if(provider = 'lastfm', {at('document', lastfm_path)}, {at('document', deezer_path)})"
+        lastfm_part, deezer_part = at("document", lastfm_path), at("document", deezer_path)
+        part = f"if(provider = 'lastfm', {lastfm_part}, {deezer_part})"
         return f"CASE WHEN outcome = 'api_error' THEN {read(part)} END"
 
     attempts = with_outcome(responses).selectExpr(

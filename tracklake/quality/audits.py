@@ -86,12 +86,12 @@ def _faults(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def faulty_rows(raw: RawTables) -> DataFrame:
-    """The rows that staging drops or cannot read in full, unchanged, with the reason and the keys."""
+    """The rows that staging drops or cannot read in full, unchanged, with reason and keys."""
     return _tagged(raw, _faults).distinct()
 
 
 def duplicate_keys(raw: RawTables) -> DataFrame:
-    """The ids stored more than once on a day; several ``payloads`` mean that the records conflict."""
+    """The ids stored more than once on a day; several ``payloads`` mean a conflict."""
     identified = _tagged(raw, with_record_id).where("record_id IS NOT NULL")
     repeats = summarise(
         derive(identified, digest="unhex(sha2(raw_data, 256))"),
@@ -108,7 +108,9 @@ def schema_drift(raw: RawTables) -> DataFrame:
     record = json_values.once(json_values.parse("raw_data", json_values.OBJECT), "record")
     parsed = _tagged(raw, lambda rows, _: rows.selectExpr("run_date", record))
     sourced = derive(parsed, source=json_values.as_text("record['source']"))
-    keys = sourced.selectExpr("entity", "source", "run_date", "explode(record) AS (key_name, value)")
+    keys = sourced.selectExpr(
+        "entity", "source", "run_date", "explode(record) AS (key_name, value)"
+    )
     return summarise(
         derive(keys, json_type=json_values.type_name("value")),
         ["entity", "source", "key_name", "json_type"],

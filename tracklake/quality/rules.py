@@ -3,6 +3,7 @@
 Nulls break only :class:`NotNull`; every other rule lets them pass.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, ClassVar
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from tracklake.functions.text import literal
 from tracklake.operators.frames import literal_rows, stack, summarise
 from tracklake.operators.joins import lookup
-from tracklake.sources.scratch import checkpoint
+from tracklake.scratch import checkpoint
 
 Models = Mapping[str, DataFrame]
 
@@ -110,8 +111,11 @@ class Relationship(Rule):
         return lookup(children, known, [self.column], "left_anti")
 
 
-_KINDS = {kind.name: kind for kind in (NotNull, Unique, AcceptedRange, AcceptedValues, Relationship)}
+_KINDS = {
+    kind.name: kind for kind in (NotNull, Unique, AcceptedRange, AcceptedValues, Relationship)
+}
 _EVIDENCE = {"bad_text": "string", "bad_number": "double", "scope": "string"}
+_SAME_VALUE = ["number", "scope", "bad_text"]
 
 
 def declared(declarations: Iterable[Mapping[str, Any]]) -> list[Rule]:
@@ -127,30 +131,28 @@ def declared(declarations: Iterable[Mapping[str, Any]]) -> list[Rule]:
 
 
 def _finding(number: int, rule: Rule) -> str:
-    evidence = rule.evidence()
-    kept = ", ".join(
-        f"cast({evidence.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _EVIDENCE.items()
-    )
-    return f"CASE WHEN ({rule.where}) AND ({rule.suspect()}) THEN struct({number} AS number, {kept}) END"
+    """SQL for the rule's number and evidence if a row is suspect, otherwise null."""
+    given = dict.fromkeys(_EVIDENCE, "NULL") | rule.evidence()
+    kept = (f"cast({given[name]} AS {kind}) AS {name}" for name, kind in _EVIDENCE.items())
+    finding = f"struct({number} AS number, {', '.join(kept)})"
+    return f"CASE WHEN ({rule.where}) AND ({rule.suspect()}) THEN {finding} END"
 
 
 def _suspects(models: Models, rules: Sequence[Rule], row_keys: Mapping[str, str]) -> DataFrame:
     """One row per suspect row and rule; ``number`` is the rule's place in ``rules``."""
-    scans: dict[object, tuple[DataFrame, str, list[str]]] = {}
+
+    def scan(rows: DataFrame, model: str, findings: Sequence[str]) -> DataFrame:
+        row_key = f"cast({row_keys.get(model, 'NULL')} AS string) AS row_key"
+        return rows.selectExpr(row_key, f"inline(array({', '.join(findings)}))")
+
+    joins, by_model = [], defaultdict(list)
     for number, rule in enumerate(rules):
         if isinstance(rule, Relationship):
-            scan = scans.setdefault(number, (rule.orphans(models), rule.model, []))
+            joins.append(scan(rule.orphans(models), rule.model, [_finding(number, rule)]))
         else:
-            scan = scans.setdefault(rule.model, (models[rule.model], rule.model, []))
-        scan[2].append(_finding(number, rule))
-    found = stack(
-        rows.selectExpr(
-            f"cast({row_keys.get(model, 'NULL')} AS string) AS row_key",
-            f"inline(array({', '.join(findings)}))",
-        )
-        for rows, model, findings in scans.values()
-    )
-    return found.where("number IS NOT NULL")
+            by_model[rule.model].append(_finding(number, rule))
+    scans = [scan(models[model], model, findings) for model, findings in by_model.items()]
+    return stack([*scans, *joins]).where("number IS NOT NULL")
 
 
 def _labels(models: Models, rules: Sequence[Rule]) -> DataFrame:
@@ -164,7 +166,7 @@ def _labels(models: Models, rules: Sequence[Rule]) -> DataFrame:
 
 def report(models: Models, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, with its number of ``failures`` and whether it ``passed``."""
-    values = summarise(_suspects(models, rules, {}), ["number", "scope", "bad_text"], rows="count(*)")
+    values = summarise(_suspects(models, rules, {}), _SAME_VALUE, rows="count(*)")
     weights = ", ".join(f"{number}, {rule.failures}" for number, rule in enumerate(rules))
     totals = summarise(values, ["number"], failures=f"sum(decode(number, {weights}))")
     counted = _labels(models, rules).join(totals, "number", "left").fillna({"failures": 0})
@@ -172,12 +174,13 @@ def report(models: Models, rules: Sequence[Rule]) -> DataFrame:
 
 
 def violations(models: Models, rules: Sequence[Rule], row_keys: Mapping[str, str]) -> DataFrame:
-    """One row per row and rule that it breaks; ``row_keys`` names each model's identifying column."""
+    """One row per row and rule that it breaks; ``row_keys`` names each model's key column."""
     suspects = checkpoint(_suspects(models, rules, row_keys))
-    value = ["number", "scope", "bad_text"]
+    # Only uniqueness rules have a scope, and only their suspects may turn out to be innocent.
     contested = suspects.where("scope IS NOT NULL")
-    repeated = summarise(contested, value, rows="count(*)").where("rows > 1")
-    guilty = stack([suspects.where("scope IS NULL"), lookup(contested, repeated, value, "left_semi")])
+    repeated = summarise(contested, _SAME_VALUE, rows="count(*)").where("rows > 1")
+    repeating = lookup(contested, repeated, _SAME_VALUE, "left_semi")
+    guilty = stack([suspects.where("scope IS NULL"), repeating])
     return guilty.join(_labels(models, rules).hint("broadcast"), "number").select(
         "model", "column_name", "rule", "row_key", "bad_text", "bad_number"
     )

@@ -4,50 +4,35 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import astuple
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tracklake.models import dimension, fact
-from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
+from tracklake.models import dimension
+from tracklake.models.staging import STG_ARTISTS, StagingModel
 from tracklake.plans.warehouse import Layers, Warehouse
-from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS
+from tracklake.scratch import new_folder
 from tracklake.sources.inputs import Inputs
 from tracklake.sources.raw import RawLayer
-from tracklake.sources.scratch import new_folder
 from tracklake.sources.tables import SnapshotTable
 
 
 class Catalogue(Inputs):
     """Input tables with the models over them as lazy frames."""
 
-    @cached_property
-    def tracks(self) -> DataFrame:
-        return STG_TRACKS.latest(self.raw(TRACKS))
+    def candidates(self, model: StagingModel) -> DataFrame:
+        return model.candidates(self.for_parsing(model.entity))
 
-    @cached_property
-    def artists(self) -> DataFrame:
-        return STG_ARTISTS.latest(self.raw(ARTISTS))
+    def latest(self, model: StagingModel) -> DataFrame:
+        return model.latest(self.for_parsing(model.entity))
 
-    @cached_property
-    def features(self) -> DataFrame:
-        return STG_AUDIO_FEATURES.latest(self.raw(AUDIO_FEATURES))
+    def daily(self, model: StagingModel) -> DataFrame:
+        return model.daily(self.for_parsing(model.entity))
 
-    @cached_property
-    def daily_tracks(self) -> DataFrame:
-        return STG_TRACKS.daily(self.raw(TRACKS))
-
-    @cached_property
     def first_dimension(self) -> DataFrame:
-        return dimension.snapshot(self.artists)
+        return dimension.snapshot(self.latest(STG_ARTISTS))
 
-    @cached_property
     def artist_history(self) -> DataFrame:
-        return dimension.history(STG_ARTISTS.daily(self.raw(ARTISTS)))
-
-    @cached_property
-    def fact(self) -> DataFrame:
-        return fact.build(self.tracks, self.features, self.first_dimension)
+        return dimension.history(self.daily(STG_ARTISTS))
 
     def scratch_table(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, new_folder(self.spark, name))

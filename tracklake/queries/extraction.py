@@ -13,7 +13,11 @@ _LIST_SEPARATORS = {"all_artist_ids": ",", "genres": ", "}
 
 def _as_table(records: DataFrame) -> DataFrame:
     """Records as flat rows: lists become text."""
-    lists = {name: joined(name, mark) for name, mark in _LIST_SEPARATORS.items() if name in records.columns}
+    lists = {
+        name: joined(name, mark)
+        for name, mark in _LIST_SEPARATORS.items()
+        if name in records.columns
+    }
     return derive(records.drop("arrival"), **lists)
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.functions.catalogue import genres_text
 from tracklake.models import mart
+from tracklake.operators.frames import literal_rows
 from tracklake.plans import archive, extract, load, refresh
 from tracklake.providers.registry import DEFAULT_PROVIDER
 from tracklake.quality.audits import day_summary
 from tracklake.queries.catalogue import Catalogue
 from tracklake.records import ARTISTS
+from tracklake.scratch import checkpoint, new_folder
 from tracklake.sources import deliveries
 from tracklake.sources.landing import LandingZone
-from tracklake.sources.scratch import checkpoint, new_folder
 
 
 def _extraction_report(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
@@ -103,7 +104,7 @@ def daily_refresh(
     data = Catalogue(spark, data_dir)
     with data.scratch_warehouse() as warehouse:
         outcome = refresh.daily_refresh(warehouse, data.responses(), provider, day)
-    return mart.build(data.fact.limit(0)) if outcome.mart is None else outcome.mart
+    return literal_rows(spark, [], mart.SCHEMA) if outcome.mart is None else outcome.mart
 
 
 def backfill_all_providers(spark: SparkSession, data_dir: str) -> DataFrame:

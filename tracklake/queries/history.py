@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.models import dimension
-from tracklake.models.staging import STG_ARTISTS
+from tracklake.models.staging import STG_ARTISTS, STG_TRACKS
 from tracklake.operators.joins import join_as_of
 from tracklake.operators.upsert import label_changes, label_upsert
-from tracklake.plans.incremental import (
-    DIMENSION_STAMP,
-    IncrementalFact,
-    merge_deliveries,
-    stamped,
-    upsert_into,
-)
+from tracklake.plans.incremental import DIMENSION_STAMP, IncrementalFact, merge_deliveries, stamped
 from tracklake.plans.warehouse import DIMENSION
 from tracklake.queries.catalogue import Catalogue
-from tracklake.records import ARTISTS, TRACKS
-from tracklake.sources.scratch import checkpoint, new_folder
+from tracklake.records import ARTISTS, ENTITIES, TRACKS
+from tracklake.scratch import checkpoint, new_folder
 
 _AUDIENCE = ("primary_genre", "listener_count", "follower_count")
 
@@ -33,12 +27,12 @@ def before_and_on_newest_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored type-2 history of all artists, rebuilt from every day's snapshot."""
     data = Catalogue(spark, data_dir)
-    return data.scratch_table(DIMENSION).replace(data.artist_history)
+    return data.scratch_table(DIMENSION).replace(data.artist_history())
 
 
 def artist_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 1)) -> DataFrame:
     """Every artist as the dimension knew them on a given day."""
-    known = dimension.as_of(Catalogue(spark, data_dir).artist_history, day)
+    known = dimension.as_of(Catalogue(spark, data_dir).artist_history(), day)
     identity = ("artist_name_key", dimension.SURROGATE_KEY, "artist_name")
     return known.select(*identity, "genres_str", *_AUDIENCE, "valid_from", "valid_to")
 
@@ -47,8 +41,9 @@ def track_artist_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily track row with the version of its artist that was in force on that day."""
     data = Catalogue(spark, data_dir)
     key = STG_ARTISTS.key
-    tracks = data.daily_tracks.select("run_date", "track_id", key, "play_count")
-    versions = data.artist_history.select(
+    daily = data.daily(STG_TRACKS.only(key, "play_count"))
+    tracks = daily.select("run_date", "track_id", key, "play_count")
+    versions = data.artist_history().select(
         key, dimension.SURROGATE_KEY, "valid_from", "valid_to", *_AUDIENCE
     )
     return join_as_of(tracks, versions, key, calendar=data.raw(TRACKS)).drop("valid_to")
@@ -56,7 +51,7 @@ def track_artist_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's artists that are new or changed against the history before it."""
-    earlier, newest = before_and_on_newest_day(Catalogue(spark, data_dir).raw(ARTISTS))
+    earlier, newest = before_and_on_newest_day(Catalogue(spark, data_dir).for_parsing(ARTISTS))
     stored = dimension.history(STG_ARTISTS.daily(earlier))
     return dimension.changes(stored, dimension.snapshot(STG_ARTISTS.latest(newest)))
 
@@ -65,7 +60,7 @@ def dim_artists_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after merging the artists of every loadable delivery into it."""
     data = Catalogue(spark, data_dir)
     table = data.scratch_table(DIMENSION)
-    table.replace(stamped(data.artist_history, DIMENSION_STAMP))
+    table.replace(stamped(data.artist_history(), DIMENSION_STAMP))
     merge_deliveries(table, data.landing_files())
     return table.read().drop(DIMENSION_STAMP)
 
@@ -73,11 +68,11 @@ def dim_artists_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_artists_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artists after upserting the newest day's by content key, with each row's fate."""
     data = Catalogue(spark, data_dir)
-    earlier, newest = before_and_on_newest_day(data.raw(ARTISTS))
+    earlier, newest = before_and_on_newest_day(data.for_parsing(ARTISTS))
     table, key = data.scratch_table(DIMENSION), [dimension.SURROGATE_KEY]
-    before = upsert_into(table, dimension.snapshot(STG_ARTISTS.latest(earlier)), key)
+    before = table.upsert(dimension.snapshot(STG_ARTISTS.latest(earlier)), key)
     incoming = checkpoint(dimension.snapshot(STG_ARTISTS.latest(newest)))
-    return label_upsert(before, incoming, upsert_into(table, incoming, key), key)
+    return label_upsert(before, incoming, table.upsert(incoming, key), key)
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +80,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Catalogue(spark, data_dir)
     cutoff = data.raw(TRACKS).select(F.max("run_date").cast("timestamp_ntz")).scalar()
     is_new = F.col("loaded_at") >= cutoff
-    raw = data.raw_tables()
+    raw = {entity: data.for_parsing(entity) for entity in ENTITIES}
     stored = IncrementalFact(spark, new_folder(spark, "fact"))
     before = stored.merge({entity: rows.where(~is_new) for entity, rows in raw.items()})
     after = stored.merge({entity: rows.where(is_new) for entity, rows in raw.items()})

@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.analytics import learning, sound
 from tracklake.models import fact
+from tracklake.models.staging import STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.queries.catalogue import Catalogue
 
+_MEASURES = STG_AUDIO_FEATURES.only(*fact.CONTINUOUS_MEASURES)
+
 
 def audio_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine continuous audio measures of each fully measured track, on one scale."""
-    return sound.standardise(Catalogue(spark, data_dir).features)
+    return sound.standardise(Catalogue(spark, data_dir).latest(_MEASURES))
 
 
 def audio_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the audio measures correlate with each other and with popularity."""
     data = Catalogue(spark, data_dir)
-    return sound.correlations(data.tracks, data.features)
+    tracks = data.latest(STG_TRACKS.only("popularity_score"))
+    return sound.correlations(tracks, data.latest(_MEASURES))
 
 
 def similar_sounding_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +34,8 @@ def audio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tracks_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = Catalogue(spark, data_dir)
-    return fact.with_artist(data.tracks, data.first_dimension), sound.standardise(data.features)
+    tracks = data.latest(STG_TRACKS.only("artist_name_key", "release_date", "popularity_score"))
+    return fact.with_artist(tracks, data.first_dimension()), audio_feature_vectors(spark, data_dir)
 
 
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +46,3 @@ def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measured track's popularity beside the one to be expected of it."""
     return learning.predict_popularity(*_tracks_and_vectors(spark, data_dir))
-
-
-def play_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each track's play count on the newest day, forecast from its earlier days."""
-    return learning.forecast_plays(Catalogue(spark, data_dir).daily_tracks)

@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.models import dimension, fact, mart
 from tracklake.models.staging import STAGING_MODELS, STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
+from tracklake.plans.archive import quarantine
 from tracklake.plans.warehouse import DIMENSION, FACT, MART
 from tracklake.quality import audits, rules
 from tracklake.quality.suite import RULES, STAGING_RULES
-from tracklake.plans.archive import quarantine
 from tracklake.queries.catalogue import Catalogue
+from tracklake.records import ENTITIES
+from tracklake.scratch import materialise
 from tracklake.session import in_parallel
-from tracklake.sources.scratch import checkpoint, materialise
+
+
+def _records(data: Catalogue) -> audits.RawTables:
+    return {entity: data.for_parsing(entity) for entity in ENTITIES}
 
 
 def _staged(data: Catalogue) -> dict[str, DataFrame]:
-    return {model.name: model.latest(data.raw(model.entity)) for model in STAGING_MODELS}
+    return {model.name: data.latest(model) for model in STAGING_MODELS}
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +43,18 @@ def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_track_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist names on tracks that the dimension does not know."""
     data = Catalogue(spark, data_dir)
-    return audits.orphan_artists(data.tracks, data.first_dimension)
+    tracks = data.latest(STG_TRACKS.only("artist_name_key"))
+    return audits.orphan_artists(tracks, data.candidates(STG_ARTISTS.only()))
 
 
 def artist_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each provider's tracks find their artist and their features."""
     data = Catalogue(spark, data_dir)
-    return audits.join_coverage(data.tracks, data.artists, data.features)
+    return audits.join_coverage(
+        data.latest(STG_TRACKS.only("artist_name_key", "artist_id", "source")),
+        data.latest(STG_ARTISTS.only("artist_id_raw")),
+        data.latest(STG_AUDIO_FEATURES.only()),
+    )
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +65,15 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that were set aside in a quarantine table, and why."""
     data = Catalogue(spark, data_dir)
-    stored = quarantine(data.raw_tables(), data.scratch_table("quarantine"))
+    stored = quarantine(_records(data), data.scratch_table("quarantine"))
     return stored.select("entity", "run_date", "ordinal", "reason", "bad_keys")
 
 
 def raw_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a day holds more than once, as harmless repeats or conflicting records."""
-    return audits.duplicate_keys(Catalogue(spark, data_dir).raw_tables())
+    return audits.duplicate_keys(_records(Catalogue(spark, data_dir)))
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types in each provider's raw records, and when each was seen."""
-    return audits.schema_drift(Catalogue(spark, data_dir).raw_tables())
+    return audits.schema_drift(_records(Catalogue(spark, data_dir)))

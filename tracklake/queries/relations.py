@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.analytics import matching, networks, playlists
-from tracklake.models.staging import STG_ARTISTS, STG_TRACKS
+from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.queries.catalogue import Catalogue
 from tracklake.records import ARTISTS, TRACKS
 
@@ -11,25 +11,29 @@ from tracklake.records import ARTISTS, TRACKS
 def cross_provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """lastfm and deezer tracks with the audio features of the same song at spotify."""
     data = Catalogue(spark, data_dir)
-    return matching.borrow_features(data.tracks, data.features)
+    return matching.borrow_features(
+        data.latest(STG_TRACKS.only("artist_name_key", "track_name", "duration_ms", "source")),
+        data.latest(STG_AUDIO_FEATURES.only(*matching.BORROWED)),
+    )
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist names grouped across providers, spellings and renames by their shared ids."""
     data = Catalogue(spark, data_dir)
-    return matching.identity_groups(data.raw(TRACKS), data.raw(ARTISTS))
+    return matching.identity_groups(data.for_parsing(TRACKS), data.for_parsing(ARTISTS))
 
 
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist names that differ by a typo, a lost accent or odd spacing."""
     data = Catalogue(spark, data_dir)
-    return matching.name_variants(data.tracks, STG_ARTISTS.candidates(data.raw(ARTISTS)))
+    tracks = data.latest(STG_TRACKS.only("artist_name_key"))
+    return matching.name_variants(tracks, data.candidates(STG_ARTISTS.only()))
 
 
 def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and over which releases, each two artists share a track."""
-    raw = Catalogue(spark, data_dir).raw(TRACKS)
-    return networks.collaborations(STG_TRACKS.latest(raw, ["all_artist_ids"]))
+    model = STG_TRACKS.only("release_date", "all_artist_ids")
+    return networks.collaborations(Catalogue(spark, data_dir).latest(model))
 
 
 def collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:

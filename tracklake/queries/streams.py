@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.plans.warehouse import DIMENSION
 from tracklake.quality.audits import day_summary
 from tracklake.queries.catalogue import Catalogue
+from tracklake.scratch import new_folder
 from tracklake.sources.raw import RawLayer
-from tracklake.sources.scratch import new_folder
 from tracklake.streaming.artists import ArtistHistory
 from tracklake.streaming.landing import LandingIngest
 from tracklake.streaming.responses import ResponseHealth
@@ -54,7 +54,7 @@ def stream_daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's top 100 artists, kept current from the stream of raw tracks."""
     data = Catalogue(spark, data_dir)
     artists = data.scratch_table(DIMENSION)
-    artists.replace(data.first_dimension)
+    artists.replace(data.first_dimension())
     job = DailyLeaderboard(spark, new_folder(spark, "stream"), artists)
     job.run(data.stream("raw_tracks"))
     return job.table.read()

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.analytics import charts, sketches, trends
-from tracklake.models.staging import STG_ARTISTS, STG_TRACKS
+from tracklake.analytics import charts, learning, sketches, trends
+from tracklake.models import fact
+from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.queries.catalogue import Catalogue
-from tracklake.records import ARTISTS, TRACKS
-from tracklake.sources.scratch import new_folder
+from tracklake.scratch import new_folder
 
 
 def _track_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return STG_TRACKS.candidates(Catalogue(spark, data_dir).raw(TRACKS))
+    return Catalogue(spark, data_dir).candidates(STG_TRACKS.only())
+
+
+def _daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Catalogue(spark, data_dir).daily(STG_TRACKS.only("track_name", "play_count", "source"))
 
 
 def chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +25,29 @@ def chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tracks_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A top ten for every genre and provider, counting all of an artist's genres."""
     data = Catalogue(spark, data_dir)
-    return charts.top_per_genre(data.tracks, STG_ARTISTS.latest(data.raw(ARTISTS), ["genres"]))
+    shown = ("track_name", "artist_name", "play_count", "popularity_normalised", "source")
+    tracks = data.latest(STG_TRACKS.only("artist_name_key", *shown))
+    return charts.top_per_genre(tracks, data.latest(STG_ARTISTS.only("genres")))
 
 
 def genre_era_tempo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact by genre, era and tempo class, with all subtotals."""
-    return charts.drill_down_totals(Catalogue(spark, data_dir).fact)
+    data = Catalogue(spark, data_dir)
+    heard = fact.with_sound(
+        data.latest(STG_TRACKS.only("artist_name_key", "release_date", "is_explicit")),
+        data.latest(STG_AUDIO_FEATURES.only("energy", "valence", "tempo_bpm")),
+    )
+    return charts.drill_down_totals(fact.with_artist(heard, data.first_dimension()))
 
 
 def trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 20 fastest-growing tracks."""
-    return trends.trending(Catalogue(spark, data_dir).daily_tracks)
+    return trends.trending(_daily_plays(spark, data_dir))
+
+
+def play_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's play count on the newest day, forecast from its earlier days."""
+    return learning.forecast_plays(_daily_plays(spark, data_dir))
 
 
 def track_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,16 +62,17 @@ def catalogue_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's week-by-week follower growth at each provider."""
-    return trends.follower_growth(STG_ARTISTS.candidates(Catalogue(spark, data_dir).raw(ARTISTS)))
+    model = STG_ARTISTS.only("follower_count", "source")
+    return trends.follower_growth(Catalogue(spark, data_dir).candidates(model))
 
 
 def approx_catalogue_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tracks and artists, over seven days and to date."""
     size = sketches.CatalogueSize(spark, new_folder(spark, "catalogue_size"))
-    size.add_days(_track_sightings(spark, data_dir))
+    size.add_days(Catalogue(spark, data_dir).candidates(STG_TRACKS.only("artist_name_key")))
     return size.estimates()
 
 
 def approx_play_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of each provider's play counts on each day."""
-    return sketches.play_quantiles(Catalogue(spark, data_dir).daily_tracks)
+    return sketches.play_quantiles(_daily_plays(spark, data_dir))

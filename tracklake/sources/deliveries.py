@@ -5,6 +5,7 @@ A delivery is one extraction of a day, meant to hold all three entities. Its fil
 """
 
 from datetime import date
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tracklake.functions import json_values
 from tracklake.operators.frames import derive, summarise
 from tracklake.operators.numbering import number_rows, sum_before
 from tracklake.records import ENTITIES
-from tracklake.sources.scratch import materialise
+from tracklake.scratch import materialise
+from tracklake.sources import folders
 
 DELIVERY_KEY = ["run_date", "delivery"]
 ELEMENTS = json_values.parse("content", "array<variant>")
@@ -23,7 +25,13 @@ _ENTITY_NAMES = sorted(entity.name for entity in ENTITIES)
 
 def read_folder(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """The files ``<root>/<entity>/<day>/*.json`` as one delivery per day, ordered by name."""
-    found = spark.read.format("binaryFile").load(f"{root}/*/{day or '????-??-??'}/*.json")
+    dated = [
+        f"{root}/{entity}/{name}"
+        for entity in _ENTITY_NAMES
+        for name in folders.names_in(spark, f"{root}/{entity}")
+        if fnmatch(name, str(day or "????-??-??"))
+    ]
+    found = spark.read.load(dated, format="binaryFile", pathGlobFilter="*.json")
     files = found.selectExpr(
         "path AS file_path",
         "split_part(path, '/', -3) AS entity",
@@ -43,7 +51,7 @@ def inspect(files: DataFrame) -> DataFrame:
 
 
 def audit(inspected: DataFrame) -> DataFrame:
-    """One row per delivery: what is wrong with it, and whether it is the one to load for its day."""
+    """One row per delivery: what is wrong with it, and whether it is chosen for its day."""
     absent = ", ".join(
         f"CASE WHEN count_if(entity = '{name}') = 0 THEN '{name}' END" for name in _ENTITY_NAMES
     )
@@ -63,7 +71,9 @@ def audit(inspected: DataFrame) -> DataFrame:
 
 def elements(files: DataFrame) -> DataFrame:
     """One row per array element, with its ``position`` in the file and its JSON as ``raw_data``."""
-    exploded = files.selectExpr("* EXCEPT (content)", f"posexplode({ELEMENTS}) AS (position, element)")
+    exploded = files.selectExpr(
+        "* EXCEPT (content)", f"posexplode({ELEMENTS}) AS (position, element)"
+    )
     return derive(exploded, raw_data="to_json(element)")
 
 
@@ -80,7 +90,8 @@ def flatten(files: DataFrame, inspected: DataFrame) -> DataFrame:
     counts = filled.select("entity", "run_date", "file_id", "loaded_at", "records")
     placed = sum_before(counts, ["entity", "run_date"], ["file_id"], "records", "first_ordinal")
     starts = materialise(placed.select("file_id", "loaded_at", "first_ordinal"))
-    rows = elements(files.select("file_id", "entity", "run_date", "content").join(starts, "file_id"))
+    contents = files.select("file_id", "entity", "run_date", "content")
+    rows = elements(contents.join(starts, "file_id"))
     ids = ", ".join(
         f"'{entity.name}', {json_values.at('element', f'$.{entity.id_field}')}"
         for entity in ENTITIES

@@ -16,6 +16,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """Text that changes whenever Spark writes to the folder, as each write has new file names."""
+    file_system, location = _locate(spark, folder)
+    files = file_system.listStatus(location)
+    return f"{len(files)}:{files[0].getPath().getName()}" if len(files) else ""
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute address, which means the same to the catalog as to a reader."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.records import ENTITIES, RAW_SCHEMA, Entity
+from tracklake.sources import folders
 
 RESPONSES_SCHEMA = (
     "request_id bigint, provider string, endpoint string, request_arg string, feed_rank int, "
@@ -21,6 +22,11 @@ SCHEMAS = {
     **{f"raw_{entity.name}": RAW_SCHEMA for entity in ENTITIES},
 }
 
+# Compressed JSON of this size is worth a task of its own.
+_BYTES_PER_TASK = 128 * 1024
+# From this many such tasks per core, the scan splits the input well enough by itself.
+_SPLIT_BY_SCAN = 16
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -30,7 +36,7 @@ class Inputs:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         """The table's files as a stream, in batches of about ``batch_bytes`` if that is given."""
@@ -53,3 +59,18 @@ class Inputs:
 
     def raw_tables(self) -> dict[Entity, DataFrame]:
         return {entity: self.raw(entity) for entity in ENTITIES}
+
+    def for_parsing(self, entity: Entity) -> DataFrame:
+        """:meth:`raw`, dealt out over the cores if it is too small for the scan to occupy them.
+
+        JSON compresses so well that a file which Spark would not split takes seconds to parse.
+        """
+        name = f"raw_{entity.name}"
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        if len(rows.inputFiles()) >= cores:
+            return rows
+        tasks = folders.size_in_bytes(self.spark, self._path(name)) // _BYTES_PER_TASK
+        return rows.repartition(min(tasks, cores)) if 1 < tasks < _SPLIT_BY_SCAN * cores else rows
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

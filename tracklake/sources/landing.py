@@ -18,7 +18,8 @@ from tracklake.sources.tables import PartitionedTable
 
 
 def _line_schema(entity: Entity) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in {"ordinal": "bigint", **entity.fields}.items())
+    fields = {"ordinal": "bigint", **entity.fields}
+    return ", ".join(f"{name} {kind}" for name, kind in fields.items())
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,17 @@ class LandingZone:
 
     def lines(self, entity: Entity, days: Iterable[date] | None = None) -> DataFrame:
         """Each line as a typed ``record``, which is null if the line is malformed."""
-        text = replace(self._folders(entity), file_format="text", schema="value string, run_date date")
+        text = replace(
+            self._folders(entity), file_format="text", schema="value string, run_date date"
+        )
         parsed = json_values.parse("value", f"struct<{_line_schema(entity)}>")
         lines = text.read(days).selectExpr("*", json_values.once(parsed, "record"))
         return derive(lines, record="CASE WHEN record.ordinal IS NOT NULL THEN record END")
 
     def read(self, entity: Entity, days: Iterable[date] | None = None) -> DataFrame:
         """The landed records. A malformed line fails the read instead of being skipped."""
-        complaint = f"concat('malformed {entity.name} record on ', run_date, ': ', left(value, 200))"
-        checked = self.lines(entity, days).where(f"if(record IS NULL, raise_error({complaint}), true)")
+        complaint = f"raise_error(concat('malformed {entity.name} record on ', run_date))"
+        checked = self.lines(entity, days).where(f"if(record IS NULL, {complaint}, true)")
         return checked.select("run_date", "record.*")
 
     def _folders(self, entity: Entity) -> PartitionedTable:

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.functions.text import identifier, literal
 from tracklake.records import ENTITIES, RAW_SCHEMA, Entity
 from tracklake.session import in_parallel
 from tracklake.sources import folders
+from tracklake.sources.catalog import Database
 from tracklake.sources.tables import PartitionedTable
 
 
@@ -31,10 +31,7 @@ class RawLayer:
 
     spark: SparkSession
     root: str
-    database: str | None = None
-
-    def table_name(self, entity: Entity) -> str:
-        return f"{identifier(self.database)}.{entity.name}"
+    database: Database | None = None
 
     def read(self, entity: Entity, days: Iterable[date] | None = None) -> DataFrame:
         return self._table(entity).read(days)
@@ -42,19 +39,22 @@ class RawLayer:
     def tables(self) -> dict[Entity, DataFrame]:
         return {entity: self.read(entity) for entity in ENTITIES}
 
+    def day_versions(self, entity: Entity) -> dict[date, str]:
+        """For each stored day, in order, a text that changes when the day is replaced."""
+        table = self._table(entity)
+        return {date.fromisoformat(day): table.fingerprint(day) for day in table.partitions()}
+
     def create(self) -> None:
         """Create whatever is missing, and make the catalog aware of all stored days."""
-        if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)}")
         for entity in ENTITIES:
             folders.create_folder(self.spark, self._table(entity).path)
             if self.database:
-                self._register(entity)
+                self.database.list_partitions(entity.name, self._table(entity))
 
     def replace_days(self, loads: Mapping[Entity, DayLoad]) -> None:
         """Replace the loaded days, and no others.
 
-        The tables are not changed in one transaction. After a stop, repeating the call completes it.
+        The tables do not change in one transaction; after a stop, repeat the call.
         """
 
         def replace(entity: Entity) -> None:
@@ -69,15 +69,3 @@ class RawLayer:
 
     def _table(self, entity: Entity) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/{entity.name}", RAW_SCHEMA)
-
-    def _register(self, entity: Entity) -> None:
-        name, table = self.table_name(entity), self._table(entity)
-        location = literal(folders.qualified(self.spark, table.path))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({RAW_SCHEMA}) USING parquet "
-            f"PARTITIONED BY (run_date) LOCATION {location}"
-        )
-        if days := table.partitions():
-            listed = " ".join(f"PARTITION (run_date = {literal(day)})" for day in days)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listed}")
-        self.spark.catalog.refreshTable(name)

@@ -1,12 +1,14 @@
 """Two ways of storing a table in plain files so that a stopped job can simply be rerun."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from tracklake.operators.frames import literal_rows
+from tracklake.operators.upsert import upsert
 from tracklake.sources import folders
 
 
@@ -27,6 +29,9 @@ class PartitionedTable:
         names = folders.names_in(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def fingerprint(self, value: date | str) -> str:
+        return folders.fingerprint(self.spark, self._folder(value))
+
     def read(self, only: Iterable[date | str] | None = None) -> DataFrame:
         """The stored rows; with ``only``, the other folders are not even listed."""
         values = self.partitions()
@@ -43,7 +48,7 @@ class PartitionedTable:
         writer.save(self.path, mode="append")
 
     def replace(self, rows: DataFrame, emptied: Iterable[date | str] = ()) -> None:
-        """Replace the partitions that occur in ``rows`` by them, and those in ``emptied`` by nothing."""
+        """Replace the partitions that occur in ``rows``, and clear those in ``emptied``."""
         writer = self._writer(self._in_declared_order(rows)).partitionBy(self.column)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for value in emptied:
@@ -57,7 +62,7 @@ class PartitionedTable:
         return literal_rows(self.spark, [], self.schema)
 
     def _in_declared_order(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._no_rows().columns)
+        return rows.selectExpr(*StructType.fromDDL(self.schema).names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options)
@@ -75,13 +80,15 @@ class SnapshotTable:
     spark: SparkSession
     path: str
     copies: int = 3
+    # Spares reading a file footer for the versions that this object wrote itself.
+    _schemas: dict[int, StructType] = field(default_factory=dict, init=False, compare=False)
 
     def exists(self) -> bool:
         return bool(self._markers())
 
-    def labels(self) -> set[str]:
-        """The labels of all completed writes, from which a rerun learns what is already applied."""
-        return {marker.partition("-")[2] for marker in self._markers()}
+    def labels(self) -> list[str]:
+        """The labels of the completed writes, oldest first, which tell a rerun what is done."""
+        return [marker.partition("-")[2] for marker in self._markers()]
 
     def location(self) -> str:
         """The folder that holds the current contents."""
@@ -91,14 +98,21 @@ class SnapshotTable:
         return self._folder(version)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.location())
+        schema = self._schemas.get(self._version())
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.location())
 
     def replace(self, rows: DataFrame, label: str = "write") -> DataFrame:
         """Make ``rows`` the contents, and return them as stored."""
         version = self._version() + 1
         rows.write.parquet(self._folder(version), mode="overwrite")
         folders.create_marker(self.spark, f"{self.path}/_commits/{version:010d}-{label}")
-        return self.spark.read.schema(rows.schema).parquet(self._folder(version))
+        self._schemas[version] = rows.schema
+        return self.read()
+
+    def upsert(self, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Create the table from ``incoming``, or replace and insert its rows by ``key``."""
+        return self.replace(upsert(self.read(), incoming, key) if self.exists() else incoming)
 
     def _markers(self) -> list[str]:
         return folders.names_in(self.spark, f"{self.path}/_commits")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.models import dimension
 from tracklake.models.staging import STG_ARTISTS
-from tracklake.plans.incremental import upsert_into
-from tracklake.sources.scratch import materialise
+from tracklake.scratch import materialise
 from tracklake.sources.tables import SnapshotTable
 from tracklake.streaming.base import DailyJournal, StreamJob
 
@@ -27,6 +26,7 @@ class ArtistHistory(StreamJob):
         if not self.table.exists():
             self.table.replace(dimension.history(self._journal.snapshots()))
             return
-        touched = materialise(STG_ARTISTS.candidates(batch).select(STG_ARTISTS.key).distinct())
+        named = STG_ARTISTS.only().candidates(batch)
+        touched = materialise(named.select(STG_ARTISTS.key).distinct())
         chains = materialise(dimension.history(self._journal.snapshots(keys=touched)))
-        upsert_into(self.table, chains, [dimension.NATURAL_KEY])
+        self.table.upsert(chains, [dimension.NATURAL_KEY])

@@ -7,7 +7,7 @@ makes the results exact although Spark repeats the last batch after a stop.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +43,10 @@ class StreamJob(ABC):
 
 
 class DailyJournal:
-    """Staged rows as they arrived, filed by day. Repeats and losers are left out when it is read."""
+    """Staged rows as they arrived, filed by day. Reading leaves out repeats and losers."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, model: StagingModel, columns: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, folder: str, model: StagingModel):
         shape = model.candidates(literal_rows(spark, [], RAW_SCHEMA))
-        if columns:
-            shape = shape.select("run_date", model.key, *columns, *LOAD_COLUMNS)
         schema = ", ".join(f"{name} {kind}" for name, kind in shape.dtypes)
         self._model = model
         self._table = PartitionedTable(spark, f"{folder}/journal/{model.name}", schema)
@@ -58,7 +54,9 @@ class DailyJournal:
     def add(self, raw: DataFrame) -> None:
         self._table.append(self._model.candidates(raw))
 
-    def snapshots(self, days: Iterable[date] | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def snapshots(
+        self, days: Iterable[date] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         """One row per key and day, optionally for some days or keys only."""
         rows = self._table.read(days)
         if keys is not None:

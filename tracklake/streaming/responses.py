@@ -12,7 +12,7 @@ _HOUR = "translate(left(cast(fetched_at AS string), 13), ' ', 'h')"
 
 
 class ResponseHealth(StreamJob):
-    """Keeps each provider's attempts and failures per five minutes; half or more failing is an alert."""
+    """Counts each provider's attempts per five minutes; half or more failing is an alert."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

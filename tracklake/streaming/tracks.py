@@ -15,7 +15,7 @@ from tracklake.streaming.base import DailyJournal, StreamJob
 
 
 class LatestTracks(StreamJob):
-    """Keeps each track's most recently loaded record; an older row that comes late changes nothing."""
+    """Keeps each track's most recently loaded record, in whatever order its rows arrive."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -30,9 +30,9 @@ class TrackFeaturePairs(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._tracks = DailyJournal(spark, folder, STG_TRACKS, ["track_name"])
+        self._tracks = DailyJournal(spark, folder, STG_TRACKS.only("track_name"))
         self._features = DailyJournal(
-            spark, folder, STG_AUDIO_FEATURES, ["energy", "valence", "tempo_bpm"]
+            spark, folder, STG_AUDIO_FEATURES.only("energy", "valence", "tempo_bpm")
         )
         self.table = PartitionedTable(
             spark,
@@ -48,7 +48,10 @@ class TrackFeaturePairs(StreamJob):
         return stack([derive(raw_tracks, is_track="true"), derive(raw_features, is_track="false")])
 
     def process(self, batch: DataFrame) -> None:
-        shares = {self._tracks: batch.where("is_track"), self._features: batch.where("NOT is_track")}
+        shares = {
+            self._tracks: batch.where("is_track"),
+            self._features: batch.where("NOT is_track"),
+        }
         in_parallel(self.spark, lambda journal: journal.add(shares[journal]), shares)
         days = periods_in(batch)
         features = derive(self._features.snapshots(days), has_features="true")
@@ -64,14 +67,14 @@ class TrackFeaturePairs(StreamJob):
 class DailyLeaderboard(StreamJob):
     """Keeps each day's top artists, by their most played track, with details from the dimension.
 
-    A touched day is ranked afresh, because a corrected record can also lower an artist's best count.
+    A touched day is ranked afresh, because a correction can also lower an artist's best count.
     """
 
     def __init__(self, spark: SparkSession, folder: str, artists: SnapshotTable):
         super().__init__(spark, folder)
         self._artists = artists
         self._tracks = DailyJournal(
-            spark, folder, STG_TRACKS, ["artist_name", "artist_name_key", "play_count"]
+            spark, folder, STG_TRACKS.only("artist_name", "artist_name_key", "play_count")
         )
         self.table = PartitionedTable(
             spark,
@@ -88,6 +91,9 @@ class DailyLeaderboard(StreamJob):
             track_count="count(*)",
             total_plays="max(play_count)",
         )
-        top = top_per_group(totals, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "artist_rank")
-        board = top.join(dimension.current(self._artists.read()).drop("artist_name"), "artist_name_key", "left")
+        top = top_per_group(
+            totals, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "artist_rank"
+        )
+        details = dimension.current(self._artists.read()).drop("artist_name")
+        board = top.join(details, "artist_name_key", "left")
         self.table.replace(board.hint("rebalance", "run_date"))
