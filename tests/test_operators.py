@@ -9,14 +9,13 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_rows, final_plan, table
-from tracklake.operators import graphs, pairs
+from tracklake.operators import graphs, overlap, pairs
 from tracklake.operators.clustering import k_means
 from tracklake.operators.communities import communities
 from tracklake.operators.edit_distance import near_pairs
 from tracklake.operators.joins import lookup
 from tracklake.operators.neighbours import nearest_neighbours
 from tracklake.operators.numbering import number_rows, sum_before
-from tracklake.operators.overlap import best_partners
 from tracklake.operators.ranking import first_per_key
 
 EDGES = "source string, target string"
@@ -75,7 +74,9 @@ def test_tiles_cover_every_pair_of_a_long_list_once(spark, monkeypatch):
     assert Counter(found) == Counter(p for items in lists for p in itertools.combinations(items, 2))
 
 
-def test_best_partners_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("giant_size", [20, 1000])
+def test_best_partners_equal_brute_force(spark, monkeypatch, giant_size):
+    monkeypatch.setattr(overlap, "MIN_GIANT_SIZE", giant_size)
     monkeypatch.setattr(pairs, "TILE", 8)
     draw = random.Random(3)
     members = [f"m{n:03}" for n in range(150)]
@@ -101,7 +102,7 @@ def test_best_partners_equal_brute_force(spark, monkeypatch):
         return [(member, rank, *score) for rank, score in enumerate(best, 1)]
 
     rows = [(group, member) for member in held for group in held[member]]
-    found = best_partners(table(spark, "group string, member string", rows), 4)
+    found = overlap.best_partners(table(spark, "group string, member string", rows), 4)
     assert_rows(found, [row for member in held for row in ranking(member)])
 
 

@@ -6,7 +6,7 @@ from tracklake.operators import graphs
 from tracklake.operators.communities import communities
 from tracklake.operators.frames import derive, summarise
 from tracklake.operators.joins import lookup
-from tracklake.operators.pairs import list_tiles
+from tracklake.operators.pairs import list_tiles, spread_tiles
 from tracklake.operators.ranking import newest_day
 from tracklake.providers import lastfm
 from tracklake.providers.endpoints import LASTFM_CHART, LASTFM_SIMILAR
@@ -25,7 +25,7 @@ def collaborations(credited_tracks: DataFrame) -> DataFrame:
     """Each two artists credited together, from staged tracks with their ``all_artist_ids``.
 
     The pairs are the result, so none can be skipped. But tracks with the same line-up are counted
-    before it is expanded, and that same shuffle spreads a long line-up's tiles over many tasks.
+    before it is expanded, and a long line-up is expanded tile by tile in many tasks.
     """
     line_ups = credited_tracks.selectExpr(
         "sort_array(array_except(all_artist_ids, array('', NULL))) AS credits",
@@ -34,7 +34,7 @@ def collaborations(credited_tracks: DataFrame) -> DataFrame:
         "release_date AS last_release",
     )
     tiles = summarise(list_tiles(line_ups, "credits"), ["low", "high"], **_PAIR_TOTALS)
-    pairs = derive(derive(tiles, artist_a="explode(low)"), artist_b="explode(high)")
+    pairs = derive(derive(spread_tiles(tiles), artist_a="explode(low)"), artist_b="explode(high)")
     return summarise(pairs.where("artist_a < artist_b"), ["artist_a", "artist_b"], **_PAIR_TOTALS)
 
 

@@ -37,6 +37,19 @@ def trending(daily_tracks: DataFrame, count: int = 20) -> DataFrame:
     return top.selectExpr("run_date", "trend_rank", "* EXCEPT (run_date, trend_rank)")
 
 
+def count_regressions(daily_tracks: DataFrame) -> DataFrame:
+    """The cumulative play counts that are below an earlier one, so that one of the two is wrong."""
+    so_far = over(["track_id"], ["run_date"])
+    peaks = derive(play_steps(daily_tracks), peak=f"max(struct(play_count, run_date)) {so_far}")
+    return peaks.where("play_count < peak.play_count").selectExpr(
+        "track_id",
+        "run_date",
+        "play_count",
+        "peak.run_date AS peak_date",
+        "peak.play_count - play_count AS shortfall",
+    )
+
+
 def _appearances(sightings: DataFrame) -> DataFrame:
     """Each track's ``days``, and as ``loads`` their places in the ``calendar`` of load days."""
     seen = checkpoint(summarise(sightings, ["track_id"], days="sort_array(collect_set(run_date))"))

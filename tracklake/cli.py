@@ -34,9 +34,10 @@ Arguments = argparse.Namespace
 
 
 class Exit(IntEnum):
-    """A crash exits with 1 and bad usage with 2. Only a crash is worth retrying as it is."""
+    """A crash exits with 1, and is the only failure that is worth retrying as it is."""
 
     OK = 0
+    BAD_USAGE = 2
     REFUSED = 3
     RULES_FAILED = 4
 
@@ -101,8 +102,11 @@ def _show(rows: DataFrame, out: str | None = None) -> Exit:
 
 
 def _extracted(extraction: Extraction) -> Exit:
+    if not extraction.days:
+        log.warning("no responses were captured for these days")
+        return Exit.REFUSED
     _show(extraction.report())
-    return Exit.REFUSED if extraction.refused or not extraction.days else Exit.OK
+    return Exit.REFUSED if extraction.refused else Exit.OK
 
 
 def _loaded(report: load.LoadReport) -> Exit:
@@ -273,3 +277,6 @@ def main(argv: Sequence[str] | None = None) -> Exit:
     except rules.QualityError as error:
         log.error("%s", error)
         return Exit.RULES_FAILED
+    except FileNotFoundError as error:
+        log.error("%s", error)
+        return Exit.BAD_USAGE

@@ -64,11 +64,12 @@ def near_pairs(texts: DataFrame, max_anchors: int = MAX_ANCHORS) -> DataFrame:
         crowded = materialise(sizes.where(f"anchors > {max_anchors}").select("bucket"))
         settled = lookup(anchors, crowded, ["bucket"], "left_anti")
         others = settled.selectExpr("bucket", "text AS other").hint("merge")
-        candidates.append(lookup(entries.select("bucket", "text"), others, ["bucket"], "inner"))
+        candidates.append(lookup(entries, others, ["bucket"], "inner"))
         if crowded.isEmpty():
             break
         entries = lookup(entries, crowded, ["bucket"], "left_semi").distinct()
-    different = stack(candidates).where("text != other")
+    # Two anchors meet twice, once in each role.
+    different = stack(candidates).where("text < other OR (text > other AND NOT anchor)")
     compared = different.selectExpr(
         "least(text, other) AS a",
         "greatest(text, other) AS b",

@@ -18,8 +18,8 @@ from tracklake.operators.numbering import number_rows
 from tracklake.operators.ranking import over
 from tracklake.scratch import checkpoint
 
-BLOCK_SIZE = 2048
-MAX_CURVES = 20
+BLOCK_SIZE = 1024
+MAX_CURVES = 14
 
 
 def _curve_position(vector: str, curve: str) -> Column:
@@ -71,7 +71,7 @@ def nearest_neighbours(points: DataFrame, count: int, block_size: int = BLOCK_SI
     total = max(points.count(), 1)
     blocks = math.ceil(total / block_size)
     # The more blocks, the likelier a cut separates two neighbours, up to a plateau.
-    curves = min(MAX_CURVES, 1 + math.ceil(2 * math.log2(blocks)))
+    curves = min(MAX_CURVES, math.ceil(3 + 0.7 * math.log2(blocks))) if blocks > 1 else 1
     copies = derive(points, curve=f"explode(sequence(1, {curves}))")
     placed = copies.withColumn("position", _curve_position("vector", "curve"))
     ordered = number_rows(placed, ["curve"], ["position", "id"], "place")

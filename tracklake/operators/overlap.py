@@ -1,17 +1,18 @@
 """Each member's exact best partners by shared groups, without pairing up whole groups.
 
 Partners rank by shared groups, then Jaccard similarity, then id. At equal overlap a higher Jaccard
-just means a partner in fewer groups, which allows three exact shortcuts:
+just means a partner in fewer groups, which allows four exact shortcuts:
 
 * Members with the same groups are interchangeable, so one stands for the whole class.
-* Of the partners that share only one group, none can beat that group's leaders: its first few
-  members by number of groups and id.
-* Members that share two or more groups share one that is the largest of neither (prefix filtering;
-  Chaudhuri, Ganti and Kaushik, 2006). So nobody is paired up within their own largest group, and
-  the largest group of all yields no pairs.
+* The few giant groups are never joined on. Each member carries a bit mask of those that it is in.
+* Among partners with the same mask that share just one other group, none can beat the leaders: the
+  first few of them by number of groups and id. The same holds for partners that share only giants.
+* Members that share two or more other groups share one that is the largest of neither (prefix
+  filtering; Chaudhuri, Ganti and Kaushik, 2006). So nobody is paired within their largest.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
@@ -19,58 +20,77 @@ from tracklake.operators.pairs import tiled_self_join
 from tracklake.operators.ranking import top_per_group
 from tracklake.scratch import checkpoint
 
+# Which groups count as giants affects only the cost. Each one can double the number of masks.
+MIN_GIANT_SIZE = 1000
+MAX_GIANTS = 10
+
 _BEST_FIRST = ["shared DESC", "partner_degree", "partner"]
+# A stand-in group for all members of giants, which adds nothing to their overlap.
+_ANY_GIANT = "''"
 
 
-def _profiles(memberships: DataFrame) -> DataFrame:
-    """Each member's number of groups, the largest of them, and a 128-bit signature of them all."""
+def _sized(memberships: DataFrame) -> DataFrame:
+    """Stored memberships with their group's ``size``, and its ``bit`` if it is a giant."""
+    memberships = checkpoint(memberships)
     sizes = summarise(memberships, ["group"], size="count(*)")
+    largest = sizes.where(f"size >= {MIN_GIANT_SIZE}").orderBy(F.desc("size"), "group")
+    giants = F.lit([row.group for row in largest.take(MAX_GIANTS)]).cast("array<string>")
+    marked = sizes.withColumn("bit", F.nullifzero(F.array_position(giants, F.col("group"))))
+    return checkpoint(lookup(memberships, marked, ["group"], "inner"))
+
+
+def _profiles(memberships: DataFrame) -> DataFrame:
+    """Each member's group count, giants, largest other group, and 128-bit signature of them all."""
     return summarise(
-        lookup(memberships, sizes, ["group"], "inner"),
+        memberships,
         ["member"],
         degree="count(*)",
-        largest="max(struct(size, group))",
+        giants="coalesce(bit_or(shiftleft(1, int(bit))), 0)",
+        largest="max(struct(size, group)) FILTER (WHERE bit IS NULL)",
         signature="struct(bit_xor(xxhash64(group)), bit_xor(xxhash64(md5(group))))",
     )
 
 
 def _multiple_overlaps(classes: DataFrame) -> DataFrame:
-    """The exact overlap of all pairs of classes that may share more than one group."""
+    """The exact overlap of all pairs of classes that may share more than one ordinary group."""
     lesser = classes.where("group != largest.group")
-    meetings = tiled_self_join(lesser, "group", "member", ["degree", "largest"])
+    meetings = tiled_self_join(lesser, "group", "member", ["degree", "giants", "largest"])
     pairs = summarise(meetings, ["a", "b"], met="count(*)")
     # The one shared group not counted yet can only be the smaller of the pair's largest groups.
-    probes = derive(
-        pairs,
-        group="least(a.largest, b.largest).group",
-        member="if(a.largest < b.largest, b.member, a.member)",
-    )
-    belongs = classes.selectExpr("group", "member", "1 AS also")
-    return lookup(probes, belongs, ["group", "member"]).selectExpr(
+    probes = pairs.selectExpr(
         "a.member AS class",
         "b.member AS partner",
         "b.degree AS partner_degree",
-        "met + coalesce(also, 0) AS shared",
+        "met + bit_count(a.giants & b.giants) AS shared",
+        "least(a.largest, b.largest).group AS group",
+        "if(a.largest < b.largest, b.member, a.member) AS member",
+    )
+    belongs = classes.selectExpr("group", "member", "1 AS also")
+    return lookup(probes, belongs, ["group", "member"]).selectExpr(
+        "class", "partner", "partner_degree", "shared + coalesce(also, 0) AS shared"
     )
 
 
 def _leader_overlaps(classes: DataFrame, count: int) -> DataFrame:
-    leaders = top_per_group(classes, ["group"], ["degree", "member"], count, "place").selectExpr(
-        "group", "member AS partner", "degree AS partner_degree"
+    """For each class and group of it, the best partners as if they shared only that and giants."""
+    kind = ["group", "giants"]
+    leaders = top_per_group(classes, kind, ["degree", "member"], count, "place").selectExpr(
+        "group", "member AS partner", "degree AS partner_degree", "giants AS partner_giants"
     )
-    return lookup(classes, leaders, ["group"], "inner").selectExpr(
-        "member AS class", "partner", "partner_degree", "1L AS shared"
+    offers = derive(
+        classes.select(kind).distinct().join(leaders, "group"),
+        shared=f"bit_count(giants & partner_giants) + if(group = {_ANY_GIANT}, 0, 1)",
+    )
+    best = top_per_group(offers.where("shared > 0"), kind, _BEST_FIRST, count, "place")
+    return lookup(classes, best, kind, "inner").selectExpr(
+        "member AS class", "partner", "partner_degree", "shared"
     )
 
 
-def _shortlists(classes: DataFrame, front: DataFrame, count: int) -> DataFrame:
+def _shortlists(overlaps: DataFrame, front: DataFrame, count: int) -> DataFrame:
     """Each class's best partners: the ``front`` members of its best partner classes."""
-    overlaps = summarise(
-        stack([_multiple_overlaps(classes), _leader_overlaps(classes, count)]),
-        ["class", "partner", "partner_degree"],
-        shared="max(shared)",
-    )
-    best = top_per_group(overlaps, ["class"], _BEST_FIRST, count, "place")
+    settled = summarise(overlaps, ["class", "partner", "partner_degree"], shared="max(shared)")
+    best = top_per_group(settled, ["class"], _BEST_FIRST, count, "place")
     wanted = best.selectExpr("class", "partner AS partner_class", "partner_degree", "shared")
     rosters = front.selectExpr(
         "min(member) OVER (PARTITION BY signature) AS partner_class", "member AS partner"
@@ -82,19 +102,21 @@ def _shortlists(classes: DataFrame, front: DataFrame, count: int) -> DataFrame:
 def best_partners(memberships: DataFrame, count: int) -> DataFrame:
     """Each ``member``'s best ``partner``s by ``rank``, with ``shared`` groups and ``jaccard``.
 
-    ``memberships`` are distinct rows of ``group`` and ``member``, both text.
+    ``memberships`` are distinct rows of ``group`` and ``member``, both non-empty text.
     """
     # A member may turn up among its own class's partners, so one more is kept until the end.
     spare = count + 1
-    memberships = checkpoint(memberships)
+    memberships = _sized(memberships)
     profiles = checkpoint(_profiles(memberships))
     # A class goes by the name of its first member, and only its front members can be partners.
     front = top_per_group(profiles, ["signature"], ["member"], spare, "place")
-    firsts = front.where("place = 1").select("member", "degree", "largest")
-    classes = checkpoint(lookup(memberships, firsts, ["member"], "inner"))
+    firsts = front.where("place = 1").select("member", "degree", "giants", "largest")
+    classes = checkpoint(lookup(memberships.where("bit IS NULL"), firsts, ["member"], "inner"))
+    in_giants = derive(firsts.where("giants != 0"), group=_ANY_GIANT)
+    overlaps = [_multiple_overlaps(classes), _leader_overlaps(stack([classes, in_giants]), spare)]
 
     signatures = profiles.selectExpr("member AS class", "signature")
-    shortlists = _shortlists(classes, front, spare).join(signatures, "class")
+    shortlists = _shortlists(stack(overlaps), front, spare).join(signatures, "class")
     offers = lookup(profiles, shortlists, ["signature"], "inner").where("member != partner")
     ranked = top_per_group(offers, ["member"], _BEST_FIRST, count, "rank")
     jaccard = "shared / (degree + partner_degree - shared) AS jaccard"

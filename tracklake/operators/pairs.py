@@ -10,6 +10,11 @@ from tracklake.operators.joins import lookup
 TILE = 128
 
 
+def spread_tiles(tiles: DataFrame, *key: str) -> DataFrame:
+    """Deal tiles out over all cores. Going by their bytes, Spark would pack them into few tasks."""
+    return tiles.repartition(2 * tiles.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def tiled_self_join(rows: DataFrame, group: str, member: str, carry: Sequence[str]) -> DataFrame:
     """The ordered pairs of rows that share a ``group``, as the structs ``a`` and ``b``.
 
@@ -25,8 +30,10 @@ def tiled_self_join(rows: DataFrame, group: str, member: str, carry: Sequence[st
     )
     left = blocked.selectExpr(group, "_own AS _i", "_other AS _j", "_row AS a")
     right = blocked.selectExpr(group, "_other AS _i", "_own AS _j", "_row AS b")
+    tile = [group, "_i", "_j"]
     # Size estimates ignore the explosion above, so the planner must not choose to broadcast.
-    return left.join(right.hint("merge"), [group, "_i", "_j"]).select("a", "b")
+    joined = spread_tiles(left, *tile).join(spread_tiles(right, *tile).hint("merge"), tile)
+    return joined.select("a", "b")
 
 
 def list_tiles(rows: DataFrame, sorted_list: str) -> DataFrame:

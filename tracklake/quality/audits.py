@@ -1,8 +1,10 @@
 """Audits of the raw tables, and of how well the staged models join up."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracklake.functions import json_values
 from tracklake.models.staging import with_record_id
@@ -10,6 +12,7 @@ from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
 from tracklake.quality.suite import TRACK_HAS_ARTIST
 from tracklake.records import Entity
+from tracklake.scratch import checkpoint
 
 RawTables = Mapping[Entity, DataFrame]
 
@@ -120,6 +123,46 @@ def schema_drift(raw: RawTables) -> DataFrame:
     )
 
 
+def replacement_impact(raw: RawTables, incoming: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per entity and day: the ids that replacing ``days`` by ``incoming`` would add, keep or lose.
+
+    A delivery can be well formed and still nearly empty, which only such a comparison shows.
+    """
+    replaced = {entity: rows.where(F.col("run_date").isin(days)) for entity, rows in raw.items()}
+    sides = [derive(_tagged(replaced, with_record_id), old="true"), derive(incoming, old="false")]
+    ids = summarise(
+        stack(sides).where("record_id IS NOT NULL"),
+        ["entity", "run_date", "record_id"],
+        before="bool_or(old)",
+        after="bool_or(NOT old)",
+    )
+    return summarise(
+        ids,
+        ["entity", "run_date"],
+        added="count_if(NOT before)",
+        kept="count_if(before AND after)",
+        lost="count_if(NOT after)",
+    )
+
+
+def freshness(staged: Mapping[Entity, DataFrame], max_age_days: int = 7) -> DataFrame:
+    """Per entity and source: how far it lags behind the newest day, and how much of it is stale.
+
+    Staging keeps a record until a newer one comes, so a silent source leaves no gap to notice.
+    """
+    sourced = _tagged(staged, lambda rows, _: rows.select("source", "run_date"))
+    days = checkpoint(summarise(sourced, ["entity", "source", "run_date"], rows="count(*)"))
+    newest = days.select(F.max("run_date")).scalar()
+    return summarise(
+        days.withColumn("age", F.datediff(newest, "run_date")),
+        ["entity", "source"],
+        last_run_date="max(run_date)",
+        days_behind="min(age)",
+        staged_rows="sum(rows)",
+        stale_rows=f"sum(if(age > {max_age_days}, rows, 0))",
+    )
+
+
 def orphan_artists(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """The artist names on staged tracks that the dimension does not know."""
     models = {TRACK_HAS_ARTIST.model: tracks, TRACK_HAS_ARTIST.parent: artists}

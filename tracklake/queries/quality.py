@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.models import dimension, fact, mart
 from tracklake.models.staging import STAGING_MODELS, STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
+from tracklake.operators.frames import periods_in
 from tracklake.plans.archive import quarantine
 from tracklake.plans.warehouse import DIMENSION, FACT, MART
 from tracklake.quality import audits, rules
 from tracklake.quality.suite import RULES, STAGING_RULES
 from tracklake.queries.catalogue import Catalogue
 from tracklake.records import ENTITIES
-from tracklake.scratch import materialise
+from tracklake.scratch import checkpoint, materialise
 from tracklake.session import in_parallel
+from tracklake.sources import deliveries
 
 
 def _records(data: Catalogue) -> audits.RawTables:
@@ -62,6 +64,22 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_calendar(Catalogue(spark, data_dir).raw_tables())
 
 
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that loading the chosen deliveries would add to, keep in or lose from each day."""
+    data = Catalogue(spark, data_dir)
+    inspected = checkpoint(deliveries.inspect(data.landing_files()))
+    days = periods_in(deliveries.audit(inspected).where("chosen"))
+    incoming = deliveries.flatten(data.landing_files(), inspected)
+    return audits.replacement_impact(data.raw_tables(), incoming, days)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's staged records lag behind, and how many are over a week old."""
+    data = Catalogue(spark, data_dir)
+    staged = {model.entity: data.latest(model.only("source")) for model in STAGING_MODELS}
+    return audits.freshness(staged)
+
+
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that were set aside in a quarantine table, and why."""
     data = Catalogue(spark, data_dir)

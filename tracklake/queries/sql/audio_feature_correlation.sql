@@ -2,12 +2,19 @@ WITH readings AS (
     SELECT track_id, measure, x FROM measured_values JOIN stg_tracks USING (track_id)
     UNION
     SELECT track_id, 'popularity_score', popularity_score FROM measured_values JOIN stg_tracks USING (track_id)
+),
+measures AS (
+    SELECT unnest([
+        'danceability', 'energy', 'loudness_db', 'speechiness', 'acousticness', 'instrumentalness',
+        'liveness', 'valence', 'tempo_bpm', 'popularity_score'
+    ]) AS name
 )
 SELECT
-    a.measure AS measure_a, b.measure AS measure_b,
+    one.name AS measure_a, other.name AS measure_b,
     count(a.x + b.x) AS track_count,
     nullif(corr(a.x, b.x), 'NaN') AS correlation
-FROM readings AS a
-JOIN readings AS b USING (track_id)
-WHERE a.measure < b.measure
+FROM measures AS one
+JOIN measures AS other ON one.name < other.name
+LEFT JOIN readings AS a ON a.measure = one.name
+LEFT JOIN readings AS b ON b.measure = other.name AND b.track_id = a.track_id
 GROUP BY ALL

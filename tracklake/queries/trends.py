@@ -45,6 +45,11 @@ def trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trending(_daily_plays(spark, data_dir))
 
 
+def play_count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a track's cumulative play count was below its earlier peak."""
+    return trends.count_regressions(_daily_plays(spark, data_dir))
+
+
 def play_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's play count on the newest day, forecast from its earlier days."""
     return learning.forecast_plays(_daily_plays(spark, data_dir))
