@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons. All names and payloads in the tests are made up."""
 
 import json
+import math
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -122,18 +123,28 @@ def table(spark, schema, rows):
     return literal_rows(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
 
 
-def bag(rows):
-    """Rows as a multiset, with doubles cut to nine significant digits."""
-    return Counter(
-        tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
-        for row in rows
-    )
+def _equal(value, other):
+    if isinstance(value, float) and isinstance(other, float | int):
+        return math.isclose(value, other, rel_tol=1e-10, abs_tol=1e-11)
+    return value == other
+
+
+def _sort_key(row):
+    """Exact values first, so that the last digits of a double cannot change which rows pair up."""
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr(exact), [value for value in row if isinstance(value, float)]
 
 
 def assert_rows(frame, expected):
-    actual, wanted = bag(frame.collect()), bag(expected)
-    surplus, missing = list(actual - wanted)[:5], list(wanted - actual)[:5]
-    assert (surplus, missing) == ([], [])
+    """The frame holds these rows, in any order; doubles may differ by the order of summation."""
+    actual, wanted = Counter(map(tuple, frame.collect())), Counter(map(tuple, expected))
+    surplus = sorted((actual - wanted).elements(), key=_sort_key)
+    missing = sorted((wanted - actual).elements(), key=_sort_key)
+    assert len(surplus) == len(missing), (surplus[:5], missing[:5])
+    unlike = [
+        (a, b) for a, b in zip(surplus, missing) if len(a) != len(b) or not all(map(_equal, a, b))
+    ]
+    assert unlike[:5] == []
 
 
 def assert_same(frame, other):

@@ -166,9 +166,10 @@ def test_clusters_are_tight_and_repeatable(spark, data_dir, vectors):
     assert_rows(again.drop("distance"), found.cluster_id.items())
 
 
-def test_the_genre_classifier_keeps_up_with_the_nearest_class_mean(spark, data_dir, vectors):
+def test_the_genre_classifier_keeps_up_with_the_nearest_class_mean(spark, data_dir, duck, vectors):
     found = learned.genre_classifier(spark, data_dir).toPandas().set_index("track_id")
-    assert sorted(found.index) == sorted(vectors.index)
+    staged = {row["track_id"] for row in expected(duck, "stg_tracks")}
+    assert sorted(found.index) == sorted(staged.intersection(vectors.index))
     assert list(found.held_out) == [md5(key)[0] in "0123" for key in found.index]
     labelled = found.dropna(subset="label")
     assert labelled.label.nunique() == 10 and set(found.predicted_genre) <= set(labelled.label)

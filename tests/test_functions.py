@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import table
-from tracklake.functions import catalogue, exact, json_values, text
+from tracklake.functions import exact, json_values, music, text
 from tracklake.providers.lastfm import count_or_zero
 
 
@@ -132,7 +132,7 @@ def test_validity_agrees_with_pythons_parser(spark, texts):
     ("expression", "kind", "cases"),
     [
         (
-            catalogue.release_date("x"),
+            music.release_date("x"),
             "string",
             {"2015": date(2015, 1, 1), "1999-07": date(1999, 7, 1), "2021-03-05": date(2021, 3, 5)}
             | dict.fromkeys(
@@ -140,36 +140,36 @@ def test_validity_agrees_with_pythons_parser(spark, texts):
             ),
         ),
         (
-            catalogue.popularity_normalised("NULL", "x"),
+            music.popularity_normalised("NULL", "x"),
             "bigint",
             {None: 4, -5: 4, 0: 4, 1: 4, 10: 14, 1000: 41, 18_000_000: 99, 2**63 - 1: 100},
         ),
         (
-            catalogue.popularity_score("7", "x"),
+            music.popularity_score("7", "x"),
             "string",
             {"lastfm": None, "Lastfm": 7, "deezer": 7, None: 7},
         ),
-        (catalogue.duration_in_ms("x", "'lastfm'"), "bigint", {200: 200_000, None: 0, 2**62: None}),
-        (catalogue.duration_in_ms("x", "NULL"), "bigint", {200: 200, None: None}),
-        (catalogue.duration_minutes("x"), "bigint", {60_300: 1.01, 60_299: 1.0, -60_300: -1.01}),
+        (music.duration_in_ms("x", "'lastfm'"), "bigint", {200: 200_000, None: 0, 2**62: None}),
+        (music.duration_in_ms("x", "NULL"), "bigint", {200: 200, None: None}),
+        (music.duration_minutes("x"), "bigint", {60_300: 1.01, 60_299: 1.0, -60_300: -1.01}),
         (
-            catalogue.mood_score("x", "0.5D"),
+            music.mood_score("x", "0.5D"),
             "double",
             {0.501: 0.501, -0.501: -0.001, None: None, 1e300: 5e299},
         ),
         (
-            catalogue.era_bucket("x"),
+            music.era_bucket("x"),
             "int",
             {1989: "Classic (pre-1990)", 1990: "90s", 2000: "2000s", 2010: "2010s"}
             | {2019: "2010s", 2020: "Recent (2020+)", None: "Unknown Era"},
         ),
         (
-            catalogue.tempo_category("x"),
+            music.tempo_category("x"),
             "double",
             {69.9: "Slow", 70: "Moderate", 120: "Fast", 160: "Very Fast", None: "No Data"},
         ),
         (
-            catalogue.mode_label("x"),
+            music.mode_label("x"),
             "bigint",
             {1: "Major", 0: "Minor", 2: "Unknown", None: "Unknown"},
         ),
@@ -180,12 +180,12 @@ def test_validity_agrees_with_pythons_parser(spark, texts):
         ),
         (text.strip("x"), "string", {" \t a  b　\n": "a  b", " ": ""}),
         (
-            catalogue.content_hash("'nova'", "x", "80L", "1000L"),
+            music.content_hash("'nova'", "x", "80L", "1000L"),
             "string",
             {"pop, rock": "c1692bcb49f2b0c7a22a664f8ea58c01"},
         ),
         (
-            catalogue.content_hash("'echo'", "x", "0L", "0L"),
+            music.content_hash("'echo'", "x", "0L", "0L"),
             "string",
             dict.fromkeys(["", None], "5799fe442a119b3d0afe67bbe41c85ee"),
         ),
@@ -198,8 +198,8 @@ def test_business_rules(spark, expression, kind, cases):
 
 def test_genre_lists(spark):
     lists = [["pop", "rock"], [], ["", "rock"], [None, "rock"], None]
-    texts = evaluate(spark, catalogue.genres_text("x"), "array<string>", lists)
-    firsts = evaluate(spark, catalogue.primary_genre("x"), "array<string>", lists)
+    texts = evaluate(spark, music.genres_text("x"), "array<string>", lists)
+    firsts = evaluate(spark, music.primary_genre("x"), "array<string>", lists)
     assert texts == ["pop, rock", "", ", rock", ", rock", None]
     assert firsts == ["pop", *["Unknown"] * 4]
 

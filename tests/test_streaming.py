@@ -95,6 +95,14 @@ def test_latest_tracks(spark, inputs, state):
     assert_same(job.table.read(), STG_TRACKS.latest(inputs.table("raw_tracks")))
 
 
+def test_a_table_with_a_folder_per_day_can_be_streamed(spark, inputs, state):
+    rows = raw_table(spark, [raw_row(track("a"), 1), raw_row(track("a"), 2)])
+    rows.write.partitionBy("run_date").parquet(f"{inputs.folder}/raw_tracks.parquet")
+    job = LatestTracks(spark, state)
+    job.run(inputs.stream("raw_tracks"))
+    assert_rows(job.table.read().select("track_id", "run_date"), [("a", june(2))])
+
+
 def test_artist_history_is_repaired_after_every_batch(spark, inputs, state):
     def record(draw):
         return artist(f"Artist {draw.randrange(12)}", followers=draw.randrange(2))

@@ -12,7 +12,7 @@ from tracklake.functions.text import literal
 from tracklake.operators.frames import derive, summarise
 from tracklake.scratch import checkpoint
 
-# A quarter of the tracks, always the same ones, is kept out of training to judge a model by.
+# A quarter of the tracks, always the same ones, is kept out of training to measure accuracy.
 HELD_OUT = "md5(track_id) < '4'"
 
 # The covariance is drawn towards the identity with the weight of this many tracks, which keeps it

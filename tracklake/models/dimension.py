@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tracklake.functions.catalogue import content_hash
+from tracklake.functions.music import content_hash
 from tracklake.operators.joins import in_force
 from tracklake.operators.versions import build_versions, merge_versions
 

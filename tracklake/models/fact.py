@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions import catalogue
+from tracklake.functions import music
 from tracklake.models import dimension
 from tracklake.operators.frames import derive
 from tracklake.operators.joins import carry_forward, join_as_of, lookup
@@ -76,9 +76,9 @@ def _classified(tracks: DataFrame) -> DataFrame:
     return derive(
         tracks,
         release_year="year(release_date)",
-        mood_score=catalogue.mood_score("energy", "valence"),
-        era_bucket=catalogue.era_bucket("year(release_date)"),
-        tempo_category=catalogue.tempo_category("tempo_bpm"),
+        mood_score=music.mood_score("energy", "valence"),
+        era_bucket=music.era_bucket("year(release_date)"),
+        tempo_category=music.tempo_category("tempo_bpm"),
     )
 
 

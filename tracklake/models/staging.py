@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tracklake.functions import catalogue, json_values
+from tracklake.functions import json_values, music
 from tracklake.functions.text import name_key
 from tracklake.operators.ranking import first_per_key, over
 from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS, Entity
@@ -97,8 +97,8 @@ def _copied(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
-_DURATION_MS = catalogue.duration_in_ms("duration_ms", "source")
-_SCORE = catalogue.popularity_score("popularity", "source")
+_DURATION_MS = music.duration_in_ms("duration_ms", "source")
+_SCORE = music.popularity_score("popularity", "source")
 _PROVENANCE = _copied("source", "ingested_at", "run_date")
 
 STG_TRACKS = StagingModel(
@@ -112,13 +112,13 @@ STG_TRACKS = StagingModel(
         **_copied("album_id", "track_name"),
         "artist_name": "primary_artist_name",
         **_copied("album_name", "album_type"),
-        "release_date": catalogue.release_date("release_date"),
+        "release_date": music.release_date("release_date"),
         "duration_ms": _DURATION_MS,
-        "duration_minutes": catalogue.duration_minutes(_DURATION_MS),
+        "duration_minutes": music.duration_minutes(_DURATION_MS),
         "is_explicit": "explicit",
         "play_count": "popularity",
         "popularity_score": _SCORE,
-        "popularity_normalised": catalogue.popularity_normalised(_SCORE, "popularity"),
+        "popularity_normalised": music.popularity_normalised(_SCORE, "popularity"),
         "preview_url": "preview_url",
         **_PROVENANCE,
     },
@@ -133,8 +133,8 @@ STG_ARTISTS = StagingModel(
         "artist_id_raw": "artist_id",
         "artist_name": "artist_name",
         "artist_name_key": name_key("artist_name"),
-        "genres_str": catalogue.genres_text("genres"),
-        "primary_genre": catalogue.primary_genre("genres"),
+        "genres_str": music.genres_text("genres"),
+        "primary_genre": music.primary_genre("genres"),
         "listener_count": "popularity",
         "follower_count": "followers",
         "image_url": "image_url",
@@ -154,7 +154,7 @@ STG_AUDIO_FEATURES = StagingModel(
         "effective_tempo_bpm": "tempo",
         "musical_key": "key",
         "musical_mode": "mode",
-        "key_mode_label": catalogue.mode_label("mode"),
+        "key_mode_label": music.mode_label("mode"),
         "time_signature": "time_signature",
         "duration_ms": _DURATION_MS,
         "bpm_deezer": "cast(NULL AS double)",

@@ -13,7 +13,8 @@ from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
 from tracklake.scratch import checkpoint, materialise
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 4
+_MAX_LOOSE_FRONTIERS = 16
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
         arrived = summarise(arrivals, ["node"], hops="min(hops) + 1", origin="min(origin)")
         frontier = checkpoint(arrived.join(stack(reached), "node", "left_anti"))
         reached.append(frontier)
-        if len(reached) > 2 * _STEPS_PER_CHECKPOINT:
+        if len(reached) > _MAX_LOOSE_FRONTIERS:
             reached = [materialise(stack(reached))]
     return stack(reached)
 
@@ -106,7 +107,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         )
         state = received.selectExpr(
             "target AS source",
-            f"previous + {boost}D * (plain - previous) AS score",
+            # Rounded, so that later steps share their generated code.
+            f"previous + {boost:.3f}D * (plain - previous) AS score",
             "current AS previous",
             "plain",
         )

@@ -49,7 +49,8 @@ def merge_artists(table: SnapshotTable, snapshot: DataFrame, label: str = "merge
 def merge_deliveries(table: SnapshotTable, files: DataFrame) -> None:
     """Merge the artists of each loadable delivery, in the order in which the deliveries completed.
 
-    The table remembers which deliveries it has seen, so a rerun continues with the rest.
+    The table remembers which deliveries it has seen, so a rerun continues with the rest, and with
+    any that have gained files since.
     """
     loadable = deliveries.audit(deliveries.inspect(files)).where("loadable")
     applied = table.labels()
@@ -58,8 +59,9 @@ def merge_deliveries(table: SnapshotTable, files: DataFrame) -> None:
         loaded_at="cast(NULL AS timestamp_ntz)",
         ordinal="array(file_id, position)",
     )
-    for _, day, number in sorted(loadable.select("landed_at", *deliveries.DELIVERY_KEY).collect()):
-        label = f"delivery-{day}-{number}"
+    landings = loadable.select("landed_at", *deliveries.DELIVERY_KEY, "files").collect()
+    for _, day, number, file_count in sorted(landings):
+        label = f"delivery-{day}-{number}-of-{file_count}-files"
         if label not in applied:
             delivered = records.where((F.col("run_date") == day) & (F.col("delivery") == number))
             merge_artists(table, dimension.snapshot(STG_ARTISTS.latest(delivered)), label)

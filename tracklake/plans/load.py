@@ -126,7 +126,7 @@ def load_landed(
 
 
 def load_folder(raw: RawLayer, folder: str, day: date | None = None) -> LoadReport:
-    """Load a landing zone or, if the folder is none, its ``<entity>/<day>/*.json`` array files."""
+    """Load a folder that is either a landing zone or holds ``<entity>/<day>/*.json`` arrays."""
     zone = LandingZone(raw.spark, folder)
     if any(zone.days(entity) for entity in ENTITIES):
         return load_landed(raw, zone, day)

@@ -9,9 +9,19 @@ from tracklake.operators.frames import derive, summarise
 from tracklake.operators.joins import lookup
 from tracklake.operators.numbering import number_rows
 from tracklake.operators.ranking import first_per_key, over, top_per_group
-from tracklake.providers import responses as pages_of
 from tracklake.providers.endpoints import PAGED, TRACK_FEEDS, Endpoint, by_endpoint
-from tracklake.providers.responses import ATTEMPT_KEY, ORIGIN, final_attempts, with_outcome
+from tracklake.providers.responses import (
+    ATTEMPT_KEY,
+    ORIGIN,
+    PAGE_KEY,
+    entries,
+    explode_items,
+    final_attempts,
+    item_id,
+    item_name,
+    items,
+    with_outcome,
+)
 
 REQUEST_KEY = (*ORIGIN, "request_id")
 
@@ -22,8 +32,9 @@ def _stop_rule(endpoint: Endpoint) -> str:
 
 
 def _request_ends(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """For each request that stops: its ``last_page``, whether it ``failed`` there, and the
-    ``room`` left for entries on that page if they are cut.
+    """The ``last_page`` of each request that stops, and whether it ``failed`` there.
+
+    Where entries are cut to a maximum, ``room`` is how many of that page's still fit.
 
     A page matters only if it stops the request or brings it nearer to its maximum of entries, so
     the end lies within that many such pages. This bounds the running sum for any request.
@@ -36,7 +47,7 @@ def _request_ends(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
         return endpoint.paging.max_entries
 
     def page_facts(attempts: DataFrame) -> DataFrame:
-        entry_count = f"array_size({pages_of.entries(paged)})" if paged else "0"
+        entry_count = f"array_size({entries(paged)})" if paged else "0"
         return derive(with_outcome(attempts), entry_count=entry_count).selectExpr(
             *ATTEMPT_KEY,
             *ORIGIN,
@@ -59,22 +70,28 @@ def _request_ends(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
 
 
 def _pages_read(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """The parsed pages of each request up to the one that stops it."""
+    """The parsed pages of each request up to the one that stops it.
+
+    The pages are chosen by their keys alone. That way the bodies are shuffled only once, by page,
+    and even the longest request is spread over many tasks.
+    """
+    pages = final_attempts(responses, endpoints)
     ends = _request_ends(responses, endpoints)
-    pages = lookup(final_attempts(responses, endpoints), ends, REQUEST_KEY)
-    read = pages.where("last_page IS NULL OR page <= last_page")
-    return with_outcome(derive(read, failed="failed IS TRUE"))
+    ended = lookup(pages.select(*REQUEST_KEY, "page"), ends, REQUEST_KEY)
+    chosen = ended.where("last_page IS NULL OR page <= last_page").drop(*ORIGIN)
+    pages = pages.join(chosen, list(PAGE_KEY))
+    return with_outcome(derive(pages, failed="failed IS TRUE"))
 
 
 def _kept_items(endpoints: Sequence[Endpoint]) -> str:
     fits = "(_entry, _index) -> room IS NULL OR page < last_page OR _index < room"
-    return pages_of.items(endpoints, f"filter({pages_of.entries(endpoints)}, {fits})")
+    return items(endpoints, f"filter({entries(endpoints)}, {fits})")
 
 
 def feed_items(responses: DataFrame, endpoints: Sequence[Endpoint] = TRACK_FEEDS) -> DataFrame:
     """The items that the feeds yield. A request that fails on any page yields none."""
     pages = _pages_read(responses, endpoints).where("NOT failed")
-    return pages_of.explode_items(pages, _kept_items(endpoints))
+    return explode_items(pages, _kept_items(endpoints))
 
 
 def request_summary(responses: DataFrame, endpoints: Sequence[Endpoint] = PAGED) -> DataFrame:
@@ -91,9 +108,7 @@ def request_summary(responses: DataFrame, endpoints: Sequence[Endpoint] = PAGED)
 
 def arrival_log(responses: DataFrame) -> DataFrame:
     """The id and name of every feed item, numbered in arrival order within its day and provider."""
-    named = derive(
-        feed_items(responses), item_id=pages_of.item_id(), item_name=pages_of.item_name()
-    )
+    named = derive(feed_items(responses), item_id=item_id(), item_name=item_name())
     day = ["run_date", "provider"]
     details = ["endpoint", "request_id", "page", "position", "item_id", "item_name"]
     numbered = number_rows(named.select(*day, "arrival", *details), day, ["arrival"], "ordinal")

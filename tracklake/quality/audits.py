@@ -66,16 +66,18 @@ def _faults(rows: DataFrame, entity: Entity) -> DataFrame:
     def unread(name: str) -> str:
         return f"{json_values.READERS[entity.fields[name]](f'record.{name}')} IS NULL"
 
+    def given(name: str) -> str:
+        return f"record.{name} IS NOT NULL AND NOT is_variant_null(record.{name})"
+
     def listing(conditions: Mapping[str, str]) -> str:
         names = ", ".join(f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
         return f"concat_ws(',', {names})"
 
-    given = "cast(record.{} AS string) IS NOT NULL".format
     record = json_values.parse_keys("raw_data", [*entity.required, *checked])
     examined = derive(
         rows.selectExpr("*", json_values.once(record, "record")),
         missing=listing({name: unread(name) for name in entity.required}),
-        unreadable=listing({name: f"{unread(name)} AND {given(name)}" for name in checked}),
+        unreadable=listing({name: f"{given(name)} AND {unread(name)}" for name in checked}),
     )
     fault = """
         CASE

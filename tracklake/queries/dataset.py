@@ -16,7 +16,7 @@ from tracklake.sources.raw import RawLayer
 from tracklake.sources.tables import SnapshotTable
 
 
-class Catalogue(Inputs):
+class Dataset(Inputs):
     """Input tables with the models over them as lazy frames."""
 
     def candidates(self, model: StagingModel) -> DataFrame:

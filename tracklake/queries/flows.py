@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.functions.catalogue import genres_text
+from tracklake.functions.music import genres_text
 from tracklake.models import mart
 from tracklake.operators.frames import literal_rows
 from tracklake.plans import archive, extract, load, refresh
 from tracklake.providers.registry import DEFAULT_PROVIDER
 from tracklake.quality.audits import day_summary
-from tracklake.queries.catalogue import Catalogue
+from tracklake.queries.dataset import Dataset
 from tracklake.records import ARTISTS
 from tracklake.scratch import checkpoint, new_folder
 from tracklake.sources import deliveries
@@ -18,7 +18,7 @@ from tracklake.sources.landing import LandingZone
 
 
 def _extraction_report(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
-    captured = Catalogue(spark, data_dir).responses()
+    captured = Dataset(spark, data_dir).responses()
     return extract.extract_to_folder(captured, provider, new_folder(spark, "landing")).report()
 
 
@@ -39,25 +39,25 @@ def spotify_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all providers' extraction: what each day would land, and which are refused."""
-    return extract.extract(Catalogue(spark, data_dir).responses()).report()
+    return extract.extract(Dataset(spark, data_dir).responses()).report()
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each delivery, and which one is loaded for each day."""
-    files = Catalogue(spark, data_dir).landing_files()
+    files = Dataset(spark, data_dir).landing_files()
     return deliveries.audit(deliveries.inspect(files)).drop("landed_at")
 
 
 def landing_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the chosen deliveries as ordered raw rows."""
-    files = Catalogue(spark, data_dir).landing_files()
+    files = Dataset(spark, data_dir).landing_files()
     return deliveries.flatten(files, checkpoint(deliveries.inspect(files)))
 
 
 def landing_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artist records after exporting them to dated JSON and reading them back."""
     zone = LandingZone(spark, new_folder(spark, "archive"))
-    archive.export(Catalogue(spark, data_dir).raw(ARTISTS), ARTISTS, zone)
+    archive.export(Dataset(spark, data_dir).raw(ARTISTS), ARTISTS, zone)
     return zone.read(ARTISTS).selectExpr(
         "run_date",
         "ordinal",
@@ -75,7 +75,7 @@ def landing_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tables' days after loading the landed files into them."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     raw = data.scratch_raw_layer()
     load.load_deliveries(raw, data.landing_files())
     return day_summary(raw.tables())
@@ -83,7 +83,7 @@ def raw_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tables' days after loading all providers' captured days straight into them."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     raw = data.scratch_raw_layer()
     load.load_responses(raw, data.responses())
     return day_summary(raw.tables())
@@ -91,7 +91,7 @@ def direct_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six models, with their sizes, after building the staging and mart layers."""
-    with Catalogue(spark, data_dir).scratch_warehouse() as warehouse:
+    with Dataset(spark, data_dir).scratch_warehouse() as warehouse:
         warehouse.build_staging()
         warehouse.build_marts()
         return checkpoint(warehouse.inventory())
@@ -101,7 +101,7 @@ def daily_refresh(
     spark: SparkSession, data_dir: str, provider: str = DEFAULT_PROVIDER, day: date | None = None
 ) -> DataFrame:
     """The mart after the whole daily flow for one provider and day; no rows if it is refused."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     with data.scratch_warehouse() as warehouse:
         outcome = refresh.daily_refresh(warehouse, data.responses(), provider, day)
     return literal_rows(spark, [], mart.SCHEMA) if outcome.mart is None else outcome.mart
@@ -109,6 +109,6 @@ def daily_refresh(
 
 def backfill_all_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart after catching up on every captured day for all providers."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     with data.scratch_warehouse() as warehouse:
         return refresh.backfill(warehouse, data.responses()).mart

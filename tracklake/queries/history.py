@@ -11,7 +11,7 @@ from tracklake.operators.joins import join_as_of
 from tracklake.operators.upsert import label_changes, label_upsert
 from tracklake.plans.incremental import DIMENSION_STAMP, IncrementalFact, merge_deliveries, stamped
 from tracklake.plans.warehouse import DIMENSION
-from tracklake.queries.catalogue import Catalogue
+from tracklake.queries.dataset import Dataset
 from tracklake.records import ARTISTS, ENTITIES, TRACKS
 from tracklake.scratch import checkpoint, new_folder
 
@@ -26,20 +26,20 @@ def before_and_on_newest_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored type-2 history of all artists, rebuilt from every day's snapshot."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return data.scratch_table(DIMENSION).replace(data.artist_history())
 
 
 def artist_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 1)) -> DataFrame:
     """Every artist as the dimension knew them on a given day."""
-    known = dimension.as_of(Catalogue(spark, data_dir).artist_history(), day)
+    known = dimension.as_of(Dataset(spark, data_dir).artist_history(), day)
     identity = ("artist_name_key", dimension.SURROGATE_KEY, "artist_name")
     return known.select(*identity, "genres_str", *_AUDIENCE, "valid_from", "valid_to")
 
 
 def track_artist_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily track row with the version of its artist that was in force on that day."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     key = STG_ARTISTS.key
     daily = data.daily(STG_TRACKS.only(key, "play_count"))
     tracks = daily.select("run_date", "track_id", key, "play_count")
@@ -51,14 +51,14 @@ def track_artist_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's artists that are new or changed against the history before it."""
-    earlier, newest = before_and_on_newest_day(Catalogue(spark, data_dir).for_parsing(ARTISTS))
+    earlier, newest = before_and_on_newest_day(Dataset(spark, data_dir).for_parsing(ARTISTS))
     stored = dimension.history(STG_ARTISTS.daily(earlier))
     return dimension.changes(stored, dimension.snapshot(STG_ARTISTS.latest(newest)))
 
 
 def dim_artists_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after merging the artists of every loadable delivery into it."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     table = data.scratch_table(DIMENSION)
     table.replace(stamped(data.artist_history(), DIMENSION_STAMP))
     merge_deliveries(table, data.landing_files())
@@ -67,7 +67,7 @@ def dim_artists_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_artists_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artists after upserting the newest day's by content key, with each row's fate."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     earlier, newest = before_and_on_newest_day(data.for_parsing(ARTISTS))
     table, key = data.scratch_table(DIMENSION), [dimension.SURROGATE_KEY]
     before = table.upsert(dimension.snapshot(STG_ARTISTS.latest(earlier)), key)
@@ -77,7 +77,7 @@ def dim_artists_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the rows loaded since the newest day began does to the fact stored before."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     cutoff = data.raw(TRACKS).select(F.max("run_date").cast("timestamp_ntz")).scalar()
     is_new = F.col("loaded_at") >= cutoff
     raw = {entity: data.for_parsing(entity) for entity in ENTITIES}

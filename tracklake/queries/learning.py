@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.analytics import learning, sound
 from tracklake.models import fact
 from tracklake.models.staging import STG_AUDIO_FEATURES, STG_TRACKS
-from tracklake.queries.catalogue import Catalogue
+from tracklake.queries.dataset import Dataset
 
 _MEASURES = STG_AUDIO_FEATURES.only(*fact.CONTINUOUS_MEASURES)
 
 
 def audio_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine continuous audio measures of each fully measured track, on one scale."""
-    return sound.standardise(Catalogue(spark, data_dir).latest(_MEASURES))
+    return sound.standardise(Dataset(spark, data_dir).latest(_MEASURES))
 
 
 def audio_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the audio measures correlate with each other and with popularity."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     tracks = data.latest(STG_TRACKS.only("popularity_score"))
     return sound.correlations(tracks, data.latest(_MEASURES))
 
@@ -33,7 +33,7 @@ def audio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tracks_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     tracks = data.latest(STG_TRACKS.only("artist_name_key", "release_date", "popularity_score"))
     return fact.with_artist(tracks, data.first_dimension()), audio_feature_vectors(spark, data_dir)
 

@@ -6,7 +6,7 @@ from tracklake.models import fact, mart
 from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS, read_records
 from tracklake.plans.incremental import DIMENSION_STAMP, FACT_STAMP, merge_artists, stamped
 from tracklake.plans.warehouse import DIMENSION, FACT, MART
-from tracklake.queries.catalogue import Catalogue
+from tracklake.queries.dataset import Dataset
 from tracklake.records import TRACKS
 from tracklake.scratch import checkpoint
 
@@ -18,62 +18,62 @@ def raw_typed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of every stored track row as typed columns, null where unreadable."""
     left_out = ("preview_url", "album_name", "album_type", "all_artist_ids")
     fields = [name for name in TRACKS.fields if name not in left_out]
-    typed = read_records(Catalogue(spark, data_dir).for_parsing(TRACKS), TRACKS, fields)
+    typed = read_records(Dataset(spark, data_dir).for_parsing(TRACKS), TRACKS, fields)
     return typed.select("run_date", "ordinal", "loaded_at", *fields)
 
 
 def stg_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's most recently loaded valid record, in common units."""
-    return Catalogue(spark, data_dir).latest(STG_TRACKS)
+    return Dataset(spark, data_dir).latest(STG_TRACKS)
 
 
 def stg_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently loaded record for each artist name."""
-    return Catalogue(spark, data_dir).latest(STG_ARTISTS)
+    return Dataset(spark, data_dir).latest(STG_ARTISTS)
 
 
 def stg_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's most recently loaded audio features."""
-    return Catalogue(spark, data_dir).latest(STG_AUDIO_FEATURES)
+    return Dataset(spark, data_dir).latest(STG_AUDIO_FEATURES)
 
 
 def track_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track as staged from each day's rows alone."""
-    return Catalogue(spark, data_dir).daily(STG_TRACKS)
+    return Dataset(spark, data_dir).daily(STG_TRACKS)
 
 
 def dim_artists_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist dimension as its first load stores it: one open version per artist."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     stored = merge_artists(data.scratch_table(DIMENSION), data.first_dimension())
     return stored.drop(DIMENSION_STAMP)
 
 
 def fct_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact: each track with its sound, artist, mood, era and tempo class."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     tracks, features = data.latest(STG_TRACKS), data.latest(STG_AUDIO_FEATURES)
     built = fact.build(tracks, features, data.first_dimension())
     return data.scratch_table(FACT).replace(stamped(built, FACT_STAMP)).drop(FACT_STAMP)
 
 
-def _heard(data: Catalogue) -> DataFrame:
+def _heard(data: Dataset) -> DataFrame:
     return fact.with_sound(data.latest(_MART_TRACKS), data.latest(_MART_FEATURES))
 
 
-def _mart_fact(data: Catalogue) -> DataFrame:
+def _mart_fact(data: Dataset) -> DataFrame:
     return fact.with_artist(_heard(data), data.first_dimension())
 
 
 def mart_audio_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trends mart for the newest day."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return data.scratch_table(MART).replace(mart.build(checkpoint(mart.narrowed(_mart_fact(data)))))
 
 
 def mart_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trends mart of every past day, stored, each from only what was known by then."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     tracks, features = data.daily(_MART_TRACKS), data.daily(_MART_FEATURES)
     facts = fact.build_daily(tracks, features, data.artist_history(), calendar=data.raw(TRACKS))
     history = mart.build_daily(checkpoint(mart.narrowed(facts)))
@@ -86,27 +86,27 @@ def _newest(section: mart.Section, tracks: DataFrame) -> DataFrame:
 
 def artist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's 100 artists with the most played track."""
-    return _newest(mart.TOP_ARTISTS, _mart_fact(Catalogue(spark, data_dir)))
+    return _newest(mart.TOP_ARTISTS, _mart_fact(Dataset(spark, data_dir)))
 
 
 def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound and popularity of the newest day's genres that have at least three tracks."""
-    return _newest(mart.GENRES, _mart_fact(Catalogue(spark, data_dir)))
+    return _newest(mart.GENRES, _mart_fact(Dataset(spark, data_dir)))
 
 
 def era_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound and popularity of each release era on the newest day."""
-    return _newest(mart.ERAS, _heard(Catalogue(spark, data_dir)))
+    return _newest(mart.ERAS, _heard(Dataset(spark, data_dir)))
 
 
 def source_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's tracks, plays and mean popularity on the newest day."""
-    return _newest(mart.SOURCES, Catalogue(spark, data_dir).latest(_MART_TRACKS))
+    return _newest(mart.SOURCES, Dataset(spark, data_dir).latest(_MART_TRACKS))
 
 
 def most_listened_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leaderboard artists with the most listeners."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     credited = fact.with_artist(data.latest(_MART_TRACKS), data.first_dimension())
     return mart.most_listened(_newest(mart.ARTIST_REACH, credited))
 
@@ -114,4 +114,4 @@ def most_listened_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_played_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most played tracks of the whole catalogue."""
     model = STG_TRACKS.only("track_name", "artist_name", "play_count", "popularity_normalised")
-    return fact.most_played(Catalogue(spark, data_dir).latest(model))
+    return fact.most_played(Dataset(spark, data_dir).latest(model))

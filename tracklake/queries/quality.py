@@ -9,24 +9,24 @@ from tracklake.plans.archive import quarantine
 from tracklake.plans.warehouse import DIMENSION, FACT, MART
 from tracklake.quality import audits, rules
 from tracklake.quality.suite import RULES, STAGING_RULES
-from tracklake.queries.catalogue import Catalogue
+from tracklake.queries.dataset import Dataset
 from tracklake.records import ENTITIES
 from tracklake.scratch import checkpoint, materialise
 from tracklake.session import in_parallel
 from tracklake.sources import deliveries
 
 
-def _records(data: Catalogue) -> audits.RawTables:
+def _records(data: Dataset) -> audits.RawTables:
     return {entity: data.for_parsing(entity) for entity in ENTITIES}
 
 
-def _staged(data: Catalogue) -> dict[str, DataFrame]:
+def _staged(data: Dataset) -> dict[str, DataFrame]:
     return {model.name: data.latest(model) for model in STAGING_MODELS}
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the standard rules on freshly built models."""
-    views = _staged(Catalogue(spark, data_dir))
+    views = _staged(Dataset(spark, data_dir))
     models = in_parallel(spark, lambda name: materialise(views[name]), views)
     models[DIMENSION] = dimension.snapshot(models[STG_ARTISTS.name])
     models[FACT] = materialise(
@@ -39,19 +39,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that break a rule, with the offending value."""
     row_keys = {model.name: model.key for model in STAGING_MODELS}
-    return rules.violations(_staged(Catalogue(spark, data_dir)), STAGING_RULES, row_keys)
+    return rules.violations(_staged(Dataset(spark, data_dir)), STAGING_RULES, row_keys)
 
 
 def orphan_track_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist names on tracks that the dimension does not know."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     tracks = data.latest(STG_TRACKS.only("artist_name_key"))
     return audits.orphan_artists(tracks, data.candidates(STG_ARTISTS.only()))
 
 
 def artist_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each provider's tracks find their artist and their features."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return audits.join_coverage(
         data.latest(STG_TRACKS.only("artist_name_key", "artist_id", "source")),
         data.latest(STG_ARTISTS.only("artist_id_raw")),
@@ -61,12 +61,12 @@ def artist_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar day's load: missing, incomplete or complete, and how much of it came late."""
-    return audits.load_calendar(Catalogue(spark, data_dir).raw_tables())
+    return audits.load_calendar(Dataset(spark, data_dir).raw_tables())
 
 
 def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that loading the chosen deliveries would add to, keep in or lose from each day."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     inspected = checkpoint(deliveries.inspect(data.landing_files()))
     days = periods_in(deliveries.audit(inspected).where("chosen"))
     incoming = deliveries.flatten(data.landing_files(), inspected)
@@ -75,23 +75,23 @@ def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's staged records lag behind, and how many are over a week old."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     staged = {model.entity: data.latest(model.only("source")) for model in STAGING_MODELS}
     return audits.freshness(staged)
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that were set aside in a quarantine table, and why."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     stored = quarantine(_records(data), data.scratch_table("quarantine"))
     return stored.select("entity", "run_date", "ordinal", "reason", "bad_keys")
 
 
 def raw_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a day holds more than once, as harmless repeats or conflicting records."""
-    return audits.duplicate_keys(_records(Catalogue(spark, data_dir)))
+    return audits.duplicate_keys(_records(Dataset(spark, data_dir)))
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types in each provider's raw records, and when each was seen."""
-    return audits.schema_drift(_records(Catalogue(spark, data_dir)))
+    return audits.schema_drift(_records(Dataset(spark, data_dir)))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.analytics import matching, networks, playlists
 from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
-from tracklake.queries.catalogue import Catalogue
+from tracklake.queries.dataset import Dataset
 from tracklake.records import ARTISTS, TRACKS
 
 
 def cross_provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """lastfm and deezer tracks with the audio features of the same song at spotify."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return matching.borrow_features(
         data.latest(STG_TRACKS.only("artist_name_key", "track_name", "duration_ms", "source")),
         data.latest(STG_AUDIO_FEATURES.only(*matching.BORROWED)),
@@ -19,13 +19,13 @@ def cross_provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist names grouped across providers, spellings and renames by their shared ids."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return matching.identity_groups(data.for_parsing(TRACKS), data.for_parsing(ARTISTS))
 
 
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist names that differ by a typo, a lost accent or odd spacing."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     tracks = data.latest(STG_TRACKS.only("artist_name_key"))
     return matching.name_variants(tracks, data.candidates(STG_ARTISTS.only()))
 
@@ -33,7 +33,7 @@ def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and over which releases, each two artists share a track."""
     model = STG_TRACKS.only("release_date", "all_artist_ids")
-    return networks.collaborations(Catalogue(spark, data_dir).latest(model))
+    return networks.collaborations(Dataset(spark, data_dir).latest(model))
 
 
 def collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +48,15 @@ def artist_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_track_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendation candidates reached from the newest chart over similar-track links."""
-    return networks.chart_reach(Catalogue(spark, data_dir).responses())
+    return networks.chart_reach(Dataset(spark, data_dir).responses())
 
 
 def playlist_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tracks that most often share a playlist with each track."""
-    return playlists.co_occurrence(playlists.memberships(Catalogue(spark, data_dir).responses()))
+    return playlists.co_occurrence(playlists.memberships(Dataset(spark, data_dir).responses()))
 
 
 def playlist_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten tracks to extend each playlist, beside a member that was hidden from the recommender."""
-    members = playlists.memberships(Catalogue(spark, data_dir).responses())
+    members = playlists.memberships(Dataset(spark, data_dir).responses())
     return playlists.recommend_with_holdout(members)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.plans.warehouse import DIMENSION
 from tracklake.quality.audits import day_summary
-from tracklake.queries.catalogue import Catalogue
+from tracklake.queries.dataset import Dataset
 from tracklake.scratch import new_folder
 from tracklake.sources.raw import RawLayer
 from tracklake.streaming.artists import ArtistHistory
@@ -17,34 +17,34 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days in raw tables that start empty and are loaded from files as they land."""
     folder = new_folder(spark, "stream")
     raw = RawLayer(spark, f"{folder}/raw")
-    LandingIngest(spark, folder, raw).run(Catalogue(spark, data_dir).stream("landing_files"))
+    LandingIngest(spark, folder, raw).run(Dataset(spark, data_dir).stream("landing_files"))
     return day_summary(raw.tables())
 
 
 def stream_latest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's latest staged record, kept current from the stream of raw rows."""
     job = LatestTracks(spark, new_folder(spark, "stream"))
-    job.run(Catalogue(spark, data_dir).stream("raw_tracks"))
+    job.run(Dataset(spark, data_dir).stream("raw_tracks"))
     return job.table.read()
 
 
 def stream_artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 artist dimension, kept current and repaired from the stream of raw rows."""
     job = ArtistHistory(spark, new_folder(spark, "stream"))
-    job.run(Catalogue(spark, data_dir).stream("raw_artists"))
+    job.run(Dataset(spark, data_dir).stream("raw_artists"))
     return job.table.read()
 
 
 def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's failures and rate limits per five minutes, with an alert flag."""
     job = ResponseHealth(spark, new_folder(spark, "stream"))
-    job.run(Catalogue(spark, data_dir).stream("api_responses"))
+    job.run(Dataset(spark, data_dir).stream("api_responses"))
     return job.table.read().drop("hour")
 
 
 def stream_track_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed tracks paired with the same day's streamed audio features."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     job = TrackFeaturePairs(spark, new_folder(spark, "stream"))
     job.run(job.interleave(data.stream("raw_tracks"), data.stream("raw_audio_features")))
     return job.table.read()
@@ -52,7 +52,7 @@ def stream_track_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's top 100 artists, kept current from the stream of raw tracks."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     artists = data.scratch_table(DIMENSION)
     artists.replace(data.first_dimension())
     job = DailyLeaderboard(spark, new_folder(spark, "stream"), artists)

@@ -5,26 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.analytics import charts, learning, sketches, trends
 from tracklake.models import fact
 from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
-from tracklake.queries.catalogue import Catalogue
+from tracklake.queries.dataset import Dataset
 from tracklake.scratch import new_folder
 
 
 def _track_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Catalogue(spark, data_dir).candidates(STG_TRACKS.only())
+    return Dataset(spark, data_dir).candidates(STG_TRACKS.only())
 
 
 def _daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Catalogue(spark, data_dir).daily(STG_TRACKS.only("track_name", "play_count", "source"))
+    return Dataset(spark, data_dir).daily(STG_TRACKS.only("track_name", "play_count", "source"))
 
 
 def chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tracks enter, climb, fall and leave each provider chart."""
-    return charts.movement(Catalogue(spark, data_dir).responses())
+    return charts.movement(Dataset(spark, data_dir).responses())
 
 
 def top_tracks_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A top ten for every genre and provider, counting all of an artist's genres."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     shown = ("track_name", "artist_name", "play_count", "popularity_normalised", "source")
     tracks = data.latest(STG_TRACKS.only("artist_name_key", *shown))
     return charts.top_per_genre(tracks, data.latest(STG_ARTISTS.only("genres")))
@@ -32,7 +32,7 @@ def top_tracks_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_era_tempo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact by genre, era and tempo class, with all subtotals."""
-    data = Catalogue(spark, data_dir)
+    data = Dataset(spark, data_dir)
     heard = fact.with_sound(
         data.latest(STG_TRACKS.only("artist_name_key", "release_date", "is_explicit")),
         data.latest(STG_AUDIO_FEATURES.only("energy", "valence", "tempo_bpm")),
@@ -68,13 +68,13 @@ def catalogue_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's week-by-week follower growth at each provider."""
     model = STG_ARTISTS.only("follower_count", "source")
-    return trends.follower_growth(Catalogue(spark, data_dir).candidates(model))
+    return trends.follower_growth(Dataset(spark, data_dir).candidates(model))
 
 
 def approx_catalogue_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tracks and artists, over seven days and to date."""
     size = sketches.CatalogueSize(spark, new_folder(spark, "catalogue_size"))
-    size.add_days(Catalogue(spark, data_dir).candidates(STG_TRACKS.only("artist_name_key")))
+    size.add_days(Dataset(spark, data_dir).candidates(STG_TRACKS.only("artist_name_key")))
     return size.estimates()
 
 

@@ -16,6 +16,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """Text that changes whenever Spark writes to the folder, as each write has new file names."""
     file_system, location = _locate(spark, folder)

@@ -45,8 +45,10 @@ class Inputs:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # Files that keep an old modification time when copied in must not be skipped.
         reader = reader.option("maxFileAge", "36500d")
-        # The file source takes a single file only when a pattern names it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        if folders.is_file(self.spark, self._path(name)):
+            # The file source takes a single file only when a pattern names it.
+            return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(self._path(name))
 
     def responses(self) -> DataFrame:
         return self.table("api_responses")
@@ -61,13 +63,13 @@ class Inputs:
         return {entity: self.raw(entity) for entity in ENTITIES}
 
     def for_parsing(self, entity: Entity) -> DataFrame:
-        """:meth:`raw`, dealt out over the cores if it is too small for the scan to occupy them.
+        """:meth:`raw`, dealt out over the cores if it is one file too small to occupy them.
 
         JSON compresses so well that a file which Spark would not split takes seconds to parse.
         """
         name = f"raw_{entity.name}"
         rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
+        if not folders.is_file(self.spark, self._path(name)):
             return rows
         tasks = folders.size_in_bytes(self.spark, self._path(name)) // _BYTES_PER_TASK
         return rows.repartition(min(tasks, cores)) if 1 < tasks < _SPLIT_BY_SCAN * cores else rows

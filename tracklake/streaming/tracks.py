@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.functions import catalogue
+from tracklake.functions import music
 from tracklake.models import dimension
 from tracklake.models.mart import LEADERBOARD_ORDER, LEADERBOARD_SIZE
 from tracklake.models.staging import STG_AUDIO_FEATURES, STG_TRACKS
@@ -58,8 +58,8 @@ class TrackFeaturePairs(StreamJob):
         pairs = derive(
             self._tracks.snapshots(days).join(features, ["track_id", "run_date"], "left"),
             has_features="has_features IS TRUE",
-            mood_score=catalogue.mood_score("energy", "valence"),
-            tempo_category=catalogue.tempo_category("tempo_bpm"),
+            mood_score=music.mood_score("energy", "valence"),
+            tempo_category=music.tempo_category("tempo_bpm"),
         )
         self.table.replace(pairs.hint("rebalance", "run_date"))
 
