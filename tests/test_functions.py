@@ -75,9 +75,11 @@ def test_the_fast_record_parser_agrees_with_the_readers(spark, kind):
     values = [*scalars, *map(json.dumps, texts)]
     values += ["[]", *(f'["a", {value}]' for value in values)]
     records = [f'{{"other": "plain", "v": {value}}}' for value in values]
-    fast = json_values.parse_record("x", {"other": "string", "v": kind}) + ".v"
-    slow = json_values.READERS[kind]("parse_json(x)")
-    assert evaluate(spark, fast, "string", records) == evaluate(spark, slow, "string", values)
+    rows = table(spark, "n int, x string", enumerate(records))
+    for step in json_values.record_steps("x", {"other": "string", "v": kind}):
+        rows = rows.selectExpr(*step)
+    read_slowly = evaluate(spark, json_values.READERS[kind]("parse_json(x)"), "string", values)
+    assert rows.orderBy("n").select("other", "v").collect() == [("plain", v) for v in read_slowly]
 
 
 def test_only_one_whole_object_is_parsed(spark):
@@ -95,11 +97,17 @@ def test_only_one_whole_object_is_parsed(spark):
         '[{"a": "x"}]',
         '{"A": "x"}',
         '"a"',
+        "]}",
         "null",
         "",
         None,
     ]
-    check(spark, value, "string", {' {"z": [], "a": "x"}\n': "x"} | dict.fromkeys(broken))
+    cases = {' {"z": [], "a": "x"}\n': "x"} | dict.fromkeys(broken)
+    check(spark, value, "string", cases)
+    rows = table(spark, "x string", zip(cases))
+    for step in json_values.record_steps("x", {"a": "string", "b": "array<string>"}):
+        rows = rows.selectExpr(*step)
+    assert dict(rows.select("x", "a").collect()) == cases
 
 
 @st.composite

@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tests.support import assert_rows, final_plan, table
-from tracklake.operators import graphs, overlap, pairs
-from tracklake.operators.clustering import k_means
+from tracklake.operators import clustering, graphs, overlap, pairs
 from tracklake.operators.communities import communities
 from tracklake.operators.edit_distance import near_pairs
 from tracklake.operators.joins import lookup
@@ -204,5 +204,13 @@ def test_few_points_are_all_each_others_neighbours(spark, count):
 
 
 def test_fewer_distinct_vectors_than_clusters_get_one_each(spark):
-    found = k_means(points_of(spark, [[1.0, 0.0], [5.0, 5.0], [5.0, 5.0], [0.0, 1.0]]), 2, 8)
+    found = clustering.k_means(points_of(spark, [[1.0, 0.0], [5.0, 5.0], [5.0, 5.0], [0.0, 1.0]]), 2, 8)
     assert [row[1:] for row in sorted(found.collect())] == [(1, 0), (0, 0), (0, 0), (2, 0)]
+
+
+def test_clusters_that_the_fit_leaves_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "KMeans", lambda k, **options: KMeans(k=k - 2, **options))
+    found = clustering.k_means(points_of(spark, [[float(n // 2)] for n in range(12)]), 1, 5)
+    clusters = [row.cluster for row in sorted(found.collect())]
+    assert set(clusters) == set(range(5))
+    assert clusters[::2] == clusters[1::2]

@@ -19,6 +19,7 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'fault')"
 )
+_IS_WHOLE = "_json.fault IS NULL AND size(_json.pair) = 2 AND cast(_json.pair[1] AS string) IS NULL"
 _INTEGER = r"r'^-?\d+\z'"
 _NUMBER = r"r'^-?\d+(\.\d+)?([eE][-+]?\d+)?\z'"
 _DATE = r"r'^(?!0000)\d{4}-\d\d-\d\d\z'"
@@ -34,16 +35,20 @@ def _bind(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def parse(text: str, schema: str) -> str:
-    """``text`` as a ``schema`` value; null unless it is exactly one valid JSON value of that shape.
+def _parse_pair(text: str, schema: str) -> str:
+    """Parse ``text`` as the first of a ``pair``, beside a ``fault`` column.
 
     Spark's parser ignores whatever follows the first value and salvages parts of broken input.
-    Parsing the text as the first of a pair exposes the former, and the fault column the latter.
+    The pair exposes the former, and the fault column the latter.
     """
     wrapped = f"""concat('{{"pair":[', {text}, ',null]}}')"""
-    parsed = f"from_json({wrapped}, 'pair array<{schema}>, fault string', {_STRICT_JSON})"
-    whole = "_json.fault IS NULL AND size(_json.pair) = 2 AND cast(_json.pair[1] AS string) IS NULL"
-    return _bind(parsed, "_json", f"CASE WHEN {whole} THEN _json.pair[0] END")
+    return f"from_json({wrapped}, 'pair array<{schema}>, fault string', {_STRICT_JSON})"
+
+
+def parse(text: str, schema: str) -> str:
+    """``text`` as a ``schema`` value; null unless it is just one valid JSON value of that shape."""
+    value = f"CASE WHEN {_IS_WHOLE} THEN _json.pair[0] END"
+    return _bind(_parse_pair(text, schema), "_json", value)
 
 
 def parse_keys(text: str, keys: Iterable[str]) -> str:
@@ -117,26 +122,30 @@ READERS: dict[str, Callable[[str], str]] = {
 }
 
 
-def parse_record(text: str, fields: Mapping[str, str]) -> str:
-    """A struct of typed ``fields``, read from a JSON object by the rules above.
+def record_steps(text: str, fields: Mapping[str, str]) -> list[list[str]]:
+    """Select lists that, applied in turn, add the typed ``fields`` of a JSON object as columns.
 
     Reading VARIANTs is slow, and a clean record does not need it: Spark's typed parser gives the
     same values. That parser reports every mismatch but one, which is that it turns any value into
     text. So only a record with a mismatch, or with text that looks like other JSON, is read again.
+    Separate steps, unlike one nested expression, keep clean records in generated code.
     """
     declared, plain, reread, texts = [], [], [], ["''"]
     for name, kind in fields.items():
-        value = f"_plain.`{name}`"
+        value = f"get(_json.pair, 0).`{name}`"
         # The typed parser is too lenient with dates, so they are parsed as text.
         declared.append(f"`{name}`: {'string' if kind == 'date' else kind}")
         plain.append(f"{_date_from(value) if kind == 'date' else value} AS `{name}`")
         reread.append(f"{READERS[kind](f'_values.`{name}`')} AS `{name}`")
         if kind in ("string", "array<string>"):
             texts.append(value)
+    clean = f"{_IS_WHOLE} AND concat_ws('|', {', '.join(texts)}) NOT RLIKE {_LOOKS_LIKE_JSON}"
     careful = _bind(parse_keys(text, fields), "_values", f"struct({', '.join(reread)})")
-    doubtful = f"_plain IS NULL OR concat_ws('|', {', '.join(texts)}) RLIKE {_LOOKS_LIKE_JSON}"
-    record = f"if({doubtful}, {careful}, struct({', '.join(plain)}))"
-    return _bind(parse(text, f"struct<{', '.join(declared)}>"), "_plain", record)
+    return [
+        ["*", once(_parse_pair(text, f"struct<{', '.join(declared)}>"), "_json")],
+        ["* EXCEPT (_json)", f"if({clean}, struct({', '.join(plain)}), {careful}) AS _record"],
+        ["* EXCEPT (_record)", "inline(array(_record))"],
+    ]
 
 
 def type_name(value: str) -> str:

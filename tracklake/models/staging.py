@@ -16,15 +16,15 @@ RECENCY = ("loaded_at DESC", "run_date DESC", "ordinal")
 LOAD_COLUMNS = ("loaded_at", "ordinal")
 
 
-def _typed_fields(entity: Entity, fields: Sequence[str]) -> str:
-    """A select item that gives the fields as columns. Being a generator, it parses only once."""
-    kinds = {name: entity.fields[name] for name in fields}
-    return f"inline(array({json_values.parse_record('raw_data', kinds)}))"
+def _reading_steps(entity: Entity, fields: Sequence[str]) -> list[list[str]]:
+    return json_values.record_steps("raw_data", {name: entity.fields[name] for name in fields})
 
 
 def read_records(raw: DataFrame, entity: Entity, fields: Sequence[str] = ()) -> DataFrame:
     """Raw rows with the given fields of their record, by default all, as typed columns."""
-    return raw.selectExpr("*", _typed_fields(entity, fields or list(entity.fields)))
+    for step in _reading_steps(entity, fields or list(entity.fields)):
+        raw = raw.selectExpr(*step)
+    return raw
 
 
 def with_record_id(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -83,10 +83,12 @@ class StagingModel:
 
     def view_sql(self, raw_table: str) -> str:
         """:meth:`latest` as the text of a catalog view."""
+        typed = raw_table
+        for step in _reading_steps(self.entity, self.fields):
+            typed = f"(SELECT {', '.join(step)} FROM {typed})"
         return f"""
-            WITH typed AS (SELECT *, {_typed_fields(self.entity, self.fields)} FROM {raw_table}),
-            candidates AS (
-                SELECT {", ".join(self._select_list)} FROM typed WHERE {is_complete(self.entity)}
+            WITH candidates AS (
+                SELECT {", ".join(self._select_list)} FROM {typed} WHERE {is_complete(self.entity)}
             ),
             ranked AS (SELECT *, row_number() {over([self.key], RECENCY)} AS _rank FROM candidates)
             SELECT {", ".join(self.columns)} FROM ranked WHERE _rank = 1

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +18,17 @@ _VECTORS_PER_TASK = 50_000
 
 def _assign(points: DataFrame, count: int) -> DataFrame:
     """The points with a ``label`` that has ``count`` values, or one for each distinct vector."""
-    distinct = checkpoint(summarise(points, ["vector"], weight="count(*)"))
+    distinct = checkpoint(summarise(points, ["vector"], weight="count(*)", first="min(id)"))
     total = distinct.count()
     if total <= count:
         return derive(points, label="xxhash64(vector)")
 
-    # Seeding samples by partition and position, so these must depend on nothing but the data.
-    laid_out = distinct.repartition(math.ceil(total / _VECTORS_PER_TASK), "vector")
+    # Seeding samples by partition and position, so these must depend on the ids alone.
+    laid_out = distinct.repartition(math.ceil(total / _VECTORS_PER_TASK), "first")
     features = array_to_vector("vector")
-    training = checkpoint(laid_out.sortWithinPartitions("vector").withColumn("features", features))
+    training = checkpoint(laid_out.sortWithinPartitions("first").withColumn("features", features))
 
-    def fit(seed: int):
+    def fit(seed: int) -> KMeansModel:
         return KMeans(k=count, seed=seed, weightCol="weight", maxIter=100, tol=0.01).fit(training)
 
     models = in_parallel(points.sparkSession, fit, range(RESTARTS)).values()
@@ -36,10 +36,8 @@ def _assign(points: DataFrame, count: int) -> DataFrame:
     label = F.col("prediction")
     if unused := count - sum(size > 0 for size in best.summary.clusterSizes):
         # Rarely a cluster ends up empty. Fill it with a vector that its own cluster can spare.
-        leading = top_per_group(
-            best.transform(training), ["prediction"], ["vector"], count, "place"
-        )
-        spare = leading.where("place > 1").orderBy("weight", "vector").limit(unused)
+        leading = top_per_group(best.transform(training), ["prediction"], ["first"], count, "place")
+        spare = leading.where("place > 1").orderBy("weight", "first").limit(unused)
         moved = [row[0] for row in spare.select(F.xxhash64("vector")).collect()]
         label = F.when(F.xxhash64("vector").isin(moved), F.xxhash64("vector")).otherwise(label)
     return best.transform(points.withColumn("features", features)).withColumn("label", label)

@@ -14,6 +14,7 @@ from tracklake.operators.joins import lookup
 from tracklake.scratch import checkpoint, materialise
 
 _STEPS_PER_CHECKPOINT = 4
+# Beyond this many, the frontiers of a search are stored as one table to keep its plan small.
 _MAX_LOOSE_FRONTIERS = 16
 
 
@@ -56,15 +57,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialise(ends.distinct())
         if passes and edges.isEmpty():
             return _final_labels(passes)
-        ranked = f"struct(xxhash64({seed}, {{0}}) AS rank, {{0}} AS node)".format
-        first = f"min(least({ranked('source')}, {ranked('target')})).node"
-        chosen = summarise(both_ways(edges), ["source"], label=first)
+        own = f"struct(xxhash64({seed}, source) AS rank, source AS node)"
+        other = f"struct(xxhash64({seed}, target) AS rank, target AS node)"
+        chosen = summarise(both_ways(edges), ["source"], label=f"min(least({own}, {other})).node")
         passes.append(checkpoint(chosen.withColumnRenamed("source", "node")))
         edges = relabel(edges, passes[-1], "source", "target")
 
 
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with its fewest ``hops`` and the smallest ``origin`` that near."""
+    """Each reachable ``node``, its fewest ``hops``, and the smallest nearest ``origin``."""
     edges = materialise(edges.distinct())
     frontier = checkpoint(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
     reached = [frontier]

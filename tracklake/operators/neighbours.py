@@ -23,6 +23,8 @@ MAX_CURVES = 14
 
 
 def _curve_position(vector: str, curve: str) -> Column:
+    """A point's place on the Z-order curve that the number in ``curve`` seeds."""
+
     @F.pandas_udf("bigint")
     def position(vectors: pd.Series, curves: pd.Series) -> pd.Series:
         positions = np.zeros(len(vectors), dtype=np.int64)
@@ -52,6 +54,7 @@ def _search_blocks(blocks: DataFrame, count: int) -> DataFrame:
         # Orders a row's candidates like their distances do; the true distances follow below.
         gaps = points @ (-2 * points.T)
         gaps += np.square(points).sum(axis=1)
+        # Each turn strikes out the last one's choice, starting with the point itself.
         rows = nearest = np.arange(len(ids))
         found = []
         for _ in range(min(count, len(ids) - 1)):

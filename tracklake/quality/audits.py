@@ -12,7 +12,7 @@ from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
 from tracklake.quality.suite import TRACK_HAS_ARTIST
 from tracklake.records import Entity
-from tracklake.scratch import checkpoint
+from tracklake.scratch import checkpoint, materialise
 
 RawTables = Mapping[Entity, DataFrame]
 
@@ -98,14 +98,19 @@ def faulty_rows(raw: RawTables) -> DataFrame:
 def duplicate_keys(raw: RawTables) -> DataFrame:
     """The ids stored more than once on a day; several ``payloads`` mean a conflict."""
     identified = _tagged(raw, with_record_id).where("record_id IS NOT NULL")
-    repeats = summarise(
-        derive(identified, digest="unhex(sha2(raw_data, 256))"),
-        ["entity", "run_date", "record_id"],
+    key = ["entity", "run_date", "record_id"]
+    rows = materialise(
+        identified.selectExpr(*key, "ordinal", "unhex(sha2(raw_data, 256)) AS digest")
+    )
+    # Distinct counts are costly, so they are taken only for the few ids that repeat at all.
+    repeated = summarise(rows, key, row_count="count(*)").where("row_count > 1")
+    return summarise(
+        lookup(rows, materialise(repeated), key, "left_semi"),
+        key,
         row_count="count(*)",
         ordinals="count(DISTINCT ordinal)",
         payloads="count(DISTINCT digest)",
     )
-    return repeats.where("row_count > 1")
 
 
 def schema_drift(raw: RawTables) -> DataFrame:

@@ -168,7 +168,7 @@ def report(models: Models, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, with its number of ``failures`` and whether it ``passed``."""
     values = summarise(_suspects(models, rules, {}), _SAME_VALUE, rows="count(*)")
     weights = ", ".join(f"{number}, {rule.failures}" for number, rule in enumerate(rules))
-    totals = summarise(values, ["number"], failures=f"sum(decode(number, {weights}))")
+    totals = summarise(values, ["number"], failures=f"sum(decode(number, {weights}, 0L))")
     counted = _labels(models, rules).join(totals, "number", "left").fillna({"failures": 0})
     return counted.selectExpr("* EXCEPT (number)", "failures = 0 AS passed")
 

@@ -8,7 +8,7 @@ from tracklake.plans.incremental import DIMENSION_STAMP, FACT_STAMP, merge_artis
 from tracklake.plans.warehouse import DIMENSION, FACT, MART
 from tracklake.queries.dataset import Dataset
 from tracklake.records import TRACKS
-from tracklake.scratch import checkpoint
+from tracklake.scratch import checkpoint, materialise
 
 _MART_TRACKS = STG_TRACKS.only(*mart.TRACK_INPUTS)
 _MART_FEATURES = STG_AUDIO_FEATURES.only(*mart.FEATURE_INPUTS)
@@ -68,7 +68,8 @@ def _mart_fact(data: Dataset) -> DataFrame:
 def mart_audio_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trends mart for the newest day."""
     data = Dataset(spark, data_dir)
-    return data.scratch_table(MART).replace(mart.build(checkpoint(mart.narrowed(_mart_fact(data)))))
+    trends = mart.build(materialise(mart.narrowed(_mart_fact(data))))
+    return data.scratch_table(MART).replace(trends)
 
 
 def mart_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def mart_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tracks, features = data.daily(_MART_TRACKS), data.daily(_MART_FEATURES)
     facts = fact.build_daily(tracks, features, data.artist_history(), calendar=data.raw(TRACKS))
-    history = mart.build_daily(checkpoint(mart.narrowed(facts)))
+    history = mart.build_daily(materialise(mart.narrowed(facts)))
     return data.scratch_table("mart_daily_history").replace(history)
 
 

@@ -102,6 +102,6 @@ def flatten(files: DataFrame, inspected: DataFrame) -> DataFrame:
         "first_ordinal + position AS ordinal",
         "file_id",
         "loaded_at",
-        f"{json_values.as_text(f'decode(entity, {ids})')} AS record_id",
+        f"{json_values.as_text(f'decode(entity, {ids}, NULL)')} AS record_id",
         "raw_data",
     )
