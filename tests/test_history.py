@@ -23,7 +23,7 @@ from tests.support import (
 from tracklake.models import dimension, fact
 from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.operators.upsert import label_changes
-from tracklake.operators.versions import build_versions, merge_versions
+from tracklake.operators.versions import build_versions, first_change, merge_versions
 from tracklake.plans.incremental import (
     IncrementalFact,
     LatestRecords,
@@ -33,6 +33,7 @@ from tracklake.plans.incremental import (
 from tracklake.queries import history
 from tracklake.queries.expected import expected_sql
 from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS
+from tracklake.scratch import checkpoint
 from tracklake.sources.raw import DayLoad, RawLayer
 from tracklake.sources.tables import SnapshotTable
 
@@ -58,14 +59,22 @@ def chained(key, versions):
     return [(key, day, content, end, end is None) for (day, content), end in zip(versions, ends)]
 
 
-def test_merging_follows_the_rules_for_every_short_sequence_of_snapshots(spark):
+@pytest.mark.parametrize("day_by_day", [False, True])
+def test_merging_follows_the_rules_for_every_short_sequence_of_snapshots(spark, day_by_day):
     events = [None, *itertools.product([june(1), june(2), june(3)], "ABC")]
     stories = list(itertools.product(events, repeat=4))
     stored = build_versions(table(spark, SNAPSHOT, []), "id", "content")
     states = [[] for _ in stories]
     for step in range(4):
         incoming = [(key, *story[step]) for key, story in enumerate(stories) if story[step]]
-        stored = merge_versions(stored, table(spark, SNAPSHOT, incoming), "id", "content")
+        snapshot = table(spark, SNAPSHOT, incoming)
+        if day_by_day:
+            for day in map(june, (1, 2, 3)):
+                part = snapshot.where(snapshot.valid_from == day)
+                since = first_change(stored, part, "id", "content")
+                stored = checkpoint(merge_versions(stored, part, "id", "content", since))
+        else:
+            stored = checkpoint(merge_versions(stored, snapshot, "id", "content"))
         for key, day, content in incoming:
             states[key] = applied(states[key], day, content)
     assert_rows(stored, [row for key, state in enumerate(states) for row in chained(key, state)])
@@ -80,9 +89,8 @@ def test_a_rebuilt_history_equals_merging_day_by_day(spark):
     rebuilt = dimension.history(daily)
     merged = rebuilt.limit(0)
     for day in counts:
-        merged = dimension.merge(
-            merged, dimension.snapshot(daily.where(daily.run_date == june(day)))
-        )
+        snapshot = dimension.snapshot(daily.where(daily.run_date == june(day)))
+        merged = checkpoint(dimension.merge(merged, snapshot))
     assert_same(merged, rebuilt)
     for day, known in {0: [], 2: [(80, "day 1")], 3: [(81, "day 3")], 5: [(80, "day 4")]}.items():
         assert_rows(

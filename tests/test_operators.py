@@ -66,6 +66,15 @@ def test_numbering_is_gapless_across_slices(cluster_like):
     assert_rows(sum_before(rows.repartition(5), ["day"], ["id"], "size", "offset"), offsets)
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(cluster_like):
+    rows = skewed_rows(cluster_like, 20_000)
+    numbered = number_rows(rows, ["key"], ["payload"], "n").select("id", "n")
+    before = numbered.collect()
+    environment = cluster_like._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered, before)
+
+
 def test_tiles_cover_every_pair_of_a_long_list_once(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE", 3)
     lists = [list(range(size)) for size in (0, 1, 2, 3, 4, 10)]

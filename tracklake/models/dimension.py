@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tracklake.functions.music import content_hash
 from tracklake.operators.joins import in_force
-from tracklake.operators.versions import build_versions, merge_versions
+from tracklake.operators.versions import build_versions, first_change, merge_versions
 
 NATURAL_KEY = "artist_natural_key"
 SURROGATE_KEY = "artist_surrogate_key"
@@ -32,9 +32,13 @@ def history(daily_artists: DataFrame) -> DataFrame:
     return build_versions(snapshot(daily_artists), NATURAL_KEY, SURROGATE_KEY)
 
 
-def merge(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The dimension after a new, corrected or late :func:`snapshot`."""
-    return merge_versions(dimension, incoming, NATURAL_KEY, SURROGATE_KEY)
+def merge(dimension: DataFrame, incoming: DataFrame, since: date | None = None) -> DataFrame:
+    """The dimension after a new, corrected or late :func:`snapshot`.
+
+    Giving the snapshot's first day as ``since`` spares the pass that finds its earliest change.
+    """
+    since = since or first_change(dimension, incoming, NATURAL_KEY, SURROGATE_KEY) or date.max
+    return merge_versions(dimension, incoming, NATURAL_KEY, SURROGATE_KEY, since)
 
 
 def current(dimension: DataFrame) -> DataFrame:

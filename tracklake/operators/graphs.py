@@ -65,15 +65,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each reachable ``node``, its fewest ``hops``, and the smallest nearest ``origin``."""
+    """Each reachable ``node``, its fewest ``hops``, and the smallest nearest ``origin``.
+
+    Frontiers are stored as tables, whose size Spark knows: a small one is broadcast, and the edges
+    then need no shuffle.
+    """
     edges = materialise(edges.distinct())
-    frontier = checkpoint(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
+    frontier = materialise(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
     reached = [frontier]
     while not frontier.isEmpty():
         followed = lookup(edges, frontier.withColumnRenamed("node", "source"), ["source"], "inner")
         arrivals = followed.selectExpr("target AS node", "hops", "origin")
         arrived = summarise(arrivals, ["node"], hops="min(hops) + 1", origin="min(origin)")
-        frontier = checkpoint(arrived.join(stack(reached), "node", "left_anti"))
+        frontier = materialise(arrived.join(stack(reached), "node", "left_anti"))
         reached.append(frontier)
         if len(reached) > _MAX_LOOSE_FRONTIERS:
             reached = [materialise(stack(reached))]

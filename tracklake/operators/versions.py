@@ -3,6 +3,8 @@
 Inputs hold one row per key and ``valid_from`` day, so the calendar bounds every window here.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tracklake.operators.frames import derive, stack
@@ -21,17 +23,33 @@ def build_versions(snapshots: DataFrame, key: str, content: str) -> DataFrame:
     return derive(closed, is_current="valid_to IS NULL")
 
 
-def merge_versions(stored: DataFrame, snapshot: DataFrame, key: str, content: str) -> DataFrame:
+def first_change(stored: DataFrame, snapshot: DataFrame, key: str, content: str) -> date | None:
+    """The earliest day of the snapshot's rows that :func:`merge_versions` would act on, if any."""
+    current = stored.where("valid_to IS NULL").selectExpr(
+        key, f"{content} AS _content", "valid_from AS _since"
+    )
+    compared = snapshot.join(current, key, "left")
+    news = compared.where(f"_since IS NULL OR (valid_from >= _since AND {content} != _content)")
+    return news.selectExpr("min(valid_from)").first()[0]
+
+
+def merge_versions(
+    stored: DataFrame, snapshot: DataFrame, key: str, content: str, since: date = date.min
+) -> DataFrame:
     """Apply a snapshot, with one row per key, to stored versions in a single shuffle.
 
     A row that is older than the current version, or has its content, changes nothing. A later row
     closes that version and opens a new one. A row of the same day corrects it, and if the
     correction restores the content of the version before, that one is reopened. Columns that only
     one side has are kept.
+
+    If no change is earlier than ``since``, the versions that ended before it skip the shuffle.
     """
-    rows = stack([derive(stored, _incoming="false"), derive(snapshot, _incoming="true")])
+    settled = f"coalesce(valid_to < DATE '{since.isoformat()}', false)"
+    recent = derive(stored.where(f"NOT {settled}"), _incoming="false")
+    rows = stack([recent, derive(snapshot, _incoming="true")])
     chain = over([key], ["_incoming", "valid_from"])
     no_news = f"valid_from < lag(valid_from) {chain} OR {content} = lag({content}) {chain}"
     accepted = _without(rows, f"_incoming AND ({no_news})")
     corrected = _without(accepted, f"valid_from = lead(valid_from) {chain}")
-    return build_versions(corrected.drop("_incoming"), key, content)
+    return stack([stored.where(settled), build_versions(corrected.drop("_incoming"), key, content)])

@@ -5,6 +5,7 @@ Each step either completes or leaves its table as it was, and can be repeated wi
 
 import hashlib
 from collections.abc import Mapping
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,12 @@ def stamped(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.current_timestamp())
 
 
-def merge_artists(table: SnapshotTable, snapshot: DataFrame, label: str = "merge") -> DataFrame:
+def merge_artists(
+    table: SnapshotTable, snapshot: DataFrame, since: date | None = None, label: str = "merge"
+) -> DataFrame:
     """Create the stored dimension from a snapshot, or merge the snapshot into it."""
     incoming = stamped(snapshot, DIMENSION_STAMP)
-    merged = dimension.merge(table.read(), incoming) if table.exists() else incoming
+    merged = dimension.merge(table.read(), incoming, since) if table.exists() else incoming
     return table.replace(merged, label)
 
 
@@ -64,7 +67,7 @@ def merge_deliveries(table: SnapshotTable, files: DataFrame) -> None:
         label = f"delivery-{day}-{number}-of-{file_count}-files"
         if label not in applied:
             delivered = records.where((F.col("run_date") == day) & (F.col("delivery") == number))
-            merge_artists(table, dimension.snapshot(STG_ARTISTS.latest(delivered)), label)
+            merge_artists(table, dimension.snapshot(STG_ARTISTS.latest(delivered)), day, label)
 
 
 class LatestRecords:
