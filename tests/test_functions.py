@@ -82,6 +82,16 @@ def test_the_fast_record_parser_agrees_with_the_readers(spark, kind):
     assert rows.orderBy("n").select("other", "v").collect() == [("plain", v) for v in read_slowly]
 
 
+@pytest.mark.parametrize("kind", ["string", "bigint", "double", "boolean", "date"])
+def test_no_record_with_an_unreadable_value_passes_as_flawless(spark, kind):
+    texts = ["", " ", "n/a", "NaN", "Infinity", "true", "7", "2024-02-29", "2023-02-29"]
+    values = ["true", "7", "5.0", "1e3", str(2**63), "{}", "[]", *map(json.dumps, texts)]
+    cleared = json_values.is_flawless("""'{"v": ' || x || '}'""", {"v": kind}, required=())
+    readable = f"{json_values.READERS[kind]('parse_json(x)')} IS NOT NULL"
+    verdicts = evaluate(spark, f"struct({cleared} AS a, {readable} AS b)", "string", values)
+    assert (True, True) in verdicts and (True, False) not in verdicts
+
+
 def test_only_one_whole_object_is_parsed(spark):
     value = json_values.as_text(json_values.parse_keys("x", ["a", "b"]) + ".a")
     broken = [
@@ -223,7 +233,5 @@ def test_means_round_ties_away_from_zero(spark, values, mean):
 
 def test_literals_and_identifiers_survive_quoting(spark):
     awkward = "rock 'n' roll \\ `x`"
-    row = spark.range(1).selectExpr(
-        f"{text.literal(awkward)} AS {text.identifier(awkward)}"
-    ).first()
-    assert row.asDict() == {awkward: awkward}
+    column = f"{text.literal(awkward)} AS {text.identifier(awkward)}"
+    assert spark.range(1).selectExpr(column).first().asDict() == {awkward: awkward}

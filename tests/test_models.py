@@ -1,6 +1,7 @@
 """Staging, fact and mart on a small catalogue whose results were worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import artist, assert_rows, assert_same, at, june, raw_row, raw_table, track
 from tracklake.models import dimension, fact, mart
@@ -120,6 +121,38 @@ def test_recency_goes_by_load_time_then_day_then_place(spark):
     assert_same(STG_TRACKS.daily(raw.union(raw).repartition(5)), STG_TRACKS.daily(raw))
 
 
+@pytest.mark.parametrize(
+    ("loads", "survivors"),
+    [
+        ([("a", 3, 3), ("b", 3, 3), ("b", 1, 4), ("a", 2, 3), ("old", 2, 2)], [("a", 3)]),
+        ([("b", 3, 3), ("b", 1, 4), ("old", 2, 2)], [("old", 2)]),
+        ([(None, 3, 3), ("old", 2, 2), ("older", 1, 1)], [("old", 2)]),
+        ([], []),
+    ],
+    ids=["partly displaced", "wholly displaced", "unreadable", "empty"],
+)
+def test_the_newest_day_is_that_of_the_surviving_records(spark, loads, survivors):
+    raw = raw_table(spark, [raw_row(track(key), day, at(loaded)) for key, day, loaded in loads])
+    assert_rows(STG_TRACKS.only().newest(raw), [(key, june(day)) for key, day in survivors])
+
+
+def test_only_the_leaderboard_is_cut_to_size(small_fact):
+    copies = derive(small_fact.where("track_id = 't1'"), n="explode(sequence(0, 359))")
+    varied = derive(
+        copies, artist_name="string(n)", primary_genre="string(n div 3)", play_count="n"
+    )
+    sections = mart.build(varied).groupBy("agg_type")
+    assert_rows(
+        sections.agg(F.count("*"), F.min("total_plays")),
+        [
+            ("top_artists", 100, 260),
+            ("genre_profile", 120, None),
+            ("era_trends", 1, None),
+            ("pipeline_health", 1, sum(range(360))),
+        ],
+    )
+
+
 def test_daily_facts_use_only_what_was_known_by_then(spark):
     days = [1, 3, 5, 40, 100]
     raw = raw_table(spark, [raw_row(track("t", primary_artist_name="Nova"), day) for day in days])

@@ -1,6 +1,7 @@
 """Streams end equal to their batch counterparts, whatever the batching, order and restarts."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -27,9 +28,10 @@ from tracklake.sources.raw import RawLayer
 from tracklake.sources.tables import SnapshotTable
 from tracklake.streaming.artists import ArtistHistory
 from tracklake.streaming.base import StreamJob
+from tracklake.streaming.features import TrackFeaturePairs
 from tracklake.streaming.landing import LandingIngest
 from tracklake.streaming.responses import ResponseHealth
-from tracklake.streaming.tracks import DailyLeaderboard, LatestTracks, TrackFeaturePairs
+from tracklake.streaming.tracks import DailyLeaderboard, LatestTracks
 
 
 @pytest.fixture
@@ -206,3 +208,35 @@ def test_a_late_bad_file_takes_a_loaded_delivery_back(spark, inputs, state):
         job, stream = land(rows)
         job.run(stream)
         assert loaded() == ids
+
+
+def test_a_redelivery_leaves_the_stored_day_alone_until_it_is_complete(spark, inputs, state):
+    raw = RawLayer(spark, f"{state}/raw")
+    raw.restore({TRACKS: raw_table(spark, [raw_row(track("stored"), 1)])})
+    files = delivery(1, 2, tracks=[track("redelivered")]) + delivery(1, 3)[:1]
+    numbered = [row | {"file_id": number} for number, row in enumerate(files)]
+
+    def land(rows):
+        arrive(inputs, "landing_files", landing_files(spark, rows))
+        LandingIngest(spark, state, raw).run(inputs.stream("landing_files"))
+        [record] = with_record_id(raw.read(TRACKS), TRACKS).collect()
+        return record.record_id, raw.day_versions(TRACKS)
+
+    assert land(numbered[:2])[0] == "stored"
+    completed = land(numbered[2:3])
+    assert completed[0] == "redelivered"
+    assert land(numbered[3:]) == completed
+
+
+def test_a_batch_redoes_the_artist_history_only_from_its_earliest_day(spark, state):
+    job, arrived = ArtistHistory(spark, state), []
+    job.table = replace(job.table, max_share=1)
+    # Followers by day: punctual batches, late ones that split and join versions, an empty one.
+    for number, followers in enumerate([{1: 5, 2: 5}, {4: 5}, {6: 7}, {3: 7}, {4: 7}, {}]):
+        loaded_at = at(9 + number)
+        rows = [raw_row(artist("Nova", followers=n), d, loaded_at) for d, n in followers.items()]
+        rows += [raw_row(artist("Echo"), 5)] if number == 0 else []
+        job.process(raw_table(spark, rows))
+        arrived += rows
+        rebuilt = dimension.history(STG_ARTISTS.daily(raw_table(spark, arrived)))
+        assert_same(job.table.read(), rebuilt)

@@ -24,9 +24,10 @@ from tracklake.sources.inputs import Inputs
 from tracklake.sources.landing import LandingZone
 from tracklake.sources.tables import SnapshotTable
 from tracklake.streaming.artists import ArtistHistory
+from tracklake.streaming.features import TrackFeaturePairs
 from tracklake.streaming.landing import LandingIngest
 from tracklake.streaming.responses import ResponseHealth
-from tracklake.streaming.tracks import DailyLeaderboard, LatestTracks, TrackFeaturePairs
+from tracklake.streaming.tracks import DailyLeaderboard, LatestTracks
 
 log = logging.getLogger(__name__)
 

@@ -122,32 +122,59 @@ READERS: dict[str, Callable[[str], str]] = {
 }
 
 
+def _parse_typed(text: str, fields: Mapping[str, str]) -> str:
+    """Spark's typed parse of a record. It is too lenient with dates, so they are left as text."""
+    declared = (f"`{name}`: {kind.replace('date', 'string')}" for name, kind in fields.items())
+    return _parse_pair(text, f"struct<{', '.join(declared)}>")
+
+
+def _typed(name: str) -> str:
+    return f"get(_json.pair, 0).`{name}`"
+
+
+def _is_clean(fields: Mapping[str, str]) -> str:
+    """SQL condition: the typed parse ``_json`` gave what the readers would.
+
+    That parser reports every mismatch but one, which is that it turns any value into text. So text
+    that looks like other JSON is distrusted too.
+    """
+    texts = ["''", *(_typed(name) for name, kind in fields.items() if "string" in kind)]
+    return f"{_IS_WHOLE} AND concat_ws('|', {', '.join(texts)}) NOT RLIKE {_LOOKS_LIKE_JSON}"
+
+
 def record_steps(text: str, fields: Mapping[str, str]) -> list[list[str]]:
     """Select lists that, applied in turn, add the typed ``fields`` of a JSON object as columns.
 
-    Reading VARIANTs is slow, and a clean record does not need it: Spark's typed parser gives the
-    same values. That parser reports every mismatch but one, which is that it turns any value into
-    text. So only a record with a mismatch, or with text that looks like other JSON, is read again.
-    Separate steps, unlike one nested expression, keep clean records in generated code.
+    Reading VARIANTs is slow, so only a record that Spark's typed parser stumbles over is read that
+    way. Separate steps, unlike one nested expression, keep clean records in generated code.
     """
-    declared, plain, reread, texts = [], [], [], ["''"]
+    plain, reread = [], []
     for name, kind in fields.items():
-        value = f"get(_json.pair, 0).`{name}`"
-        # The typed parser is too lenient with dates, so they are parsed as text.
-        declared.append(f"`{name}`: {'string' if kind == 'date' else kind}")
-        plain.append(f"{_date_from(value) if kind == 'date' else value} AS `{name}`")
+        plain.append(f"{_date_from(_typed(name)) if kind == 'date' else _typed(name)} AS `{name}`")
         reread.append(f"{READERS[kind](f'_values.`{name}`')} AS `{name}`")
-        if kind in ("string", "array<string>"):
-            texts.append(value)
-    clean = f"{_IS_WHOLE} AND concat_ws('|', {', '.join(texts)}) NOT RLIKE {_LOOKS_LIKE_JSON}"
+    quick = f"struct({', '.join(plain)})"
     careful = _bind(parse_keys(text, fields), "_values", f"struct({', '.join(reread)})")
     return [
-        ["*", once(_parse_pair(text, f"struct<{', '.join(declared)}>"), "_json")],
-        ["* EXCEPT (_json)", f"if({clean}, struct({', '.join(plain)}), {careful}) AS _record"],
+        ["*", once(_parse_typed(text, fields), "_json")],
+        ["* EXCEPT (_json)", f"if({_is_clean(fields)}, {quick}, {careful}) AS _record"],
         ["* EXCEPT (_record)", "inline(array(_record))"],
     ]
 
 
+def is_flawless(text: str, fields: Mapping[str, str], required: Iterable[str]) -> str:
+    """A cheap SQL test that clears most records. One that it does not clear may still be sound.
+
+    If it is true, the record has the ``required`` fields and all its ``fields`` are readable.
+    """
+    dates = [_typed(name) for name, kind in fields.items() if kind == "date"]
+    checks = [
+        _is_clean(fields),
+        *(f"{_typed(name)} IS NOT NULL" for name in required),
+        *(f"({value} IS NULL OR {_date_from(value)} IS NOT NULL)" for value in dates),
+    ]
+    return _bind(_parse_typed(text, fields), "_json", f"({' AND '.join(checks)}) IS TRUE")
+
+
 def type_name(value: str) -> str:
     """The JSON type of a VARIANT: null, boolean, number, string, array or object."""
     return (

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tracklake.functions.music import content_hash
+from tracklake.operators.frames import stack
 from tracklake.operators.joins import in_force
 from tracklake.operators.versions import build_versions, first_change, merge_versions
 
@@ -32,6 +33,11 @@ def history(daily_artists: DataFrame) -> DataFrame:
     return build_versions(snapshot(daily_artists), NATURAL_KEY, SURROGATE_KEY)
 
 
+def continued(versions: DataFrame, daily_artists: DataFrame) -> DataFrame:
+    """The history that starts with ``versions`` and goes on with the staged rows of later days."""
+    return build_versions(stack([snapshot(daily_artists), versions]), NATURAL_KEY, SURROGATE_KEY)
+
+
 def merge(dimension: DataFrame, incoming: DataFrame, since: date | None = None) -> DataFrame:
     """The dimension after a new, corrected or late :func:`snapshot`.
 

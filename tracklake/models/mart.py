@@ -1,15 +1,16 @@
 """The trends mart: artist leaderboard, genre profiles, era trends and volume by source."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.functions import exact
-from tracklake.operators.frames import derive, stack, summarise
+from tracklake.functions.text import literal
+from tracklake.operators.frames import derive
 from tracklake.operators.ranking import newest_day, top_per_group
 
 SCHEMA = (
@@ -35,24 +36,9 @@ TRACK_INPUTS = (
 FEATURE_INPUTS = ("danceability", "energy", "valence", "tempo_bpm")
 
 
-class Measure(NamedTuple):
-    """A SQL aggregate and the fact column that it reads."""
-
-    column: str
-    sql: str
-
-
-def _mean(column: str, places: int) -> Measure:
-    return Measure(column, exact.mean(column, places))
-
-
-def _peak(column: str) -> Measure:
-    return Measure(column, f"max({column})")
-
-
 @dataclass(frozen=True)
 class Section:
-    """One of the mart's aggregates.
+    """One of the mart's aggregates; ``measures`` are SQL aggregates over the fact.
 
     Rows are grouped by ``column`` as it is written and labelled afterwards, so tracks without a
     value stay apart from those whose value really is the ``null_label``.
@@ -60,42 +46,40 @@ class Section:
 
     agg_type: str
     column: str
-    measures: Mapping[str, Measure]
+    measures: Mapping[str, str]
     null_label: str | None = None
     min_tracks: int = 1
     leaderboard: bool = False
 
-    def per_day(self, fact: DataFrame) -> DataFrame:
-        """The section's rows for each ``run_date`` of a fact with one row per track and day."""
-        measures = {name: measure.sql for name, measure in self.measures.items()}
-        groups = summarise(fact, ["run_date", self.column], track_count="count(*)", **measures)
-        groups = groups.where(f"track_count >= {self.min_tracks}")
-        if self.leaderboard:
-            groups = top_per_group(
-                groups, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "rank"
-            )
-        label = F.coalesce(self.column, F.lit(self.null_label)).alias("dimension_value")
-        return groups.select("run_date", label, "track_count", *self.measures)
+    @property
+    def label(self) -> str:
+        if self.null_label is None:
+            return self.column
+        return f"coalesce({self.column}, {literal(self.null_label)})"
+
+    def of_day(self, day_fact: DataFrame) -> DataFrame:
+        """The section's rows over fact rows that all have one ``run_date``."""
+        return _aggregate(day_fact, [self]).drop("run_date", "agg_type")
 
     def newest(self, stored_fact: DataFrame) -> DataFrame:
-        return self.per_day(newest_day(stored_fact)).drop("run_date")
+        return self.of_day(newest_day(stored_fact))
 
 
-_POPULARITY = {"avg_popularity": _mean("popularity_normalised", 1)}
-_FEEL = {f"avg_{name}": _mean(name, 3) for name in ("danceability", "energy", "valence")}
+_POPULARITY = {"avg_popularity": exact.mean("popularity_normalised", 1)}
+_FEEL = {f"avg_{name}": exact.mean(name, 3) for name in ("danceability", "energy", "valence")}
 _PROFILE = {
     **_POPULARITY,
     **_FEEL,
-    "avg_tempo_bpm": _mean("tempo_bpm", 1),
-    "avg_mood_score": _mean("mood_score", 3),
+    "avg_tempo_bpm": exact.mean("tempo_bpm", 1),
+    "avg_mood_score": exact.mean("mood_score", 3),
 }
 # An artist ranks by their biggest hit, so on the leaderboard total_plays is a maximum.
 _REACH = {
-    "total_plays": _peak("play_count"),
-    "follower_count": _peak("follower_count"),
-    "listener_count": _peak("artist_listener_count"),
+    "total_plays": "max(play_count)",
+    "follower_count": "max(follower_count)",
+    "listener_count": "max(artist_listener_count)",
 }
-_VOLUME = {"total_plays": Measure("play_count", "try_sum(play_count)"), **_POPULARITY}
+_VOLUME = {"total_plays": "try_sum(play_count)", **_POPULARITY}
 
 ARTIST_REACH = Section("top_artists", "artist_name", _REACH, "Unknown", leaderboard=True)
 TOP_ARTISTS = replace(ARTIST_REACH, measures={**_REACH, **_POPULARITY, **_FEEL})
@@ -105,21 +89,50 @@ SOURCES = Section("pipeline_health", "source", _VOLUME)
 SECTIONS = (TOP_ARTISTS, GENRES, ERAS, SOURCES)
 
 
-def narrowed(fact: DataFrame, sections: Sequence[Section] = SECTIONS) -> DataFrame:
-    """Only the fact columns that ``sections`` read, for storing a fact that serves nothing else."""
-    grouped = {section.column for section in sections}
-    measured = {measure.column for section in sections for measure in section.measures.values()}
-    return fact.select("run_date", *sorted(grouped | measured))
-
-
-def build_daily(stored_fact: DataFrame) -> DataFrame:
-    """All sections for each ``run_date``, stacked; a measure that a section lacks is null."""
-    sections = stack(
-        derive(section.per_day(stored_fact), agg_type=f"'{section.agg_type}'")
-        for section in SECTIONS
-    )
+def _by_section(sections: Sequence[Section], value: Callable[[Section], str]) -> str:
+    """A SQL expression that is ``value`` of the section whose grouping set a row belongs to."""
+    sharing = defaultdict(list)
+    for section in sections:
+        sharing[value(section)].append(f"grouping({section.column}) = 0")
+    branches = (f"WHEN {' OR '.join(tests)} THEN {sql}" for sql, tests in sharing.items())
+    return f"CASE {' '.join(branches)} END"
+
+
+def _aggregate(fact: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    """The sections' rows for each ``run_date``, from a single pass over the fact."""
+    columns = {
+        "agg_type": _by_section(sections, lambda section: literal(section.agg_type)),
+        "dimension_value": _by_section(sections, lambda section: section.label),
+        "track_count": "count(*)",
+    }
+    for name in dict.fromkeys(name for section in sections for name in section.measures):
+        columns[name] = _by_section(sections, lambda section: section.measures.get(name, "NULL"))
+    enough = _by_section(sections, lambda section: f"count(*) >= {section.min_tracks}")
+
+    axes = [section.column for section in sections]
+    sets = fact.groupingSets([["run_date", axis] for axis in axes], "run_date", *axes)
+    measures = (F.expr(sql).alias(name) for name, sql in {**columns, "_enough": enough}.items())
+    groups = sets.agg(*measures).where("_enough")
+    if boards := [section.agg_type for section in sections if section.leaderboard]:
+        # A row of any other section competes only with itself, and so is never cut.
+        contest = F.when(~F.col("agg_type").isin(boards), F.struct(*axes))
+        groups = top_per_group(
+            groups.withColumn("_contest", contest),
+            ["run_date", "agg_type", "_contest"],
+            LEADERBOARD_ORDER,
+            LEADERBOARD_SIZE,
+            "_rank",
+        )
+    return groups.selectExpr("run_date", *columns)
+
+
+def build_daily(fact: DataFrame) -> DataFrame:
+    """All sections for each ``run_date`` of a fact with one row per track and day.
+
+    A measure that a section lacks is null.
+    """
     padded = derive(
-        sections,
+        _aggregate(fact, SECTIONS),
         era_bucket=f"CASE WHEN agg_type = '{ERAS.agg_type}' THEN dimension_value END",
         tempo_category="cast(NULL AS string)",
     )

@@ -5,14 +5,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracklake.functions import json_values, music
 from tracklake.functions.text import name_key
-from tracklake.operators.ranking import first_per_key, over
+from tracklake.operators.frames import summarise
+from tracklake.operators.ranking import first_per_key, newest_day, over
 from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS, Entity
+from tracklake.scratch import materialise
 
 # Load time decides, so a reloaded old day beats newer days. Within a load the first record wins.
 RECENCY = ("loaded_at DESC", "run_date DESC", "ordinal")
+# The same order as one value, which is greatest for the record that wins.
+RECENCY_KEY = "struct(loaded_at, run_date, ~ordinal AS place)"
 LOAD_COLUMNS = ("loaded_at", "ordinal")
 
 
@@ -81,6 +86,22 @@ class StagingModel:
         """The model as computed on each day's rows alone: one row per key and day."""
         return self.winners(self.candidates(raw), per_day=True).drop(*LOAD_COLUMNS)
 
+    def newest(self, raw: DataFrame) -> DataFrame:
+        """The rows of :meth:`latest` that have its greatest ``run_date``, stored.
+
+        A record that was loaded before all of the newest day's cannot displace any of them. So
+        earlier loads are not parsed, unless none of that day's records survives.
+        """
+        loads = summarise(raw, ["run_date"], began="min(loaded_at)", ended="max(loaded_at)")
+        if days := loads.collect():
+            last = max(days, key=lambda day: day.run_date)
+            rivals = F.col("run_date").isin([d.run_date for d in days if d.ended >= last.began])
+            recent = raw.where(rivals).where(f"loaded_at >= TIMESTAMP_NTZ '{last.began}'")
+            survivors = materialise(self.latest(recent).where(F.col("run_date") == last.run_date))
+            if not survivors.isEmpty():
+                return survivors
+        return newest_day(materialise(self.latest(raw)))
+
     def view_sql(self, raw_table: str) -> str:
         """:meth:`latest` as the text of a catalog view."""
         typed = raw_table

@@ -3,13 +3,14 @@
 Keys must not be null. Columns that only one side has are kept, and are null on the other's rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.frames import derive, stack
-from tracklake.operators.ranking import first_per_key
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -18,18 +19,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     return stack([kept.select(stored.columns), incoming])
 
 
-def upsert_best(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
+def upsert_combined(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], combine: Combine
 ) -> DataFrame:
-    """Like :func:`upsert`, but the row that comes first in ``order`` wins, on whichever side it is.
+    """Like :func:`upsert`, but ``combine`` decides what is kept of a key's rows from both sides.
 
-    The result is therefore the same for any order or repetition of batches. Only contested rows are
-    ranked: when the incoming keys are few enough to broadcast, the others are never shuffled.
+    Only contested rows are combined: when the incoming keys are few enough for Spark to broadcast,
+    the other stored rows are never shuffled.
     """
     keys = incoming.select(*key)
     kept = stored.join(keys, list(key), "left_anti").select(stored.columns)
     contested = stored.join(keys, list(key), "left_semi")
-    return stack([kept, first_per_key(stack([contested, incoming]), key, order)])
+    return stack([kept, combine(stack([contested, incoming]))])
 
 
 def label_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

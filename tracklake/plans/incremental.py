@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tracklake.models import dimension, fact
 from tracklake.models.staging import (
     LOAD_COLUMNS,
-    RECENCY,
     STAGING_MODELS,
     STG_ARTISTS,
     STG_AUDIO_FEATURES,
@@ -23,13 +22,11 @@ from tracklake.models.staging import (
 )
 from tracklake.operators.frames import derive, stack
 from tracklake.operators.joins import lookup
-from tracklake.operators.upsert import upsert_best
 from tracklake.records import ARTISTS, Entity
-from tracklake.scratch import materialise
 from tracklake.session import in_parallel
 from tracklake.sources import deliveries
 from tracklake.sources.raw import RawLayer
-from tracklake.sources.tables import SnapshotTable
+from tracklake.sources.tables import KeyedTable, SnapshotTable
 
 DIMENSION_STAMP = "updated_at"
 FACT_STAMP = "created_at"
@@ -74,17 +71,12 @@ class LatestRecords:
     """A staging model kept as a stored table."""
 
     def __init__(self, table: SnapshotTable, model: StagingModel):
-        self._table = table
+        self._table = KeyedTable(table, [model.key], model.winners)
         self._model = model
 
     def merge(self, raw: DataFrame, label: str = "merge") -> DataFrame:
         """Merge raw rows, in any order and any number of times; return the keys among them."""
-        key = self._model.key
-        if not self._table.exists():
-            return self._table.replace(self._best(raw), label).select(key)
-        incoming = materialise(self._best(raw))
-        self._table.replace(upsert_best(self._table.read(), incoming, [key], RECENCY), label)
-        return incoming.select(key)
+        return self._table.upsert(self._best(raw), label).select(self._model.key)
 
     def follow(self, raw: RawLayer) -> DataFrame:
         """Make the table equal to the model over the whole raw table, and return it.
@@ -96,7 +88,7 @@ class LatestRecords:
         versions = raw.day_versions(self._model.entity)
         # digests[n] stands for the model's definition and its first n days.
         digests = list(accumulate(versions.items(), _digest, initial=_digest(self._model.columns)))
-        stored = self._table.labels()[-1] if self._table.exists() else None
+        stored = self._table.last_label()
         if stored not in digests:
             self._table.replace(self._best(raw.read(self._model.entity)), digests[-1])
         elif new_days := list(versions)[digests.index(stored) :]:
@@ -119,7 +111,7 @@ class IncrementalFact:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = SnapshotTable(spark, f"{folder}/fct_audio_features")
+        self._table = KeyedTable(SnapshotTable(spark, f"{folder}/fct_audio_features"), ["track_id"])
         self._staged = {
             model: LatestRecords(SnapshotTable(spark, f"{folder}/{model.name}"), model)
             for model in STAGING_MODELS
@@ -140,7 +132,8 @@ class IncrementalFact:
             self._staged[STG_AUDIO_FEATURES].read(),
             dimension.snapshot(self._staged[STG_ARTISTS].read()),
         )
-        return self._table.upsert(stamped(rebuilt, FACT_STAMP), ["track_id"]).drop(FACT_STAMP)
+        self._table.upsert(stamped(rebuilt, FACT_STAMP))
+        return self.read()
 
     def read(self) -> DataFrame:
         return self._table.read().drop(FACT_STAMP)

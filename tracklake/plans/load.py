@@ -59,29 +59,31 @@ def _complaint(delivery: Row) -> str:
     return f"delivery {delivery.delivery} has {faults}"
 
 
-def load_deliveries(
-    raw: RawLayer, files: DataFrame, day: date | None = None, clear: Iterable[date] = ()
+def load_deliveries(raw: RawLayer, files: DataFrame, day: date | None = None) -> LoadReport:
+    """Load each day's newest loadable delivery of JSON array files; other days stay as they are."""
+    files = between(files, day, day)
+    report = load_inspected(raw, files, checkpoint(deliveries.inspect(files)))
+    if day and not report.loaded and not report.refused:
+        return _replace(raw, rows={}, days=[], counts={}, refused=[(day, "nothing was delivered")])
+    return report
+
+
+def load_inspected(
+    raw: RawLayer, files: DataFrame, inspected: DataFrame, clear: Iterable[date] = ()
 ) -> LoadReport:
-    """Load each day's newest loadable delivery of JSON array files.
+    """Like :func:`load_deliveries`, for files whose inspection is already stored.
 
-    A day without one stays as it is, unless it is listed in ``clear``.
+    A day in ``clear`` is emptied if it has no loadable delivery.
     """
-    files = between(files, day, day)
-    inspected = checkpoint(deliveries.inspect(files))
-    audited = deliveries.audit(inspected)
-    verdicts = sorted(audited.collect())
-    chosen = inspected.join(audited.where("chosen"), deliveries.DELIVERY_KEY, "left_semi")
-    counts = summarise(chosen, ["entity", "run_date"], records="sum(records)").collect()
-    refused = [(each.run_date, _complaint(each)) for each in verdicts if not each.loadable]
-    if day and not verdicts:
-        refused = [(day, "nothing was delivered")]
+    verdicts = sorted(deliveries.audit(inspected).collect())
+    chosen = {verdict.run_date: verdict for verdict in verdicts if verdict.chosen}
     rows = deliveries.flatten(files, inspected)
     return _replace(
         raw,
         rows={entity: rows.where(F.col("entity") == entity.name) for entity in ENTITIES},
-        days=sorted({verdict.run_date for verdict in verdicts if verdict.chosen}.union(clear)),
-        counts={(row.entity, row.run_date): row.records for row in counts},
-        refused=refused,
+        days=sorted({*chosen, *clear}),
+        counts={(e.name, day): chosen[day].by_entity[e.name] for e in ENTITIES for day in chosen},
+        refused=[(each.run_date, _complaint(each)) for each in verdicts if not each.loadable],
     )
 
 

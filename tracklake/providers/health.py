@@ -21,6 +21,11 @@ from tracklake.records import PROVIDERS
 
 _PROVIDER_DAY = ["run_date", "provider"]
 _PROBES = (LASTFM_CHART, DEEZER_CHART, DEEZER_SEARCH)
+_ATTEMPT_COUNTS = {
+    "attempts": "count(*)",
+    "failures": "count_if(outcome != 'usable')",
+    "rate_limited": "count_if(outcome = 'rate_limited')",
+}
 
 
 def _for_each_captured_day(
@@ -45,6 +50,56 @@ def extraction_funnel(responses: DataFrame) -> DataFrame:
     )
 
 
+def feed_yield(responses: DataFrame) -> DataFrame:
+    """Per day and endpoint: the valid tracks that it gave, gave first, and gave alone.
+
+    A feed with few ``exclusive_tracks`` uses up the rate limit and adds little to the catalogue.
+    """
+    offers = summarise(
+        identified_items(responses).where("track_id IS NOT NULL"),
+        [*ORIGIN, "track_id"],
+        copies="count(*)",
+        arrival="min(arrival)",
+    )
+    # A track has at most one row per endpoint by now.
+    same_track = "OVER (PARTITION BY run_date, provider, track_id)"
+    compared = derive(
+        offers, is_first=f"arrival = min(arrival) {same_track}", feeds=f"count(*) {same_track}"
+    )
+    return summarise(
+        compared,
+        ORIGIN,
+        valid_items="sum(copies)",
+        tracks="count(*)",
+        first_tracks="count_if(is_first)",
+        exclusive_tracks="count_if(feeds = 1)",
+    )
+
+
+def outages(responses: DataFrame) -> DataFrame:
+    """Each unbroken run of minutes in which at least half of a provider's attempts failed.
+
+    Attempts are counted per minute first, so the clock bounds what one provider's task sorts.
+    """
+    attempts = with_outcome(responses).select(*ATTEMPT_KEY, "provider", "outcome", "fetched_at")
+    minutes = attempt_counts(attempts.distinct(), "1 minute").where("alert")
+    runs = summarise(
+        derive(minutes, outage="session_window(interval_start, '1 minute')"),
+        ["provider", "outage"],
+        **{name: f"sum({name})" for name in _ATTEMPT_COUNTS},
+    )
+    return runs.selectExpr(
+        "provider", "outage.start AS started_at", "outage.end AS ended_at", *_ATTEMPT_COUNTS
+    )
+
+
+def attempt_counts(attempts: DataFrame, interval: str) -> DataFrame:
+    """Distinct, judged attempts per provider and interval; half or more failing is an ``alert``."""
+    timed = derive(attempts, interval_start=f"window(fetched_at, '{interval}').start")
+    counts = summarise(timed, ["provider", "interval_start"], **_ATTEMPT_COUNTS)
+    return derive(counts, alert="2 * failures >= attempts")
+
+
 def endpoint_health(responses: DataFrame) -> DataFrame:
     """Per day and endpoint: retries, rate limits, failed and empty pages, and the item yield."""
     attempts = with_outcome(responses).selectExpr(

@@ -28,6 +28,9 @@ class Dataset(Inputs):
     def daily(self, model: StagingModel) -> DataFrame:
         return model.daily(self.for_parsing(model.entity))
 
+    def newest(self, model: StagingModel) -> DataFrame:
+        return model.newest(self.raw(model.entity))
+
     def first_dimension(self) -> DataFrame:
         return dimension.snapshot(self.latest(STG_ARTISTS))
 

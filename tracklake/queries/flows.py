@@ -45,7 +45,7 @@ def provider_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each delivery, and which one is loaded for each day."""
     files = Dataset(spark, data_dir).landing_files()
-    return deliveries.audit(deliveries.inspect(files)).drop("landed_at")
+    return deliveries.audit(deliveries.inspect(files)).drop("landed_at", "by_entity")
 
 
 def landing_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

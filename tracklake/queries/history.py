@@ -13,7 +13,8 @@ from tracklake.plans.incremental import DIMENSION_STAMP, IncrementalFact, merge_
 from tracklake.plans.warehouse import DIMENSION
 from tracklake.queries.dataset import Dataset
 from tracklake.records import ARTISTS, ENTITIES, TRACKS
-from tracklake.scratch import checkpoint, new_folder
+from tracklake.scratch import new_folder
+from tracklake.sources.tables import KeyedTable
 
 _AUDIENCE = ("primary_genre", "listener_count", "follower_count")
 
@@ -69,10 +70,10 @@ def dim_artists_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artists after upserting the newest day's by content key, with each row's fate."""
     data = Dataset(spark, data_dir)
     earlier, newest = before_and_on_newest_day(data.for_parsing(ARTISTS))
-    table, key = data.scratch_table(DIMENSION), [dimension.SURROGATE_KEY]
-    before = table.upsert(dimension.snapshot(STG_ARTISTS.latest(earlier)), key)
-    incoming = checkpoint(dimension.snapshot(STG_ARTISTS.latest(newest)))
-    return label_upsert(before, incoming, table.upsert(incoming, key), key)
+    table = KeyedTable(data.scratch_table(DIMENSION), [dimension.SURROGATE_KEY])
+    before = table.upsert(dimension.snapshot(STG_ARTISTS.latest(earlier)))
+    incoming = table.upsert(dimension.snapshot(STG_ARTISTS.latest(newest)))
+    return label_upsert(before, incoming, table.read(), table.key)
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

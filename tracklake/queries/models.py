@@ -8,7 +8,6 @@ from tracklake.plans.incremental import DIMENSION_STAMP, FACT_STAMP, merge_artis
 from tracklake.plans.warehouse import DIMENSION, FACT, MART
 from tracklake.queries.dataset import Dataset
 from tracklake.records import TRACKS
-from tracklake.scratch import checkpoint, materialise
 
 _MART_TRACKS = STG_TRACKS.only(*mart.TRACK_INPUTS)
 _MART_FEATURES = STG_AUDIO_FEATURES.only(*mart.FEATURE_INPUTS)
@@ -57,19 +56,18 @@ def fct_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.scratch_table(FACT).replace(stamped(built, FACT_STAMP)).drop(FACT_STAMP)
 
 
-def _heard(data: Dataset) -> DataFrame:
-    return fact.with_sound(data.latest(_MART_TRACKS), data.latest(_MART_FEATURES))
+def _newest_sounds(data: Dataset) -> DataFrame:
+    return fact.with_sound(data.newest(_MART_TRACKS), data.latest(_MART_FEATURES))
 
 
-def _mart_fact(data: Dataset) -> DataFrame:
-    return fact.with_artist(_heard(data), data.first_dimension())
+def _newest_fact(data: Dataset) -> DataFrame:
+    return fact.with_artist(_newest_sounds(data), data.first_dimension())
 
 
 def mart_audio_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trends mart for the newest day."""
     data = Dataset(spark, data_dir)
-    trends = mart.build(materialise(mart.narrowed(_mart_fact(data))))
-    return data.scratch_table(MART).replace(trends)
+    return data.scratch_table(MART).replace(mart.build_daily(_newest_fact(data)).drop("run_date"))
 
 
 def mart_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,39 +75,34 @@ def mart_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tracks, features = data.daily(_MART_TRACKS), data.daily(_MART_FEATURES)
     facts = fact.build_daily(tracks, features, data.artist_history(), calendar=data.raw(TRACKS))
-    history = mart.build_daily(materialise(mart.narrowed(facts)))
-    return data.scratch_table("mart_daily_history").replace(history)
-
-
-def _newest(section: mart.Section, tracks: DataFrame) -> DataFrame:
-    return section.newest(checkpoint(mart.narrowed(tracks, [section])))
+    return data.scratch_table("mart_daily_history").replace(mart.build_daily(facts))
 
 
 def artist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's 100 artists with the most played track."""
-    return _newest(mart.TOP_ARTISTS, _mart_fact(Dataset(spark, data_dir)))
+    return mart.TOP_ARTISTS.of_day(_newest_fact(Dataset(spark, data_dir)))
 
 
 def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound and popularity of the newest day's genres that have at least three tracks."""
-    return _newest(mart.GENRES, _mart_fact(Dataset(spark, data_dir)))
+    return mart.GENRES.of_day(_newest_fact(Dataset(spark, data_dir)))
 
 
 def era_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound and popularity of each release era on the newest day."""
-    return _newest(mart.ERAS, _heard(Dataset(spark, data_dir)))
+    return mart.ERAS.of_day(_newest_sounds(Dataset(spark, data_dir)))
 
 
 def source_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's tracks, plays and mean popularity on the newest day."""
-    return _newest(mart.SOURCES, Dataset(spark, data_dir).latest(_MART_TRACKS))
+    return mart.SOURCES.of_day(Dataset(spark, data_dir).newest(_MART_TRACKS))
 
 
 def most_listened_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leaderboard artists with the most listeners."""
     data = Dataset(spark, data_dir)
-    credited = fact.with_artist(data.latest(_MART_TRACKS), data.first_dimension())
-    return mart.most_listened(_newest(mart.ARTIST_REACH, credited))
+    credited = fact.with_artist(data.newest(_MART_TRACKS), data.first_dimension())
+    return mart.most_listened(mart.ARTIST_REACH.of_day(credited))
 
 
 def most_played_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from tracklake.queries.dataset import Dataset
 from tracklake.scratch import new_folder
 from tracklake.sources.raw import RawLayer
 from tracklake.streaming.artists import ArtistHistory
+from tracklake.streaming.features import TrackFeaturePairs
 from tracklake.streaming.landing import LandingIngest
 from tracklake.streaming.responses import ResponseHealth
-from tracklake.streaming.tracks import DailyLeaderboard, LatestTracks, TrackFeaturePairs
+from tracklake.streaming.tracks import DailyLeaderboard, LatestTracks
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,15 @@ def read_folder(spark: SparkSession, root: str, day: date | None = None) -> Data
     return files.join(materialise(ids), ["delivery", "file_path"])
 
 
-def inspect(files: DataFrame) -> DataFrame:
-    """The files of known entities, with ``records`` for content: a count, or null if no array."""
+def with_record_counts(files: DataFrame) -> DataFrame:
+    """The files of known entities with their number of ``records``, which is null if no array."""
     known = files.where(F.col("entity").isin(_ENTITY_NAMES))
-    return derive(known, records=f"array_size({ELEMENTS})").drop("content")
+    return derive(known, records=f"array_size({ELEMENTS})")
+
+
+def inspect(files: DataFrame) -> DataFrame:
+    """:func:`with_record_counts` without the contents: all that judging a delivery needs."""
+    return with_record_counts(files).drop("content")
 
 
 def audit(inspected: DataFrame) -> DataFrame:
@@ -55,6 +60,9 @@ def audit(inspected: DataFrame) -> DataFrame:
     absent = ", ".join(
         f"CASE WHEN count_if(entity = '{name}') = 0 THEN '{name}' END" for name in _ENTITY_NAMES
     )
+    counts = ", ".join(
+        f"sum(records) FILTER (WHERE entity = '{name}') AS {name}" for name in _ENTITY_NAMES
+    )
     deliveries = summarise(
         inspected,
         DELIVERY_KEY,
@@ -62,6 +70,7 @@ def audit(inspected: DataFrame) -> DataFrame:
         files="count(*)",
         bad_files="count(*) - count(records)",
         records="coalesce(sum(records), 0)",
+        by_entity=f"struct({counts})",
         missing_entities=f"concat_ws(',', {absent})",
     )
     judged = derive(deliveries, loadable="bad_files = 0 AND missing_entities = ''")

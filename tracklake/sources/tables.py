@@ -1,4 +1,4 @@
-"""Two ways of storing a table in plain files so that a stopped job can simply be rerun."""
+"""Tables in plain files, written so that a stopped job can simply be rerun."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,11 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tracklake.operators.frames import literal_rows
-from tracklake.operators.upsert import upsert
+from tracklake.operators.frames import derive, literal_rows
+from tracklake.operators.ranking import over
+from tracklake.operators.upsert import Combine, upsert, upsert_combined
 from tracklake.sources import folders
 
 
+def _commit(spark: SparkSession, folder: str, number: int, label: str) -> None:
+    """Mark a write as complete. Fails if another writer has used the same number and label."""
+    folders.create_marker(spark, f"{folder}/_commits/{number:010d}-{label}")
+
+
+def _commits(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The number and label of each completed write, oldest first."""
+    markers = (name.split("-", 1) for name in folders.names_in(spark, f"{folder}/_commits"))
+    return {int(number): label for number, label in markers}
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with one folder per day (or other period), which are replaced independently."""
@@ -44,8 +56,9 @@ class PartitionedTable:
         return self._in_declared_order(rows)
 
     def append(self, rows: DataFrame) -> None:
-        writer = self._writer(self._in_declared_order(rows)).partitionBy(self.column)
-        writer.save(self.path, mode="append")
+        """Add rows: in one file for a partition that gets few, in many for one that gets most."""
+        gathered = self._in_declared_order(rows).hint("rebalance", self.column)
+        self._writer(gathered).partitionBy(self.column).save(self.path, mode="append")
 
     def replace(self, rows: DataFrame, emptied: Iterable[date | str] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and clear those in ``emptied``."""
@@ -84,11 +97,11 @@ class SnapshotTable:
     _schemas: dict[int, StructType] = field(default_factory=dict, init=False, compare=False)
 
     def exists(self) -> bool:
-        return bool(self._markers())
+        return self._version() > 0
 
     def labels(self) -> list[str]:
         """The labels of the completed writes, oldest first, which tell a rerun what is done."""
-        return [marker.partition("-")[2] for marker in self._markers()]
+        return list(_commits(self.spark, self.path).values())
 
     def location(self) -> str:
         """The folder that holds the current contents."""
@@ -106,7 +119,7 @@ class SnapshotTable:
         """Make ``rows`` the contents, and return them as stored."""
         version = self._version() + 1
         rows.write.parquet(self._folder(version), mode="overwrite")
-        folders.create_marker(self.spark, f"{self.path}/_commits/{version:010d}-{label}")
+        _commit(self.spark, self.path, version, label)
         self._schemas[version] = rows.schema
         return self.read()
 
@@ -114,11 +127,80 @@ class SnapshotTable:
         """Create the table from ``incoming``, or replace and insert its rows by ``key``."""
         return self.replace(upsert(self.read(), incoming, key) if self.exists() else incoming)
 
-    def _markers(self) -> list[str]:
-        return folders.names_in(self.spark, f"{self.path}/_commits")
-
     def _version(self) -> int:
-        return max((int(marker.partition("-")[0]) for marker in self._markers()), default=0)
+        return max(_commits(self.spark, self.path), default=0)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/copy-{version % self.copies}"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A large table that takes many small upserts without being rewritten for each.
+
+    A change is stored beside the ``base`` rows and applied when they are read, so writing it costs
+    only as much as it is large. The changes are folded into the base once there are ``max_changes``
+    of them or they take up ``max_share`` of the table's bytes.
+
+    ``combine`` reduces all rows of a key to those to keep, and must not care in which order or
+    portions it gets them. Without it, a change's rows replace all earlier rows with their key.
+    """
+
+    base: SnapshotTable
+    key: Sequence[str]
+    combine: Combine | None = None
+    max_changes: int = 200
+    max_share: float = 0.25
+
+    def exists(self) -> bool:
+        return self.base.exists()
+
+    def last_label(self) -> str | None:
+        """The label of the last completed write, if there was one."""
+        return [*self.base.labels(), *self._pending()][-1] if self.exists() else None
+
+    def read(self) -> DataFrame:
+        stored, count = self.base.read(), len(self._pending())
+        return self._with_changes(stored, count, stored.schema) if count else stored
+
+    def replace(self, rows: DataFrame, label: str = "write") -> DataFrame:
+        """Make ``rows`` the contents, whatever changes were pending, and return them as stored."""
+        return self.base.replace(rows, label)
+
+    def upsert(self, incoming: DataFrame, label: str = "upsert") -> DataFrame:
+        """Create the table from ``incoming``, or merge its rows in; return them as stored."""
+        if not self.exists():
+            return self.replace(incoming, label)
+        spark, stored, number = self.base.spark, self.base.read(), len(self._pending()) + 1
+        folder = f"{self._changes_folder()}/_change={number}"
+        incoming.write.parquet(folder, mode="overwrite")
+
+        added = [column for column in incoming.schema if column.name not in stored.columns]
+        if added or number >= self.max_changes or self._share_of_changes() >= self.max_share:
+            columns = StructType([*stored.schema, *added])
+            self.replace(self._with_changes(stored, number, columns), label)
+        else:
+            _commit(spark, self._changes_folder(), number, label)
+        return spark.read.schema(incoming.schema).parquet(folder)
+
+    def _changes_folder(self) -> str:
+        """Inside the base's folder, where its readers do not look and a new base starts empty."""
+        return f"{self.base.location()}/_changes"
+
+    def _pending(self) -> list[str]:
+        return list(_commits(self.base.spark, self._changes_folder()).values())
+
+    def _share_of_changes(self) -> float:
+        spark = self.base.spark
+        total = folders.size_in_bytes(spark, self.base.location())
+        return folders.size_in_bytes(spark, self._changes_folder()) / total
+
+    def _with_changes(self, stored: DataFrame, count: int, columns: StructType) -> DataFrame:
+        root = self._changes_folder()
+        numbered = [f"{root}/_change={number}" for number in range(1, count + 1)]
+        reader = self.base.spark.read.schema(StructType(list(columns)).add("_change", "integer"))
+        changes = reader.option("basePath", root).parquet(*numbered)
+        if self.combine:
+            return upsert_combined(stored, changes.drop("_change"), self.key, self.combine)
+        ranked = derive(changes, _age=f"rank() {over(self.key, ['_change DESC'])}")
+        return upsert(stored, ranked.where("_age = 1").drop("_age", "_change"), self.key)

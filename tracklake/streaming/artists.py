@@ -1,11 +1,12 @@
 """The artist dimension, maintained from the stream of raw artist rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.models import dimension
 from tracklake.models.staging import STG_ARTISTS
 from tracklake.scratch import materialise
-from tracklake.sources.tables import SnapshotTable
+from tracklake.sources.tables import KeyedTable, SnapshotTable
 from tracklake.streaming.base import DailyJournal, StreamJob
 
 
@@ -13,20 +14,27 @@ class ArtistHistory(StreamJob):
     """Keeps the type-2 dimension equal to a rebuild from all rows so far.
 
     A late row can split, join or replace past versions, and the versions alone do not say on which
-    days an artist was seen. So the artists in a batch get their whole chain anew from the journal.
+    days an artist was seen. So the chains of a batch's artists are redone from the journal, from
+    the batch's earliest day on. A punctual batch thus reads a single day of the journal.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._journal = DailyJournal(spark, folder, STG_ARTISTS)
-        self.table = SnapshotTable(spark, f"{folder}/dim_artists")
+        versions = SnapshotTable(spark, f"{folder}/dim_artists")
+        self.table = KeyedTable(versions, [dimension.NATURAL_KEY])
 
     def process(self, batch: DataFrame) -> None:
         self._journal.add(batch)
         if not self.table.exists():
             self.table.replace(dimension.history(self._journal.snapshots()))
-            return
-        named = STG_ARTISTS.only().candidates(batch)
-        touched = materialise(named.select(STG_ARTISTS.key).distinct())
-        chains = materialise(dimension.history(self._journal.snapshots(keys=touched)))
-        self.table.upsert(chains, [dimension.NATURAL_KEY])
+        elif since := batch.select(F.min("run_date")).first()[0]:
+            named = STG_ARTISTS.only().candidates(batch)
+            touched = materialise(named.select(STG_ARTISTS.key).distinct())
+            earlier = self.table.read().where(F.col("valid_from") < since)
+            days = [day for day in self._journal.days() if day >= since]
+            chains = dimension.continued(
+                earlier.join(touched, STG_ARTISTS.key, "left_semi"),
+                self._journal.snapshots(days, touched),
+            )
+            self.table.upsert(chains)

@@ -54,6 +54,9 @@ class DailyJournal:
     def add(self, raw: DataFrame) -> None:
         self._table.append(self._model.candidates(raw))
 
+    def days(self) -> list[date]:
+        return [date.fromisoformat(day) for day in self._table.partitions()]
+
     def snapshots(
         self, days: Iterable[date] | None = None, keys: DataFrame | None = None
     ) -> DataFrame:

@@ -1,30 +1,47 @@
 """Loading the raw layer from files as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tracklake.operators.frames import periods_in
-from tracklake.operators.ranking import first_per_key
-from tracklake.plans.load import load_deliveries
+from tracklake.plans.load import load_inspected
+from tracklake.sources import deliveries
 from tracklake.sources.inputs import LANDING_FILES_SCHEMA
 from tracklake.sources.raw import RawLayer
 from tracklake.sources.tables import PartitionedTable
 from tracklake.streaming.base import StreamJob
 
 
+def _choices(inspected: DataFrame) -> set[Row]:
+    """The delivery that these files make each day's best, if any, with its number of files."""
+    chosen = deliveries.audit(inspected).where("chosen")
+    return set(chosen.select(*deliveries.DELIVERY_KEY, "files").collect())
+
+
 class LandingIngest(StreamJob):
-    """Keeps every day that the stream mentions equal to its best delivery so far, or empty.
+    """Keeps each delivered day equal to its best delivery so far.
 
     A delivery can span many batches, and a late bad file can spoil one that is already loaded. So
-    files are kept, and a touched day is judged again on all of its files.
+    each file is kept with its record count, and a touched day is judged again on these counts. The
+    day is replaced only if its best delivery is now another, has grown, or is gone. A delivery that
+    is still incomplete therefore never disturbs what is stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, raw: RawLayer):
         super().__init__(spark, folder)
         self._raw = raw
-        self._files = PartitionedTable(spark, f"{folder}/journal/files", LANDING_FILES_SCHEMA)
+        self._files = PartitionedTable(
+            spark, f"{folder}/journal/files", f"{LANDING_FILES_SCHEMA}, records int"
+        )
 
     def process(self, batch: DataFrame) -> None:
-        days = periods_in(batch)
-        self._files.append(batch)
-        files = first_per_key(self._files.read(days), ["entity", "file_id"], ["landed_at"])
-        load_deliveries(self._raw, files, clear=days)
+        days, arrived = periods_in(batch), batch.select("file_id")
+        # When a batch is repeated after a stop, some or all of its files are here already.
+        known = self._files.read(days)
+        before = _choices(known.join(arrived, "file_id", "left_anti"))
+        unknown = batch.join(known.select("file_id"), "file_id", "left_anti")
+        self._files.append(deliveries.with_record_counts(unknown))
+
+        after = _choices(self._files.read(days))
+        if changed := {choice.run_date for choice in before ^ after}:
+            files = self._files.read(changed)
+            load_inspected(self._raw, files, files.drop("content"), clear=changed)

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.operators.frames import derive, periods_in, summarise
+from tracklake.operators.frames import derive, periods_in
+from tracklake.providers.health import attempt_counts
 from tracklake.providers.responses import with_outcome
 from tracklake.sources.tables import PartitionedTable
 from tracklake.streaming.base import StreamJob
 
-# Taken from the text, so that the session's time zone and its clock changes play no part.
-_HOUR = "translate(left(cast(fetched_at AS string), 13), ' ', 'h')"
+
+def _hour(timestamp: str) -> str:
+    """A folder name for the hour. Taken from the text, so the session's time zone plays no part."""
+    return f"translate(left(cast({timestamp} AS string), 13), ' ', 'h')"
 
 
 class ResponseHealth(StreamJob):
@@ -32,16 +35,9 @@ class ResponseHealth(StreamJob):
         )
 
     def process(self, batch: DataFrame) -> None:
-        timed = derive(batch, hour=_HOUR)
+        timed = derive(batch, hour=_hour("fetched_at"))
         self._attempts.append(with_outcome(timed))
         # Copies of an attempt share its time, so they always meet in the same hour.
         attempts = self._attempts.read(periods_in(timed, "hour")).distinct()
-        counts = summarise(
-            derive(attempts, interval_start="window(fetched_at, '5 minutes').start"),
-            ["hour", "provider", "interval_start"],
-            attempts="count(*)",
-            failures="count_if(outcome != 'usable')",
-            rate_limited="count_if(outcome = 'rate_limited')",
-        )
-        flagged = derive(counts, alert="2 * failures >= attempts")
-        self.table.replace(flagged.hint("rebalance", "hour"))
+        counts = derive(attempt_counts(attempts, "5 minutes"), hour=_hour("interval_start"))
+        self.table.replace(counts.hint("rebalance", "hour"))

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.functions import music
 from tracklake.models import dimension
 from tracklake.models.mart import LEADERBOARD_ORDER, LEADERBOARD_SIZE
-from tracklake.models.staging import STG_AUDIO_FEATURES, STG_TRACKS
-from tracklake.operators.frames import derive, periods_in, stack, summarise
+from tracklake.models.staging import STG_TRACKS
+from tracklake.operators.frames import periods_in, summarise
 from tracklake.operators.ranking import top_per_group
 from tracklake.plans.incremental import LatestRecords
-from tracklake.session import in_parallel
 from tracklake.sources.tables import PartitionedTable, SnapshotTable
 from tracklake.streaming.base import DailyJournal, StreamJob
 
@@ -25,45 +23,6 @@ class LatestTracks(StreamJob):
         self.table.merge(batch)
 
 
-class TrackFeaturePairs(StreamJob):
-    """Pairs each day's tracks with that day's features, which may come earlier, later or never."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._tracks = DailyJournal(spark, folder, STG_TRACKS.only("track_name"))
-        self._features = DailyJournal(
-            spark, folder, STG_AUDIO_FEATURES.only("energy", "valence", "tempo_bpm")
-        )
-        self.table = PartitionedTable(
-            spark,
-            f"{folder}/track_features",
-            "run_date date, track_id string, track_name string, has_features boolean, "
-            "energy double, valence double, tempo_bpm double, mood_score double, "
-            "tempo_category string",
-        )
-
-    @staticmethod
-    def interleave(raw_tracks: DataFrame, raw_features: DataFrame) -> DataFrame:
-        """The two streams as the one that the job takes, so that one checkpoint covers both."""
-        return stack([derive(raw_tracks, is_track="true"), derive(raw_features, is_track="false")])
-
-    def process(self, batch: DataFrame) -> None:
-        shares = {
-            self._tracks: batch.where("is_track"),
-            self._features: batch.where("NOT is_track"),
-        }
-        in_parallel(self.spark, lambda journal: journal.add(shares[journal]), shares)
-        days = periods_in(batch)
-        features = derive(self._features.snapshots(days), has_features="true")
-        pairs = derive(
-            self._tracks.snapshots(days).join(features, ["track_id", "run_date"], "left"),
-            has_features="has_features IS TRUE",
-            mood_score=music.mood_score("energy", "valence"),
-            tempo_category=music.tempo_category("tempo_bpm"),
-        )
-        self.table.replace(pairs.hint("rebalance", "run_date"))
-
-
 class DailyLeaderboard(StreamJob):
     """Keeps each day's top artists, by their most played track, with details from the dimension.
 
