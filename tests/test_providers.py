@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, deezer_items, june, response, responses, spotify_item
+from tests.support import assert_rows, at, deezer_items, june, response, responses, spotify_item
 from tracklake.analytics.charts import movement
 from tracklake.providers import deezer, feeds, health, lastfm, spotify
 from tracklake.providers.endpoints import DEEZER_CHART
@@ -236,6 +236,31 @@ def test_an_empty_chart_is_usable_but_not_healthy(spark):
     )
 
 
+def test_a_feed_gets_credit_for_tracks_that_it_gave_first_or_alone(spark):
+    found = [*deezer_items(2, first=2), {"id": 9}]
+    rows = [
+        response("deezer search_tracks", {"data": found}, 1, feed_rank=2),
+        response("deezer chart_tracks", {"data": deezer_items(2) * 2}, 2),
+    ]
+    assert_rows(
+        health.feed_yield(responses(spark, rows + rows)).drop("run_date", "provider"),
+        [("chart_tracks", 4, 2, 2, 1), ("search_tracks", 2, 2, 1, 1)],
+    )
+
+
+def test_an_outage_ends_with_a_good_or_a_silent_minute(spark):
+    attempts = [(0, 429), (0.5, 200), (1.9, None), (2, 200), (3, 500), (5, 500)]
+    rows = [
+        response("deezer track", {}, number, status=status, fetched_at=at(1, minute / 60))
+        for number, (minute, status) in enumerate(attempts)
+    ]
+    outages = [(0, 2, 3, 2, 1), (3, 4, 1, 1, 0), (5, 6, 1, 1, 0)]
+    assert_rows(
+        health.outages(responses(spark, rows + rows)).drop("provider"),
+        [(at(1, start / 60), at(1, end / 60), *counts) for start, end, *counts in outages],
+    )
+
+
 def test_chart_movement_skips_days_without_an_edition(spark):
     def edition(day, ids):
         body = {"data": [{"id": n, "title": "Song"} for n in ids]}

@@ -3,8 +3,10 @@
 import pytest
 
 from tests.support import artist, assert_rows, at, june, raw_row, raw_table, table, track
+from tracklake.models import dimension
+from tracklake.models.staging import STG_ARTISTS, STG_TRACKS
 from tracklake.plans.archive import quarantine
-from tracklake.quality import audits, rules
+from tracklake.quality import audits, rules, side_effects
 from tracklake.quality.suite import RULES
 from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS
 from tracklake.sources.tables import SnapshotTable
@@ -108,3 +110,53 @@ def test_the_load_calendar_shows_gaps_and_late_rows(spark):
         audits.load_calendar(raw).select("run_date", "status", "late_rows"),
         [(june(1), "complete", 0), (june(2), "missing", 0), (june(3), "incomplete", 1)],
     )
+
+
+def test_a_source_that_falls_silent_shows_although_the_others_fill_the_day(spark):
+    volumes = {1: 4, 2: 4, 3: 1, 4: 9, 5: 8}
+    rows = [raw_row(track("t", source="deezer"), d) for d, n in volumes.items() for _ in range(n)]
+    rows += [raw_row(None, day) for day in range(1, 7)]
+    assert_rows(
+        audits.volume_anomalies({TRACKS: raw_table(spark, rows)}).drop("entity"),
+        [
+            ("deezer", june(3), 1, 4, "thin"),
+            ("deezer", june(4), 9, 4, "surge"),
+            ("deezer", june(6), 0, 4, "missing"),
+        ],
+    )
+
+
+def test_only_an_older_day_loaded_later_shadows_a_track(spark):
+    rows = [
+        raw_row(track("shadowed", popularity=None), 1, at(9)),
+        *(raw_row(track("shadowed", popularity=plays), 3) for plays in (30, 31)),
+        *(raw_row(track("loaded together"), day, at(9)) for day in (1, 2)),
+    ]
+    found = side_effects.shadowed_tracks(STG_TRACKS.candidates(raw_table(spark, rows)))
+    assert_rows(found, [("shadowed", june(1), None, june(3), 30)])
+
+
+def test_namesakes_share_a_source_and_a_day(spark):
+    rows = [
+        *(raw_row(artist("Nova", artist_id=key)) for key in ("a", "a", "b", "", None)),
+        raw_row(artist("Echo", artist_id="a")),
+        raw_row(artist("Echo", artist_id="b", source=None)),
+        raw_row(artist("Echo", artist_id="c"), 2),
+    ]
+    found = side_effects.namesakes(STG_ARTISTS.candidates(raw_table(spark, rows)))
+    assert_rows(found, [("nova", "spotify", 2, 1, june(1))])
+
+
+def test_each_version_gets_the_first_cause_that_applies(spark):
+    story = {
+        "new_artist": artist("Nova", followers=1, source=None),
+        "other_source": artist("Nova", followers=2),
+        "audience": artist("Nova", followers=3, genres=[]),
+        "genres": artist("Nova", followers=4, genres=["pop"]),
+        "other_id": artist("Nova", followers=5, artist_id="namesake"),
+    }
+    raw = raw_table(spark, [raw_row(record, day) for day, record in enumerate(story.values(), 1)])
+    assert_rows(
+        side_effects.version_causes(dimension.history(STG_ARTISTS.daily(raw))),
+        [(june(day), cause, 1) for day, cause in enumerate(story, 1)],
+    )

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions import json_values
-from tracklake.models.staging import with_record_id
+from tracklake.models.staging import read_records, with_record_id
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
 from tracklake.quality.suite import TRACK_HAS_ARTIST
@@ -56,6 +56,34 @@ def load_calendar(raw: RawTables) -> DataFrame:
     return days.selectExpr("run_date", *names, f"{status} AS status", "late_rows", "last_loaded_at")
 
 
+def volume_anomalies(raw: RawTables, days_back: int = 7, factor: float = 2) -> DataFrame:
+    """The days on which a source's rows were ``factor`` times fewer or more than usual.
+
+    Usual is the median of the ``days_back`` calendar days before, a day without rows counting as 0.
+    This finds a provider that is missing from a day which the others keep from looking empty.
+    """
+    series = ["entity", "source"]
+    sourced = _tagged(raw, lambda rows, entity: read_records(rows, entity, ["source"]))
+    # From here on a series has one row per day, so the calendar bounds its window.
+    counts = checkpoint(summarise(sourced, [*series, "run_date"], row_count="count(*)"))
+    spans = summarise(counts, series, first_day="min(run_date)").withColumn(
+        "last_day", counts.select(F.max("run_date")).scalar()
+    )
+    calendar = derive(spans, run_date="explode(sequence(first_day, last_day))")
+    days = summarise(
+        stack([counts, calendar]), [*series, "run_date"], row_count="coalesce(sum(row_count), 0)"
+    )
+    before = Window.partitionBy(*series).orderBy("run_date").rowsBetween(-days_back, -1)
+    finding = f"""
+        CASE
+            WHEN row_count * {factor} < usual_count THEN if(row_count = 0, 'missing', 'thin')
+            WHEN row_count > {factor} * usual_count AND usual_count > 0 THEN 'surge'
+        END
+    """
+    compared = days.withColumn("usual_count", F.percentile("row_count", 0.5).over(before))
+    return derive(compared, finding=finding).where("finding IS NOT NULL")
+
+
 def _faults(rows: DataFrame, entity: Entity) -> DataFrame:
     checked = [
         name
@@ -73,9 +101,11 @@ def _faults(rows: DataFrame, entity: Entity) -> DataFrame:
         names = ", ".join(f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
         return f"concat_ws(',', {names})"
 
-    record = json_values.parse_keys("raw_data", [*entity.required, *checked])
+    fields = {name: entity.fields[name] for name in (*entity.required, *checked)}
+    doubtful = rows.where(f"NOT {json_values.is_flawless('raw_data', fields, entity.required)}")
+    record = json_values.parse_keys("raw_data", fields)
     examined = derive(
-        rows.selectExpr("*", json_values.once(record, "record")),
+        doubtful.selectExpr("*", json_values.once(record, "record")),
         missing=listing({name: unread(name) for name in entity.required}),
         unreadable=listing({name: f"{given(name)} AND {unread(name)}" for name in checked}),
     )

@@ -57,6 +57,16 @@ def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.endpoint_health(Inputs(spark, data_dir).responses())
 
 
+def feed_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tracks each kind of feed adds to a day that no other feed gives."""
+    return health.feed_yield(Inputs(spark, data_dir).responses())
+
+
+def provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long each provider failed at least half of all attempts."""
+    return health.outages(Inputs(spark, data_dir).responses())
+
+
 def source_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each provider's chart, only its search, or nothing worked on each day."""
     return health.diagnose(Inputs(spark, data_dir).responses())

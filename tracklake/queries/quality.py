@@ -7,7 +7,7 @@ from tracklake.models.staging import STAGING_MODELS, STG_ARTISTS, STG_AUDIO_FEAT
 from tracklake.operators.frames import periods_in
 from tracklake.plans.archive import quarantine
 from tracklake.plans.warehouse import DIMENSION, FACT, MART
-from tracklake.quality import audits, rules
+from tracklake.quality import audits, rules, side_effects
 from tracklake.quality.suite import RULES, STAGING_RULES
 from tracklake.queries.dataset import Dataset
 from tracklake.records import ENTITIES
@@ -64,6 +64,28 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_calendar(Dataset(spark, data_dir).raw_tables())
 
 
+def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a provider's records were missing, thin or surging against last week's."""
+    return audits.volume_anomalies(_records(Dataset(spark, data_dir)))
+
+
+def shadowed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks for which a late or reloaded old day hides a newer day's record."""
+    records = Dataset(spark, data_dir).candidates(STG_TRACKS.only("play_count"))
+    return side_effects.shadowed_tracks(records)
+
+
+def artist_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names under which the dimension merges artists that a provider keeps apart."""
+    records = Dataset(spark, data_dir).candidates(STG_ARTISTS.only("artist_id_raw", "source"))
+    return side_effects.namesakes(records)
+
+
+def artist_version_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the artist dimension grew each day: real changes, or another record of the same name."""
+    return side_effects.version_causes(Dataset(spark, data_dir).artist_history())
+
+
 def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that loading the chosen deliveries would add to, keep in or lose from each day."""
     data = Dataset(spark, data_dir)
