@@ -149,9 +149,8 @@ def lloyd_cost(points, seed):
 
 
 def test_clusters_are_tight_and_repeatable(spark, data_dir, vectors):
-    found = learned.audio_clusters(
-        spark, data_dir
-    ).toPandas().set_index("track_id").loc[vectors.index]
+    clusters = learned.audio_clusters(spark, data_dir).toPandas()
+    found = clusters.set_index("track_id").loc[vectors.index]
     points = vectors.to_numpy()
     gaps = np.linalg.norm(
         points[:, None] - vectors.groupby(found.cluster_id).mean().to_numpy(), axis=2
@@ -202,12 +201,10 @@ def test_models_cope_with_one_training_track_or_none(spark, ids, genre, score):
         [(key, "pop", 40, None, None) for key in ids],
     )
     flat = tracks.selectExpr("track_id", *(f"0D AS {name}" for name in sound.Z_COLUMNS))
-    assert {
-        row.predicted_genre for row in learning.classify_genres(tracks, flat).collect()
-    } == {genre}
-    assert {
-        row.predicted_score for row in learning.predict_popularity(tracks, flat).collect()
-    } == {score}
+    classified = learning.classify_genres(tracks, flat).collect()
+    scored = learning.predict_popularity(tracks, flat).collect()
+    assert {row.predicted_genre for row in classified} == {genre}
+    assert {row.predicted_score for row in scored} == {score}
 
 
 def test_the_forecast_beats_the_last_count(spark, data_dir):
@@ -244,9 +241,9 @@ def test_recommendations_are_valid_and_beat_the_most_listed_tracks(spark):
     lists["deezer", "large"] = {f"d{k}" for k in range(40)}
     lists["deezer", "small"] = {"x", "y", "z"}
     hidden = {
-        key: min(
-            held, key=lambda t: md5(f"{key[1]}|{t}")
-        ) for key, held in lists.items() if len(held) >= 5
+        key: min(held, key=lambda t: md5(f"{key[1]}|{t}"))
+        for key, held in lists.items()
+        if len(held) >= 5
     }
     remaining = {key: held - {hidden.get(key)} for key, held in lists.items()}
     listings = Counter((key[0], t) for key, held in remaining.items() for t in held)

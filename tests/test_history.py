@@ -24,17 +24,11 @@ from tracklake.models import dimension, fact
 from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.operators.upsert import label_changes
 from tracklake.operators.versions import build_versions, first_change, merge_versions
-from tracklake.plans.incremental import (
-    IncrementalFact,
-    LatestRecords,
-    merge_artists,
-    merge_deliveries,
-)
+from tracklake.plans.incremental import IncrementalFact, merge_artists, merge_deliveries
 from tracklake.queries import history
 from tracklake.queries.expected import expected_sql
 from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS
 from tracklake.scratch import checkpoint
-from tracklake.sources.raw import DayLoad, RawLayer
 from tracklake.sources.tables import SnapshotTable
 
 SNAPSHOT = "id int, valid_from date, content string"
@@ -108,10 +102,9 @@ def test_changes_name_the_fields_that_differ(spark):
     incoming = snapshot_of(
         spark, 2, artist("SAME", image_url="new"), artist("Grown", followers=0), artist("Fresh")
     )
+    changes = dimension.changes(stored, incoming)
     assert_rows(
-        dimension.changes(stored, incoming).select(
-            "artist_name_key", "change_type", "changed_fields"
-        ),
+        changes.select("artist_name_key", "change_type", "changed_fields"),
         [("grown", "changed", "follower_count"), ("fresh", "new", None)],
     )
 
@@ -184,27 +177,6 @@ def test_an_upsert_replaces_whole_rows_and_a_failed_one_changes_nothing(spark, t
     assert len(list(tmp_path.glob("copy-*"))) == stored.copies
 
 
-def test_stored_staging_parses_only_new_days_until_an_old_one_is_replaced(spark, tmp_path):
-    raw = RawLayer(spark, str(tmp_path / "raw"))
-    stored = LatestRecords(SnapshotTable(spark, str(tmp_path / "staged")), STG_TRACKS)
-
-    def load_and_follow(day, *track_ids):
-        rows = [raw_row(track(track_id, popularity=day), day) for track_id in track_ids]
-        raw.replace_days({TRACKS: DayLoad(raw_table(spark, rows), {june(day): len(rows)})})
-        return dict(stored.follow(raw).select("track_id", "play_count").collect())
-
-    assert load_and_follow(1, "a", "b") == {"a": 1, "b": 1}
-    first_day = list(tmp_path.glob("raw/tracks/*/*.parquet"))
-    contents = [file.read_bytes() for file in first_day]
-    for file in first_day:
-        file.write_bytes(b"unreadable on purpose")
-    assert load_and_follow(2, "b", "c") == {"a": 1, "b": 2, "c": 2}
-    for file, content in zip(first_day, contents):
-        file.write_bytes(content)
-    assert load_and_follow(2, "c") == {"a": 1, "b": 1, "c": 2}
-    assert load_and_follow(1) == {"c": 2}
-
-
 def test_artist_and_feature_changes_reach_tracks_without_a_new_row(spark, tmp_path):
     names = ["untouched", "new artist", "new sound", "stale"]
     old = {
@@ -248,8 +220,7 @@ def test_the_merged_sample_fact_equals_a_rebuild(spark, data_dir, duck):
     rebuilt = expected(duck, "fct_audio_features")
     for row in rebuilt:
         before = stored.get(row["track_id"])
-        row[
-            "action"
-        ] = "inserted" if before is None else "unchanged" if before == row else "updated"
+        change = "unchanged" if before == row else "updated"
+        row["action"] = "inserted" if before is None else change
     merged = history.fact_incremental_merge(spark, data_dir)
     assert_rows(merged, [[row[name] for name in merged.columns] for row in rebuilt])

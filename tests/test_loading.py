@@ -130,9 +130,8 @@ def test_providers_are_loaded_together_and_refused_alone(spark, raw):
         response("deezer chart_tracks", {"data": []}, 5, day=3),
     ]
     extraction = load.load_responses(raw, responses(spark, rows))
-    assert [
-        (day.run_date.day, day.unique_tracks) for day in extraction.refused
-    ] == [(2, 49), (3, 0)]
+    refused = [(day.run_date.day, day.unique_tracks) for day in extraction.refused]
+    assert refused == [(2, 49), (3, 0)]
     assert ids_by_day(raw, TRACKS) == {
         1: ["s", *map(str, range(1, 51)), "lfm:echo:l"],
         2: ["lfm:echo:l"],

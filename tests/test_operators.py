@@ -213,7 +213,8 @@ def test_few_points_are_all_each_others_neighbours(spark, count):
 
 
 def test_fewer_distinct_vectors_than_clusters_get_one_each(spark):
-    found = clustering.k_means(points_of(spark, [[1.0, 0.0], [5.0, 5.0], [5.0, 5.0], [0.0, 1.0]]), 2, 8)
+    points = points_of(spark, [[1.0, 0.0], [5.0, 5.0], [5.0, 5.0], [0.0, 1.0]])
+    found = clustering.k_means(points, 2, 8)
     assert [row[1:] for row in sorted(found.collect())] == [(1, 0), (0, 0), (0, 0), (2, 0)]
 
 

@@ -27,12 +27,11 @@ def test_reads_show_all_changes_before_and_after_they_are_folded(spark, base, co
     draw, scores = random.Random(7), {}
     for step in range(5):
         change = {key: draw.randrange(100) for key in draw.sample(range(8), 4)}
-        written = stored.upsert(table(spark, SCHEMA, change.items()), f"s-{step}")
+        written = stored.upsert(table(spark, SCHEMA, change.items()))
         assert_rows(written, change.items())
         scores |= {key: keep(scores.get(key, 0), score) for key, score in change.items()}
         assert_rows(stored.read(), scores.items())
-        assert stored.last_label() == f"s-{step}"
-    assert base.labels() == ["s-0", "s-3"]
+        assert len(base.labels()) == 1 + step // 3
 
 
 def test_a_large_table_is_rewritten_for_a_large_change_but_not_for_a_small_one(spark, base):
@@ -41,12 +40,12 @@ def test_a_large_table_is_rewritten_for_a_large_change_but_not_for_a_small_one(s
         return ids.selectExpr("id", f"{edition} AS edition", "md5(string(id)) AS payload")
 
     stored = KeyedTable(base, ["id"])
-    stored.upsert(rows(5000, 1), "first")
-    stored.upsert(rows(10, 2), "small")
-    assert base.labels() == ["first"]
+    stored.upsert(rows(5000, 1))
+    stored.upsert(rows(10, 2))
+    assert len(base.labels()) == 1
     assert_rows(stored.read().groupBy("edition").count(), [(1, 4990), (2, 10)])
-    stored.upsert(rows(3000, 3), "large")
-    assert base.labels() == ["first", "large"]
+    stored.upsert(rows(3000, 3))
+    assert len(base.labels()) == 2
     assert_rows(base.read().groupBy("edition").count(), [(1, 2000), (3, 3000)])
 
 

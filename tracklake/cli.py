@@ -213,9 +213,9 @@ def _quarantine(spark: SparkSession, args: Arguments) -> Exit:
     return _show(faulty.groupBy("entity", "reason").count())
 
 
-@_command("stream", "job", *_WAREHOUSE, "--data", "--every", "--batch-bytes")
+@_command("stream", "job", *_WAREHOUSE, "--data", "--every", "--batch-bytes", "--out")
 def _stream(spark: SparkSession, args: Arguments) -> Exit:
-    """Run a streaming job on the input files that it has not seen yet."""
+    """Run a streaming job on the input files that it has not seen yet, and show its table."""
     warehouse = _warehouse(spark, args)
     folder = f"{warehouse.root}/streams/{args.job}"
 
@@ -238,7 +238,7 @@ def _stream(spark: SparkSession, args: Arguments) -> Exit:
             job = DailyLeaderboard(spark, folder, warehouse.table(DIMENSION))
             rows = source("raw_tracks")
     job.run(rows, args.every)
-    return Exit.OK
+    return Exit.OK if args.job == "landing" else _show(job.table.read(), args.out)
 
 
 @_command("sql", "statement", *_WAREHOUSE, "--out")
@@ -272,6 +272,7 @@ def main(argv: Sequence[str] | None = None) -> Exit:
             print(f"{name}: {inspect.getdoc(query)}")
         return Exit.OK
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
     try:
         return run(build_session(), args)

@@ -3,29 +3,20 @@
 Each step either completes or leaves its table as it was, and can be repeated without effect.
 """
 
-import hashlib
 from collections.abc import Mapping
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.models import dimension, fact
-from tracklake.models.staging import (
-    LOAD_COLUMNS,
-    STAGING_MODELS,
-    STG_ARTISTS,
-    STG_AUDIO_FEATURES,
-    STG_TRACKS,
-    StagingModel,
-)
+from tracklake.models.staging import STAGING_MODELS, STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.operators.frames import derive, stack
 from tracklake.operators.joins import lookup
+from tracklake.plans.latest import LatestRecords
 from tracklake.records import ARTISTS, Entity
 from tracklake.session import in_parallel
 from tracklake.sources import deliveries
-from tracklake.sources.raw import RawLayer
 from tracklake.sources.tables import KeyedTable, SnapshotTable
 
 DIMENSION_STAMP = "updated_at"
@@ -67,45 +58,6 @@ def merge_deliveries(table: SnapshotTable, files: DataFrame) -> None:
             merge_artists(table, dimension.snapshot(STG_ARTISTS.latest(delivered)), day, label)
 
 
-class LatestRecords:
-    """A staging model kept as a stored table."""
-
-    def __init__(self, table: SnapshotTable, model: StagingModel):
-        self._table = KeyedTable(table, [model.key], model.winners)
-        self._model = model
-
-    def merge(self, raw: DataFrame, label: str = "merge") -> DataFrame:
-        """Merge raw rows, in any order and any number of times; return the keys among them."""
-        return self._table.upsert(self._best(raw), label).select(self._model.key)
-
-    def follow(self, raw: RawLayer) -> DataFrame:
-        """Make the table equal to the model over the whole raw table, and return it.
-
-        When days were only added at the end, as in a daily run, only they are parsed. When an
-        earlier day was replaced, its records may have hidden others, so the table is rebuilt. To
-        tell which, each write is labelled with a digest of the days that it covers.
-        """
-        versions = raw.day_versions(self._model.entity)
-        # digests[n] stands for the model's definition and its first n days.
-        digests = list(accumulate(versions.items(), _digest, initial=_digest(self._model.columns)))
-        stored = self._table.last_label()
-        if stored not in digests:
-            self._table.replace(self._best(raw.read(self._model.entity)), digests[-1])
-        elif new_days := list(versions)[digests.index(stored) :]:
-            self.merge(raw.read(self._model.entity, new_days), digests[-1])
-        return self.read()
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop(*LOAD_COLUMNS)
-
-    def _best(self, raw: DataFrame) -> DataFrame:
-        return self._model.winners(self._model.candidates(raw))
-
-
-def _digest(*parts: object) -> str:
-    return hashlib.sha256(repr(parts).encode()).hexdigest()
-
-
 class IncrementalFact:
     """A stored fact, kept equal to a full rebuild by recomputing only the affected tracks."""
 

@@ -16,6 +16,7 @@ from tracklake.plans.warehouse import MART, Warehouse
 from tracklake.providers.registry import DEFAULT_PROVIDER, provider_named
 from tracklake.quality import rules
 from tracklake.quality.suite import RULES
+from tracklake.session import step
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +43,13 @@ def daily_refresh(
     """
     provider = provider_named(provider).NAME
     day = day or responses.selectExpr("max(run_date)").first()[0]
-    extraction = extract_to_folder(responses, provider, warehouse.landing.root, day)
+    with step(warehouse.spark, f"extract {provider} for {day}"):
+        extraction = extract_to_folder(responses, provider, warehouse.landing.root, day)
     if not any(report.landed for report in extraction.days):
         return Outcome(extraction)
     load_times = capture_times(between(responses, day, day))
-    load = load_landed(warehouse.raw, warehouse.landing, day, load_times)
+    with step(warehouse.spark, f"load {day}"):
+        load = load_landed(warehouse.raw, warehouse.landing, day, load_times)
     if load.refused:
         raise RuntimeError(f"the files just landed cannot be loaded: {load.refused}")
     return _build_and_test(warehouse, extraction, suite, rebuild_history=False)
@@ -60,16 +63,19 @@ def backfill(
     suite: Sequence[rules.Rule] = RULES,
 ) -> Outcome:
     """Catch up on a range of captured days, by default all, for all providers at once."""
-    extraction = load_responses(warehouse.raw, between(responses, first, last))
+    with step(warehouse.spark, "extract and load all providers"):
+        extraction = load_responses(warehouse.raw, between(responses, first, last))
     return _build_and_test(warehouse, extraction, suite, rebuild_history=True)
 
 
 def _build_and_test(
     warehouse: Warehouse, extraction: Extraction, suite: Sequence[rules.Rule], rebuild_history: bool
 ) -> Outcome:
-    warehouse.build_staging()
-    models = warehouse.build_marts(rebuild_history)
-    failed = rules.failed_rules(rules.report(models, suite))
+    with step(warehouse.spark, "build the models"):
+        warehouse.build_staging()
+        models = warehouse.build_marts(rebuild_history)
+    with step(warehouse.spark, "test the models"):
+        failed = rules.failed_rules(rules.report(models, suite))
     if failed:
         log.warning(rules.describe(failed))
     return Outcome(extraction, models[MART], failed)

@@ -6,21 +6,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.models import dimension, fact, mart
-from tracklake.models.staging import (
-    STAGING_MODELS,
-    STG_ARTISTS,
-    STG_AUDIO_FEATURES,
-    STG_TRACKS,
-    StagingModel,
-)
+from tracklake.models.staging import STAGING_MODELS, STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.operators.frames import stack
-from tracklake.plans.incremental import (
-    DIMENSION_STAMP,
-    FACT_STAMP,
-    LatestRecords,
-    merge_artists,
-    stamped,
-)
+from tracklake.plans.incremental import DIMENSION_STAMP, FACT_STAMP, merge_artists, stamped
+from tracklake.plans.latest import LatestRecords
 from tracklake.quality import rules
 from tracklake.quality.suite import RULES
 from tracklake.records import ARTISTS
@@ -65,6 +54,10 @@ class Warehouse:
             model: SnapshotTable(spark, f"{root}/{layer}/{model}")
             for model, (layer, _, _) in _LAYOUT.items()
         }
+        # Stored copies of the views' rows, which spare builds and tests parsing all of history.
+        self._staged = {
+            model.name: LatestRecords(self.table(model.name), model) for model in STAGING_MODELS
+        }
 
     def table(self, model: str) -> SnapshotTable:
         return self._tables[model]
@@ -82,7 +75,9 @@ class Warehouse:
         The staged artists are merged into the dimension, or with ``rebuild_history`` it is
         recomputed from every day's snapshot, which also takes in days that were loaded late.
         """
-        models = self._stored_staging()
+        models = in_parallel(
+            self.spark, lambda name: self._staged[name].follow(self.raw), self._staged
+        )
         if rebuild_history:
             history = dimension.history(STG_ARTISTS.daily(self.raw.read(ARTISTS)))
             self.table(DIMENSION).replace(stamped(history, DIMENSION_STAMP))
@@ -101,7 +96,7 @@ class Warehouse:
 
     def test(self, suite: Sequence[rules.Rule] = RULES) -> DataFrame:
         """The report of the rules on the models as they are now. Nothing is written."""
-        staged = {model.name: model.latest(self.raw.read(model.entity)) for model in STAGING_MODELS}
+        staged = {name: records.peek(self.raw) for name, records in self._staged.items()}
         marts = {name: self.table(name).read() for name in (DIMENSION, FACT, MART)}
         return rules.report(staged | marts, suite)
 
@@ -125,15 +120,6 @@ class Warehouse:
             for model, (layer, stored_as, day) in _LAYOUT.items()
         )
 
-    def _stored_staging(self) -> dict[str, DataFrame]:
-        """The views' rows from stored copies, so that a build need not parse all of history."""
-
-        def follow(model: StagingModel) -> DataFrame:
-            return LatestRecords(self.table(model.name), model).follow(self.raw)
-
-        copies = in_parallel(self.spark, follow, STAGING_MODELS)
-        return {model.name: rows for model, rows in copies.items()}
-
     def _publish(self, model: str) -> DataFrame:
         self._databases["marts"].publish(model, self.table(model))
         return self.table(model).read()

@@ -1,12 +1,17 @@
-"""Starting a Spark session and running independent jobs in it side by side."""
+"""Starting a Spark session, naming the steps run in it, and running jobs side by side."""
 
-from collections.abc import Callable, Hashable, Iterable, Mapping
+import logging
+import time
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
@@ -34,6 +39,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def step(spark: SparkSession, name: str) -> Iterator[None]:
+    """Log a flow's step and its duration, and give its jobs that name in Spark's event log."""
+    context, started = spark.sparkContext, time.monotonic()
+    outer = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(name)
+    log.info("%s: started", name)
+    try:
+        yield
+    finally:
+        context.setJobDescription(outer)
+    log.info("%s: done in %.1f s", name, time.monotonic() - started)
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

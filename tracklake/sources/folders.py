@@ -1,5 +1,8 @@
 """Listing and marking folders on whatever file system a path names."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -48,3 +51,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it is already there."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write a small text file. A stop can leave it cut short."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write("\n".join(lines).encode())

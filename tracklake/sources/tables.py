@@ -155,40 +155,36 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.base.exists()
 
-    def last_label(self) -> str | None:
-        """The label of the last completed write, if there was one."""
-        return [*self.base.labels(), *self._pending()][-1] if self.exists() else None
-
     def read(self) -> DataFrame:
-        stored, count = self.base.read(), len(self._pending())
+        stored, count = self.base.read(), self._change_count()
         return self._with_changes(stored, count, stored.schema) if count else stored
 
-    def replace(self, rows: DataFrame, label: str = "write") -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the contents, whatever changes were pending, and return them as stored."""
-        return self.base.replace(rows, label)
+        return self.base.replace(rows)
 
-    def upsert(self, incoming: DataFrame, label: str = "upsert") -> DataFrame:
+    def upsert(self, incoming: DataFrame) -> DataFrame:
         """Create the table from ``incoming``, or merge its rows in; return them as stored."""
         if not self.exists():
-            return self.replace(incoming, label)
-        spark, stored, number = self.base.spark, self.base.read(), len(self._pending()) + 1
+            return self.replace(incoming)
+        spark, stored, number = self.base.spark, self.base.read(), self._change_count() + 1
         folder = f"{self._changes_folder()}/_change={number}"
         incoming.write.parquet(folder, mode="overwrite")
 
         added = [column for column in incoming.schema if column.name not in stored.columns]
         if added or number >= self.max_changes or self._share_of_changes() >= self.max_share:
             columns = StructType([*stored.schema, *added])
-            self.replace(self._with_changes(stored, number, columns), label)
+            self.replace(self._with_changes(stored, number, columns))
         else:
-            _commit(spark, self._changes_folder(), number, label)
+            _commit(spark, self._changes_folder(), number, "upsert")
         return spark.read.schema(incoming.schema).parquet(folder)
 
     def _changes_folder(self) -> str:
         """Inside the base's folder, where its readers do not look and a new base starts empty."""
         return f"{self.base.location()}/_changes"
 
-    def _pending(self) -> list[str]:
-        return list(_commits(self.base.spark, self._changes_folder()).values())
+    def _change_count(self) -> int:
+        return len(_commits(self.base.spark, self._changes_folder()))
 
     def _share_of_changes(self) -> float:
         spark = self.base.spark

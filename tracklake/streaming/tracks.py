@@ -7,7 +7,7 @@ from tracklake.models.mart import LEADERBOARD_ORDER, LEADERBOARD_SIZE
 from tracklake.models.staging import STG_TRACKS
 from tracklake.operators.frames import periods_in, summarise
 from tracklake.operators.ranking import top_per_group
-from tracklake.plans.incremental import LatestRecords
+from tracklake.plans.latest import LatestRecords
 from tracklake.sources.tables import PartitionedTable, SnapshotTable
 from tracklake.streaming.base import DailyJournal, StreamJob
 
