@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -267,6 +268,22 @@ def test_recommendations_are_valid_and_beat_the_most_listed_tracks(spark):
     assert hits["learned"] > 3 * hits["popular"]
 
 
+def test_sample_recommendations_beat_the_most_listed_tracks(spark, data_dir, duck):
+    picks = relations.playlist_recommender(spark, data_dir).collect()
+    hidden = {(row.provider, row.request_arg, row.hidden_track_id) for row in picks}
+    members = expected(duck, "playlist_members")
+    remaining = {(row["provider"], row["request_arg"], row["track_id"]) for row in members} - hidden
+    listings = Counter((provider, key) for provider, _, key in remaining)
+    by_popularity = sorted(listings, key=lambda listed: (-listings[listed], listed))
+
+    def most_listed(provider, playlist):
+        own = (key for source, key in by_popularity if source == provider)
+        return list(islice((key for key in own if (provider, playlist, key) not in remaining), 10))
+
+    baseline = sum(key in most_listed(provider, playlist) for provider, playlist, key in hidden)
+    assert sum(row.track_id == row.hidden_track_id for row in picks) > baseline
+
+
 def test_scenes_keep_most_credits_inside_without_lumping_everyone_together(spark, data_dir, duck):
     rows = relations.artist_scenes(spark, data_dir).collect()
     scene = {row.artist_id: row.scene_id for row in rows}

@@ -14,7 +14,8 @@ from tracklake.scratch import checkpoint
 PLAYLIST = ["provider", "request_arg"]
 TRACK = ["provider", "track_id"]
 
-# The recommender's model: this many best partners of each track.
+# The size of the item-based model (Deshpande and Karypis, 2004): each track's nearest neighbours.
+# They are found exactly, among all tracks of all playlists.
 MODEL_PARTNERS = 25
 MIN_MEMBERS_TO_HIDE = 5
 

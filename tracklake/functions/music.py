@@ -14,7 +14,9 @@ def duration_in_ms(duration: str, source: str) -> str:
 
 
 def duration_minutes(duration_ms: str) -> str:
-    return f"cast(round(cast({duration_ms} AS decimal(20, 0)) / 60000, 2) AS double)"
+    """Minutes to two places. Whole hundredths, of 600 ms each, make exact halves round outwards."""
+    hundredths = f"({duration_ms}) div 600 + ({duration_ms}) % 600 div 300"
+    return f"({hundredths}) / 100D"
 
 
 def release_date(text: str) -> str:

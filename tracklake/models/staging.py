@@ -67,24 +67,33 @@ class StagingModel:
 
     @property
     def _select_list(self) -> list[str]:
-        return [*(f"{sql} AS {name}" for name, sql in self.columns.items()), *LOAD_COLUMNS]
+        """The staged columns, from a typed record that already has its key."""
+        columns = {**self.columns, self.key: self.key}
+        return [f"{sql} AS {name}" for name, sql in columns.items()]
+
+    def _keyed(self, raw: DataFrame) -> DataFrame:
+        complete = read_records(raw, self.entity, self.fields).where(is_complete(self.entity))
+        return complete.withColumn(self.key, F.expr(self.columns[self.key]))
 
     def candidates(self, raw: DataFrame) -> DataFrame:
         """Every complete record as a staged row, with its load columns."""
-        complete = read_records(raw, self.entity, self.fields).where(is_complete(self.entity))
-        return complete.selectExpr(*self._select_list)
+        return self._keyed(raw).selectExpr(*self._select_list, *LOAD_COLUMNS)
 
     def winners(self, candidates: DataFrame, per_day: bool = False) -> DataFrame:
         """The most recent candidate of each key, over all days or within each."""
         return first_per_key(candidates, [self.key, "run_date"] if per_day else [self.key], RECENCY)
 
+    def best(self, raw: DataFrame, per_day: bool = False) -> DataFrame:
+        """The :meth:`winners` among the :meth:`candidates`; the losers are never converted."""
+        return self.winners(self._keyed(raw), per_day).selectExpr(*self._select_list, *LOAD_COLUMNS)
+
     def latest(self, raw: DataFrame) -> DataFrame:
         """The staging model: one row per key. An incomplete record never hides an older one."""
-        return self.winners(self.candidates(raw)).drop(*LOAD_COLUMNS)
+        return self.best(raw).drop(*LOAD_COLUMNS)
 
     def daily(self, raw: DataFrame) -> DataFrame:
         """The model as computed on each day's rows alone: one row per key and day."""
-        return self.winners(self.candidates(raw), per_day=True).drop(*LOAD_COLUMNS)
+        return self.best(raw, per_day=True).drop(*LOAD_COLUMNS)
 
     def newest(self, raw: DataFrame) -> DataFrame:
         """The rows of :meth:`latest` that have its greatest ``run_date``, stored.
@@ -107,12 +116,12 @@ class StagingModel:
         typed = raw_table
         for step in _reading_steps(self.entity, self.fields):
             typed = f"(SELECT {', '.join(step)} FROM {typed})"
+        rank = f"row_number() {over([self.columns[self.key]], RECENCY)}"
+        columns = ", ".join(f"{sql} AS {name}" for name, sql in self.columns.items())
         return f"""
-            WITH candidates AS (
-                SELECT {", ".join(self._select_list)} FROM {typed} WHERE {is_complete(self.entity)}
-            ),
-            ranked AS (SELECT *, row_number() {over([self.key], RECENCY)} AS _rank FROM candidates)
-            SELECT {", ".join(self.columns)} FROM ranked WHERE _rank = 1
+            SELECT {columns}
+            FROM (SELECT *, {rank} AS _rank FROM {typed} WHERE {is_complete(self.entity)})
+            WHERE _rank = 1
         """
 
 

@@ -18,8 +18,10 @@ def export(
     raw: DataFrame, entity: Entity, zone: LandingZone, empty_days: Iterable[date] = ()
 ) -> None:
     """Write the stored records, each once, to a landing zone, replacing the days they cover."""
-    objects = raw.where(f"{json_values.parse_keys('raw_data', [entity.id_field])} IS NOT NULL")
-    records = read_records(objects, entity).drop("raw_data", "loaded_at").distinct()
+    # A row with an id is an object for sure, so only the others are parsed again to find out.
+    parsed = json_values.parse_keys("raw_data", [entity.id_field])
+    is_object = f"{entity.id_field} IS NOT NULL OR {parsed} IS NOT NULL"
+    records = read_records(raw, entity).where(is_object).drop("raw_data", "loaded_at").distinct()
     # Gathers small days into one file each and splits large ones over many.
     zone.write(entity, records.hint("rebalance", "run_date"), empty_days)
 

@@ -31,7 +31,7 @@ class LatestRecords:
 
     def merge(self, raw: DataFrame) -> DataFrame:
         """Merge raw rows, in any order and any number of times; return the keys among them."""
-        return self._table.upsert(self._best(raw)).select(self._model.key)
+        return self._table.upsert(self._model.best(raw)).select(self._model.key)
 
     def follow(self, raw: RawLayer) -> DataFrame:
         """Make the table equal to the model over the whole raw table, and return it.
@@ -42,7 +42,7 @@ class LatestRecords:
         intact = [day for day, digest in digests.items() if digest in covered]
         if not intact:
             folders.write_lines(self._spark, self._ledger, [])
-            self._table.replace(self._best(raw.read(self._model.entity)))
+            self._table.replace(self._model.best(raw.read(self._model.entity)))
         elif covered != set(digests.values()):
             self._catch_up(raw, intact, changed=sorted(digests.keys() - intact))
         folders.write_lines(self._spark, self._ledger, digests.values())
@@ -66,7 +66,7 @@ class LatestRecords:
             self.merge(raw.read(model.entity, changed))
             return
 
-        fresh = materialise(self._best(raw.read(model.entity, changed)))
+        fresh = materialise(model.best(raw.read(model.entity, changed)))
         contenders = [stored.where(is_intact), fresh]
         exposed = materialise(self._without_successor(stored.where(~is_intact), fresh))
         if not exposed.isEmpty():
@@ -81,9 +81,6 @@ class LatestRecords:
         )
         return compared.where("new IS NULL OR new < old").select(key)
 
-    def _best(self, raw: DataFrame) -> DataFrame:
-        return self._model.winners(self._model.candidates(raw))
-
     def _covered(self) -> set[str]:
         return set(folders.read_lines(self._spark, self._ledger))
 

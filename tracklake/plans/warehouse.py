@@ -6,7 +6,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.models import dimension, fact, mart
-from tracklake.models.staging import STAGING_MODELS, STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
+from tracklake.models.staging import (
+    STAGING_MODELS,
+    STG_ARTISTS,
+    STG_AUDIO_FEATURES,
+    STG_TRACKS,
+    StagingModel,
+)
 from tracklake.operators.frames import stack
 from tracklake.plans.incremental import DIMENSION_STAMP, FACT_STAMP, merge_artists, stamped
 from tracklake.plans.latest import LatestRecords
@@ -64,11 +70,15 @@ class Warehouse:
 
     def build_staging(self) -> None:
         """Define the staging views. They hold no data, so later loads show without a rebuild."""
-        self.raw.create()
-        for model in STAGING_MODELS:
+
+        def define(model: StagingModel) -> None:
             query = model.view_sql(self._databases["raw"].qualify(model.entity.name))
             self._databases["staging"].define_view(model.name, query)
 
+        self.raw.create()
+        self._databases["staging"].create()
+        in_parallel(self.spark, define, STAGING_MODELS)
+
     def build_marts(self, rebuild_history: bool = False) -> dict[str, DataFrame]:
         """Update the dimension, then rebuild the fact and the mart; return all six models.
 

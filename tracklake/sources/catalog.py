@@ -13,7 +13,7 @@ from tracklake.sources.tables import PartitionedTable, SnapshotTable
 
 @dataclass(frozen=True)
 class Database:
-    """A catalog database, created when first needed. Its tables only point to their files."""
+    """A catalog database. Its tables only point to their files."""
 
     spark: SparkSession
     name: str
@@ -21,8 +21,10 @@ class Database:
     def qualify(self, table: str) -> str:
         return f"{identifier(self.name)}.{identifier(table)}"
 
+    def create(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)}")
+
     def define_view(self, view: str, query: str) -> None:
-        self._create()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(view)} AS {query}")
 
     def list_partitions(self, table: str, stored: PartitionedTable) -> None:
@@ -45,14 +47,11 @@ class Database:
         if added := [definition for column, definition in columns.items() if column not in known]:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
 
-    def _create(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)}")
-
     def _claim(self, table: str, folder: str, definition: str) -> None:
         """Create the table over ``folder``, or check that the existing one belongs there."""
         name, folder = self.qualify(table), folders.qualified(self.spark, folder)
         if not self.spark.catalog.tableExists(name):
-            self._create()
+            self.create()
             self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {literal(folder)}")
             return
         [(details,)] = self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
