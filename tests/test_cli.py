@@ -39,6 +39,16 @@ def test_from_responses_to_sql_step_by_step(spark, tmp_path, layers):
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("a", 41.0), ("b", 41.0)])
 
 
+def test_a_stream_command_takes_new_files_and_exports_its_table(spark, tmp_path):
+    command = ["stream", "responses", "--data", str(tmp_path), "--warehouse", f"{tmp_path}/store"]
+    for day in (1, 2):
+        captured = responses(spark, lastfm_day(day, ["a"]))
+        captured.write.parquet(f"{tmp_path}/api_responses.parquet", mode="append")
+        assert main([*command, "--out", f"{tmp_path}/out-{day}"]) == Exit.OK
+        exported = spark.read.parquet(f"{tmp_path}/out-{day}")
+        assert_rows(exported.select("attempts", "alert"), [(2, False)] * day)
+
+
 def test_an_unknown_provider_is_a_usage_error(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["refresh", "--data", "x", "--warehouse", "y", "--provider", "radio"])

@@ -53,8 +53,8 @@ def chained(key, versions):
     return [(key, day, content, end, end is None) for (day, content), end in zip(versions, ends)]
 
 
-@pytest.mark.parametrize("day_by_day", [False, True])
-def test_merging_follows_the_rules_for_every_short_sequence_of_snapshots(spark, day_by_day):
+@pytest.mark.parametrize("bounds", [None, "from the first change", "the day alone"])
+def test_merging_follows_the_rules_for_every_short_sequence_of_snapshots(spark, bounds):
     events = [None, *itertools.product([june(1), june(2), june(3)], "ABC")]
     stories = list(itertools.product(events, repeat=4))
     stored = build_versions(table(spark, SNAPSHOT, []), "id", "content")
@@ -62,11 +62,12 @@ def test_merging_follows_the_rules_for_every_short_sequence_of_snapshots(spark,
     for step in range(4):
         incoming = [(key, *story[step]) for key, story in enumerate(stories) if story[step]]
         snapshot = table(spark, SNAPSHOT, incoming)
-        if day_by_day:
+        if bounds:
             for day in map(june, (1, 2, 3)):
                 part = snapshot.where(snapshot.valid_from == day)
                 since = first_change(stored, part, "id", "content")
-                stored = checkpoint(merge_versions(stored, part, "id", "content", since))
+                days = (day, day) if bounds == "the day alone" else (since,)
+                stored = checkpoint(merge_versions(stored, part, "id", "content", *days))
         else:
             stored = checkpoint(merge_versions(stored, snapshot, "id", "content"))
         for key, day, content in incoming:

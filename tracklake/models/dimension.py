@@ -38,13 +38,13 @@ def continued(versions: DataFrame, daily_artists: DataFrame) -> DataFrame:
     return build_versions(stack([snapshot(daily_artists), versions]), NATURAL_KEY, SURROGATE_KEY)
 
 
-def merge(dimension: DataFrame, incoming: DataFrame, since: date | None = None) -> DataFrame:
+def merge(dimension: DataFrame, incoming: DataFrame, day: date | None = None) -> DataFrame:
     """The dimension after a new, corrected or late :func:`snapshot`.
 
-    Giving the snapshot's first day as ``since`` spares the pass that finds its earliest change.
+    If the snapshot is of a single ``day``, naming it spares the pass that finds its first change.
     """
-    since = since or first_change(dimension, incoming, NATURAL_KEY, SURROGATE_KEY) or date.max
-    return merge_versions(dimension, incoming, NATURAL_KEY, SURROGATE_KEY, since)
+    since = day or first_change(dimension, incoming, NATURAL_KEY, SURROGATE_KEY) or date.max
+    return merge_versions(dimension, incoming, NATURAL_KEY, SURROGATE_KEY, since, day or date.max)
 
 
 def current(dimension: DataFrame) -> DataFrame:

@@ -10,15 +10,36 @@ from pyspark.sql import DataFrame
 from tracklake.operators.frames import derive, stack
 from tracklake.operators.ranking import over
 
-
-def _without(rows: DataFrame, window_condition: str) -> DataFrame:
-    return derive(rows, _drop=window_condition).where("_drop IS NOT TRUE").drop("_drop")
+# What a key's incoming row does, given its current version and the one before that.
+_ACTION = """
+    CASE
+        WHEN _new IS NULL OR _new.day < _current.day OR _new.content = _current.content THEN 'none'
+        WHEN _current IS NULL OR _new.day > _current.day THEN 'open'
+        WHEN _new.content = _previous.content THEN 'reopen'
+        ELSE 'correct'
+    END
+"""
+_IS_KEPT = """
+    CASE
+        WHEN _incoming THEN _action IN ('open', 'correct')
+        WHEN valid_to IS NULL THEN _action IN ('none', 'open')
+        ELSE true
+    END
+"""
+_VALID_TO = """
+    CASE
+        WHEN _incoming OR (_action = 'reopen' AND valid_to = _current.day) THEN NULL
+        WHEN _action = 'open' AND valid_to IS NULL THEN _new.day
+        ELSE valid_to
+    END
+"""
 
 
 def build_versions(snapshots: DataFrame, key: str, content: str) -> DataFrame:
     """Keep the snapshots whose ``content`` differs from the one before, and chain them."""
     chain = over([key], ["valid_from"])
-    changes = _without(snapshots, f"{content} = lag({content}) {chain}")
+    compared = derive(snapshots, _changed=f"{content} IS DISTINCT FROM lag({content}) {chain}")
+    changes = compared.where("_changed").drop("_changed")
     closed = derive(changes, valid_to=f"lead(valid_from) {chain}")
     return derive(closed, is_current="valid_to IS NULL")
 
@@ -34,7 +55,12 @@ def first_change(stored: DataFrame, snapshot: DataFrame, key: str, content: str)
 
 
 def merge_versions(
-    stored: DataFrame, snapshot: DataFrame, key: str, content: str, since: date = date.min
+    stored: DataFrame,
+    snapshot: DataFrame,
+    key: str,
+    content: str,
+    since: date = date.min,
+    until: date = date.max,
 ) -> DataFrame:
     """Apply a snapshot, with one row per key, to stored versions in a single shuffle.
 
@@ -43,13 +69,21 @@ def merge_versions(
     correction restores the content of the version before, that one is reopened. Columns that only
     one side has are kept.
 
-    If no change is earlier than ``since``, the versions that ended before it skip the shuffle.
+    All changes must lie between ``since`` and ``until``. The versions that ended on other days
+    cannot be affected, and skip the shuffle.
     """
-    settled = f"coalesce(valid_to < DATE '{since.isoformat()}', false)"
-    recent = derive(stored.where(f"NOT {settled}"), _incoming="false")
-    rows = stack([recent, derive(snapshot, _incoming="true")])
-    chain = over([key], ["_incoming", "valid_from"])
-    no_news = f"valid_from < lag(valid_from) {chain} OR {content} = lag({content}) {chain}"
-    accepted = _without(rows, f"_incoming AND ({no_news})")
-    corrected = _without(accepted, f"valid_from = lead(valid_from) {chain}")
-    return stack([stored.where(settled), build_versions(corrected.drop("_incoming"), key, content)])
+    is_settled = f"valid_to IS NOT NULL AND valid_to NOT BETWEEN DATE '{since}' AND DATE '{until}'"
+    unsettled = derive(stored.where(f"NOT ({is_settled})"), _incoming="false")
+    rows = stack([unsettled, derive(snapshot, _incoming="true")])
+
+    def version(condition: str) -> str:
+        summary = f"struct(valid_from AS day, {content} AS content)"
+        return f"max(CASE WHEN {condition} THEN {summary} END) OVER (PARTITION BY {key})"
+
+    compared = derive(
+        rows, _new=version("_incoming"), _current=version("NOT _incoming AND valid_to IS NULL")
+    )
+    compared = derive(compared, _previous=version("valid_to = _current.day"))
+    merged = derive(derive(compared, _action=_ACTION).where(_IS_KEPT), valid_to=_VALID_TO)
+    versions = derive(merged.select(rows.columns).drop("_incoming"), is_current="valid_to IS NULL")
+    return stack([stored.where(is_settled), versions])

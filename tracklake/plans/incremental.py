@@ -15,6 +15,7 @@ from tracklake.operators.frames import derive, stack
 from tracklake.operators.joins import lookup
 from tracklake.plans.latest import LatestRecords
 from tracklake.records import ARTISTS, Entity
+from tracklake.scratch import materialise
 from tracklake.session import in_parallel
 from tracklake.sources import deliveries
 from tracklake.sources.tables import KeyedTable, SnapshotTable
@@ -29,11 +30,11 @@ def stamped(rows: DataFrame, column: str) -> DataFrame:
 
 
 def merge_artists(
-    table: SnapshotTable, snapshot: DataFrame, since: date | None = None, label: str = "merge"
+    table: SnapshotTable, snapshot: DataFrame, day: date | None = None, label: str = "merge"
 ) -> DataFrame:
     """Create the stored dimension from a snapshot, or merge the snapshot into it."""
     incoming = stamped(snapshot, DIMENSION_STAMP)
-    merged = dimension.merge(table.read(), incoming, since) if table.exists() else incoming
+    merged = dimension.merge(table.read(), incoming, day) if table.exists() else incoming
     return table.replace(merged, label)
 
 
@@ -75,15 +76,18 @@ class IncrementalFact:
             self._spark, lambda model: self._staged[model].merge(raw[model.entity]), STAGING_MODELS
         )
         tracks = self._staged[STG_TRACKS].read()
+        features = self._staged[STG_AUDIO_FEATURES].read()
+        artists = self._staged[STG_ARTISTS].read()
         if self._table.exists():
             by_artist = lookup(tracks, touched[STG_ARTISTS], [STG_ARTISTS.key], "left_semi")
             ids = [touched[STG_TRACKS], touched[STG_AUDIO_FEATURES], by_artist.select("track_id")]
-            tracks = tracks.join(stack(ids), "track_id", "left_semi")
-        rebuilt = fact.build(
-            tracks,
-            self._staged[STG_AUDIO_FEATURES].read(),
-            dimension.snapshot(self._staged[STG_ARTISTS].read()),
-        )
+            # Stored, so that Spark knows when they are few and then shuffles no whole table.
+            affected = materialise(stack(ids))
+            tracks = materialise(tracks.join(affected, "track_id", "left_semi"))
+            features = features.join(affected, "track_id", "left_semi")
+            credited = tracks.select(STG_ARTISTS.key).distinct()
+            artists = artists.join(credited, STG_ARTISTS.key, "left_semi")
+        rebuilt = fact.build(tracks, features, dimension.snapshot(artists))
         self._table.upsert(stamped(rebuilt, FACT_STAMP))
         return self.read()
 

@@ -64,7 +64,8 @@ def load_deliveries(raw: RawLayer, files: DataFrame, day: date | None = None) ->
     files = between(files, day, day)
     report = load_inspected(raw, files, checkpoint(deliveries.inspect(files)))
     if day and not report.loaded and not report.refused:
-        return _replace(raw, rows={}, days=[], counts={}, refused=[(day, "nothing was delivered")])
+        log.warning("refused %s: nothing was delivered", day)
+        return LoadReport({}, [(day, "nothing was delivered")])
     return report
 
 

@@ -1,6 +1,7 @@
 """Jobs on the stream of raw track rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.models import dimension
 from tracklake.models.mart import LEADERBOARD_ORDER, LEADERBOARD_SIZE
@@ -8,6 +9,7 @@ from tracklake.models.staging import STG_TRACKS
 from tracklake.operators.frames import periods_in, summarise
 from tracklake.operators.ranking import top_per_group
 from tracklake.plans.latest import LatestRecords
+from tracklake.scratch import checkpoint
 from tracklake.sources.tables import PartitionedTable, SnapshotTable
 from tracklake.streaming.base import DailyJournal, StreamJob
 
@@ -50,9 +52,11 @@ class DailyLeaderboard(StreamJob):
             track_count="count(*)",
             total_plays="max(play_count)",
         )
-        top = top_per_group(
-            totals, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "artist_rank"
+        top = checkpoint(
+            top_per_group(totals, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "artist_rank")
         )
-        details = dimension.current(self._artists.read()).drop("artist_name")
-        board = top.join(details, "artist_name_key", "left")
-        self.table.replace(board.hint("rebalance", "run_date"))
+        # Both broadcasts hold at most a leaderboard per day, and spare shuffling the dimension.
+        artists = dimension.current(self._artists.read()).drop("artist_name")
+        details = artists.join(F.broadcast(top), "artist_name_key", "left_semi")
+        board = top.join(F.broadcast(details), "artist_name_key", "left")
+        self.table.replace(board)
