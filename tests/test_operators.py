@@ -21,18 +21,6 @@ from tracklake.operators.ranking import first_per_key
 EDGES = "source string, target string"
 
 
-@pytest.fixture
-def cluster_like(spark):
-    """A session that treats kilobytes as a cluster treats gigabytes."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
-    session.conf.set("spark.sql.shuffle.partitions", "64")
-    return session
-
-
 def skewed_rows(session, count):
     return session.range(count, numPartitions=8).selectExpr(
         "id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"

@@ -32,7 +32,7 @@ def _stop_rule(endpoint: Endpoint) -> str:
 
 
 def _request_ends(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """The ``last_page`` of each request that stops, and whether it ``failed`` there.
+    """Each request's ``last_page``, null if nothing stops it, and whether it ``failed`` there.
 
     Where entries are cut to a maximum, ``room`` is how many of that page's still fit.
 
@@ -57,15 +57,20 @@ def _request_ends(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
             f"{by_endpoint(capped, maximum, 'cast(NULL AS int)')} AS max_entries",
         )
 
-    facts = final_attempts(responses, endpoints, page_facts)
-    deciding = facts.where("failed OR stops OR (max_entries IS NOT NULL AND entry_count > 0)")
+    facts = derive(
+        final_attempts(responses, endpoints, page_facts),
+        matters="(failed OR stops OR (max_entries IS NOT NULL AND entry_count > 0)) IS TRUE",
+    )
     horizon = max(map(maximum, capped), default=1)
-    early = top_per_group(deciding, REQUEST_KEY, ["page"], horizon, "place")
-    counted = derive(early, collected=f"sum(entry_count) {over(REQUEST_KEY, ['page'])}")
-    ends = counted.where("failed OR stops OR collected >= max_entries")
-    room = by_endpoint(cut, lambda _: "max_entries - collected + entry_count")
-    return first_per_key(ends, REQUEST_KEY, ["page"]).selectExpr(
-        *REQUEST_KEY, "page AS last_page", "failed", f"cast({room} AS int) AS room"
+    early = top_per_group(facts, REQUEST_KEY, ["matters DESC", "page"], horizon, "place")
+    ends = derive(
+        derive(early, collected=f"sum(entry_count) {over(REQUEST_KEY, ['page'])}"),
+        last_page="CASE WHEN failed OR stops OR collected >= max_entries THEN page END",
+    )
+    left_over = "CASE WHEN collected > max_entries THEN max_entries - collected + entry_count END"
+    room = by_endpoint(cut, lambda _: left_over)
+    return first_per_key(ends, REQUEST_KEY, ["last_page NULLS LAST"]).selectExpr(
+        *REQUEST_KEY, "last_page", "failed", f"cast({room} AS int) AS room"
     )
 
 
@@ -77,10 +82,9 @@ def _pages_read(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFram
     """
     pages = final_attempts(responses, endpoints)
     ends = _request_ends(responses, endpoints)
-    ended = lookup(pages.select(*REQUEST_KEY, "page"), ends, REQUEST_KEY)
+    ended = lookup(pages.select(*REQUEST_KEY, "page"), ends, REQUEST_KEY, "inner")
     chosen = ended.where("last_page IS NULL OR page <= last_page").drop(*ORIGIN)
-    pages = pages.join(chosen, list(PAGE_KEY))
-    return with_outcome(derive(pages, failed="failed IS TRUE"))
+    return with_outcome(pages.join(chosen, list(PAGE_KEY)))
 
 
 def _kept_items(endpoints: Sequence[Endpoint]) -> str:
