@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklake.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,7 +40,35 @@ def materialise(rows: DataFrame) -> DataFrame:
     Later steps then read only the columns they need, and the planner knows the true size: it
     broadcasts the table when that is under its threshold and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
+    return _stored(rows, new_folder(rows.sparkSession, "table"))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Workspace:
+    """A new folder for the tables that a job needs only until it has its result.
+
+    Leaving the ``with`` block removes that folder, so the result must be stored outside it, for
+    example by :func:`materialise`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "work")
+
+    def new_folder(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialise`, inside the workspace."""
+        return _stored(rows, self.new_folder())
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = locate(self._spark, self._folder)
+        file_system.delete(location, True)

@@ -6,56 +6,57 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """Text that changes whenever Spark writes to the folder, as each write has new file names."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     files = file_system.listStatus(location)
     return f"{len(files)}:{files[0].getPath().getName()}" if len(files) else ""
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute address, which means the same to the catalog as to a reader."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def create_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it is already there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
 def read_lines(spark: SparkSession, path: str) -> list[str]:
     """The lines of a small text file; none if it does not exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     with closing(file_system.open(location)) as stream:
@@ -64,6 +65,6 @@ def read_lines(spark: SparkSession, path: str) -> list[str]:
 
 def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
     """Write a small text file. A stop can leave it cut short."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write("\n".join(lines).encode())
