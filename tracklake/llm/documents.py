@@ -1,6 +1,6 @@
 """What all corpus operators assume about a table of documents.
 
-A table has at least ``doc_id`` and ``text``. Either may be null and ids may repeat, so a document
+A table has at least an integer ``doc_id`` and a ``text``. Either may be null and ids may repeat, so a document
 is told apart by its *row key*: its id together with a hash of its text. Rows that agree in both are
 *repeats* of one document. Operators select the columns that they need before naming any of their
 own, so further columns never clash with those.
@@ -15,7 +15,8 @@ from tracklake.operators.ranking import first_per_key
 SPACES = " \t\n\x0b\x0c\r"
 
 TEXT = "coalesce(text, '')"
-ROW_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
+# Typed exactly as a stored key is, or a join with one would cast it and shuffle the texts again.
+ROW_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id bigint, text_hash bigint>)"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

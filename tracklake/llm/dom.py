@@ -11,9 +11,9 @@ from typing import NamedTuple
 PROSE = frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption caption tr".split()
 )
-# Elements that by their meaning are never part of an article.
-_FURNITURE = frozenset("nav aside footer menu dialog".split())
-# Elements that may enclose a whole article, whatever their class suggests.
+# Elements that by their meaning are not part of an article.
+_FURNITURE = frozenset("nav aside footer form menu dialog".split())
+# Elements that may enclose a whole article, whatever their tag or class suggests.
 WRAPPERS = frozenset("div section article main form center table tbody td".split())
 _OTHER_BLOCKS = frozenset("header fieldset address details summary hgroup thead tfoot th".split())
 _BLOCKS = PROSE | _FURNITURE | WRAPPERS | _OTHER_BLOCKS

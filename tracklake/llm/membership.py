@@ -61,7 +61,8 @@ class ShardedFilter:
                     found[order[part]] = contains(bits, keys[part].view(np.uint64))
             return pa.array(found)
 
-        return F.arrow_udf(may_contain, "boolean")
+        # The mark keeps the optimiser from copying the test to the other side of a later join.
+        return F.arrow_udf(may_contain, "boolean").asNondeterministic()
 
     def _test_at_shards(self, keys: DataFrame) -> DataFrame:
         contains = self.contains
