@@ -1,51 +1,82 @@
 """Communities of a weighted, undirected graph, found by merging greedily for modularity.
 
 Every node starts as a community. In each pass a community picks the neighbour whose merger would
-raise modularity most (Clauset, Newman and Moore, 2004), and all picks that do not conflict are
-carried out at once. The graph is then contracted, so passes get cheaper quickly. Unlike label
-propagation, this does not let one hub swallow the graph: a heavy community is a poor partner.
+raise modularity most (Clauset, Newman and Moore, 2004), and a constant share of the picks is carried
+out at once. The graph is then contracted, so passes get cheaper quickly. Unlike label propagation,
+this does not let one hub swallow the graph: a heavy community is a poor partner.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
-from tracklake.operators.frames import derive, summarise
+from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.graphs import both_ways, relabel
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import first_per_key
-from tracklake.scratch import checkpoint, materialise
-
-# Communities roughly double in a pass, so only a degenerate graph is still merging by then.
-MAX_PASSES = 30
+from tracklake.scratch import Workspace, materialise
 
 
-def _wishes(links: DataFrame, total: int, resolution: float) -> DataFrame:
-    """The communities whose best merger pays and is with a heavier one, and its ``gain``."""
-    volumes = summarise(links, ["source"], own="sum(weight)")
+def _picks(links: DataFrame, scale: float) -> DataFrame:
+    """Each community's ``own`` volume and best merger, if that has any ``gain`` in modularity."""
+    volumes = summarise(links, ["source"], own="double(sum(weight))")
     weighed = lookup(links.where("source != target"), volumes, ["source"], "inner")
     weighed = lookup(weighed, volumes.toDF("target", "other"), ["target"], "inner")
-    gains = derive(weighed, gain=f"2 * (weight - {resolution}D * own * other / {total}) / {total}")
+    gains = derive(weighed, gain=f"{scale!r}D * weight - own * other")
     # Both ends break a tie alike, so the best merger of all is always wanted by both.
     tie = "xxhash64(least(source, target), greatest(source, target))"
     best = first_per_key(derive(gains.where("gain > 0"), tie=tie), ["source"], ["gain DESC", "tie"])
-    lighter = best.where("own < other OR (own = other AND source < target)")
-    return lighter.selectExpr("source AS node", "target AS label", "gain")
+    return best.selectExpr("source AS node", "target AS label", "own", "gain")
+
+
+def _moves(picks: DataFrame, seed: int) -> DataFrame:
+    """The picks that can be carried out together: no community both moves and is moved into.
+
+    Of two that pick each other, one stays. Any other that is picked stays if a hash says so, and one
+    that nobody picks is free to move. So even in a chain of picks, a quarter are carried out.
+    """
+    roles = summarise(
+        stack([picks, picks.selectExpr("label AS node", "true AS picked")]),
+        ["node"],
+        **{name: f"max({name})" for name in ("label", "own", "gain")},
+        waits=f"count(picked) > 0 AND xxhash64({seed}, node) < 0",
+    )
+    answered = lookup(roles, picks.selectExpr("node AS label", "label AS answer"), ["label"])
+    decided = derive(answered, stays="IF(answer = node, node > label, waits)")
+    staying = decided.where("stays").selectExpr("node AS label")
+    return lookup(decided.where("NOT stays"), staying, ["label"], "left_semi")
+
+
+def _affordable(moves: DataFrame, seed: int) -> DataFrame:
+    """Those that move into one community also merge with each other, at a cost in modularity.
+
+    The best of them always moves, and the others with a chance of their gain over their part of it.
+    """
+    crowds = summarise(moves, ["label"], crowd="sum(own)", best="max(struct(gain, node)).node")
+    chance = f"pmod(xxhash64(node, {seed}), 1000000) / 1e6"
+    pays = f"node = best OR gain > {chance} * own * (crowd - own) / 2"
+    return lookup(moves, crowds, ["label"], "inner").where(pays).select("node", "label")
 
 
-def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """A ``label`` for each ``node``. A higher ``resolution`` gives smaller communities.
 
-    Passes end when all wanted mergers together would add less than ``min_gain`` to the modularity.
+    Passes go on until no merger of two communities would raise the modularity.
     """
-    links = materialise(both_ways(edges))
-    total = links.selectExpr("coalesce(sum(weight), 1)").first()[0]
-    labels = links.selectExpr("source AS node", "source AS label").distinct()
-    for _ in range(MAX_PASSES):
-        wishes = checkpoint(_wishes(links, total, resolution))
-        if wishes.selectExpr("coalesce(sum(gain), 0)").first()[0] <= min_gain:
-            break
-        # A community waits if its pick is about to move itself.
-        moves = lookup(wishes, wishes.selectExpr("node AS label"), ["label"], "left_anti")
-        labels = relabel(labels, moves, "label")
-        merged = relabel(links, moves, "source", "target")
-        links = materialise(summarise(merged, ["source", "target"], weight="sum(weight)"))
-    return labels.select("node", "label")
+    with Workspace(edges.sparkSession) as work:
+        links = work.store(both_ways(edges))
+        total = links.selectExpr("coalesce(sum(weight), 1)").first()[0]
+        alone = links.selectExpr("source AS node", "source AS label").distinct()
+        passes = []
+        for seed in count():
+            picks = work.store(_picks(links, total / resolution))
+            if picks.isEmpty():
+                break
+            passes.append(work.store(_affordable(work.store(_moves(picks, seed)), seed)))
+            merged = relabel(links, passes[-1], "source", "target")
+            links = work.store(summarise(merged, ["source", "target"], weight="sum(weight)"))
+        # Backwards, so that the large early passes are each joined only once.
+        moved = picks.select("node", "label")
+        for moves in reversed(passes):
+            moved = work.store(stack([relabel(moves, moved, "label"), moved]))
+        return materialise(relabel(alone, moved, "label").select("node", "label"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
-from tracklake.scratch import checkpoint, materialise
+from tracklake.scratch import Workspace, checkpoint, materialise
 
 _STEPS_PER_CHECKPOINT = 4
 # Beyond this many, the frontiers of a search are stored as one table to keep its plan small.
@@ -50,18 +50,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     passes = []
-    for seed in count():
-        ends = edges.where("source != target").selectExpr(
-            "least(source, target) AS source", "greatest(source, target) AS target"
-        )
-        edges = materialise(ends.distinct())
-        if passes and edges.isEmpty():
-            return _final_labels(passes)
-        own = f"struct(xxhash64({seed}, source) AS rank, source AS node)"
-        other = f"struct(xxhash64({seed}, target) AS rank, target AS node)"
-        chosen = summarise(both_ways(edges), ["source"], label=f"min(least({own}, {other})).node")
-        passes.append(checkpoint(chosen.withColumnRenamed("source", "node")))
-        edges = relabel(edges, passes[-1], "source", "target")
+    with Workspace(edges.sparkSession) as work:
+        for seed in count():
+            ends = edges.where("source != target").selectExpr(
+                "least(source, target) AS source", "greatest(source, target) AS target"
+            )
+            edges = work.store(ends.distinct())
+            if passes and edges.isEmpty():
+                return _final_labels(passes)
+            own = f"struct(xxhash64({seed}, source) AS rank, source AS node)"
+            other = f"struct(xxhash64({seed}, target) AS rank, target AS node)"
+            first = f"min(least({own}, {other})).node"
+            chosen = summarise(both_ways(edges), ["source"], label=first)
+            passes.append(checkpoint(chosen.withColumnRenamed("source", "node")))
+            edges = relabel(edges, passes[-1], "source", "target")
 
 
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -70,18 +72,20 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Frontiers are stored as tables, whose size Spark knows: a small one is broadcast, and the edges
     then need no shuffle.
     """
-    edges = materialise(edges.distinct())
-    frontier = materialise(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
-    reached = [frontier]
-    while not frontier.isEmpty():
-        followed = lookup(edges, frontier.withColumnRenamed("node", "source"), ["source"], "inner")
-        arrivals = followed.selectExpr("target AS node", "hops", "origin")
-        arrived = summarise(arrivals, ["node"], hops="min(hops) + 1", origin="min(origin)")
-        frontier = materialise(arrived.join(stack(reached), "node", "left_anti"))
-        reached.append(frontier)
-        if len(reached) > _MAX_LOOSE_FRONTIERS:
-            reached = [materialise(stack(reached))]
-    return stack(reached)
+    with Workspace(edges.sparkSession) as work:
+        edges = work.store(edges.distinct())
+        frontier = work.store(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
+        reached = [frontier]
+        while not frontier.isEmpty():
+            sources = frontier.withColumnRenamed("node", "source")
+            followed = lookup(edges, sources, ["source"], "inner")
+            arrivals = followed.selectExpr("target AS node", "hops", "origin")
+            arrived = summarise(arrivals, ["node"], hops="min(hops) + 1", origin="min(origin)")
+            frontier = work.store(arrived.join(stack(reached), "node", "left_anti"))
+            reached.append(frontier)
+            if len(reached) > _MAX_LOOSE_FRONTIERS:
+                reached = [work.store(stack(reached))]
+        return materialise(stack(reached))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
