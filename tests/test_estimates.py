@@ -156,3 +156,20 @@ def test_ranks_solve_their_equations(run, catalogue):
     for (source, target), weight in links.items():
         solved[target] += 0.85 * scores[source] * weight / strength[source]
     assert scores == pytest.approx(solved, rel=1e-3)
+
+
+def test_neighbours_among_twenty_thousand_tracks_are_mostly_the_true_ones(spark, tmp_path):
+    values = np.random.default_rng(5).beta(2, 2, (20_000, 9))
+    names = (*SHARES, "loudness", "tempo")
+    rows = [raw_row({"track_id": str(n), **dict(zip(names, row))}) for n, row in enumerate(values)]
+    raw_table(spark, rows).write.parquet(f"{tmp_path}/raw_audio_features.parquet")
+    found = learning.similar_sounding_tracks(spark, str(tmp_path)).toPandas()
+    assert len(found) == 100_000
+
+    points = (values - values.mean(axis=0)) / values.std(axis=0)
+    fifth = {
+        str(n): np.partition(np.linalg.norm(points - points[n], axis=1), 5)[5]
+        for n in range(0, 20_000, 20)
+    }
+    asked = found[found.track_id.isin(fifth)]
+    assert (asked.distance <= asked.track_id.map(fifth) + 1e-9).mean() >= 0.9

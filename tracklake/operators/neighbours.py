@@ -3,23 +3,26 @@
 Points are sorted along several randomly turned Z-order curves, which keep most near points near.
 Each order is cut into blocks of equal size, and a task searches one block exactly. Because blocks
 are cut by rank and not by position, neither a dense region nor a mass of equal vectors makes one
-larger, and the work per point stays constant as the data grows.
+larger, and the work per point and curve stays constant as the data grows. Curves are added until
+another one would hardly find anything better.
 """
 
+import itertools
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.frames import derive
+from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.numbering import number_rows
-from tracklake.operators.ranking import over
-from tracklake.scratch import checkpoint
+from tracklake.operators.ranking import top_per_group
+from tracklake.scratch import Workspace, materialise
 
 BLOCK_SIZE = 1024
-MAX_CURVES = 14
+_CURVES_PER_STEP = 3
 
 
 def _curve_position(vector: str, curve: str) -> Column:
@@ -68,16 +71,44 @@ def _search_blocks(blocks: DataFrame, count: int) -> DataFrame:
     return grouped.applyInPandas(search, "id string, neighbour string, distance double")
 
 
+def search_along_curves(
+    points: DataFrame,
+    search: Callable[[DataFrame], DataFrame],
+    count: int,
+    block_size: int = BLOCK_SIZE,
+    tolerance: float = 0.02,
+) -> DataFrame:
+    """The best ``count`` of all that ``search`` finds for each ``id``, by ``rank``.
+
+    ``search`` gets the points with a ``curve`` and a ``block``, and returns ``id``, ``neighbour``
+    and ``distance`` from within each block. The share of all finds that only one curve made estimates
+    how much of a further curve's finds would be new (Good, 1953). The search ends when that is at
+    most ``tolerance``.
+    """
+    with Workspace(points.sparkSession) as work:
+        points, best = work.store(points), []
+        total = max(points.count(), 1)
+        block = f"floor(place / {total} * {math.ceil(total / block_size)})"
+        for first in itertools.count(1, _CURVES_PER_STEP):
+            curves = f"explode(sequence({first}, {first + _CURVES_PER_STEP - 1}))"
+            copies = derive(points, curve=curves)
+            placed = copies.withColumn("position", _curve_position("vector", "curve"))
+            ordered = number_rows(placed, ["curve"], ["position", "id"], "place")
+            found = derive(search(derive(ordered, block=block)), finds="1L")
+            pooled = summarise(
+                stack([found, *best]),
+                ["id", "neighbour"],
+                distance="min(distance)",
+                finds="sum(finds)",
+            )
+            ranked = top_per_group(pooled, ["id"], ["distance", "neighbour"], count, "rank")
+            best = [work.store(ranked)]
+            # Among a mass of equal points each curve finds others, but none that is better.
+            novel = "coalesce(count_if(finds = 1 AND distance != 0) / sum(finds), 0)"
+            if best[0].selectExpr(novel).first()[0] <= tolerance:
+                return materialise(best[0].select("id", "rank", "neighbour", "distance"))
+
+
 def nearest_neighbours(points: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For ``id``, ``vector`` rows: ``count`` neighbours each, by ``rank``, at true distances."""
-    points = checkpoint(points)
-    total = max(points.count(), 1)
-    blocks = math.ceil(total / block_size)
-    # The more blocks, the likelier a cut separates two neighbours, up to a plateau.
-    curves = min(MAX_CURVES, math.ceil(3 + 0.7 * math.log2(blocks))) if blocks > 1 else 1
-    copies = derive(points, curve=f"explode(sequence(1, {curves}))")
-    placed = copies.withColumn("position", _curve_position("vector", "curve"))
-    ordered = number_rows(placed, ["curve"], ["position", "id"], "place")
-    found = _search_blocks(derive(ordered, block=f"floor(place / {total} * {blocks})"), count)
-    ranked = derive(found, rank=f"dense_rank() {over(['id'], ['distance', 'neighbour'])}")
-    return ranked.where(f"rank <= {count}").select("id", "rank", "neighbour", "distance").distinct()
+    return search_along_curves(points, lambda blocks: _search_blocks(blocks, count), count, block_size)
