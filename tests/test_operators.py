@@ -10,8 +10,7 @@ import pytest
 from pyspark.ml.clustering import KMeans
 
 from tests.support import assert_rows, final_plan, table
-from tracklake.operators import clustering, graphs, overlap, pairs
-from tracklake.operators.communities import communities
+from tracklake.operators import clustering, communities, graphs, overlap, pairs
 from tracklake.operators.edit_distance import near_pairs
 from tracklake.operators.joins import lookup
 from tracklake.operators.neighbours import nearest_neighbours
@@ -71,14 +70,15 @@ def test_tiles_cover_every_pair_of_a_long_list_once(spark, monkeypatch):
     assert Counter(found) == Counter(p for items in lists for p in itertools.combinations(items, 2))
 
 
-@pytest.mark.parametrize("giant_size", [20, 1000])
-def test_best_partners_equal_brute_force(spark, monkeypatch, giant_size):
-    monkeypatch.setattr(overlap, "MIN_GIANT_SIZE", giant_size)
+@pytest.mark.parametrize("max_listed", [1, overlap.MAX_LISTED])
+def test_best_partners_equal_brute_force(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(overlap, "MAX_LISTED", max_listed)
     monkeypatch.setattr(pairs, "TILE", 8)
     draw = random.Random(3)
     members = [f"m{n:03}" for n in range(150)]
     groups = {"everyone": members, "most": members[20:], "alone": ["hermit"]}
     groups |= {f"g{n}": draw.sample(members[:70], draw.randint(2, 25)) for n in range(25)}
+    groups |= {f"large{n}": draw.sample(members, 80) for n in range(4)}
     groups["twin"] = groups["g0"]
     held = defaultdict(set)
     for group, listed in groups.items():
@@ -168,11 +168,40 @@ def test_page_rank_is_within_its_tolerance_of_the_solution(spark):
     assert [row.score for row in ranks] == pytest.approx(solution, rel=1e-3)
 
 
+def communities_of(spark, edges):
+    return dict(communities.communities(table(spark, f"{EDGES}, weight bigint", edges)).collect())
+
+
+def test_a_chain_is_merged_to_the_end_in_few_passes(spark, monkeypatch):
+    moves, seeds, passes = communities._moves, [], []
+    monkeypatch.setattr(communities, "_moves", lambda *args: seeds.append(args[1]) or moves(*args))
+    for length in (200, 3200):
+        edges = [(f"n{n}", f"n{n + 1}", 100 + n) for n in range(length)]
+        labels, volumes = communities_of(spark, edges), Counter()
+        for a, b, weight in edges:
+            volumes.update({labels[a]: weight})
+            volumes.update({labels[b]: weight})
+        total = volumes.total()
+        between = [(labels[a], labels[b], w) for a, b, w in edges if labels[a] != labels[b]]
+        assert all(weight * total <= volumes[a] * volumes[b] for a, b, weight in between)
+        inside = 1 - 2 * sum(weight for *_, weight in between) / total
+        assert inside - sum((volume / total) ** 2 for volume in volumes.values()) > 0.8
+        passes.append(seeds[-1] + 1)
+    assert passes[1] <= 2.5 * passes[0]
+
+
+def test_a_band_is_one_community_whatever_the_rest_of_the_graph_weighs(spark):
+    band = [(*pair, 1) for pair in itertools.combinations("abcdefgh", 2)]
+    for weight in (100, 1_000_000):
+        labels = communities_of(spark, [*band, ("w", "x", weight), ("y", "z", weight)])
+        assert len({labels[member] for member in "abcdefgh"}) == 1
+
+
 def test_communities_find_cliques_that_a_hub_ties_together(spark):
     cliques = [[f"{letter}{n}" for n in range(6)] for letter in "abcde"]
     edges = [(*pair, 3) for clique in cliques for pair in itertools.combinations(clique, 2)]
     edges += [("hub", node, 1) for clique in cliques for node in clique[:2]]
-    labels = dict(communities(table(spark, f"{EDGES}, weight bigint", edges)).collect())
+    labels = communities_of(spark, edges)
     assert [len({labels[node] for node in clique}) for clique in cliques] == [1] * 5
     assert len(set(labels.values())) == 5
 

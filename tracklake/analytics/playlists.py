@@ -1,9 +1,11 @@
 """What playlists say about which tracks belong together."""
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
+from tracklake.operators.neighbours import search_along_curves
 from tracklake.operators.numbering import number_rows
 from tracklake.operators.overlap import best_partners
 from tracklake.operators.ranking import top_per_group
@@ -14,9 +16,8 @@ from tracklake.scratch import checkpoint
 PLAYLIST = ["provider", "request_arg"]
 TRACK = ["provider", "track_id"]
 
-# The size of the item-based model (Deshpande and Karypis, 2004): each track's nearest neighbours.
-# They are found exactly, among all tracks of all playlists.
-MODEL_PARTNERS = 25
+FACTORS = 16
+_MEMBERSHIPS_PER_BLOCK = 1_000_000
 MIN_MEMBERS_TO_HIDE = 5
 
 
@@ -41,26 +42,79 @@ def co_occurrence(members: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def _factors(holdings: DataFrame) -> DataFrame:
+    """The ``features`` of each playlist and track ``id``, by alternating least squares."""
+    blocks = holdings.count() // _MEMBERSHIPS_PER_BLOCK + 1
+    model = ALS(
+        rank=FACTORS,
+        maxIter=10,
+        regParam=2.0,
+        implicitPrefs=True,
+        alpha=10.0,
+        userCol="id",
+        itemCol="neighbour",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=0,
+    ).fit(derive(holdings, rating="1.0"))
+    return derive(stack([model.userFactors, model.itemFactors]), id="bigint(id)")
+
+
+def _affinities(holdings: DataFrame, providers: DataFrame, count: int) -> DataFrame:
+    """For each playlist ``id``, the tracks that it lacks and the model likes best, by ``distance``.
+
+    Playlists have negative ids. They are scored only against tracks that point in a like direction.
+    """
+    product = "aggregate(zip_with(features, other, (x, y) -> x * y), 0D, (sum, term) -> sum + term)"
+    described = derive(_factors(holdings).join(providers, "id"), other="features")
+    points = derive(
+        derive(described, scale=f"coalesce(sqrt(try_divide({FACTORS}, {product})), 0)"),
+        vector="transform(features, x -> round(x * scale, 3))",
+    )
+
+    def search(blocks: DataFrame) -> DataFrame:
+        together = ["curve", "block", "provider"]
+        tracks = blocks.where("id > 0").selectExpr(*together, "id AS neighbour", "features AS other")
+        # Rounded, so that the order of summation cannot decide between equally placed tracks.
+        scored = blocks.where("id < 0").join(tracks, together).selectExpr(
+            "curve", "id", "neighbour", f"-round({product}, 4) AS distance"
+        )
+        lacking = scored.where("distance < 0").join(holdings, ["id", "neighbour"], "left_anti")
+        return top_per_group(lacking, ["curve", "id"], ["distance", "neighbour"], count, "rank")
+
+    return search_along_curves(points.drop("other", "scale"), search, count)
+
+
 def recommend(members: DataFrame, count: int = 10) -> DataFrame:
     """The tracks that would best extend each playlist, numbered by ``pick_rank``.
 
-    Each member votes for its partners by the number of playlists that they share. The provider's
-    most listed tracks break ties and fill up. ``members`` should be stored.
+    An implicit-feedback factor model (Hu, Koren and Volinsky, 2008) learns from every membership, in
+    work proportional to their number. The provider's most listed tracks break ties and fill up.
+    ``members`` should be stored.
     """
-    listings = summarise(members, TRACK, rarity="-count(*)")
-    popular = number_rows(listings, ["provider"], ["rarity", "track_id"], "place", start=1)
-    votes = lookup(members, co_occurrence(members, MODEL_PARTNERS), TRACK, "inner").selectExpr(
-        *PLAYLIST, "other_track_id AS track_id", "shared_playlists AS votes"
-    )
-    tally = summarise(
-        stack([votes, derive(members, own="true"), _fillers(members, popular, count)]),
-        [*PLAYLIST, "track_id"],
-        votes="sum(votes)",
-        own="count(own) > 0",
+    listings = derive(summarise(members, TRACK, rarity="-count(*)"), whole="0")
+    tracks = number_rows(listings, ["whole"], ["provider", "rarity", "track_id"], "neighbour", 1)
+    firsts = summarise(tracks, ["provider"], first="min(neighbour)")
+    popular = checkpoint(
+        lookup(tracks, firsts, ["provider"]).selectExpr(
+            *TRACK, "neighbour", "neighbour - first + 1 AS place"
+        )
     )
-    candidates = lookup(tally.where("NOT own"), popular, TRACK, "inner")
+    named = derive(members.select(PLAYLIST).distinct(), whole="0")
+    lists = derive(number_rows(named, ["whole"], PLAYLIST, "id", 1), id="-id")
+
+    offers = [_fillers(members, popular, count).join(members, [*PLAYLIST, "track_id"], "left_anti")]
+    numbered = lookup(lookup(members, lists, PLAYLIST), popular, TRACK)
+    holdings = checkpoint(numbered.select("id", "neighbour"))
+    liked = derive(holdings, distance="0D")
+    if not holdings.isEmpty():
+        providers = stack([lists, derive(popular, id="neighbour")]).select("id", "provider")
+        liked = _affinities(holdings, providers, count)
+    offers.append(lookup(liked.join(lists, "id"), popular.drop("provider"), ["neighbour"]))
+
+    tally = summarise(stack(offers), [*PLAYLIST, "track_id"], distance="min(distance)")
     picks = top_per_group(
-        candidates, PLAYLIST, ["votes DESC NULLS LAST", "place"], count, "pick_rank"
+        lookup(tally, popular, TRACK), PLAYLIST, ["distance NULLS LAST", "place"], count, "pick_rank"
     )
     return picks.select(*PLAYLIST, "pick_rank", "track_id")
 

@@ -1,89 +1,80 @@
 """Each member's exact best partners by shared groups, without pairing up whole groups.
 
 Partners rank by shared groups, then Jaccard similarity, then id. At equal overlap a higher Jaccard
-just means a partner in fewer groups, which allows four exact shortcuts:
-
-* Members with the same groups are interchangeable, so one stands for the whole class.
-* The few giant groups are never joined on. Each member carries a bit mask of those that it is in.
-* Among partners with the same mask that share just one other group, none can beat the leaders: the
-  first few of them by number of groups and id. The same holds for partners that share only giants.
-* Members that share two or more other groups share one that is the largest of neither (prefix
-  filtering; Chaudhuri, Ganti and Kaushik, 2006). So nobody is paired within their largest.
+just means a partner in fewer groups, which allows exact shortcuts:
+
+* Members with the same groups are interchangeable, so one stands for the whole *class*.
+* Among the classes that have a given set of groups, none is a better partner on account of that set
+  than its *leaders*: the first few by number of groups and id. So a class can look up each subset of
+  its groups instead of meeting everyone in them (after Deng, Tao and Li, "Overlap set similarity
+  joins with theoretical guarantees", 2018).
+
+A class takes that way for its largest groups, for as long as the subsets are fewer than the classes
+that it would meet. Only in its remaining, smaller groups is it paired with the others.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
-from tracklake.operators.pairs import tiled_self_join
+from tracklake.operators.pairs import tiled_join
 from tracklake.operators.ranking import top_per_group
 from tracklake.scratch import checkpoint
 
-# Which groups count as giants affects only the cost. Each one can double the number of masks.
-MIN_GIANT_SIZE = 1000
-MAX_GIANTS = 10
+# Bounds the subsets that one row expands to. It moves work to the pairing and changes no result.
+MAX_LISTED = 16
 
 _BEST_FIRST = ["shared DESC", "partner_degree", "partner"]
-# A stand-in group for all members of giants, which adds nothing to their overlap.
-_ANY_GIANT = "''"
-
-
-def _sized(memberships: DataFrame) -> DataFrame:
-    """Stored memberships with their group's ``size``, and its ``bit`` if it is a giant."""
-    memberships = checkpoint(memberships)
-    sizes = summarise(memberships, ["group"], size="count(*)")
-    largest = sizes.where(f"size >= {MIN_GIANT_SIZE}").orderBy(F.desc("size"), "group")
-    giants = F.lit([row.group for row in largest.take(MAX_GIANTS)]).cast("array<string>")
-    marked = sizes.withColumn("bit", F.nullifzero(F.array_position(giants, F.col("group"))))
-    return checkpoint(lookup(memberships, marked, ["group"], "inner"))
 
 
 def _profiles(memberships: DataFrame) -> DataFrame:
-    """Each member's group count, giants, largest other group, and 128-bit signature of them all."""
+    """Each member's number of groups, and a 128-bit signature of them."""
     return summarise(
         memberships,
         ["member"],
         degree="count(*)",
-        giants="coalesce(bit_or(shiftleft(1, int(bit))), 0)",
-        largest="max(struct(size, group)) FILTER (WHERE bit IS NULL)",
         signature="struct(bit_xor(xxhash64(group)), bit_xor(xxhash64(md5(group))))",
     )
 
 
-def _multiple_overlaps(classes: DataFrame) -> DataFrame:
-    """The exact overlap of all pairs of classes that may share more than one ordinary group."""
-    lesser = classes.where("group != largest.group")
-    meetings = tiled_self_join(lesser, "group", "member", ["degree", "giants", "largest"])
-    pairs = summarise(meetings, ["a", "b"], met="count(*)")
-    # The one shared group not counted yet can only be the smaller of the pair's largest groups.
-    probes = pairs.selectExpr(
-        "a.member AS class",
-        "b.member AS partner",
-        "b.degree AS partner_degree",
-        "met + bit_count(a.giants & b.giants) AS shared",
-        "least(a.largest, b.largest).group AS group",
-        "if(a.largest < b.largest, b.member, a.member) AS member",
-    )
-    belongs = classes.selectExpr("group", "member", "1 AS also")
-    return lookup(probes, belongs, ["group", "member"]).selectExpr(
-        "class", "partner", "partner_degree", "shared + coalesce(also, 0) AS shared"
+def _listings(entries: DataFrame, count: int) -> DataFrame:
+    """Per class, the sorted groups that are ``listed``: those whose subsets it looks up."""
+    sized = lookup(entries, summarise(entries, ["group"], size="count(*)"), ["group"], "inner")
+    largest = top_per_group(sized, ["member"], ["size DESC", "group"], MAX_LISTED, "place")
+    worthwhile = largest.where(f"place = 1 OR shiftleft({count}L, place - 1) <= size")
+    return summarise(worthwhile, ["member", "degree"], listed="sort_array(collect_list(group))")
+
+
+def _leader_overlaps(listings: DataFrame, count: int) -> DataFrame:
+    """For each class, the leaders of each subset of its listed groups, as sharing just that."""
+    subsets = derive(
+        derive(listings, mask="explode(sequence(1, shiftleft(1, size(listed)) - 1))"),
+        subset="filter(listed, (group, place) -> getbit(mask, place) = 1)",
+    ).select("subset", "member", "degree")
+    leaders = top_per_group(subsets, ["subset"], ["degree", "member"], count, "place")
+    offered = leaders.selectExpr("subset", "member AS partner", "degree AS partner_degree")
+    return lookup(subsets, offered, ["subset"], "inner").selectExpr(
+        "member AS class", "partner", "partner_degree", "bigint(size(subset)) AS shared"
     )
 
 
-def _leader_overlaps(classes: DataFrame, count: int) -> DataFrame:
-    """For each class and group of it, the best partners as if they shared only that and giants."""
-    kind = ["group", "giants"]
-    leaders = top_per_group(classes, kind, ["degree", "member"], count, "place").selectExpr(
-        "group", "member AS partner", "degree AS partner_degree", "giants AS partner_giants"
-    )
-    offers = derive(
-        classes.select(kind).distinct().join(leaders, "group"),
-        shared=f"bit_count(giants & partner_giants) + if(group = {_ANY_GIANT}, 0, 1)",
+def _meetings(entries: DataFrame, listings: DataFrame) -> DataFrame:
+    """A row ``a``, ``b`` for each group that two classes share and at least one has not listed."""
+    marked = lookup(entries, listings.drop("degree"), ["member"], "inner")
+    marked = checkpoint(derive(marked, paired="NOT array_contains(listed, group)"))
+    met = tiled_join(marked, "paired", "group", "member", ["degree", "listed", "paired"])
+    ends = met.where("NOT b.paired OR a.member <= b.member").selectExpr(
+        *(f"struct({end}.member, {end}.degree, {end}.listed) AS {end}" for end in "ab")
     )
-    best = top_per_group(offers.where("shared > 0"), kind, _BEST_FIRST, count, "place")
-    return lookup(classes, best, kind, "inner").selectExpr(
-        "member AS class", "partner", "partner_degree", "shared"
+    return ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+
+
+def _paired_overlaps(meetings: DataFrame) -> DataFrame:
+    pairs = summarise(meetings, ["a", "b"], met="count(*)")
+    return pairs.selectExpr(
+        "stack(2, a.member, b.member, b.degree, b.member, a.member, a.degree) "
+        "AS (class, partner, partner_degree)",
+        "met + size(array_intersect(a.listed, b.listed)) AS shared",
     )
 
 
@@ -102,18 +93,18 @@ def _shortlists(overlaps: DataFrame, front: DataFrame, count: int) -> DataFrame:
 def best_partners(memberships: DataFrame, count: int) -> DataFrame:
     """Each ``member``'s best ``partner``s by ``rank``, with ``shared`` groups and ``jaccard``.
 
-    ``memberships`` are distinct rows of ``group`` and ``member``, both non-empty text.
+    ``memberships`` are distinct rows of ``group`` and ``member``, both text.
     """
     # A member may turn up among its own class's partners, so one more is kept until the end.
     spare = count + 1
-    memberships = _sized(memberships)
+    memberships = checkpoint(memberships)
     profiles = checkpoint(_profiles(memberships))
     # A class goes by the name of its first member, and only its front members can be partners.
     front = top_per_group(profiles, ["signature"], ["member"], spare, "place")
-    firsts = front.where("place = 1").select("member", "degree", "giants", "largest")
-    classes = checkpoint(lookup(memberships.where("bit IS NULL"), firsts, ["member"], "inner"))
-    in_giants = derive(firsts.where("giants != 0"), group=_ANY_GIANT)
-    overlaps = [_multiple_overlaps(classes), _leader_overlaps(stack([classes, in_giants]), spare)]
+    firsts = front.where("place = 1").select("member", "degree")
+    entries = checkpoint(lookup(memberships, firsts, ["member"], "inner"))
+    listings = checkpoint(_listings(entries, spare))
+    overlaps = [_paired_overlaps(_meetings(entries, listings)), _leader_overlaps(listings, spare)]
 
     signatures = profiles.selectExpr("member AS class", "signature")
     shortlists = _shortlists(stack(overlaps), front, spare).join(signatures, "class")

@@ -15,21 +15,31 @@ def spread_tiles(tiles: DataFrame, *key: str) -> DataFrame:
     return tiles.repartition(2 * tiles.sparkSession.sparkContext.defaultParallelism, *key)
 
 
-def tiled_self_join(rows: DataFrame, group: str, member: str, carry: Sequence[str]) -> DataFrame:
-    """The ordered pairs of rows that share a ``group``, as the structs ``a`` and ``b``.
+def tiled_join(
+    rows: DataFrame, chosen: str, group: str, member: str, carry: Sequence[str]
+) -> DataFrame:
+    """Each row that meets the condition ``chosen`` with each row of its ``group``, as ``a`` and ``b``.
 
-    A group is hashed into blocks of about :data:`TILE` members, and each two blocks meet under a
-    join key of their own. ``rows`` are read several times, so they should be stored.
+    Both sides of a group are hashed into blocks of about :data:`TILE` members, and each two blocks
+    meet under a join key of their own. ``rows`` are read several times, so they should be stored.
     """
-    sizes = summarise(rows, [group], _blocks=f"ceil(count(*) / {TILE})")
-    blocked = lookup(rows, sizes, [group], "inner").selectExpr(
+    sizes = summarise(
+        rows, [group], _left=f"ceil(count_if({chosen}) / {TILE})", _right=f"ceil(count(*) / {TILE})"
+    )
+    sized = lookup(rows, sizes.where("_left > 0"), [group], "inner")
+    packed = f"struct({', '.join([member, *carry])})"
+    left = sized.where(chosen).selectExpr(
+        group,
+        f"pmod(xxhash64({member}), _left) AS _i",
+        "explode(sequence(0, _right - 1)) AS _j",
+        f"{packed} AS a",
+    )
+    right = sized.selectExpr(
         group,
-        f"struct({', '.join([member, *carry])}) AS _row",
-        f"pmod(xxhash64({member}), _blocks) AS _own",
-        "explode(sequence(0, _blocks - 1)) AS _other",
+        "explode(sequence(0, _left - 1)) AS _i",
+        f"pmod(xxhash64({member}), _right) AS _j",
+        f"{packed} AS b",
     )
-    left = blocked.selectExpr(group, "_own AS _i", "_other AS _j", "_row AS a")
-    right = blocked.selectExpr(group, "_other AS _i", "_own AS _j", "_row AS b")
     tile = [group, "_i", "_j"]
     # Size estimates ignore the explosion above, so the planner must not choose to broadcast.
     joined = spread_tiles(left, *tile).join(spread_tiles(right, *tile).hint("merge"), tile)
