@@ -2,8 +2,8 @@
 
 Cut a text in three: two edits leave one part intact, and it lies at one of a few known places in
 the other text (Li, Deng, Wang and Feng, "Pass-Join", 2011). So texts are bucketed by such parts and
-compared only within a bucket. A crowded bucket, such as that of a common word, is split again in
-the same way on what remains of its texts, until it is small.
+compared only within a bucket. A crowded bucket, such as that of a common word, loses what all its
+texts start or end with, and is split again in the same way on what remains, until it is small.
 
 An entry is one text in one bucket. ``rest`` is what remains of the text, and ``width`` the length
 of the remainders that it is looking for. An ``anchor`` was cut at its own thirds throughout.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
-from tracklake.scratch import checkpoint, materialise
+from tracklake.scratch import Workspace, checkpoint, materialise
 
 MAX_EDITS = 2
 MAX_ANCHORS = 32
@@ -44,6 +44,37 @@ def _split(entries: DataFrame) -> DataFrame:
     )
 
 
+def _crowded(anchors: DataFrame, max_anchors: int) -> DataFrame:
+    """The buckets to split again, with the length of the ``head`` and ``tail`` that their anchors share."""
+
+    def shared_start(text: str) -> str:
+        same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (x, y) -> x = y)"
+        return f"int(greatest(array_position({same}, false) - 1, 0))"
+
+    # Remainders under three long cannot be cut again, but then all the anchors are true pairs.
+    sizes = summarise(anchors.where("width >= 3"), ["bucket"], anchors="count(*)")
+    shared = summarise(
+        lookup(anchors, sizes.where(f"anchors > {max_anchors}"), ["bucket"], "left_semi"),
+        ["bucket"],
+        spare="min(width) - 3",
+        head=shared_start("rest"),
+        tail=shared_start("reverse(rest)"),
+    )
+    return derive(shared, head="least(head, spare)").selectExpr(
+        "bucket", "head", "least(tail, spare - head) AS tail"
+    )
+
+
+def _stripped(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The entries of crowded buckets without those lengths, which brings no two texts further apart."""
+    cut = derive(
+        lookup(entries, crowded, ["bucket"], "inner"),
+        rest="substring(rest, head + 1, length(rest) - head - tail)",
+        width="width - head - tail",
+    )
+    return summarise(cut, ["text", "bucket", "rest", "width"], anchor="bool_or(anchor)")
+
+
 def near_pairs(texts: DataFrame, max_anchors: int = MAX_ANCHORS) -> DataFrame:
     """The pairs ``a < b`` with their number of ``edits``.
 
@@ -55,24 +86,23 @@ def near_pairs(texts: DataFrame, max_anchors: int = MAX_ANCHORS) -> DataFrame:
         rest="text",
         anchor="width = length(text)",
     ).where("width >= 3")
-    candidates = []
-    while True:
-        entries = checkpoint(_split(entries))
-        anchors = entries.where("anchor")
-        # Remainders under three long cannot be cut again, but then all the anchors are true pairs.
-        sizes = summarise(anchors.where("width >= 3"), ["bucket"], anchors="count(*)")
-        crowded = materialise(sizes.where(f"anchors > {max_anchors}").select("bucket"))
-        settled = lookup(anchors, crowded, ["bucket"], "left_anti")
-        others = settled.selectExpr("bucket", "text AS other").hint("merge")
-        candidates.append(lookup(entries, others, ["bucket"], "inner"))
-        if crowded.isEmpty():
-            break
-        entries = lookup(entries, crowded, ["bucket"], "left_semi").distinct()
-    # Two anchors meet twice, once in each role.
-    different = stack(candidates).where("text < other OR (text > other AND NOT anchor)")
-    compared = different.selectExpr(
-        "least(text, other) AS a",
-        "greatest(text, other) AS b",
-        f"levenshtein(text, other, {MAX_EDITS}) AS edits",
-    )
-    return compared.where("edits > 0").distinct()
+    with Workspace(texts.sparkSession) as work:
+        candidates = []
+        while True:
+            entries = checkpoint(_split(entries))
+            anchors = entries.where("anchor")
+            crowded = work.store(_crowded(anchors, max_anchors))
+            settled = lookup(anchors, crowded, ["bucket"], "left_anti")
+            others = settled.selectExpr("bucket", "text AS other").hint("merge")
+            candidates.append(lookup(entries, others, ["bucket"], "inner"))
+            if crowded.isEmpty():
+                break
+            entries = _stripped(entries, crowded)
+        # Two anchors meet twice, once in each role.
+        different = stack(candidates).where("text < other OR (text > other AND NOT anchor)")
+        compared = different.selectExpr(
+            "least(text, other) AS a",
+            "greatest(text, other) AS b",
+            f"levenshtein(text, other, {MAX_EDITS}) AS edits",
+        )
+        return materialise(compared.where("edits > 0").distinct())
