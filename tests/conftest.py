@@ -3,6 +3,7 @@ import uuid
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tracklake.plans.warehouse import Layers, Warehouse
 from tracklake.session import build_session
@@ -62,3 +63,23 @@ def cluster_like(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     session.conf.set("spark.sql.shuffle.partitions", "64")
     return session
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plan of every frame that is written or checkpointed during the test."""
+    plans = []
+
+    def record(kind, method, frame_of):
+        original = getattr(kind, method)
+
+        def recording(self, *args, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(kind, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    for method in ("parquet", "save", "saveAsTable"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return plans

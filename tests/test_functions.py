@@ -13,6 +13,7 @@ from tracklake.providers.lastfm import count_or_zero
 
 
 def evaluate(spark, expression, kind, inputs):
+    json_values.accept_repeated_keys(spark)
     rows = table(spark, f"n int, x {kind}", enumerate(inputs)).selectExpr("n", expression)
     return [value for _, value in sorted(rows.collect(), key=lambda row: row.n)]
 

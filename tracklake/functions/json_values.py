@@ -1,6 +1,6 @@
 """Reading typed values out of untrusted JSON.
 
-Every function takes and returns Spark SQL text. The ``as_*`` readers take a VARIANT and give null
+The functions take and return Spark SQL text. The ``as_*`` readers take a VARIANT and give null
 for anything they cannot read, so bad data never fails a job:
 
 * text comes from strings, unchanged, and from integers, as digits;
@@ -11,15 +11,25 @@ for anything they cannot read, so bad data never fails a job:
 An absent key is SQL null and a JSON null is a VARIANT null, so the two can be told apart.
 """
 
+import secrets
 from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.sql import SparkSession
+
 OBJECT = "map<string, variant>"
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'fault')"
 )
-_IS_WHOLE = "_json.fault IS NULL AND size(_json.pair) = 2 AND cast(_json.pair[1] AS string) IS NULL"
+# A key that no input can know.
+_SEAL = f"k{secrets.token_hex(8)}"
+_VALUES = f"_json.{_SEAL}['text']"
+_VALUE = f"get({_VALUES}, 0)"
+_IS_WHOLE = (
+    f"_json.fault IS NULL AND map_keys(_json.{_SEAL}) = array('text', '{_SEAL}') "
+    f"AND size({_VALUES}) = 1"
+)
 _INTEGER = r"r'^-?\d+\z'"
 _NUMBER = r"r'^-?\d+(\.\d+)?([eE][-+]?\d+)?\z'"
 _DATE = r"r'^(?!0000)\d{4}-\d\d-\d\d\z'"
@@ -30,25 +40,34 @@ _LOOKS_LIKE_JSON = r"""r'\|(?:[\[{]|(?:true|false|"-?Infinity"|-?\d++[.eE][-+.eE
 _TEXT_TYPES = ", ".join(["'STRING'", "'BIGINT'", *(f"'DECIMAL({n},0)'" for n in range(19, 39))])
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read an object that repeats a key, which is valid JSON, by its last value.
+
+    Spark offers this only as a setting, so whatever parses VARIANTs calls this first.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _bind(value: str, name: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _parse_pair(text: str, schema: str) -> str:
-    """Parse ``text`` as the first of a ``pair``, beside a ``fault`` column.
+def _parse_sealed(text: str, schema: str) -> str:
+    """Parse ``text`` inside a wrapper that opens and closes with a secret key, beside a ``fault``.
 
-    Spark's parser ignores whatever follows the first value and salvages parts of broken input.
-    The pair exposes the former, and the fault column the latter.
+    Spark's parser ignores whatever follows the first value and salvages parts of broken input. A
+    wrapper that does not come back intact exposes the former, and the fault column the latter.
     """
-    wrapped = f"""concat('{{"pair":[', {text}, ',null]}}')"""
-    return f"from_json({wrapped}, 'pair array<{schema}>, fault string', {_STRICT_JSON})"
+    wrapped = f"""concat('{{"{_SEAL}":{{"text":[', {text}, '],"{_SEAL}":null}}}}')"""
+    declared = f"{_SEAL} map<string, array<{schema}>>, fault string"
+    return f"from_json({wrapped}, '{declared}', {_STRICT_JSON})"
 
 
 def parse(text: str, schema: str) -> str:
     """``text`` as a ``schema`` value; null unless it is just one valid JSON value of that shape."""
-    value = f"CASE WHEN {_IS_WHOLE} THEN _json.pair[0] END"
-    return _bind(_parse_pair(text, schema), "_json", value)
+    value = f"CASE WHEN {_IS_WHOLE} THEN {_VALUE} END"
+    return _bind(_parse_sealed(text, schema), "_json", value)
 
 
 def parse_keys(text: str, keys: Iterable[str]) -> str:
@@ -125,11 +144,11 @@ READERS: dict[str, Callable[[str], str]] = {
 def _parse_typed(text: str, fields: Mapping[str, str]) -> str:
     """Spark's typed parse of a record. It is too lenient with dates, so they are left as text."""
     declared = (f"`{name}`: {kind.replace('date', 'string')}" for name, kind in fields.items())
-    return _parse_pair(text, f"struct<{', '.join(declared)}>")
+    return _parse_sealed(text, f"struct<{', '.join(declared)}>")
 
 
 def _typed(name: str) -> str:
-    return f"get(_json.pair, 0).`{name}`"
+    return f"{_VALUE}.`{name}`"
 
 
 def _is_clean(fields: Mapping[str, str]) -> str:

@@ -27,6 +27,7 @@ def _reading_steps(entity: Entity, fields: Sequence[str]) -> list[list[str]]:
 
 def read_records(raw: DataFrame, entity: Entity, fields: Sequence[str] = ()) -> DataFrame:
     """Raw rows with the given fields of their record, by default all, as typed columns."""
+    json_values.accept_repeated_keys(raw.sparkSession)
     for step in _reading_steps(entity, fields or list(entity.fields)):
         raw = raw.selectExpr(*step)
     return raw

@@ -72,6 +72,7 @@ SPOTIFY_PLAYLIST = Endpoint(
 )
 SPOTIFY_ARTISTS = Endpoint("spotify", "artists_batch", "$.artists")
 SPOTIFY_FEATURES = Endpoint("spotify", "audio_features", "$.audio_features")
+SPOTIFY_RELEASES = Endpoint("spotify", "new_releases", "$.albums.items")
 
 ENDPOINTS = (
     LASTFM_CHART,
@@ -91,7 +92,7 @@ ENDPOINTS = (
     SPOTIFY_PLAYLIST,
     SPOTIFY_ARTISTS,
     SPOTIFY_FEATURES,
-    Endpoint("spotify", "new_releases", "$.albums.items"),
+    SPOTIFY_RELEASES,
     Endpoint("spotify", "artist", "$", single=True),
 )
 

@@ -4,16 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tracklake.functions.json_values import as_text, at
+from tracklake.functions.json_values import as_text, at, once
 from tracklake.operators.frames import derive, summarise
 from tracklake.operators.joins import lookup
 from tracklake.operators.numbering import number_rows
 from tracklake.operators.ranking import first_per_key, over, top_per_group
 from tracklake.providers.endpoints import PAGED, TRACK_FEEDS, Endpoint, by_endpoint
 from tracklake.providers.responses import (
-    ATTEMPT_KEY,
     ORIGIN,
-    PAGE_KEY,
     entries,
     explode_items,
     final_attempts,
@@ -22,6 +20,7 @@ from tracklake.providers.responses import (
     items,
     with_outcome,
 )
+from tracklake.scratch import materialise
 
 REQUEST_KEY = (*ORIGIN, "request_id")
 
@@ -31,7 +30,25 @@ def _stop_rule(endpoint: Endpoint) -> str:
     return f"coalesce({next_link}, '') = '' OR {endpoint.paging.stops_when}"
 
 
-def _request_ends(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+def _parsed_pages(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """The final attempt of every page, parsed once and stored with what its stop rules need."""
+    paged = [endpoint for endpoint in endpoints if endpoint.paging]
+    parsed = with_outcome(final_attempts(responses, endpoints))
+    listed = parsed.selectExpr("*", once(entries(endpoints), "entries"))
+    pages = derive(listed, entry_count="array_size(entries)").selectExpr(
+        *REQUEST_KEY,
+        "page",
+        "request_arg",
+        "feed_rank",
+        "entries",
+        "coalesce(entry_count, 0) AS entry_count",
+        "outcome != 'usable' AS failed",
+        f"{by_endpoint(paged, _stop_rule, 'false')} AS stops",
+    )
+    return materialise(pages)
+
+
+def _request_ends(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     """Each request's ``last_page``, null if nothing stops it, and whether it ``failed`` there.
 
     Where entries are cut to a maximum, ``room`` is how many of that page's still fit.
@@ -39,26 +56,14 @@ def _request_ends(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
     A page matters only if it stops the request or brings it nearer to its maximum of entries, so
     the end lies within that many such pages. This bounds the running sum for any request.
     """
-    paged = [endpoint for endpoint in endpoints if endpoint.paging]
-    capped = [endpoint for endpoint in paged if endpoint.paging.max_entries]
+    capped = [endpoint for endpoint in endpoints if endpoint.paging and endpoint.paging.max_entries]
     cut = [endpoint for endpoint in capped if endpoint.paging.cut_to_max]
 
     def maximum(endpoint: Endpoint) -> int:
         return endpoint.paging.max_entries
 
-    def page_facts(attempts: DataFrame) -> DataFrame:
-        entry_count = f"array_size({entries(paged)})" if paged else "0"
-        return derive(with_outcome(attempts), entry_count=entry_count).selectExpr(
-            *ATTEMPT_KEY,
-            *ORIGIN,
-            "coalesce(entry_count, 0) AS entry_count",
-            "outcome != 'usable' AS failed",
-            f"{by_endpoint(paged, _stop_rule, 'false')} AS stops",
-            f"{by_endpoint(capped, maximum, 'cast(NULL AS int)')} AS max_entries",
-        )
-
     facts = derive(
-        final_attempts(responses, endpoints, page_facts),
+        derive(pages, max_entries=by_endpoint(capped, maximum, "cast(NULL AS int)")),
         matters="(failed OR stops OR (max_entries IS NOT NULL AND entry_count > 0)) IS TRUE",
     )
     horizon = max(map(maximum, capped), default=1)
@@ -75,21 +80,15 @@ def _request_ends(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
 
 
 def _pages_read(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """The parsed pages of each request up to the one that stops it.
-
-    The pages are chosen by their keys alone. That way the bodies are shuffled only once, by page,
-    and even the longest request is spread over many tasks.
-    """
-    pages = final_attempts(responses, endpoints)
-    ends = _request_ends(responses, endpoints)
-    ended = lookup(pages.select(*REQUEST_KEY, "page"), ends, REQUEST_KEY, "inner")
-    chosen = ended.where("last_page IS NULL OR page <= last_page").drop(*ORIGIN)
-    return with_outcome(pages.join(chosen, list(PAGE_KEY)))
+    """The pages of each request up to the one that stops it. A long request is split over tasks."""
+    pages = _parsed_pages(responses, endpoints)
+    ended = lookup(pages.drop("failed"), _request_ends(pages, endpoints), REQUEST_KEY, "inner")
+    return ended.where("last_page IS NULL OR page <= last_page")
 
 
 def _kept_items(endpoints: Sequence[Endpoint]) -> str:
     fits = "(_entry, _index) -> room IS NULL OR page < last_page OR _index < room"
-    return items(endpoints, f"filter({entries(endpoints)}, {fits})")
+    return items(endpoints, f"filter(entries, {fits})")
 
 
 def feed_items(responses: DataFrame, endpoints: Sequence[Endpoint] = TRACK_FEEDS) -> DataFrame:

@@ -88,6 +88,7 @@ def _non_empty(placed_items: str) -> str:
 
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Add the parsed body, ``document``, and the attempt's ``outcome``."""
+    json_values.accept_repeated_keys(responses.sparkSession)
     parsed = responses.selectExpr("*", once(json_values.parse("body", "variant"), "document"))
     return derive(parsed, outcome=_OUTCOME)
 

@@ -101,6 +101,7 @@ def _faults(rows: DataFrame, entity: Entity) -> DataFrame:
         names = ", ".join(f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
         return f"concat_ws(',', {names})"
 
+    json_values.accept_repeated_keys(rows.sparkSession)
     fields = {name: entity.fields[name] for name in (*entity.required, *checked)}
     doubtful = rows.where(f"NOT {json_values.is_flawless('raw_data', fields, entity.required)}")
     record = json_values.parse_keys("raw_data", fields)
@@ -145,8 +146,11 @@ def duplicate_keys(raw: RawTables) -> DataFrame:
 
 def schema_drift(raw: RawTables) -> DataFrame:
     """The keys and JSON types that each source's records really have, and over which days."""
-    record = json_values.once(json_values.parse("raw_data", json_values.OBJECT), "record")
-    parsed = _tagged(raw, lambda rows, _: rows.selectExpr("run_date", record))
+    # By way of a VARIANT, which unlike a parsed map holds a repeated key only once.
+    record = json_values.as_object(json_values.parse("raw_data", "variant"))
+    texts = _tagged(raw, lambda rows, _: rows)
+    json_values.accept_repeated_keys(texts.sparkSession)
+    parsed = texts.selectExpr("entity", "run_date", json_values.once(record, "record"))
     sourced = derive(parsed, source=json_values.as_text("record['source']"))
     keys = sourced.selectExpr(
         "entity", "source", "run_date", "explode(record) AS (key_name, value)"

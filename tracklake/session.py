@@ -22,8 +22,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark removes a checkpoint that it wrote once no frame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A flow generates several hundred classes; the default of 100 has them compiled repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.

@@ -46,6 +46,7 @@ def read_folder(spark: SparkSession, root: str, day: date | None = None) -> Data
 
 def with_record_counts(files: DataFrame) -> DataFrame:
     """The files of known entities with their number of ``records``, which is null if no array."""
+    json_values.accept_repeated_keys(files.sparkSession)
     known = files.where(F.col("entity").isin(_ENTITY_NAMES))
     return derive(known, records=f"array_size({ELEMENTS})")
 
@@ -80,6 +81,7 @@ def audit(inspected: DataFrame) -> DataFrame:
 
 def elements(files: DataFrame) -> DataFrame:
     """One row per array element, with its ``position`` in the file and its JSON as ``raw_data``."""
+    json_values.accept_repeated_keys(files.sparkSession)
     exploded = files.selectExpr(
         "* EXCEPT (content)", f"posexplode({ELEMENTS}) AS (position, element)"
     )
