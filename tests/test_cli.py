@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import assert_rows, lastfm_day, responses
+from tests.support import artist, assert_rows, lastfm_day, raw_row, raw_table, responses
 from tracklake.cli import Exit, main
 
 
@@ -38,6 +38,24 @@ def test_from_responses_to_sql_step_by_step(spark, tmp_path, layers):
     assert main(["sql", statement, *target, "--out", f"{tmp_path}/out"]) == Exit.OK
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("a", 41.0), ("b", 41.0)])
 
+    assert main(["build-albums", *target, *data]) == Exit.OK
+    assert main(["archive", "0", *target]) == Exit.OK
+    assert main(["document", *target]) == Exit.OK
+    for day, names in [("2024-05-31", []), ("2024-06-09", [("Echo",)])]:
+        out = f"{tmp_path}/{day}"
+        assert main(["artists", day, *target, "--artist", " ECHO", "--out", out]) == Exit.OK
+        assert_rows(spark.read.parquet(out).select("artist_name"), names)
+
+
+def test_a_query_takes_the_parameters_that_it_has(spark, tmp_path):
+    rows = [raw_row(artist(name, followers=day), day) for name in ("Nova", "Echo") for day in (1, 5)]
+    raw_table(spark, rows).write.parquet(f"{tmp_path}/raw_artists.parquet")
+    options = ["--data", str(tmp_path), "--day", "2024-06-07", "--artist", "nova"]
+    assert main(["query", "artist_as_of", *options, "--out", f"{tmp_path}/out"]) == Exit.OK
+    found = spark.read.parquet(f"{tmp_path}/out").select("artist_name", "follower_count")
+    assert_rows(found, [("Nova", 5)])
+    assert main(["query", "stg_artists", *options]) == Exit.BAD_USAGE
+
 
 def test_a_stream_command_takes_new_files_and_exports_its_table(spark, tmp_path):
     command = ["stream", "responses", "--data", str(tmp_path), "--warehouse", f"{tmp_path}/store"]

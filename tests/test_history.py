@@ -24,7 +24,12 @@ from tracklake.models import dimension, fact
 from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS
 from tracklake.operators.upsert import label_changes
 from tracklake.operators.versions import build_versions, first_change, merge_versions
-from tracklake.plans.incremental import IncrementalFact, merge_artists, merge_deliveries
+from tracklake.plans.incremental import (
+    IncrementalFact,
+    dimension_table,
+    merge_artists,
+    merge_deliveries,
+)
 from tracklake.queries import history
 from tracklake.queries.expected import expected_sql
 from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS
@@ -66,8 +71,10 @@ def test_merging_follows_the_rules_for_every_short_sequence_of_snapshots(spark,
             for day in map(june, (1, 2, 3)):
                 part = snapshot.where(snapshot.valid_from == day)
                 since = first_change(stored, part, "id", "content")
-                days = (day, day) if bounds == "the day alone" else (since,)
-                stored = checkpoint(merge_versions(stored, part, "id", "content", *days))
+                days = (day, day) if bounds == "the day alone" else (since, june(30))
+                matters = stored.valid_to.isNull() | stored.valid_to.between(*days)
+                merged = merge_versions(stored.where(matters), part, "id", "content")
+                stored = checkpoint(stored.where(~matters).unionByName(merged).coalesce(4))
         else:
             stored = checkpoint(merge_versions(stored, snapshot, "id", "content"))
         for key, day, content in incoming:
@@ -111,7 +118,7 @@ def test_changes_name_the_fields_that_differ(spark):
 
 
 def test_the_stored_dimension_gains_columns_and_loses_none(spark, tmp_path):
-    stored = SnapshotTable(spark, str(tmp_path))
+    stored = dimension_table(spark, str(tmp_path))
     merge_artists(stored, snapshot_of(spark, 1, artist("Nova", followers=1)).drop("image_url"))
     later = snapshot_of(spark, 2, artist("Nova", followers=2, image_url="new")).drop("source")
     assert_rows(
@@ -120,6 +127,24 @@ def test_the_stored_dimension_gains_columns_and_loses_none(spark, tmp_path):
     )
 
 
+def test_a_merge_leaves_settled_versions_in_their_files_until_one_is_reopened(spark, tmp_path):
+    def merge(day, followers):
+        merged = merge_artists(stored, snapshot_of(spark, day, artist("Nova", followers=followers)))
+        return merged.select("follower_count", "valid_to")
+
+    def first_files():
+        return stored.read(lambda ended: ended == june(2)).inputFiles()
+
+    stored = dimension_table(spark, str(tmp_path))
+    merge(1, 10)
+    merge(2, 20)
+    settled = first_files()
+    assert_rows(merge(3, 30), [(10, june(2)), (20, june(3)), (30, None)])
+    assert_rows(merge(3, 20), [(10, june(2)), (20, None)])
+    assert first_files() == settled != []
+    assert_rows(merge(2, 10), [(10, None)])
+
+
 def test_deliveries_are_merged_in_landing_order_and_only_once(spark, tmp_path):
     def nova(*followers):
         return [artist("Nova", followers=count) for count in followers]
@@ -131,7 +156,7 @@ def test_deliveries_are_merged_in_landing_order_and_only_once(spark, tmp_path):
         *delivery(4, 2, at(6), artists=nova(10)),
         *delivery(7, 1, at(7), artists=nova(70), tracks=...),
     ]
-    stored = SnapshotTable(spark, str(tmp_path))
+    stored = dimension_table(spark, str(tmp_path))
     columns = ["follower_count", "valid_from", "valid_to"]
     merge_deliveries(stored, landing_files(spark, rows[:9]))
     assert_rows(stored.read().select(columns), [(10, june(1), june(4)), (40, june(4), None)])

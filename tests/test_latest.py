@@ -79,3 +79,11 @@ def test_a_changed_model_is_rebuilt(spark, raw, stored, tmp_path):
     stored.follow(load(raw, 1, "a"))
     widened = LatestRecords(SnapshotTable(spark, str(tmp_path / "staged")), STG_TRACKS)
     assert widened.follow(raw).columns == list(STG_TRACKS.columns)
+
+
+def test_a_day_that_another_job_rewrites_is_noticed_every_time(spark, raw, stored, tmp_path):
+    stored.follow(load(load(raw, 1, "a"), 2, "b"))
+    for edition in range(3, 9):
+        rows = raw_table(spark, [raw_row(track("b", popularity=edition), 2)]).drop("run_date")
+        rows.write.parquet(f"{tmp_path}/raw/tracks/run_date={june(2)}", mode="overwrite")
+        assert plays(stored.follow(raw)) == {"a": 1, "b": edition}

@@ -4,7 +4,8 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from tracklake.scratch import materialise, shared_folder
+from tracklake.scratch import Workspace, materialise, shared_folder
+from tracklake.sources import folders
 
 
 def session(master, setting=None):
@@ -29,3 +30,12 @@ def test_a_cluster_without_the_setting_is_refused():
 def test_a_materialised_frame_reads_from_the_shared_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with pytest.raises(OSError, match="lost"), Workspace(spark) as work:
+        inside = work.store(spark.range(3))
+        outside = materialise(inside)
+        raise OSError("lost")
+    assert not any(folders.is_file(spark, file) for file in inside.inputFiles())
+    assert outside.count() == 3

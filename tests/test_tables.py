@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from tests.support import assert_rows, table
+from tests.support import assert_rows, june, table
 from tracklake.operators.frames import summarise
 from tracklake.sources import folders
-from tracklake.sources.tables import KeyedTable, SnapshotTable
+from tracklake.sources.tables import DatedTable, KeyedTable, SnapshotTable
 
 SCHEMA = "id int, score int"
 
@@ -79,3 +79,20 @@ def test_old_changes_do_not_return_when_their_folder_is_used_again(spark, base):
     for _ in range(base.copies):
         stored.replace(table(spark, SCHEMA, [(1, 3)]))
     assert_rows(stored.read(), [(1, 3)])
+
+
+def test_a_dated_table_replaces_just_the_chosen_days_in_one_step(spark, tmp_path):
+    def rows(contents):
+        return table(spark, "day date, edition int", contents.items())
+
+    stored, wanted = DatedTable(spark, str(tmp_path / "a table"), "day", copies=2), {}
+    days, draw = [None, june(1), june(2), june(3)], random.Random(2)
+    for edition in range(8):
+        chosen = draw.sample(days, 3)
+        change = dict.fromkeys(chosen[: edition % 4], edition)
+        stored.replace(rows(change), only=chosen.__contains__)
+        wanted = {day: old for day, old in wanted.items() if day not in chosen} | change
+        assert_rows(stored.read(), wanted.items())
+    with pytest.raises(Exception, match="lost"):
+        stored.replace(rows(wanted).where("raise_error('lost') IS NULL"))
+    assert_rows(stored.read(), wanted.items())

@@ -1,5 +1,7 @@
 """Building the layers, and the flows that run from responses to tested marts."""
 
+import re
+
 import pytest
 
 from tests.support import (
@@ -16,6 +18,7 @@ from tests.support import (
 from tracklake.models import mart
 from tracklake.models.staging import STG_TRACKS
 from tracklake.plans import refresh
+from tracklake.plans.dictionary import data_dictionary
 from tracklake.plans.warehouse import DIMENSION, FACT, MART, Warehouse
 from tracklake.queries import flows
 from tracklake.queries.expected import expected_sql
@@ -45,7 +48,10 @@ def test_views_follow_loads_and_builds_merge_into_the_dimension(spark, warehouse
     tracks = spark.table(f"{layers.marts}.{FACT}").select("track_id", "follower_count")
     assert_rows(tracks, [("t1", 20), ("t2", 20)])
     warehouse.build_marts()
-    assert_rows(spark.table(f"{layers.marts}.{DIMENSION}"), merged)
+    # The catalog lists the partition column last.
+    listed = spark.table(f"{layers.marts}.{DIMENSION}")
+    assert sorted(listed.columns) == sorted(merged[0].asDict())
+    assert_rows(listed.select(*merged[0].asDict()), merged)
 
 
 def test_another_warehouse_cannot_take_over_the_layer_names(spark, warehouse, layers):
@@ -93,6 +99,46 @@ def test_a_backfill_of_an_earlier_day_repairs_the_history(spark, warehouse):
     assert_rows(warehouse.table(FACT).read().select("run_date", "follower_count"), [(june(3), 3)])
 
 
+def nova_on(spark, *days):
+    records = {
+        TRACKS: [(track(f"t{day}", primary_artist_name="Nova", album_id="lp"), day) for day in days],
+        ARTISTS: [(artist("Nova", followers=day), day) for day in days],
+    }
+    return {e: raw_table(spark, [raw_row(*row) for row in records.get(e, [])]) for e in ENTITIES}
+
+
+def test_adding_a_day_twice_equals_adding_it_once_and_the_mart_reads_only_that_day(
+    spark, warehouse, stored_plans
+):
+    warehouse.raw.restore(nova_on(spark, 1))
+    warehouse.build_marts()
+    for _ in range(2):
+        refresh.add_day(warehouse, nova_on(spark, 1, 2, 3), june(2))
+        versions = spark.table(warehouse.qualify(DIMENSION)).select("follower_count", "valid_to")
+        assert_rows(versions, [(1, june(2)), (2, None)])
+        tracks = spark.table(warehouse.qualify(FACT)).select("run_date", "follower_count")
+        assert_rows(tracks, [(june(1), 2), (june(2), 2)])
+    assert re.search(r"PartitionFilters: \[[^\]]*run_date#\d+ = ", stored_plans[-1])
+
+
+def test_descriptions_are_published_can_be_extended_and_outlast_builds(spark, warehouse, layers):
+    warehouse.raw.restore(nova_on(spark, 1))
+    warehouse.build_marts()
+    warehouse.document({"stg_tracks": "Ours.", "*.run_date": "The load's day."})
+    spark.sql(f"DROP DATABASE {layers.marts} CASCADE")
+    warehouse = Warehouse(spark, warehouse.root, layers)
+    refresh.add_day(warehouse, nova_on(spark, 2), june(2))
+
+    entries = {(row.model, row.column_name): row for row in data_dictionary(warehouse).collect()}
+    assert len(entries) == 3 * 4 + 19 + 11 + 21 + 14 + 40 + 14
+    assert all(row.model_description and row.column_description for row in entries.values())
+    assert entries["stg_tracks", "track_id"][4:9] == ("raw_tracks", "not_null,unique", 2, 0, "Ours.")
+    assert entries[FACT, "energy"][4:8] == ("dim_artists,stg_audio_features,stg_tracks", "", 2, 2)
+    for model in ("raw_artists", "stg_artists", FACT):
+        assert entries[model, "run_date"].column_description == "The load's day."
+    assert {"maximum", "sum"} <= set(entries[MART, "total_plays"].column_description.split())
+
+
 def after_loading(duck, condition):
     """The sample tables after loading the extracted days and sources that meet the condition."""
     days = f"SELECT run_date FROM ({expected_sql('provider_extract')}) WHERE landed AND {condition}"

@@ -11,7 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklake.models import dimension
 from tracklake.plans import archive, load, refresh
+from tracklake.plans.dictionary import data_dictionary
 from tracklake.plans.extract import Extraction, between, extract_to_folder
 from tracklake.plans.warehouse import DIMENSION, Layers, Warehouse
 from tracklake.providers import health
@@ -57,20 +59,26 @@ _OPTIONS = {
     "--warehouse": {"required": True, "metavar": "DIR", "help": "the warehouse's root folder"},
     "--layers": {"nargs": 3, "default": (), "metavar": ("RAW", "STAGING", "MARTS")},
     "--folder": {"required": True, "metavar": "DIR", "help": "a folder of dated JSON"},
-    "--provider": {"type": _provider, "default": DEFAULT_PROVIDER},
+    "--provider": {"type": _provider, "help": f"by default {DEFAULT_PROVIDER}"},
     "--day": _DAY,
     "--first": _DAY,
     "--last": _DAY,
+    "--artist": {"metavar": "NAME", "help": "only the artist of this name"},
+    "--keep-days": {"type": int, "metavar": "N", "help": "the newest days to leave whole"},
+    "--descriptions": {"type": Path, "metavar": "FILE", "help": "a JSON object of further ones"},
     "--only": {"choices": ("staging", "marts"), "help": "build one layer instead of both"},
     "--rules": {"type": Path, "metavar": "FILE", "help": "a JSON list of further rules"},
     "--out": {"metavar": "DIR", "help": "write all rows to a new Parquet folder, not the screen"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, at intervals such as '1 minute'"},
     "--batch-bytes": {"type": int, "metavar": "N", "help": "the input size of a batch"},
+    "day": _DAY,
+    "keep_days": {"type": int, "metavar": "DAYS", "help": "the newest days to leave whole"},
     "job": {"choices": _STREAMS},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see the command 'queries'"},
     "statement": {"help": "Spark SQL over the warehouse's layers"},
 }
 _WAREHOUSE = ("--warehouse", "--layers")
+_QUERY_PARAMETERS = ("day", "artist", "provider", "keep_days")
 _ROWS_ON_SCREEN = 200
 
 Command = Callable[[SparkSession, Arguments], Exit]
@@ -132,7 +140,8 @@ def _diagnose(spark: SparkSession, args: Arguments) -> Exit:
 def _extract(spark: SparkSession, args: Arguments) -> Exit:
     """Turn one provider's captured responses into dated JSON folders."""
     captured = Inputs(spark, args.data).responses()
-    return _extracted(extract_to_folder(captured, args.provider, args.folder, args.day))
+    provider = args.provider or DEFAULT_PROVIDER
+    return _extracted(extract_to_folder(captured, provider, args.folder, args.day))
 
 
 @_command("load", *_WAREHOUSE, "--folder", "--day")
@@ -173,6 +182,42 @@ def _build(spark: SparkSession, args: Arguments) -> Exit:
     return Exit.OK
 
 
+@_command("add-day", "day", *_WAREHOUSE, "--data")
+def _add_day(spark: SparkSession, args: Arguments) -> Exit:
+    """Take over one day of existing raw tables, and bring the models up to date."""
+    refresh.add_day(_warehouse(spark, args), Inputs(spark, args.data).raw_tables(), args.day)
+    return Exit.OK
+
+
+@_command("build-albums", *_WAREHOUSE, "--data")
+def _build_albums(spark: SparkSession, args: Arguments) -> Exit:
+    """Replace the album dimension, from the staged tracks and the captured new releases."""
+    _warehouse(spark, args).build_albums(Inputs(spark, args.data).responses())
+    return Exit.OK
+
+
+@_command("artists", "day", *_WAREHOUSE, "--artist", "--out")
+def _artists(spark: SparkSession, args: Arguments) -> Exit:
+    """Show the artists as the stored dimension knew them on a day."""
+    stored = _warehouse(spark, args).table(DIMENSION).read()
+    return _show(dimension.as_of(stored, args.day, args.artist), args.out)
+
+
+@_command("document", *_WAREHOUSE, "--descriptions", "--rules", "--out")
+def _document(spark: SparkSession, args: Arguments) -> Exit:
+    """Publish the descriptions of all tables and columns, and show the data dictionary."""
+    warehouse, stated = _warehouse(spark, args), args.descriptions
+    warehouse.document(stated and json.loads(stated.read_text(encoding="utf-8")))
+    return _show(data_dictionary(warehouse, _suite(args)), args.out)
+
+
+@_command("archive", "keep_days", *_WAREHOUSE)
+def _archive(spark: SparkSession, args: Arguments) -> Exit:
+    """Move the old raw rows that staging no longer needs to the archive tables."""
+    _warehouse(spark, args).archive.take_in(args.keep_days)
+    return Exit.OK
+
+
 @_command("test", *_WAREHOUSE, "--rules")
 def _test(spark: SparkSession, args: Arguments) -> Exit:
     """Run every quality rule, and end in failure if any is broken."""
@@ -184,8 +229,8 @@ def _test(spark: SparkSession, args: Arguments) -> Exit:
 def _refresh(spark: SparkSession, args: Arguments) -> Exit:
     """The daily flow for one provider: extract, land, load, build and test."""
     captured, warehouse = Inputs(spark, args.data).responses(), _warehouse(spark, args)
-    outcome = refresh.daily_refresh(warehouse, captured, args.provider, args.day, _suite(args))
-    return _refreshed(outcome)
+    provider = args.provider or DEFAULT_PROVIDER
+    return _refreshed(refresh.daily_refresh(warehouse, captured, provider, args.day, _suite(args)))
 
 
 @_command("backfill", *_WAREHOUSE, "--data", "--first", "--last", "--rules")
@@ -248,10 +293,15 @@ def _sql(spark: SparkSession, args: Arguments) -> Exit:
     return _show(spark.sql(args.statement), args.out)
 
 
-@_command("query", "name", "--data", "--out")
+@_command("query", "name", "--data", "--day", "--artist", "--provider", "--keep-days", "--out")
 def _query(spark: SparkSession, args: Arguments) -> Exit:
     """Run a ready-made query on a folder of input tables."""
-    return _show(all_queries()[args.name](spark, args.data), args.out)
+    query, stated = all_queries()[args.name], vars(args)
+    given = {name: stated[name] for name in _QUERY_PARAMETERS if stated[name] is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        log.error("%s takes no %s", args.name, " or ".join(sorted(unknown)))
+        return Exit.BAD_USAGE
+    return _show(query(spark, args.data, **given), args.out)
 
 
 def _parser() -> argparse.ArgumentParser:

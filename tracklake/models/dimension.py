@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tracklake.functions.music import content_hash
+from tracklake.functions.text import literal, name_key
 from tracklake.operators.frames import stack
 from tracklake.operators.joins import in_force
 from tracklake.operators.versions import build_versions, first_change, merge_versions
@@ -38,22 +39,27 @@ def continued(versions: DataFrame, daily_artists: DataFrame) -> DataFrame:
     return build_versions(stack([snapshot(daily_artists), versions]), NATURAL_KEY, SURROGATE_KEY)
 
 
-def merge(dimension: DataFrame, incoming: DataFrame, day: date | None = None) -> DataFrame:
+def first_news(dimension: DataFrame, incoming: DataFrame) -> date:
+    """The first day on which :func:`merge` would change anything; the last of all days if none."""
+    return first_change(dimension, incoming, NATURAL_KEY, SURROGATE_KEY) or date.max
+
+
+def merge(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
     """The dimension after a new, corrected or late :func:`snapshot`.
 
-    If the snapshot is of a single ``day``, naming it spares the pass that finds its first change.
+    Versions that ended before :func:`first_news` play no part and may be left out.
     """
-    since = day or first_change(dimension, incoming, NATURAL_KEY, SURROGATE_KEY) or date.max
-    return merge_versions(dimension, incoming, NATURAL_KEY, SURROGATE_KEY, since, day or date.max)
+    return merge_versions(dimension, incoming, NATURAL_KEY, SURROGATE_KEY)
 
 
 def current(dimension: DataFrame) -> DataFrame:
     return dimension.where("is_current")
 
 
-def as_of(dimension: DataFrame, day: date) -> DataFrame:
-    """Every artist as the dimension knew them on ``day``."""
-    return dimension.where(in_force(f"DATE '{day.isoformat()}'"))
+def as_of(dimension: DataFrame, day: date, artist: str | None = None) -> DataFrame:
+    """Every artist, or the one with that name, as the dimension knew them on ``day``."""
+    known = dimension.where(in_force(f"DATE '{day.isoformat()}'"))
+    return known if artist is None else known.where(f"artist_name_key = {name_key(literal(artist))}")
 
 
 def changes(dimension: DataFrame, incoming: DataFrame) -> DataFrame:

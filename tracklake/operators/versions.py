@@ -54,14 +54,7 @@ def first_change(stored: DataFrame, snapshot: DataFrame, key: str, content: str)
     return news.selectExpr("min(valid_from)").first()[0]
 
 
-def merge_versions(
-    stored: DataFrame,
-    snapshot: DataFrame,
-    key: str,
-    content: str,
-    since: date = date.min,
-    until: date = date.max,
-) -> DataFrame:
+def merge_versions(stored: DataFrame, snapshot: DataFrame, key: str, content: str) -> DataFrame:
     """Apply a snapshot, with one row per key, to stored versions in a single shuffle.
 
     A row that is older than the current version, or has its content, changes nothing. A later row
@@ -69,12 +62,9 @@ def merge_versions(
     correction restores the content of the version before, that one is reopened. Columns that only
     one side has are kept.
 
-    All changes must lie between ``since`` and ``until``. The versions that ended on other days
-    cannot be affected, and skip the shuffle.
+    A closed version matters only if it ended on the day of a change; the others may be left out.
     """
-    is_settled = f"valid_to IS NOT NULL AND valid_to NOT BETWEEN DATE '{since}' AND DATE '{until}'"
-    unsettled = derive(stored.where(f"NOT ({is_settled})"), _incoming="false")
-    rows = stack([unsettled, derive(snapshot, _incoming="true")])
+    rows = stack([derive(stored, _incoming="false"), derive(snapshot, _incoming="true")])
 
     def version(condition: str) -> str:
         summary = f"struct(valid_from AS day, {content} AS content)"
@@ -85,5 +75,4 @@ def merge_versions(
     )
     compared = derive(compared, _previous=version("valid_to = _current.day"))
     merged = derive(derive(compared, _action=_ACTION).where(_IS_KEPT), valid_to=_VALID_TO)
-    versions = derive(merged.select(rows.columns).drop("_incoming"), is_current="valid_to IS NULL")
-    return stack([stored.where(is_settled), versions])
+    return derive(merged.select(rows.columns).drop("_incoming"), is_current="valid_to IS NULL")

@@ -18,7 +18,7 @@ from tracklake.records import ARTISTS, Entity
 from tracklake.scratch import materialise
 from tracklake.session import in_parallel
 from tracklake.sources import deliveries
-from tracklake.sources.tables import KeyedTable, SnapshotTable
+from tracklake.sources.tables import DatedTable, KeyedTable, SnapshotTable
 
 DIMENSION_STAMP = "updated_at"
 FACT_STAMP = "created_at"
@@ -29,16 +29,31 @@ def stamped(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.current_timestamp())
 
 
+def dimension_table(spark: SparkSession, folder: str) -> DatedTable:
+    """Storage for the artist dimension, with its versions filed by the day on which they ended."""
+    return DatedTable(spark, folder, "valid_to")
+
+
 def merge_artists(
-    table: SnapshotTable, snapshot: DataFrame, day: date | None = None, label: str = "merge"
+    table: DatedTable, snapshot: DataFrame, day: date | None = None, label: str = "merge"
 ) -> DataFrame:
-    """Create the stored dimension from a snapshot, or merge the snapshot into it."""
+    """Create the stored dimension from a snapshot, or merge the snapshot into it.
+
+    Only the open versions, and those that ended on a day of the snapshot's changes, are read and
+    rewritten. If the snapshot is of a single ``day``, naming it spares the pass that finds those days.
+    """
     incoming = stamped(snapshot, DIMENSION_STAMP)
-    merged = dimension.merge(table.read(), incoming, day) if table.exists() else incoming
-    return table.replace(merged, label)
+    if not table.exists():
+        return table.replace(incoming, label)
+    since = day or dimension.first_news(table.read(lambda ended: ended is None), incoming)
+
+    def is_unsettled(ended: date | None) -> bool:
+        return ended is None or since <= ended <= (day or date.max)
+
+    return table.replace(dimension.merge(table.read(is_unsettled), incoming), label, is_unsettled)
 
 
-def merge_deliveries(table: SnapshotTable, files: DataFrame) -> None:
+def merge_deliveries(table: DatedTable, files: DataFrame) -> None:
     """Merge the artists of each loadable delivery, in the order in which the deliveries completed.
 
     The table remembers which deliveries it has seen, so a rerun continues with the rest, and with

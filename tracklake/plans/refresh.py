@@ -4,7 +4,7 @@ Every step replaces what it writes, so the way to recover from a stop is to run
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,7 +16,9 @@ from tracklake.plans.warehouse import MART, Warehouse
 from tracklake.providers.registry import DEFAULT_PROVIDER, provider_named
 from tracklake.quality import rules
 from tracklake.quality.suite import RULES
+from tracklake.records import Entity
 from tracklake.session import step
+from tracklake.sources.raw import DayLoad
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +70,19 @@ def backfill(
     return _build_and_test(warehouse, extraction, suite, rebuild_history=True)
 
 
+def add_day(warehouse: Warehouse, raw: Mapping[Entity, DataFrame], day: date) -> None:
+    """Replace one day of a warehouse by that day's rows of ``raw``, unchanged, and build it again.
+
+    Only that day is parsed, and the settled versions of the dimension stay in their files.
+    """
+    rows = {entity: between(table, day, day) for entity, table in raw.items()}
+    with step(warehouse.spark, f"load {day}"):
+        warehouse.raw.replace_days({e: DayLoad(rows[e], {day: rows[e].count()}) for e in rows})
+    with step(warehouse.spark, "build the models"):
+        warehouse.build_staging()
+        warehouse.build_marts()
+
+
 def _build_and_test(
     warehouse: Warehouse, extraction: Extraction, suite: Sequence[rules.Rule], rebuild_history: bool
 ) -> Outcome:

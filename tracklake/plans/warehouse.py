@@ -1,11 +1,15 @@
 """The warehouse: raw, staging and mart layers under one folder, listed in the catalog."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property, partial
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.models import dimension, fact, mart
+from tracklake.functions.json_values import accept_repeated_keys
+from tracklake.models import albums, dimension, fact, mart
 from tracklake.models.staging import (
     STAGING_MODELS,
     STG_ARTISTS,
@@ -13,28 +17,47 @@ from tracklake.models.staging import (
     STG_TRACKS,
     StagingModel,
 )
-from tracklake.operators.frames import stack
-from tracklake.plans.incremental import DIMENSION_STAMP, FACT_STAMP, merge_artists, stamped
+from tracklake.operators.frames import literal_rows, stack
+from tracklake.plans.incremental import (
+    DIMENSION_STAMP,
+    FACT_STAMP,
+    dimension_table,
+    merge_artists,
+    stamped,
+)
 from tracklake.plans.latest import LatestRecords
+from tracklake.plans.retention import RawArchive
 from tracklake.quality import rules
 from tracklake.quality.suite import RULES
-from tracklake.records import ARTISTS
+from tracklake.records import ARTISTS, ENTITIES
 from tracklake.session import in_parallel
-from tracklake.sources.catalog import Database
+from tracklake.sources.catalog import Comments, Database
 from tracklake.sources.landing import LandingZone
 from tracklake.sources.raw import RawLayer
-from tracklake.sources.tables import SnapshotTable
+from tracklake.sources.tables import DatedTable, SnapshotTable
 
 DIMENSION = "dim_artists"
 FACT = "fct_audio_features"
 MART = "mart_audio_trends"
+ALBUMS = "dim_albums"
+
+
+@dataclass(frozen=True)
+class Model:
+    """Where and how a model is kept, what it reads, and the SQL for the day that a row stands for."""
 
-# Each model's layer, how it is kept, and the SQL for the day that each of its rows stands for.
-_LAYOUT = {
-    **{model.name: ("staging", "view", "run_date") for model in STAGING_MODELS},
-    DIMENSION: ("marts", "incremental", "valid_from"),
-    FACT: ("marts", "table", "run_date"),
-    MART: ("marts", "table", "cast(NULL AS date)"),
+    layer: str
+    stored_as: str
+    parents: Sequence[str] = ()
+    day: str = "run_date"
+
+
+MODELS = {
+    **{f"raw_{entity.name}": Model("raw", "table") for entity in ENTITIES},
+    **{view.name: Model("staging", "view", [f"raw_{view.entity.name}"]) for view in STAGING_MODELS},
+    DIMENSION: Model("marts", "incremental", [STG_ARTISTS.name], "valid_from"),
+    FACT: Model("marts", "table", [STG_TRACKS.name, STG_AUDIO_FEATURES.name, DIMENSION]),
+    MART: Model("marts", "table", [FACT], "cast(NULL AS date)"),
 }
 
 
@@ -53,28 +76,41 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, layers: Layers = Layers()):
         self.spark = spark
         self.root = root
-        self._databases = {layer: Database(spark, name) for layer, name in asdict(layers).items()}
+        self._databases = {
+            layer: Database(spark, name, partial(self._comments, layer))
+            for layer, name in asdict(layers).items()
+        }
         self.landing = LandingZone(spark, f"{root}/landing")
         self.raw = RawLayer(spark, f"{root}/raw", self._databases["raw"])
+        self.archive = RawArchive(self.raw, f"{root}/archive")
         self._tables = {
-            model: SnapshotTable(spark, f"{root}/{layer}/{model}")
-            for model, (layer, _, _) in _LAYOUT.items()
+            DIMENSION: dimension_table(spark, f"{root}/marts/{DIMENSION}"),
+            FACT: DatedTable(spark, f"{root}/marts/{FACT}"),
+            MART: SnapshotTable(spark, f"{root}/marts/{MART}"),
+            ALBUMS: SnapshotTable(spark, f"{root}/marts/{ALBUMS}"),
         }
+        self._own_descriptions = SnapshotTable(spark, f"{root}/descriptions")
         # Stored copies of the views' rows, which spare builds and tests parsing all of history.
         self._staged = {
-            model.name: LatestRecords(self.table(model.name), model) for model in STAGING_MODELS
+            model.name: LatestRecords(SnapshotTable(spark, f"{root}/staging/{model.name}"), model)
+            for model in STAGING_MODELS
         }
 
-    def table(self, model: str) -> SnapshotTable:
+    def table(self, model: str) -> DatedTable | SnapshotTable:
         return self._tables[model]
 
+    def qualify(self, model: str) -> str:
+        """The model's name in SQL."""
+        return self._databases[MODELS[model].layer].qualify(model.removeprefix("raw_"))
+
     def build_staging(self) -> None:
         """Define the staging views. They hold no data, so later loads show without a rebuild."""
 
         def define(model: StagingModel) -> None:
             query = model.view_sql(self._databases["raw"].qualify(model.entity.name))
-            self._databases["staging"].define_view(model.name, query)
+            self._databases["staging"].define_view(model.name, list(model.columns), query)
 
+        accept_repeated_keys(self.spark)
         self.raw.create()
         self._databases["staging"].create()
         in_parallel(self.spark, define, STAGING_MODELS)
@@ -89,21 +125,25 @@ class Warehouse:
             self.spark, lambda name: self._staged[name].follow(self.raw), self._staged
         )
         if rebuild_history:
-            history = dimension.history(STG_ARTISTS.daily(self.raw.read(ARTISTS)))
-            self.table(DIMENSION).replace(stamped(history, DIMENSION_STAMP))
+            every_day = stack([self.raw.read(ARTISTS), self.archive.read(ARTISTS)])
+            history = dimension.history(STG_ARTISTS.daily(every_day))
+            artists = self.table(DIMENSION).replace(stamped(history, DIMENSION_STAMP))
         else:
-            merge_artists(self.table(DIMENSION), dimension.snapshot(models[STG_ARTISTS.name]))
-        models[DIMENSION] = self._publish(DIMENSION)
+            incoming = dimension.snapshot(models[STG_ARTISTS.name])
+            artists = merge_artists(self.table(DIMENSION), incoming)
+        models[DIMENSION] = self._publish(DIMENSION, artists)
 
         tracks, features = models[STG_TRACKS.name], models[STG_AUDIO_FEATURES.name]
-        joined = fact.build(tracks, features, models[DIMENSION])
-        self.table(FACT).replace(stamped(joined, FACT_STAMP))
-        models[FACT] = self._publish(FACT)
-
-        self.table(MART).replace(mart.build(models[FACT]))
-        models[MART] = self._publish(MART)
+        joined = fact.build(tracks, features, artists.where("valid_to IS NULL"))
+        models[FACT] = self._publish(FACT, self.table(FACT).replace(stamped(joined, FACT_STAMP)))
+        models[MART] = self._publish(MART, self.table(MART).replace(mart.build(models[FACT])))
         return models
 
+    def build_albums(self, responses: DataFrame) -> DataFrame:
+        """Replace the album dimension. It is built apart, as it also reads captured responses."""
+        built = albums.build(self._staged[STG_TRACKS.name].follow(self.raw), responses)
+        return self._publish(ALBUMS, self.table(ALBUMS).replace(built))
+
     def test(self, suite: Sequence[rules.Rule] = RULES) -> DataFrame:
         """The report of the rules on the models as they are now. Nothing is written."""
         staged = {name: records.peek(self.raw) for name, records in self._staged.items()}
@@ -113,23 +153,56 @@ class Warehouse:
     def attach(self) -> None:
         """List what is stored in this session's catalog, for querying by SQL, and build nothing."""
         self.build_staging()
-        for name in (DIMENSION, FACT, MART):
-            if self.table(name).exists():
-                self._publish(name)
+        for name, table in self._tables.items():
+            if table.exists():
+                self._publish(name, table.read())
+
+    def document(self, descriptions: Mapping[str, str] | None = None) -> None:
+        """Publish the descriptions anew, with further ones that are kept from now on.
+
+        A key is ``model``, ``model.column``, or ``*.column`` for that column wherever it occurs.
+        No model's rows change.
+        """
+        if descriptions:
+            stated = ({"subject": key, "text": text} for key, text in descriptions.items())
+            rows = literal_rows(self.spark, stated, "subject string, text string")
+            self._own_descriptions.upsert(rows, ["subject"])
+            self._descriptions |= descriptions
+        for name, model in MODELS.items():
+            if model.stored_as != "view":
+                self._databases[model.layer].withdraw(name.removeprefix("raw_"), self.root)
+        self.attach()
 
     def inventory(self) -> DataFrame:
-        """One row per model, read through the catalog: its size and its newest day."""
+        """One row per built model, read through the catalog: its size and its newest day."""
         return stack(
-            self.spark.table(self._databases[layer].qualify(model)).selectExpr(
-                f"'{layer}' AS layer",
-                f"'{model}' AS model",
-                f"'{stored_as}' AS stored_as",
+            self.spark.table(self.qualify(name)).selectExpr(
+                f"'{model.layer}' AS layer",
+                f"'{name}' AS model",
+                f"'{model.stored_as}' AS stored_as",
                 "count(*) AS row_count",
-                f"max({day}) AS last_date",
+                f"max({model.day}) AS last_date",
             )
-            for model, (layer, stored_as, day) in _LAYOUT.items()
+            for name, model in MODELS.items()
+            if model.parents
         )
 
-    def _publish(self, model: str) -> DataFrame:
-        self._databases["marts"].publish(model, self.table(model))
-        return self.table(model).read()
+    def _publish(self, model: str, stored: DataFrame) -> DataFrame:
+        self._databases["marts"].publish(model, self.table(model), stored.schema)
+        return stored
+
+    @cached_property
+    def _descriptions(self) -> dict[str, str]:
+        standard = resources.files("tracklake.models").joinpath("descriptions.json")
+        own = self._own_descriptions.read().collect() if self._own_descriptions.exists() else []
+        return json.loads(standard.read_text(encoding="utf-8")) | dict(own)
+
+    def _comments(self, layer: str, table: str) -> Comments:
+        model = f"raw_{table}" if layer == "raw" else table
+        columns = {
+            subject.removeprefix(prefix): text
+            for prefix in ("*.", f"{model}.")
+            for subject, text in self._descriptions.items()
+            if subject.startswith(prefix)
+        }
+        return Comments(self._descriptions[model], columns)

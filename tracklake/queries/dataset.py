@@ -4,29 +4,32 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import astuple
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tracklake.models import dimension
 from tracklake.models.staging import STG_ARTISTS, StagingModel
+from tracklake.plans.extract import between
+from tracklake.plans.incremental import dimension_table
 from tracklake.plans.warehouse import Layers, Warehouse
 from tracklake.scratch import new_folder
 from tracklake.sources.inputs import Inputs
 from tracklake.sources.raw import RawLayer
-from tracklake.sources.tables import SnapshotTable
+from tracklake.sources.tables import DatedTable, SnapshotTable
 
 
 class Dataset(Inputs):
     """Input tables with the models over them as lazy frames."""
 
     def candidates(self, model: StagingModel) -> DataFrame:
-        return model.candidates(self.for_parsing(model.entity))
+        return model.candidates(self.raw(model.entity))
 
     def latest(self, model: StagingModel) -> DataFrame:
-        return model.latest(self.for_parsing(model.entity))
+        return model.latest(self.raw(model.entity))
 
     def daily(self, model: StagingModel) -> DataFrame:
-        return model.daily(self.for_parsing(model.entity))
+        return model.daily(self.raw(model.entity))
 
     def newest(self, model: StagingModel) -> DataFrame:
         return model.newest(self.raw(model.entity))
@@ -40,6 +43,9 @@ class Dataset(Inputs):
     def scratch_table(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, new_folder(self.spark, name))
 
+    def scratch_dimension(self) -> DatedTable:
+        return dimension_table(self.spark, new_folder(self.spark, "dimension"))
+
     def scratch_raw_layer(self) -> RawLayer:
         """A writable copy of the raw tables."""
         layer = RawLayer(self.spark, new_folder(self.spark, "raw"))
@@ -47,13 +53,14 @@ class Dataset(Inputs):
         return layer
 
     @contextmanager
-    def scratch_warehouse(self) -> Iterator[Warehouse]:
-        """A warehouse that starts with the raw tables. Its files outlast its catalog entries."""
+    def scratch_warehouse(self, last_day: date | None = None) -> Iterator[Warehouse]:
+        """A warehouse with the raw rows up to ``last_day``. Its files outlast its catalog entries."""
+        history = {e: between(rows, None, last_day) for e, rows in self.raw_tables().items()}
         token = uuid.uuid4().hex
         layers = Layers(*(f"{layer}_{token}" for layer in astuple(Layers())))
         try:
             warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"), layers)
-            warehouse.raw.restore(self.raw_tables())
+            warehouse.raw.restore(history)
             yield warehouse
         finally:
             for database in astuple(layers):

@@ -1,13 +1,18 @@
 """Queries that run the extract, load and build jobs in scratch storage and report the result."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.functions.music import genres_text
 from tracklake.models import mart
-from tracklake.operators.frames import literal_rows
+from tracklake.models.dimension import SURROGATE_KEY
+from tracklake.operators.frames import literal_rows, stack, summarise
 from tracklake.plans import archive, extract, load, refresh
+from tracklake.plans.dictionary import data_dictionary
+from tracklake.plans.incremental import DIMENSION_STAMP
+from tracklake.plans.retention import RawArchive
+from tracklake.plans.warehouse import DIMENSION, FACT
 from tracklake.providers.registry import DEFAULT_PROVIDER
 from tracklake.quality.audits import day_summary
 from tracklake.queries.dataset import Dataset
@@ -97,6 +102,41 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpoint(warehouse.inventory())
 
 
+def warehouse_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist version and its tracks, after adding the newest day to a warehouse built before."""
+    data = Dataset(spark, data_dir)
+    [(day,)] = stack(data.raw_tables().values()).selectExpr("max(run_date)").collect()
+    day = day or date.today()
+    with data.scratch_warehouse(last_day=day - timedelta(days=1)) as warehouse:
+        warehouse.build_staging()
+        warehouse.build_marts()
+        refresh.add_day(warehouse, data.raw_tables(), day)
+    tracks = summarise(
+        warehouse.table(FACT).read(),
+        [SURROGATE_KEY],
+        fact_tracks="count(*)",
+        peak_plays="max(play_count)",
+        day_tracks=f"count_if(run_date = DATE '{day}')",
+    )
+    versions = warehouse.table(DIMENSION).read().drop(DIMENSION_STAMP)
+    return versions.join(tracks, SURROGATE_KEY, "left").fillna(0, ["fact_tracks", "day_tracks"])
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of a freshly built warehouse."""
+    with Dataset(spark, data_dir).scratch_warehouse() as warehouse:
+        warehouse.build_staging()
+        warehouse.build_marts()
+        return checkpoint(data_dictionary(warehouse))
+
+
+def raw_history_archive(spark: SparkSession, data_dir: str, keep_days: int = 7) -> DataFrame:
+    """Where each raw row is stored after the old, superseded ones have moved to the archive."""
+    moved = RawArchive(Dataset(spark, data_dir).scratch_raw_layer(), new_folder(spark, "archive"))
+    moved.take_in(keep_days)
+    return moved.census()
+
+
 def daily_refresh(
     spark: SparkSession, data_dir: str, provider: str = DEFAULT_PROVIDER, day: date | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from tracklake.operators.upsert import label_changes, label_upsert
 from tracklake.plans.incremental import DIMENSION_STAMP, IncrementalFact, merge_deliveries, stamped
 from tracklake.plans.warehouse import DIMENSION
 from tracklake.queries.dataset import Dataset
-from tracklake.records import ARTISTS, ENTITIES, TRACKS
+from tracklake.records import ARTISTS, TRACKS
 from tracklake.scratch import new_folder
 from tracklake.sources.tables import KeyedTable
 
@@ -31,9 +31,11 @@ def artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.scratch_table(DIMENSION).replace(data.artist_history())
 
 
-def artist_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 1)) -> DataFrame:
-    """Every artist as the dimension knew them on a given day."""
-    known = dimension.as_of(Dataset(spark, data_dir).artist_history(), day)
+def artist_as_of(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 6, 1), artist: str | None = None
+) -> DataFrame:
+    """Every artist, or the one of a given name, as the dimension knew them on a given day."""
+    known = dimension.as_of(Dataset(spark, data_dir).artist_history(), day, artist)
     identity = ("artist_name_key", dimension.SURROGATE_KEY, "artist_name")
     return known.select(*identity, "genres_str", *_AUDIENCE, "valid_from", "valid_to")
 
@@ -52,7 +54,7 @@ def track_artist_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's artists that are new or changed against the history before it."""
-    earlier, newest = before_and_on_newest_day(Dataset(spark, data_dir).for_parsing(ARTISTS))
+    earlier, newest = before_and_on_newest_day(Dataset(spark, data_dir).raw(ARTISTS))
     stored = dimension.history(STG_ARTISTS.daily(earlier))
     return dimension.changes(stored, dimension.snapshot(STG_ARTISTS.latest(newest)))
 
@@ -60,7 +62,7 @@ def artist_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_artists_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after merging the artists of every loadable delivery into it."""
     data = Dataset(spark, data_dir)
-    table = data.scratch_table(DIMENSION)
+    table = data.scratch_dimension()
     table.replace(stamped(data.artist_history(), DIMENSION_STAMP))
     merge_deliveries(table, data.landing_files())
     return table.read().drop(DIMENSION_STAMP)
@@ -69,7 +71,7 @@ def dim_artists_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_artists_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artists after upserting the newest day's by content key, with each row's fate."""
     data = Dataset(spark, data_dir)
-    earlier, newest = before_and_on_newest_day(data.for_parsing(ARTISTS))
+    earlier, newest = before_and_on_newest_day(data.raw(ARTISTS))
     table = KeyedTable(data.scratch_table(DIMENSION), [dimension.SURROGATE_KEY])
     before = table.upsert(dimension.snapshot(STG_ARTISTS.latest(earlier)))
     incoming = table.upsert(dimension.snapshot(STG_ARTISTS.latest(newest)))
@@ -81,7 +83,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     cutoff = data.raw(TRACKS).select(F.max("run_date").cast("timestamp_ntz")).scalar()
     is_new = F.col("loaded_at") >= cutoff
-    raw = {entity: data.for_parsing(entity) for entity in ENTITIES}
+    raw = data.raw_tables()
     stored = IncrementalFact(spark, new_folder(spark, "fact"))
     before = stored.merge({entity: rows.where(~is_new) for entity, rows in raw.items()})
     after = stored.merge({entity: rows.where(is_new) for entity, rows in raw.items()})

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.models import fact, mart
+from tracklake.models import albums, fact, mart
 from tracklake.models.staging import STG_ARTISTS, STG_AUDIO_FEATURES, STG_TRACKS, read_records
 from tracklake.plans.incremental import DIMENSION_STAMP, FACT_STAMP, merge_artists, stamped
-from tracklake.plans.warehouse import DIMENSION, FACT, MART
+from tracklake.plans.warehouse import FACT, MART
 from tracklake.queries.dataset import Dataset
 from tracklake.records import TRACKS
 
@@ -17,7 +17,7 @@ def raw_typed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of every stored track row as typed columns, null where unreadable."""
     left_out = ("preview_url", "album_name", "album_type", "all_artist_ids")
     fields = [name for name in TRACKS.fields if name not in left_out]
-    typed = read_records(Dataset(spark, data_dir).for_parsing(TRACKS), TRACKS, fields)
+    typed = read_records(Dataset(spark, data_dir).raw(TRACKS), TRACKS, fields)
     return typed.select("run_date", "ordinal", "loaded_at", *fields)
 
 
@@ -44,10 +44,17 @@ def track_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_artists_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist dimension as its first load stores it: one open version per artist."""
     data = Dataset(spark, data_dir)
-    stored = merge_artists(data.scratch_table(DIMENSION), data.first_dimension())
+    stored = merge_artists(data.scratch_dimension(), data.first_dimension())
     return stored.drop(DIMENSION_STAMP)
 
 
+def dim_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored album dimension: the albums of staged tracks, and listed new releases."""
+    data = Dataset(spark, data_dir)
+    built = albums.build(data.latest(STG_TRACKS.only(*albums.TRACK_INPUTS)), data.responses())
+    return data.scratch_table("dim_albums").replace(built)
+
+
 def fct_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact: each track with its sound, artist, mood, era and tempo class."""
     data = Dataset(spark, data_dir)

@@ -10,14 +10,10 @@ from tracklake.plans.warehouse import DIMENSION, FACT, MART
 from tracklake.quality import audits, rules, side_effects
 from tracklake.quality.suite import RULES, STAGING_RULES
 from tracklake.queries.dataset import Dataset
-from tracklake.records import ENTITIES
-from tracklake.scratch import checkpoint, materialise
+from tracklake.scratch import checkpoint, materialise, new_folder
 from tracklake.session import in_parallel
 from tracklake.sources import deliveries
-
-
-def _records(data: Dataset) -> audits.RawTables:
-    return {entity: data.for_parsing(entity) for entity in ENTITIES}
+from tracklake.sources.tables import DatedTable
 
 
 def _staged(data: Dataset) -> dict[str, DataFrame]:
@@ -29,7 +25,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     views = _staged(Dataset(spark, data_dir))
     models = in_parallel(spark, lambda name: materialise(views[name]), views)
     models[DIMENSION] = dimension.snapshot(models[STG_ARTISTS.name])
-    models[FACT] = materialise(
+    models[FACT] = DatedTable(spark, new_folder(spark, FACT)).replace(
         fact.build(models[STG_TRACKS.name], models[STG_AUDIO_FEATURES.name], models[DIMENSION])
     )
     models[MART] = mart.build(models[FACT])
@@ -66,7 +62,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a provider's records were missing, thin or surging against last week's."""
-    return audits.volume_anomalies(_records(Dataset(spark, data_dir)))
+    return audits.volume_anomalies(Dataset(spark, data_dir).raw_tables())
 
 
 def shadowed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,15 +101,15 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that were set aside in a quarantine table, and why."""
     data = Dataset(spark, data_dir)
-    stored = quarantine(_records(data), data.scratch_table("quarantine"))
+    stored = quarantine(data.raw_tables(), data.scratch_table("quarantine"))
     return stored.select("entity", "run_date", "ordinal", "reason", "bad_keys")
 
 
 def raw_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a day holds more than once, as harmless repeats or conflicting records."""
-    return audits.duplicate_keys(_records(Dataset(spark, data_dir)))
+    return audits.duplicate_keys(Dataset(spark, data_dir).raw_tables())
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types in each provider's raw records, and when each was seen."""
-    return audits.schema_drift(_records(Dataset(spark, data_dir)))
+    return audits.schema_drift(Dataset(spark, data_dir).raw_tables())

@@ -25,18 +25,20 @@ SELECT
     f.liveness, f.valence, f.tempo_bpm, f.musical_key, f.musical_mode, f.key_mode_label,
     f.time_signature,
     round((f.energy::DECIMAL(24, 9) + f.valence::DECIMAL(24, 9)) * 0.5, 3)::DOUBLE AS mood_score,
-    if(
-        release_year IS NULL,
-        'Unknown Era',
-        ['Classic (pre-1990)', '90s', '2000s', '2010s', 'Recent (2020+)'][
-            least(greatest(release_year // 10 - 197, 1), 5)
-        ]
-    ) AS era_bucket,
-    coalesce(
-        ['Slow', 'Moderate', 'Fast', 'Very Fast'][
-            1 + (f.tempo_bpm >= 70)::INT + (f.tempo_bpm >= 120)::INT + (f.tempo_bpm >= 160)::INT
-        ],
-        'No Data'
-    ) AS tempo_category,
+    CASE
+        WHEN release_year < 1990 THEN 'Classic (pre-1990)'
+        WHEN release_year < 2000 THEN '90s'
+        WHEN release_year < 2010 THEN '2000s'
+        WHEN release_year < 2020 THEN '2010s'
+        WHEN release_year >= 2020 THEN 'Recent (2020+)'
+        ELSE 'Unknown Era'
+    END AS era_bucket,
+    CASE
+        WHEN f.tempo_bpm < 70 THEN 'Slow'
+        WHEN f.tempo_bpm < 120 THEN 'Moderate'
+        WHEN f.tempo_bpm < 160 THEN 'Fast'
+        WHEN f.tempo_bpm >= 160 THEN 'Very Fast'
+        ELSE 'No Data'
+    END AS tempo_category,
     t.source, t.ingested_at, t.run_date
 FROM joined

@@ -1,22 +1,37 @@
 """Listing folders of Parquet files in the session's catalog, so that SQL can reach them."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tracklake.functions.text import identifier, literal
 from tracklake.sources import folders
-from tracklake.sources.tables import PartitionedTable, SnapshotTable
+from tracklake.sources.tables import DatedTable, PartitionedTable, SnapshotTable
+
+
+@dataclass(frozen=True)
+class Comments:
+    """What SQL users are told about a table and its columns."""
+
+    table: str = ""
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def column(self, name: str, kind: str = "") -> str:
+        return f"{identifier(name)} {kind} COMMENT {literal(self.columns.get(name, ''))}"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A catalog database. Its tables only point to their files."""
+    """A catalog database. Its tables only point to their files, and are created with ``comments``."""
 
     spark: SparkSession
     name: str
+    comments: Callable[[str], Comments] = lambda table: Comments()
 
     def qualify(self, table: str) -> str:
         return f"{identifier(self.name)}.{identifier(table)}"
@@ -24,40 +39,80 @@ class Database:
     def create(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)}")
 
-    def define_view(self, view: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(view)} AS {query}")
+    def define_view(self, view: str, columns: Sequence[str], query: str) -> None:
+        comments = self.comments(view)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualify(view)} ({', '.join(map(comments.column, columns))})"
+            f" COMMENT {literal(comments.table)} AS {query}"
+        )
 
     def list_partitions(self, table: str, stored: PartitionedTable) -> None:
         """Create the table if it is missing, and make it show all stored partitions."""
-        definition = f"({stored.schema}) USING parquet PARTITIONED BY ({stored.column})"
-        self._claim(table, stored.path, definition)
+        self._declare(table, stored.path, StructType.fromDDL(stored.schema), stored.column)
         if values := stored.partitions():
             listed = " ".join(f"PARTITION ({stored.column} = {literal(value)})" for value in values)
-            self.spark.sql(f"ALTER TABLE {self.qualify(table)} ADD IF NOT EXISTS {listed}")
+            self._alter(table, f"ADD IF NOT EXISTS {listed}")
         self.spark.catalog.refreshTable(self.qualify(table))
 
-    def publish(self, table: str, stored: SnapshotTable) -> None:
+    def publish(self, table: str, stored: SnapshotTable | DatedTable, schema: StructType) -> None:
         """Create the table if it is missing, and switch it to the current contents and columns."""
+        if isinstance(stored, DatedTable):
+            self._declare(table, stored.path, schema, stored.column)
+            self._switch_days(table, stored)
+        else:
+            self._declare(table, stored.path, schema)
+            self._alter(table, f"SET {self._location(stored.location())}")
+
+    def withdraw(self, table: str, folder: str) -> None:
+        """Take the table over ``folder`` out of the catalog. Its files stay."""
+        if self._is_listed(table, folder):
+            self.spark.sql(f"DROP TABLE {self.qualify(table)}")
+
+    def _switch_days(self, table: str, stored: DatedTable) -> None:
+        def partition(day: date | str | None) -> str:
+            return f"PARTITION ({stored.column} = {literal(str(day)) if day else 'NULL'})"
+
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualify(table)}").collect()
+        days = [name.split("=")[1] if name[-1].isdigit() else None for (name,) in listed]
+        added = [f"{partition(day)} {self._location(at)}" for day, at in stored.locations().items()]
+        if days:
+            self._alter(table, f"DROP {', '.join(map(partition, days))}")
+        if added:
+            self._alter(table, f"ADD {' '.join(added)}")
+        self.spark.catalog.refreshTable(self.qualify(table))
+
+    def _declare(self, table: str, folder: str, schema: StructType, partition: str = "") -> None:
+        """Create the table over ``folder``, or add to it the columns that it lacks."""
+        comments = self.comments(table)
+        columns = {c.name: comments.column(c.name, c.dataType.simpleString()) for c in schema}
+        if self._is_listed(table, folder):
+            known = self.spark.table(self.qualify(table)).columns
+            if added := [stated for column, stated in columns.items() if column not in known]:
+                self._alter(table, f"ADD COLUMNS ({', '.join(added)})")
+            return
+        self.create()
+        self.spark.sql(
+            f"CREATE TABLE {self.qualify(table)} ({', '.join(columns.values())}) USING parquet "
+            f"{partition and f'PARTITIONED BY ({partition})'} COMMENT {literal(comments.table)} "
+            f"{self._location(folder)}"
+        )
+
+    def _is_listed(self, table: str, folder: str) -> bool:
+        """Whether the table exists. It is an error if it does, but somewhere outside ``folder``."""
         name = self.qualify(table)
-        columns = {column: f"{identifier(column)} {kind}" for column, kind in stored.read().dtypes}
-        self._claim(table, stored.path, f"({', '.join(columns.values())}) USING parquet")
-        location = folders.qualified(self.spark, stored.location())
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
-        known = self.spark.table(name).columns
-        if added := [definition for column, definition in columns.items() if column not in known]:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
-
-    def _claim(self, table: str, folder: str, definition: str) -> None:
-        """Create the table over ``folder``, or check that the existing one belongs there."""
-        name, folder = self.qualify(table), folders.qualified(self.spark, folder)
         if not self.spark.catalog.tableExists(name):
-            self.create()
-            self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {literal(folder)}")
-            return
+            return False
         [(details,)] = self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
         location = unquote(json.loads(details).get("location", ""))
-        if not _address(location).startswith(_address(folder)):
+        if not _address(location).startswith(_address(folders.qualified(self.spark, folder))):
             raise ValueError(f"{name} already stands for {location}; choose another layer name")
+        return True
+
+    def _alter(self, table: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualify(table)} {change}")
+
+    def _location(self, folder: str) -> str:
+        return f"LOCATION {literal(folders.qualified(self.spark, folder))}"
 
 
 def _address(location: str) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -25,11 +25,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def fingerprint(spark: SparkSession, folder: str) -> str:
-    """Text that changes whenever Spark writes to the folder, as each write has new file names."""
-    file_system, location = locate(spark, folder)
-    files = file_system.listStatus(location)
-    return f"{len(files)}:{files[0].getPath().getName()}" if len(files) else ""
+def file_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every data file below ``folder``."""
+    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).drop("content")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -22,11 +22,6 @@ SCHEMAS = {
     **{f"raw_{entity.name}": RAW_SCHEMA for entity in ENTITIES},
 }
 
-# Compressed JSON of this size is worth a task of its own.
-_BYTES_PER_TASK = 128 * 1024
-# From this many such tasks per core, the scan splits the input well enough by itself.
-_SPLIT_BY_SCAN = 16
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -62,17 +57,5 @@ class Inputs:
     def raw_tables(self) -> dict[Entity, DataFrame]:
         return {entity: self.raw(entity) for entity in ENTITIES}
 
-    def for_parsing(self, entity: Entity) -> DataFrame:
-        """:meth:`raw`, dealt out over the cores if it is one file too small to occupy them.
-
-        JSON compresses so well that a file which Spark would not split takes seconds to parse.
-        """
-        name = f"raw_{entity.name}"
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        if not folders.is_file(self.spark, self._path(name)):
-            return rows
-        tasks = folders.size_in_bytes(self.spark, self._path(name)) // _BYTES_PER_TASK
-        return rows.repartition(min(tasks, cores)) if 1 < tasks < _SPLIT_BY_SCAN * cores else rows
-
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -41,12 +41,16 @@ class RawLayer:
 
     def day_versions(self, entity: Entity) -> dict[date, str]:
         """For each stored day, in order, a text that changes when the day is replaced."""
-        table = self._table(entity)
-        return {date.fromisoformat(day): table.fingerprint(day) for day in table.partitions()}
+        fingerprints = self._table(entity).fingerprints()
+        return {date.fromisoformat(day): text for day, text in fingerprints.items()}
 
-    def create(self) -> None:
+    def days(self, entity: Entity) -> list[date]:
+        """The days that have a folder, even an emptied one, in order."""
+        return list(map(date.fromisoformat, self._table(entity).partitions()))
+
+    def create(self, entities: Iterable[Entity] = ENTITIES) -> None:
         """Create whatever is missing, and make the catalog aware of all stored days."""
-        for entity in ENTITIES:
+        for entity in entities:
             folders.create_folder(self.spark, self._table(entity).path)
             if self.database:
                 self.database.list_partitions(entity.name, self._table(entity))
@@ -61,11 +65,13 @@ class RawLayer:
             self._table(entity).replace(loads[entity].rows, loads[entity].empty_days)
 
         in_parallel(self.spark, replace, loads)
-        self.create()
+        self.create(loads)
 
     def restore(self, history: Mapping[Entity, DataFrame]) -> None:
         """Take over raw rows from elsewhere, replacing the days that they cover."""
-        self.replace_days({entity: DayLoad(rows, {}) for entity, rows in history.items()})
+        # Gathered by day, or every task would write a file for every day.
+        gathered = {entity: rows.hint("rebalance", "run_date") for entity, rows in history.items()}
+        self.replace_days({entity: DayLoad(rows, {}) for entity, rows in gathered.items()})
 
     def _table(self, entity: Entity) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/{entity.name}", RAW_SCHEMA)

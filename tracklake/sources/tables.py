@@ -1,17 +1,36 @@
 """Tables in plain files, written so that a stopped job can simply be rerun."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklake.operators.frames import derive, literal_rows
+from tracklake.operators.frames import derive, literal_rows, summarise
 from tracklake.operators.ranking import over
 from tracklake.operators.upsert import Combine, upsert, upsert_combined
 from tracklake.sources import folders
 
+DayTest = Callable[[date | None], bool]
+
+# What Spark calls the folder of a null partition value.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _any_day(_: date | None) -> bool:
+    return True
+
+
+def _day_named(name: str) -> date | None:
+    return None if name == _NULL_DAY else date.fromisoformat(name)
+
+
+def _by_name(copies: Mapping[date | None, int]) -> dict[str, int]:
+    return {str(day or _NULL_DAY): copy for day, copy in copies.items()}
+
 
 def _commit(spark: SparkSession, folder: str, number: int, label: str) -> None:
     """Mark a write as complete. Fails if another writer has used the same number and label."""
@@ -41,8 +60,20 @@ class PartitionedTable:
         names = folders.names_in(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def fingerprint(self, value: date | str) -> str:
-        return folders.fingerprint(self.spark, self._folder(value))
+    def fingerprints(self) -> dict[str, str]:
+        """For each partition, text that changes with the name, size or time of any of its files."""
+        if not (values := self.partitions()):
+            return {}
+        files = derive(
+            folders.file_listing(self.spark, self.path),
+            name=f"substring_index(path, '/{self.column}=', -1)",
+        )
+        digests = summarise(
+            derive(files, value="split_part(name, '/', 1)"),
+            ["value"],
+            digest="hex(bit_xor(xxhash64(name, length, modificationTime)))",
+        )
+        return dict.fromkeys(values, "empty") | dict(digests.collect())
 
     def read(self, only: Iterable[date | str] | None = None) -> DataFrame:
         """The stored rows; with ``only``, the other folders are not even listed."""
@@ -134,6 +165,91 @@ class SnapshotTable:
         return f"{self.path}/copy-{version % self.copies}"
 
 
+@dataclass(frozen=True)
+class DatedTable:
+    """Like :class:`SnapshotTable`, but with a folder for each value of a date ``column``, null too.
+
+    Some days can be replaced, in one step, while the files of all others stay as they are. Each day
+    has its own ``copies``, and every write leaves a small file that lists the current ones.
+    """
+
+    spark: SparkSession
+    path: str
+    column: str = "run_date"
+    copies: int = 3
+
+    def exists(self) -> bool:
+        return bool(self.labels())
+
+    def labels(self) -> list[str]:
+        """The labels of the completed writes, oldest first, which tell a rerun what is done."""
+        return list(_commits(self.spark, self.path).values())
+
+    def locations(self) -> dict[date | None, str]:
+        """The folder that holds each day's current rows."""
+        return {day: self._folder(day, copy) for day, copy in self._state()[1].items()}
+
+    def read(self, only: DayTest = _any_day) -> DataFrame:
+        """The stored rows; the folders of days that fail ``only`` are not even listed."""
+        schema, current = self._state()
+        if schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        wanted = [self._folder(day, copy) for day, copy in current.items() if only(day)]
+        if not wanted:
+            return literal_rows(self.spark, [], schema.toDDL())
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/days")
+        return reader.parquet(*wanted).selectExpr(*schema.names)
+
+    def replace(self, rows: DataFrame, label: str = "write", only: DayTest = _any_day) -> DataFrame:
+        """Let ``rows`` take the place of the days that pass ``only``; return the table as stored."""
+        current = self._state()[1]
+        spare = {day: (current.get(day, -1) + 1) % self.copies for day in self._days_on_disk()}
+        before = self._files(day_copy for day_copy in spare.items() if only(day_copy[0]))
+        self._write(rows, spare, mode="overwrite", partitionOverwriteMode="dynamic")
+        # Each write has file names of its own, which tell it from what a spare folder held before.
+        after = self._files((day, spare.get(day, 0)) for day in self._days_on_disk() if only(day))
+        written = {day: spare.get(day, 0) for day in after if after[day] != before.get(day, [])}
+        kept = {day: copy for day, copy in current.items() if not only(day)}
+        self._publish(rows.schema, kept | written, label)
+        return self.read()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to the current copies. After a stop, some of them may be there already."""
+        current = self._state()[1]
+        self._write(rows, current, mode="append")
+        self._publish(rows.schema, dict.fromkeys(self._days_on_disk(), 0) | current, "append")
+
+    def _write(self, rows: DataFrame, copies: Mapping[date | None, int], **options: str) -> None:
+        listed = F.from_json(F.lit(json.dumps(_by_name(copies))), "map<string, int>")
+        name = F.coalesce(F.col(self.column).cast("string"), F.lit(_NULL_DAY))
+        placed = rows.withColumn("copy", F.coalesce(F.try_element_at(listed, name), F.lit(0)))
+        writer = placed.hint("rebalance", self.column).write.partitionBy(self.column, "copy")
+        writer.save(f"{self.path}/days", "parquet", **options)
+
+    def _publish(self, schema: StructType, copies: Mapping[date | None, int], label: str) -> None:
+        version = len(self.labels()) + 1
+        state = {"schema": schema.toNullable().jsonValue(), "copies": _by_name(copies)}
+        folders.write_lines(self.spark, f"{self.path}/_states/{version}", [json.dumps(state)])
+        _commit(self.spark, self.path, version, label)
+
+    def _state(self) -> tuple[StructType | None, dict[date | None, int]]:
+        if not (version := len(self.labels())):
+            return None, {}
+        state = json.loads(folders.read_lines(self.spark, f"{self.path}/_states/{version}")[0])
+        copies = {_day_named(name): copy for name, copy in state["copies"].items()}
+        return StructType.fromJson(state["schema"]), copies
+
+    def _days_on_disk(self) -> list[date | None]:
+        stored = PartitionedTable(self.spark, f"{self.path}/days", "", self.column)
+        return list(map(_day_named, stored.partitions()))
+
+    def _files(self, copies: Iterable[tuple[date | None, int]]) -> dict[date | None, list[str]]:
+        return {day: folders.names_in(self.spark, self._folder(day, copy)) for day, copy in copies}
+
+    def _folder(self, day: date | None, copy: int) -> str:
+        return f"{self.path}/days/{self.column}={day or _NULL_DAY}/copy={copy}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A large table that takes many small upserts without being rewritten for each.
