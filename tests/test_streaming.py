@@ -22,10 +22,12 @@ from tests.support import (
 )
 from tracklake.models import dimension
 from tracklake.models.staging import STG_ARTISTS, STG_TRACKS, with_record_id
-from tracklake.records import TRACKS
+from tracklake.queries.flows import landing_flatten
+from tracklake.records import ENTITIES, TRACKS
 from tracklake.sources.inputs import Inputs
 from tracklake.sources.raw import RawLayer
-from tracklake.sources.tables import SnapshotTable
+from tracklake.sources.tables import DatedTable, SnapshotTable
+from tracklake.streaming import base
 from tracklake.streaming.artists import ArtistHistory
 from tracklake.streaming.base import StreamJob
 from tracklake.streaming.features import TrackFeaturePairs
@@ -240,3 +242,39 @@ def test_a_batch_redoes_the_artist_history_only_from_its_earliest_day(spark, sta
         arrived += rows
         rebuilt = dimension.history(STG_ARTISTS.daily(raw_table(spark, arrived)))
         assert_same(job.table.read(), rebuilt)
+
+
+def test_a_day_in_twenty_batches_is_loaded_once(spark, inputs, state, stored_plans):
+    files = delivery(1, 1) + [delivery(1, 1, at(2, n), tracks=[track(f"t{n}")])[0] for n in range(17)]
+    for number, file in enumerate(files):
+        arrive(inputs, "landing_files", landing_files(spark, [file | {"file_id": -number}]))
+    raw = RawLayer(spark, f"{state}/raw")
+    for _ in range(2):
+        LandingIngest(spark, state, raw).run(inputs.stream("landing_files", batch_bytes=1))
+    assert sum("posexplode" in plan for plan in stored_plans) == len(ENTITIES)
+    assert_same(raw.read(TRACKS), landing_flatten(spark, inputs.folder))
+
+
+def test_leaderboard_totals_follow_corrections_and_survive_compaction(spark, state, monkeypatch):
+    def record(draw):
+        name, plays = draw.choice(["Nova", "NOVA", "Echo", None]), draw.choice([None, 1, 2, 3, 4])
+        return track(f"t{draw.randrange(6)}", primary_artist_name=name, popularity=plays)
+
+    def lose_the_machine(*_):
+        raise OSError("lost")
+
+    monkeypatch.setattr(base, "_BATCHES_PER_COMPACTION", 2)
+    artists = SnapshotTable(spark, f"{state}/artists")
+    artists.replace(dimension.snapshot(STG_ARTISTS.latest(raw_table(spark, []))))
+    stepwise, at_once = (DailyLeaderboard(spark, f"{state}/{n}", artists) for n in range(2))
+    first, second, third = (raw_table(spark, batch) for batch in shuffled_batches(record))
+    at_once.process(first.union(second).union(third))
+
+    stepwise.process(first)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(base.DailyJournal, "add", lose_the_machine)
+        stepwise.process(second)
+    stepwise.process(second)
+    assert len(DatedTable(spark, f"{state}/0/journal/stg_tracks").read().inputFiles()) == 5
+    stepwise.process(third)
+    assert_same(stepwise.table.read(), at_once.table.read())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.models import dimension
-from tracklake.models.staging import STG_ARTISTS
-from tracklake.scratch import materialise
+from tracklake.models.staging import LOAD_COLUMNS, STG_ARTISTS
+from tracklake.scratch import Workspace
 from tracklake.sources.tables import KeyedTable, SnapshotTable
 from tracklake.streaming.base import DailyJournal, StreamJob
 
@@ -25,16 +25,17 @@ class ArtistHistory(StreamJob):
         self.table = KeyedTable(versions, [dimension.NATURAL_KEY])
 
     def process(self, batch: DataFrame) -> None:
-        self._journal.add(batch)
-        if not self.table.exists():
-            self.table.replace(dimension.history(self._journal.snapshots()))
-        elif since := batch.select(F.min("run_date")).first()[0]:
-            named = STG_ARTISTS.only().candidates(batch)
-            touched = materialise(named.select(STG_ARTISTS.key).distinct())
-            earlier = self.table.read().where(F.col("valid_from") < since)
-            days = [day for day in self._journal.days() if day >= since]
-            chains = dimension.continued(
-                earlier.join(touched, STG_ARTISTS.key, "left_semi"),
-                self._journal.snapshots(days, touched),
-            )
-            self.table.upsert(chains)
+        with Workspace(self.spark) as work:
+            arrived = work.store(STG_ARTISTS.candidates(batch))
+            self._journal.add(arrived)
+            if not self.table.exists():
+                snapshots = self._journal.winners(lambda day: True)
+                self.table.replace(dimension.history(snapshots.drop(*LOAD_COLUMNS)))
+            elif since := arrived.select(F.min("run_date")).first()[0]:
+                touched = work.store(arrived.select(STG_ARTISTS.key).distinct())
+                earlier = self.table.read().where(F.col("valid_from") < since)
+                chains = dimension.continued(
+                    earlier.join(touched, STG_ARTISTS.key, "left_semi"),
+                    self._journal.winners(lambda day: day >= since, touched).drop(*LOAD_COLUMNS),
+                )
+                self.table.upsert(chains)

@@ -6,18 +6,20 @@ only the keys or periods that a batch touches. Processing a batch twice has no f
 makes the results exact although Spark repeats the last batch after a stop.
 """
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.models.staging import LOAD_COLUMNS, StagingModel
+from tracklake.models.staging import StagingModel
 from tracklake.operators.frames import literal_rows
 from tracklake.operators.joins import lookup
 from tracklake.records import RAW_SCHEMA
-from tracklake.sources.tables import PartitionedTable
+from tracklake.sources import folders
+from tracklake.sources.tables import DatedTable, DayTest
+
+_BATCHES_PER_COMPACTION = 32
+_SMALL_FILE_BYTES = 16 << 20
 
 
 class StreamJob(ABC):
@@ -31,37 +33,61 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame) -> None:
         """Bring the stored tables up to date with one batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at intervals such as ``"1 minute"``."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda batch, _: self.process(batch))
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+    def settle(self) -> None:
+        """Do the work that batches put off, because once is enough for many of them."""
+
+    def run(self, stream: DataFrame, every: str | None = None, settle_seconds: int = 300) -> None:
+        """Process what has arrived and stop, or keep going at intervals such as ``"1 minute"``.
+
+        The job settles between batches every ``settle_seconds``, and at its end.
+        """
+        turn = threading.Lock()
+
+        def process(batch: DataFrame, _: int) -> None:
+            with turn:
+                self.process(batch)
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """:meth:`start` the job and wait for its end."""
-        self.start(stream, every).awaitTermination()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
+        query, ended = writer.start(checkpointLocation=f"{self.folder}/progress"), False
+        try:
+            while not ended:
+                ended = query.awaitTermination(settle_seconds)
+                with turn:
+                    self.settle()
+        finally:
+            query.stop()
 
 
 class DailyJournal:
     """Staged rows as they arrived, filed by day. Reading leaves out repeats and losers."""
 
     def __init__(self, spark: SparkSession, folder: str, model: StagingModel):
-        shape = model.candidates(literal_rows(spark, [], RAW_SCHEMA))
-        schema = ", ".join(f"{name} {kind}" for name, kind in shape.dtypes)
         self._model = model
-        self._table = PartitionedTable(spark, f"{folder}/journal/{model.name}", schema)
-
-    def add(self, raw: DataFrame) -> None:
-        self._table.append(self._model.candidates(raw))
-
-    def days(self) -> list[date]:
-        return [date.fromisoformat(day) for day in self._table.partitions()]
-
-    def snapshots(
-        self, days: Iterable[date] | None = None, keys: DataFrame | None = None
-    ) -> DataFrame:
-        """One row per key and day, optionally for some days or keys only."""
-        rows = self._table.read(days)
+        self._table = DatedTable(spark, f"{folder}/journal/{model.name}", copies=2)
+
+    def add(self, candidates: DataFrame) -> None:
+        """Append staged rows. Now and then, days in many small files are reduced to their winners."""
+        self._table.append(candidates)
+        if len(self._table.labels()) % _BATCHES_PER_COMPACTION == 0:
+            locations = self._table.locations()
+            if days := {day for day, folder in locations.items() if self._is_scattered(folder)}:
+                self._table.replace(self.winners(days.__contains__), "compact", days.__contains__)
+
+    def rows(self, days: DayTest) -> DataFrame:
+        """All rows of some days, repeats and losers included."""
+        if not self._table.exists():
+            return self._model.candidates(literal_rows(self._table.spark, [], RAW_SCHEMA))
+        return self._table.read(days)
+
+    def winners(self, days: DayTest, keys: DataFrame | None = None) -> DataFrame:
+        """One row per key and day; with ``keys``, only where the row matches all their columns."""
+        rows = self.rows(days)
         if keys is not None:
-            rows = lookup(rows, keys, [self._model.key], "left_semi").select(rows.columns)
-        return self._model.winners(rows, per_day=True).drop(*LOAD_COLUMNS)
+            rows = lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)
+        return self._model.winners(rows, per_day=True)
+
+    def _is_scattered(self, folder: str) -> bool:
+        spark = self._table.spark
+        fair = folders.size_in_bytes(spark, folder) // _SMALL_FILE_BYTES
+        return len(folders.names_in(spark, folder)) > fair + _BATCHES_PER_COMPACTION // 2

@@ -1,27 +1,27 @@
 """Loading the raw layer from files as they land."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tracklake.operators.frames import periods_in
 from tracklake.plans.load import load_inspected
-from tracklake.sources import deliveries
+from tracklake.sources import deliveries, folders
 from tracklake.sources.inputs import LANDING_FILES_SCHEMA
 from tracklake.sources.raw import RawLayer
 from tracklake.sources.tables import PartitionedTable
 from tracklake.streaming.base import StreamJob
 
-
-def _choices(inspected: DataFrame) -> set[Row]:
-    """The delivery that these files make each day's best, if any, with its number of files."""
-    chosen = deliveries.audit(inspected).where("chosen")
-    return set(chosen.select(*deliveries.DELIVERY_KEY, "files").collect())
+_NOTHING = "nothing"
 
 
 class LandingIngest(StreamJob):
     """Keeps each delivered day equal to its best delivery so far.
 
-    A delivery can span many batches, and a late bad file can spoil one that is already loaded. So
-    each file is kept with its record count, and a touched day is judged again on these counts. The
+    A delivery can span many batches, and a late bad file can spoil one that is already loaded. Each
+    further file also changes the load time of all the delivery's rows. So a batch only stores its
+    files with their record counts, and the days are judged on those counts when the job settles. A
     day is replaced only if its best delivery is now another, has grown, or is gone. A delivery that
     is still incomplete therefore never disturbs what is stored.
     """
@@ -32,16 +32,38 @@ class LandingIngest(StreamJob):
         self._files = PartitionedTable(
             spark, f"{folder}/journal/files", f"{LANDING_FILES_SCHEMA}, records int"
         )
+        # Per day: the delivery that is loaded, and the files it was chosen from. A gap is redone.
+        self._ledger = f"{folder}/journal/loaded"
+        # A marker for each day that this job has ever begun to load, and so may also empty.
+        self._claims = f"{folder}/journal/claimed"
 
     def process(self, batch: DataFrame) -> None:
-        days, arrived = periods_in(batch), batch.select("file_id")
+        span = batch.selectExpr("collect_set(run_date)", "min(file_id)", "max(file_id)")
+        days, *ids = span.first()
         # When a batch is repeated after a stop, some or all of its files are here already.
-        known = self._files.read(days)
-        before = _choices(known.join(arrived, "file_id", "left_anti"))
+        known = self._files.read(days).where(F.col("file_id").between(*ids))
         unknown = batch.join(known.select("file_id"), "file_id", "left_anti")
         self._files.append(deliveries.with_record_counts(unknown))
 
-        after = _choices(self._files.read(days))
-        if changed := {choice.run_date for choice in before ^ after}:
-            files = self._files.read(changed)
-            load_inspected(self._raw, files, files.drop("content"), clear=changed)
+    def settle(self) -> None:
+        files = self._files.fingerprints()
+        entries = [line.split() for line in folders.read_lines(self.spark, self._ledger)]
+        loaded = {entry[0]: entry[1] for entry in entries if len(entry) == 3}
+        touched = [day for day in files if [day, loaded.get(day), files[day]] not in entries]
+        best = dict.fromkeys(touched, _NOTHING)
+        for chosen in deliveries.audit(self._files.read(touched)).where("chosen").collect():
+            best[str(chosen.run_date)] = f"{chosen.delivery}/{chosen.files}"
+
+        claimed = folders.names_in(self.spark, self._claims)
+        changed = [day for day in touched if best[day] != loaded.get(day)]
+        if due := [day for day in changed if best[day] != _NOTHING or day in claimed]:
+            self._record({day: loaded[day] for day in loaded if day not in changed}, files)
+            for day in set(due) - set(claimed):
+                folders.create_marker(self.spark, f"{self._claims}/{day}")
+            rows = self._files.read(due)
+            load_inspected(self._raw, rows, rows.drop("content"), map(date.fromisoformat, due))
+        self._record(loaded | best, files)
+
+    def _record(self, loaded: Mapping[str, str], files: Mapping[str, str]) -> None:
+        lines = [f"{day} {delivery} {files[day]}" for day, delivery in loaded.items() if day in files]
+        folders.write_lines(self.spark, self._ledger, lines)

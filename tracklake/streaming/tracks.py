@@ -6,13 +6,34 @@ from pyspark.sql import functions as F
 from tracklake.models import dimension
 from tracklake.models.mart import LEADERBOARD_ORDER, LEADERBOARD_SIZE
 from tracklake.models.staging import STG_TRACKS
-from tracklake.operators.frames import periods_in, summarise
+from tracklake.operators.frames import derive, stack, summarise
+from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import top_per_group
 from tracklake.plans.latest import LatestRecords
-from tracklake.scratch import checkpoint
-from tracklake.sources.tables import PartitionedTable, SnapshotTable
+from tracklake.scratch import Workspace
+from tracklake.sources.tables import DatedTable, DayTest, PartitionedTable, SnapshotTable
 from tracklake.streaming.base import DailyJournal, StreamJob
 
+_PLAYS = STG_TRACKS.only("artist_name", "artist_name_key", "play_count")
+_TRACK = ["run_date", "track_id"]
+_ARTIST = ["run_date", "artist_name", "artist_name_key"]
+
+
+def _shares(tracks: DataFrame) -> DataFrame:
+    """What each track adds to its artist's totals."""
+    return tracks.selectExpr(*_ARTIST, "1L AS track_count", "play_count AS total_plays")
+
+
+def _totalled(shares: DataFrame, **further: str) -> DataFrame:
+    measures = {"track_count": "sum(track_count)", "total_plays": "max(total_plays)", **further}
+    return summarise(shares, _ARTIST, **measures)
+
+
+def _of_artists(rows: DataFrame, artists: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose day and artist name, which may be null, are among ``artists``."""
+    sides = [derive(side, _artist="struct(run_date, artist_name)") for side in (rows, artists)]
+    return lookup(*sides, ["_artist"], how).drop("_artist")
+
 
 class LatestTracks(StreamJob):
     """Keeps each track's most recently loaded record, in whatever order its rows arrive."""
@@ -28,15 +49,15 @@ class LatestTracks(StreamJob):
 class DailyLeaderboard(StreamJob):
     """Keeps each day's top artists, by their most played track, with details from the dimension.
 
-    A touched day is ranked afresh, because a correction can also lower an artist's best count.
+    Each artist's totals are stored, and a batch changes them by the records that it adds and
+    supersedes. An artist's other tracks are read again only if a correction lowers their best count.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, artists: SnapshotTable):
+    def __init__(self, spark: SparkSession, folder: str, artists: DatedTable | SnapshotTable):
         super().__init__(spark, folder)
         self._artists = artists
-        self._tracks = DailyJournal(
-            spark, folder, STG_TRACKS.only("artist_name", "artist_name_key", "play_count")
-        )
+        self._tracks = DailyJournal(spark, folder, _PLAYS)
+        self._totals = DatedTable(spark, f"{folder}/artist_totals", copies=2)
         self.table = PartitionedTable(
             spark,
             f"{folder}/daily_leaderboard",
@@ -45,18 +66,46 @@ class DailyLeaderboard(StreamJob):
         )
 
     def process(self, batch: DataFrame) -> None:
-        self._tracks.add(batch)
-        totals = summarise(
-            self._tracks.snapshots(periods_in(batch)),
-            ["run_date", "artist_name", "artist_name_key"],
-            track_count="count(*)",
-            total_plays="max(play_count)",
-        )
-        top = checkpoint(
-            top_per_group(totals, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "artist_rank")
+        with Workspace(self.spark) as work:
+            fresh = work.store(_PLAYS.best(batch, per_day=True))
+            marks = dict(summarise(fresh, ["run_date"], mark="bit_xor(xxhash64(*))").collect())
+            days, label = marks.__contains__, f"batch{sum(marks.values())}"
+            # The totals are stored first. Their label keeps a repeated batch from counting twice.
+            if self._totals.labels()[-1:] != [label]:
+                self._totals.replace(self._totals_with(fresh, days, work), label, days)
+            self._tracks.add(fresh)
+
+            totals = self._totals.read(days)
+            top = work.store(
+                top_per_group(totals, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "artist_rank")
+            )
+            # Both broadcasts hold at most a leaderboard per day, and spare shuffling the dimension.
+            artists = dimension.current(self._artists.read()).drop("artist_name")
+            details = artists.join(F.broadcast(top), "artist_name_key", "left_semi")
+            self.table.replace(top.join(F.broadcast(details), "artist_name_key", "left"))
+
+    def _totals_with(self, fresh: DataFrame, days: DayTest, work: Workspace) -> DataFrame:
+        """The totals of ``days`` once the ``fresh`` records, which the journal lacks, are counted."""
+        if not self._totals.exists():
+            return _totalled(_shares(fresh))
+        stored = self._totals.read(days)
+        before = work.store(self._tracks.winners(days, fresh.select(_TRACK)))
+        after = _PLAYS.winners(stack([before, fresh]), per_day=True)
+        withdrawn = _shares(before).selectExpr(*_ARTIST, "-1L AS track_count", "total_plays AS lost")
+        changes = work.store(stack([derive(_shares(after), gained="total_plays"), withdrawn]))
+        touched = _totalled(
+            stack([_of_artists(stored, changes), changes]),
+            lowered="max(lost) = max(total_plays) AND NOT max(lost) <=> max(gained)",
         )
-        # Both broadcasts hold at most a leaderboard per day, and spare shuffling the dimension.
-        artists = dimension.current(self._artists.read()).drop("artist_name")
-        details = artists.join(F.broadcast(top), "artist_name_key", "left_semi")
-        board = top.join(F.broadcast(details), "artist_name_key", "left")
-        self.table.replace(board)
+        touched = work.store(touched.where("track_count > 0"))
+
+        lowered = work.store(touched.where("lowered"))
+        known = stack([self._tracks.rows(days), fresh])
+        their_tracks = work.store(_of_artists(known, lowered).select(_TRACK))
+        records = _PLAYS.winners(known.join(their_tracks, _TRACK, "left_semi"), per_day=True)
+        parts = [
+            _of_artists(stored, changes, "left_anti"),
+            touched.where("lowered IS NOT TRUE").drop("lowered"),
+            _totalled(_shares(_of_artists(records, lowered))),
+        ]
+        return stack(parts)
