@@ -1,6 +1,7 @@
-"""Every query that SQL can state gives the same rows as DuckDB on the sample tables."""
+"""Every query keeps its published columns and, where SQL can state it, gives DuckDB's rows."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -12,14 +13,21 @@ from tracklake.queries.index import all_queries
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if has_expected_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, duck, name):
+def published_columns(name):
+    lines = Path(__file__).with_name("published_columns.txt").read_text().splitlines()
+    return dict(line.split(": ") for line in lines)[name]
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_query_has_its_columns_its_rows_and_scalable_plans(spark, data_dir, duck, stored_plans, name):
     result = all_queries()[name](spark, data_dir)
-    wanted = duck.execute(expected_sql(name))
-    assert result.columns == [column[0] for column in wanted.description]
-    assert_rows(result, wanted.fetchall())
-    plan = final_plan(result)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    assert ", ".join(map(" ".join, result.dtypes)) == published_columns(name)
+    if has_expected_sql(name):
+        wanted = duck.execute(expected_sql(name))
+        assert result.columns == [column[0] for column in wanted.description]
+        assert_rows(result, wanted.fetchall())
+    plans = "".join([*stored_plans, final_plan(result)])
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans] == []
 
 
 def test_flattened_records_match_in_value(spark, data_dir, duck):
