@@ -84,7 +84,7 @@ def test_blocks_of_a_single_page(content, text):
 @given(
     st.lists(
         st.lists(
-            st.sampled_from([*"<>/=\"' &a", "<p>", "</p>", "<div ", "</div>", "<li>", "<!--", "<svg"])
+            st.sampled_from([*"<>/=\"' &a", *"<p>|</p>|<div |</div>|<li>|<!--|<svg".split("|")])
         ).map("".join),
         max_size=4,
     )
@@ -95,10 +95,14 @@ def test_no_markup_fails(site):
 
 def test_odd_pages_and_a_host_spread_over_cohorts(spark):
     long = [prose(number, 8) for number in range(20_000)]
+    long_page = marked_page("".join(f"<div><p>{text}</div>" for text in long))
     simple = marked_page("<p>alone</p>")
     rows = [
-        *((n, f"https://Gazette.example:8/{n}", unmarked_page(n), "\n".join(article(n))) for n in range(200)),
-        (300, "http://long.example/", marked_page("<div><p>" + "</div><div><p>".join(long)), "\n".join(long)),
+        *(
+            (n, f"https://Gazette.example:8/{n}", unmarked_page(n), "\n".join(article(n)))
+            for n in range(200)
+        ),
+        (300, "http://long.example/", long_page, "\n".join(long)),
         (301, "http://long.example/", None, ""),
         (302, "http://long.example/", "", ""),
         *[(303, "not a url", simple, "alone")] * 10,

@@ -99,7 +99,9 @@ def test_a_bounded_model_still_tells_the_languages_apart(spark):
     assert tuple(row.lang_pred for row in found) == LEARNED
 
 
-@pytest.mark.parametrize("docs, lang", [([], "und"), ([Doc(1, "abc", None)], "und"), ([Doc(1, "a")], "en")])
+@pytest.mark.parametrize(
+    "docs, lang", [([], "und"), ([Doc(1, "abc", None)], "und"), ([Doc(1, "a")], "en")]
+)
 def test_too_little_training_rejects_no_text_with_letters(spark, docs, lang):
     [row] = predict(spark, language_id.train(frame(spark, docs)), ["Anything at all"])
     assert (row.lang_pred, row.rejected) == (lang, False)

@@ -69,7 +69,7 @@ def test_odd_rows_have_no_notices(spark, classifier):
 
 
 def test_own_templates_and_an_empty_corpus(spark):
-    own = {"house": ["For use within Example Company only"], "open": ["Anyone may copy this freely"]}
+    own = {"house": ["For use within Example Company only"], "open": ["Anyone may copy this"]}
     trained = licences.train(frame(spark, []), own)
     assert licences.scan(frame(spark, []), trained).collect() == []
     found = notices(spark, trained, ["Note: for use within Example Company only.", prose(1), ""])
@@ -85,7 +85,7 @@ def test_the_query_finds_exactly_the_samples_notices(spark, data_dir, sample_tex
         "proprietary": "All rights reserved",
     }
     wanted = {
-        doc_id: ",".join(family for family, phrase in phrases.items() if phrase.lower() in text.lower())
+        doc_id: ",".join(name for name in phrases if phrases[name].lower() in text.lower())
         for doc_id, text in sample_texts.items()
     }
     rows = queries.licence_scan(spark, data_dir).collect()

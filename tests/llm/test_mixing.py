@@ -69,7 +69,8 @@ def test_caps_odd_rows_and_any_partitioning(spark, cluster_like):
 
 
 def test_the_order_follows_the_schedule(spark):
-    docs = [Doc(n, prose(n, 10), source=("fading", "rising", "unlisted")[n % 3]) for n in range(1800)]
+    sources = ("fading", "rising", "unlisted")
+    docs = [Doc(n, prose(n, 10), source=sources[n % 3]) for n in range(1800)]
     rows = frame(spark, docs)
     curve = schedule(spark, fading=[1, 0.5, 0], rising=[0, 0.5, 1], absent=[1, 1, 1])
     mixed = mix(rows, curve, budget=1.0)

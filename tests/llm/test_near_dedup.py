@@ -101,7 +101,8 @@ def test_hashed_sets_overlap_as_the_true_ones_do(texts, size):
 
 def test_minima_and_maxima_are_unbiased_and_together_halve_the_variance():
     pools = np.random.default_rng(0).integers(0, 2**64, (1500, 50), np.uint64)
-    agree = minhash.signatures(list(pools[:, :40]), 32) == minhash.signatures(list(pools[:, 10:]), 32)
+    first, second = list(pools[:, :40]), list(pools[:, 10:])
+    agree = minhash.signatures(first, 32) == minhash.signatures(second, 32)
     assert agree[:, :32].mean() == pytest.approx(0.6, abs=0.01)
     assert agree[:, 32:].mean() == pytest.approx(0.6, abs=0.01)
     assert agree.mean(1).var() < 0.56 * agree[:, :32].mean(1).var()
@@ -128,4 +129,5 @@ def test_components_of_a_chain_and_a_hub_in_many_parts(spark, monkeypatch):
     with Workspace(spark) as work:
         labels = components.connected_components(edges, work).collect()
     assert len(labels) == 3002
-    assert len({row.label for row in labels}) == len({(row.node < 2000, row.label) for row in labels}) == 2
+    assert len({row.label for row in labels}) == 2
+    assert len({(row.node < 2000, row.label) for row in labels}) == 2

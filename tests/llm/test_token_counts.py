@@ -50,7 +50,7 @@ def test_odd_rows_are_all_counted_without_a_shuffle(spark):
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(frame(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        count_tokens(frame(spark, []), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
 def test_the_query_agrees_with_the_library(spark, data_dir, sample_texts):

@@ -1,6 +1,7 @@
 """Helpers for working on Arrow batches with numpy inside tasks.
 
-Ragged data is held as one flat array and ``offsets``: item ``i`` is ``flat[offsets[i]:offsets[i+1]]``.
+Ragged data is held as one flat array and ``offsets``: item ``i`` is
+``flat[offsets[i]:offsets[i+1]]``.
 """
 
 from collections.abc import Callable, Iterator

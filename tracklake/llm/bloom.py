@@ -1,9 +1,9 @@
 """Finding the hashes that may occur more than once, with a once-seen and a twice-seen Bloom filter.
 
 A bit that is set again in the first filter is set in the second. Pairs of filters merge by the same
-rule in any order, so every task builds its own pair. Both are blocked, with all bits of a key in one
-64-bit word, and a task sends only the words that it touched. Its traffic therefore follows its own
-input and not the size of the whole filter.
+rule in any order, so every task builds its own pair. Both are blocked, with all bits of a key in
+one 64-bit word, and a task sends only the words that it touched. Its traffic therefore follows its
+own input and not the size of the whole filter.
 """
 
 from collections.abc import Iterator

@@ -1,9 +1,9 @@
 """What all corpus operators assume about a table of documents.
 
-A table has at least an integer ``doc_id`` and a ``text``. Either may be null and ids may repeat, so a document
-is told apart by its *row key*: its id together with a hash of its text. Rows that agree in both are
-*repeats* of one document. Operators select the columns that they need before naming any of their
-own, so further columns never clash with those.
+A table has at least an integer ``doc_id`` and a ``text``. Either may be null and ids may repeat, so
+a document is told apart by its *row key*: its id together with a hash of its text. Rows that agree
+in both are *repeats* of one document. Operators select the columns that they need before naming any
+of their own, so further columns never clash with those.
 """
 
 from pyspark.sql import DataFrame, SparkSession

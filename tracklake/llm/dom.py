@@ -54,7 +54,7 @@ _MAX_ALIKE, _MAX_SIBLINGS = 8, 64
 
 
 class Block(NamedTuple):
-    """A run of text between block boundaries: its number on the page, and its length outside links."""
+    """A run of text between block boundaries, with its number and its length outside links."""
 
     number: int
     text: str
@@ -63,7 +63,7 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class Node:
-    """A block element, or several sibling elements of a list. ``label`` is what alignment compares."""
+    """A block element, or the sibling elements of a list. Alignment compares the ``label``."""
 
     tag: str
     label: str
@@ -132,7 +132,7 @@ class _Builder:
 
 
 def _merge_lists(node: Node) -> None:
-    """Make one node of siblings that repeat, so that pages of any length have trees of one shape."""
+    """Make one node of siblings that repeat, so that long and short pages have the same tree."""
     if len(node.children) > 1:
         alike = Counter(child.label for child in node.children)
         merged = {}

@@ -24,7 +24,7 @@ from tracklake.operators.joins import lookup
 from tracklake.scratch import Workspace, materialise
 from tracklake.sources import folders
 
-# Rows hold the same text if they agree in its digest and in the number of the batch that first had it.
+# Rows hold the same text if they agree in its digest and in the batch that first had it.
 _GROUP = ["origin", "digest"]
 
 
@@ -49,14 +49,14 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One batch in a folder: its ``members``, its new texts in ``buckets``, and their ``filter``."""
+    """One batch in a folder: its ``members``, its new texts in ``buckets``, and a ``filter``."""
 
     spark: SparkSession
     folder: str
 
     @classmethod
     def write(cls, docs: DataFrame, folder: str, earlier: Sequence["Snapshot"] = ()) -> "Snapshot":
-        """Store a batch in a new folder. ``earlier`` lists all snapshots before it, oldest first."""
+        """Store a batch in a new folder. ``earlier`` lists all older snapshots, oldest first."""
         spark = docs.sparkSession
         snapshot = cls(spark, folders.qualified(spark, folder))
         _classify(docs, earlier).write.parquet(f"{snapshot.folder}/members")
@@ -79,7 +79,7 @@ class Snapshot:
         return self.spark.read.parquet(f"{self.folder}/members")
 
     def compare(self, entries: DataFrame) -> DataFrame:
-        """Each ``digest`` of ``entries`` that is stored here, and whether the bytes are the ``same``."""
+        """Each ``digest`` of ``entries`` that is stored here, and if the bytes are the ``same``."""
         stated = folders.read_lines(self.spark, f"{self.folder}/shards")
         if not stated:
             raise ValueError(f"{self.folder} holds no finished snapshot")

@@ -1,10 +1,10 @@
 """Document fingerprints from closed syncmers, in built-in SQL functions only.
 
-A text is read as a sequence of symbols, which are words. A k-mer (``k`` symbols in a row) is a closed
-syncmer if the least of its inner s-mers, in hash order, is its first or its last (Edgar, "Syncmers
-are more sensitive than minimizers for selecting conserved k-mers", 2021). That depends on the k-mer
-alone, so a passage has the same anchors wherever it stands. About ``2 / (k - s + 1)`` of all k-mers
-are chosen, and every passage of ``2k - s - 1`` symbols holds one.
+A text is read as a sequence of symbols, which are words. A k-mer (``k`` symbols in a row) is a
+closed syncmer if the least of its inner s-mers, in hash order, is its first or its last (Edgar,
+"Syncmers are more sensitive than minimizers for selecting conserved k-mers", 2021). That depends on
+the k-mer alone, so a passage has the same anchors wherever it stands. About ``2 / (k - s + 1)`` of
+all k-mers are chosen, and every passage of ``2k - s - 1`` symbols holds one.
 
 An anchor is a bigint: the k-mer's place in symbols in the high half, its hash in the low half.
 """
@@ -97,8 +97,8 @@ def fingerprint(docs: DataFrame, k: int = 6, s: int = 2) -> DataFrame:
     """Add the ``anchors`` of each whole ``text`` and their string form, the ``fingerprint``.
 
     Texts with the same symbols have the same fingerprint, and null counts as empty. A tie for the
-    least s-mer counts in favour of the edge. Every row gets a result, repeats too, and keeps its other
-    columns; any with one of the two names is replaced. An empty table gives an empty result.
+    least s-mer counts in favour of the edge. Every row gets a result, repeats too, and keeps its
+    other columns; any with one of the two names is replaced. An empty table gives an empty result.
     """
     return derive(derive(docs, anchors=anchors("text", k, s)), fingerprint=as_text("anchors"))
 
@@ -112,7 +112,7 @@ def _slice_starts(places: DataFrame) -> list[list[int]]:
 
 
 def _sliced(docs: DataFrame) -> DataFrame:
-    """Texts by ``slice`` of the id order. Each slice ends with a ``borrowed`` first row of the next."""
+    """Texts by ``slice`` of the id order, each ending with the next's ``borrowed`` first row."""
     rows = docs.selectExpr(
         "doc_id",
         f"{TEXT} AS text",
@@ -135,8 +135,8 @@ def _sliced(docs: DataFrame) -> DataFrame:
 def compare_with_next(docs: DataFrame, k: int = 6, s: int = 2) -> DataFrame:
     """Measure how well fingerprints tell a half-replaced text from an unrelated one.
 
-    A row's ``edited_text`` has the last half of its ``n_chars`` code points replaced by the start of
-    the next document in id order; the first follows the last. The result also has ``doc_id``,
+    A row's ``edited_text`` has the last half of its ``n_chars`` code points replaced by the start
+    of the next document in id order; the first follows the last. The result also has ``doc_id``,
     ``fingerprint``, ``edited_fingerprint``, and the likeness of the first to the second
     (``near_edited``) and to the next document's (``near_next``). The texts are shuffled once.
 

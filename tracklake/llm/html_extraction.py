@@ -54,9 +54,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The pages of a host are dealt at random into cohorts, and the trees of each cohort are aligned.
     Text that stays constant in its slot is template. Of the varying slots, those that the markup
-    declares to be menus, adverts, comments and the like are set aside, and the region that holds the
-    rest is the article. Its blocks are decoded, trimmed and joined by line breaks in page order.
-    Every page takes part and is shuffled once; a large host is spread over all tasks.
+    declares to be menus, adverts, comments and the like are set aside, and the region that holds
+    the rest is the article. Its blocks are decoded, trimmed and joined by line breaks in page
+    order. Every page takes part and is shuffled once; a large host is spread over all tasks.
 
     A page that is alone on its host, or whose URL is null or has none, is judged by its own markup.
     Null or empty HTML gives an empty text. Repeats each get a row but do not turn their text into

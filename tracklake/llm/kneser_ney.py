@@ -1,7 +1,7 @@
 """Interpolated Kneser-Ney language models over characters, held in sorted arrays of hashes.
 
-An n-gram is packed into an unsigned 64-bit integer, with its last character in the lowest bits. So a
-shift gives its context and a mask its suffix.
+An n-gram is packed into an unsigned 64-bit integer, with its last character in the lowest bits. So
+a shift gives its context and a mask its suffix.
 """
 
 from collections.abc import Iterator, Sequence
@@ -67,7 +67,7 @@ class HashArray(NamedTuple):
 
 
 class Level(NamedTuple):
-    """One n-gram length: each gram's discounted share of its context, and what each context spares."""
+    """One n-gram length: each gram's discounted share of its context, and what that spares."""
 
     shares: HashArray
     spared: HashArray
@@ -106,7 +106,7 @@ def probabilities(models: Sequence[Model], grams: np.ndarray) -> np.ndarray:
 
 
 def cross_entropies(models: Sequence[Model], texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character for each text and model, and each text's number of predicted characters."""
+    """Bits per character for each text and model, and each text's number of characters."""
     bits, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts))
     for grams, offsets in ngram_windows(texts):
         coded = pa.array(grams).dictionary_encode()

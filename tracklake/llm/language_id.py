@@ -117,8 +117,10 @@ def _estimate(counts: pa.Table, column: str) -> dict[str, kneser_ney.Model]:
 
 
 def _trials(sample: DataFrame, models: dict[str, kneser_ney.Model]) -> DataFrame:
-    """Each text's entropy in its own language, and the lowest entropies of two stand-ins for a
-    text of an unknown language: the text itself among the other languages, and the text reversed."""
+    """Each text's entropy in its own language, and that of two stand-ins for an unknown language.
+
+    Those are the text itself among the other languages, and the text reversed.
+    """
     languages = np.array(list(models), object)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,11 +181,12 @@ def train(
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).selectExpr(
         "lang", "text", "pmod(xxhash64(text), 10) = 0 AS held_back"
     )
-    seen = labelled.mapInArrow(_count_ngrams, "lang string, held_back boolean, gram bigint, n bigint")
+    seen = labelled.mapInArrow(
+        _count_ngrams, "lang string, held_back boolean, gram bigint, n bigint"
+    )
+    totals = {"n": "sum(n)", "n_not_held_back": "sum(IF(held_back, 0, n))"}
     with Workspace(docs.sparkSession) as work:
-        counts = work.store(
-            summarise(seen, ["lang", "gram"], n="sum(n)", n_not_held_back="sum(IF(held_back, 0, n))")
-        )
+        counts = work.store(summarise(seen, ["lang", "gram"], **totals))
         held_back = summarise(counts, ["lang"], chars="sum(n - n_not_held_back)")
         held_back = dict(held_back.limit(MAX_LANGUAGES + 1).collect())
         if len(held_back) > MAX_LANGUAGES:
@@ -199,5 +202,5 @@ def train(
 
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """The rows whose ``text`` is not rejected, unchanged and with their repeats. Nothing is shuffled."""
+    """The rows whose ``text`` is not rejected, unchanged, repeats too. Nothing is shuffled."""
     return docs.where(~identifier.predict("text")["rejected"])

@@ -29,7 +29,7 @@ UNKNOWN = "unknown"
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n))"
 # Bytes as words are compared: ASCII in lower case, and its punctuation as spaces.
 _FOLDED = np.frombuffer(
-    bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower(), np.uint8
+    bytes(n if n > 127 or chr(n).isalnum() else 32 for n in range(256)).lower(), np.uint8
 )
 _NOTICE = {
     "start": pa.int64(),
@@ -73,7 +73,7 @@ class Features:
         return np.concatenate([rows, rows[paired]]), np.concatenate([words, pairs])
 
     def of(self, paragraphs: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct feature numbers of all paragraphs, and each paragraph's offsets among them."""
+        """The distinct feature numbers of each paragraph, as ragged data."""
         rows, grams = self._grams_in(paragraphs)
         numbers = pc.index_in(grams, pa.array(self._grams)).fill_null(-1).to_numpy()
         found = sorted_distinct((rows * len(self) + numbers)[numbers >= 0])
@@ -149,7 +149,7 @@ class LicenceClassifier:
 
 
 def _background(docs: DataFrame, size: int, max_chars: int) -> list[str]:
-    """At most ``size`` distinct paragraphs, from about as many documents drawn by a hash of the text."""
+    """At most ``size`` distinct paragraphs, from about as many documents drawn by a hash."""
     texts = docs.selectExpr(f"{TEXT} AS text")
     drawn = texts.where(f"pmod(xxhash64(text), {max(1, texts.count() // size)}) = 0")
     paragraphs = drawn.select(F.explode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph"))
@@ -188,7 +188,7 @@ def _examples(
     return examples
 
 
-def _fit(spark: SparkSession, features: Features, examples: Sequence[tuple[str, int]]) -> np.ndarray:
+def _fit(spark: SparkSession, features: Features, examples: list[tuple[str, int]]) -> np.ndarray:
     paragraphs, labels = zip(*examples)
     rows = [
         (SparseVector(len(features), numbers, np.ones(len(numbers))), float(label))
@@ -246,7 +246,7 @@ def scan(
     min_probability: float = 0.5,
     min_similarity: float = 0.8,
 ) -> DataFrame:
-    """Classify every paragraph of every whole ``text`` and add the ``notices``. Nothing is shuffled.
+    """Classify every paragraph of every whole ``text`` and add the ``notices``, without a shuffle.
 
     A paragraph is a notice if its calibrated chance of naming a known family is ``min_probability``
     or more. A notice has the paragraph's ``start`` and ``end`` in code points, the likeliest

@@ -63,8 +63,8 @@ def drop_repeated_lines(
     false suspicion is cleared. The texts are shuffled at most once, evenly, to meet the verdicts.
 
     A null or empty text is one empty line. Repeats of a row count as one document and get the same
-    result. A null id keeps a shared line only if no holder has an id. Other columns are ignored, and
-    an empty table gives an empty result.
+    result. A null id keeps a shared line only if no holder has an id. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     if min_documents < 2 or keep not in _KEEPERS:
         raise ValueError(f"min_documents must be at least 2 and keep one of {list(_KEEPERS)}")

@@ -21,8 +21,9 @@ class Similarity:
 
     A text's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case, as
     64-bit hashes. A shorter text has its whole sequence as one shingle, and one without words none.
-    Two sets are linked if their Jaccard similarity is at least ``threshold``. There are as many bands
-    as it takes for a pair right at the threshold to share none with probability ``miss_rate``.
+    Two sets are linked if their Jaccard similarity is at least ``threshold``. There are as many
+    bands as it takes for a pair right at the threshold to share none with probability
+    ``miss_rate``.
     """
 
     shingle_words: int = 5
@@ -111,8 +112,9 @@ def are_linked(first: np.ndarray, second: np.ndarray, ratio: tuple[int, int]) ->
 def parity_bitmap(shingles: np.ndarray) -> bytes:
     """A few bits per shingle, each telling whether an odd number of shingles fall on it.
 
-    Two sets differ in at least as many shingles as their bitmaps differ in bits (Sandes, Teodoro and
-    Melo, "Bitmap filter", 2020). Widths are powers of two, so a wider one folds onto a narrower one.
+    Two sets differ in at least as many shingles as their bitmaps differ in bits (Sandes, Teodoro
+    and Melo, "Bitmap filter", 2020). Widths are powers of two, so a wider one folds onto a narrower
+    one.
     """
     width = max(64, 1 << (_BITMAP_BITS_PER_SHINGLE * len(shingles)).bit_length())
     counts = np.bincount((shingles % width).astype(np.int64), minlength=width)
@@ -122,7 +124,7 @@ def parity_bitmap(shingles: np.ndarray) -> bytes:
 def possible_links(
     sizes: np.ndarray, bitmaps: Sequence[bytes], labels: np.ndarray, ratio: tuple[int, int]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """For sets in order of size: each one, and the later ones with another label that it may link to.
+    """For sets in order of size: each, and the later ones of another label that it may link to.
 
     Sizes and bitmaps rule out nearly all unlinked pairs and never a linked one. ``labels`` is read
     afresh for every set, so the caller may merge labels meanwhile.

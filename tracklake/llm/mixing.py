@@ -1,9 +1,10 @@
 """Mixing sources by weights that change in the course of training.
 
-A *schedule* is a table of ``source`` and ``weights``: the source's weight at evenly spaced moments from
-the start of training to its end, linear in between. Integrating it gives the number of words that
-are due from the source by each moment. A document's place in its source's queue is put through the
-inverse of that demand to find its moment, and all sources' demand by then is its training position.
+A *schedule* is a table of ``source`` and ``weights``: the source's weight at evenly spaced moments
+from the start of training to its end, linear in between. Integrating it gives the number of words
+that are due from the source by each moment. A document's place in its source's queue is put through
+the inverse of that demand to find its moment, and all sources' demand by then is its training
+position.
 """
 
 import math
@@ -61,12 +62,12 @@ def _checked(schedule: DataFrame) -> DataFrame:
         "AND min(size(weights)) <=> max(size(weights))"
     )
     if not valid.first()[0]:
-        raise ValueError("a schedule lists each source once, with equally many weights of 0 or more")
+        raise ValueError("a schedule lists each source once, with equally many weights >= 0")
     return stated
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Share the budget by integrated weight, resharing what exceeds a source's cap until none does."""
+    """Share the budget by integrated weight, resharing what exceeds a cap until nothing does."""
     sources = derive(
         sources,
         area=f"aggregate({_AREAS}, 0D, (total, part) -> total + part)",
@@ -134,7 +135,8 @@ def _placed(
     )
     epochs = f"transform(sequence(0, {math.ceil(max_epochs) - 1}), e -> e * source_size + middle)"
     wanted = f"filter({epochs}, demand -> size > 0 AND demand < target)"
-    return derive(queued, positions=f"transform({wanted}, demand -> {_position('demand', overall)})")
+    position = _position("demand", overall)
+    return derive(queued, positions=f"transform({wanted}, demand -> {position})")
 
 
 def plan_mix(
@@ -142,11 +144,11 @@ def plan_mix(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and ``positions``.
 
-    Sizes are in words. The sources share ``budget`` times the size of the corpus by their integrated
-    weights, but no ``target`` exceeds ``max_epochs`` times its source. Each source is read in a
-    seeded random order, over again if need be, and a whole document is taken if its middle comes
-    before the target. So a source misses its target by at most half a document. ``positions`` tells
-    for each use of a document how many words of the mix precede its middle.
+    Sizes are in words. The sources share ``budget`` times the size of the corpus by their
+    integrated weights, but no ``target`` exceeds ``max_epochs`` times its source. Each source is
+    read in a seeded random order, over again if need be, and a whole document is taken if its
+    middle comes before the target. So a source misses its target by at most half a document.
+    ``positions`` tells for each use of a document how many words of the mix precede its middle.
 
     The null source is a source like any other. A source that the schedule lacks has the target 0.
     Texts without words, null included, have no positions. Repeats are documents of their own, and

@@ -57,7 +57,7 @@ def _spell_out(rule: Similarity, texts: pa.Array) -> pa.Array:
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """The nodes that share any bucket, with those ``buckets`` and their total size as ``centrality``."""
+    """The nodes that share any ``buckets``, with those and their total size as ``centrality``."""
     entries = nodes.selectExpr("node", "explode(buckets) AS bucket")
     shared = summarise(entries, ["bucket"], members="count(*)").where("members > 1")
     gathered = summarise(
@@ -72,7 +72,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
 def _full_sets(
     texts: DataFrame, candidates: DataFrame, rule: Similarity, work: Workspace
 ) -> DataFrame:
-    """Each candidate's ``shingles`` and ``bitmap``. A filter keeps other texts out of the shuffle."""
+    """Each candidate's ``shingles`` and ``bitmap``. A filter spares other texts the shuffle."""
     shards = shard_count(texts.sparkSession, candidates.count())
     table = work.store(fuse.build_shards(candidates.select(F.xxhash64("row_key")), shards))
     likely = ShardedFilter(table, shards, fuse.contains).screen(
@@ -85,7 +85,9 @@ def _full_sets(
 
 def _with_pivots(candidates: DataFrame) -> DataFrame:
     """A row for each bucket and member other than its ``pivot``."""
-    members = candidates.selectExpr("node", "n_shingles", "centrality", "explode(buckets) AS bucket")
+    members = candidates.selectExpr(
+        "node", "n_shingles", "centrality", "explode(buckets) AS bucket"
+    )
     pivots = summarise(members, ["bucket"], best="max(struct(centrality, node))").selectExpr(
         "bucket", "best.node AS pivot", "best.centrality AS pivot_centrality"
     )
@@ -109,7 +111,7 @@ def _pivot_links(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataF
 
 
 def _tiles(members: DataFrame, pivot_links: DataFrame) -> DataFrame:
-    """Rows of ``tile``, ``node`` and ``label``, so that a bucket's differently labelled members meet.
+    """Rows of ``tile``, ``node`` and ``label``, by which a bucket's members of unlike label meet.
 
     Members with one label are known to be connected. Those with a bucket's heaviest label are its
     core, and blocks of the core need not meet each other.
@@ -165,7 +167,8 @@ def _tile_links(tiles: DataFrame, sets: DataFrame, rule: Similarity) -> DataFram
         full = list(map(_as_set, tile["shingles"].to_pylist()))
         for own, others in possible(tile, labels):
             for other in others:
-                if labels[own] != labels[other] and minhash.are_linked(full[own], full[other], ratio):
+                apart = labels[own] != labels[other]
+                if apart and minhash.are_linked(full[own], full[other], ratio):
                     labels[labels == labels[other]] = labels[own]
                     links += [own, other]
         ends = tile["node"].to_numpy()[links]
@@ -218,8 +221,8 @@ def _verdicts(docs: DataFrame, rule: Similarity) -> DataFrame:
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id that links reach from the document, its own included, and the
-    document with that id is ``kept``. Null ids rank last, and equal ids by a hash of the text.
+    ``component_id`` is the smallest id that links reach from the document, its own included, and
+    the document with that id is ``kept``. Null ids rank last, and equal ids by a hash of the text.
 
     A text without words, null included, is linked with nothing and kept. Repeats of a row share its
     verdict. Other columns are ignored, and an empty table gives an empty result.

@@ -1,9 +1,9 @@
-"""Packing tokenised documents into training windows that each hold the sources in target proportions.
+"""Packing tokenised documents into training windows that hold the sources in target proportions.
 
 Each source is a first-in, first-out queue of tokens, and deficit round-robin fills the windows from
-the queues. The windows are divided into *segments* of bounded size. What each queue has given before
-a segment is known in closed form, so every token is shuffled straight to its segment, and the
-segments are packed independently.
+the queues. The windows are divided into *segments* of bounded size. What each queue has given
+before a segment is known in closed form, so every token is shuffled straight to its segment, and
+the segments are packed independently.
 """
 
 import os
@@ -39,7 +39,7 @@ _CELL = [*_RUN, "source_key"]
 
 
 class _Encoder:
-    """Turns texts into their token ids, each followed by ``end_id``, as values of type ``dtype``."""
+    """Turns texts into their token ids, each followed by ``end_id``, as values of ``dtype``."""
 
     def __init__(self, definition: str, end_id: int, dtype: str):
         # Spark already runs a task on every core.
@@ -116,7 +116,8 @@ def _phase_totals(cells: DataFrame, phases: int, queues: int) -> np.ndarray:
         runs = derive(summarise(cells, _RUN, tokens="sum(tokens)"), whole="0")
         started = sum_before(runs, ["whole"], _RUN, "tokens", "start")
         total = cells.selectExpr("sum(tokens)").first()[0]
-        phased = cells.join(started.selectExpr(*_RUN, f"start * {phases} div {total} AS phase"), _RUN)
+        phase = f"start * {phases} div {total} AS phase"
+        phased = cells.join(started.selectExpr(*_RUN, phase), _RUN)
     totals = np.zeros((phases, queues), np.int64)
     for row in summarise(phased, ["phase", "queue"], tokens="sum(tokens)").collect():
         totals[row.phase, row.queue] = row.tokens
@@ -124,7 +125,7 @@ def _phase_totals(cells: DataFrame, phases: int, queues: int) -> np.ndarray:
 
 
 def _to_segments(queued: DataFrame, mixture: Mixture, size: int, dtype: str) -> DataFrame:
-    """Cut the documents where their queue passes from one segment of ``size`` tokens to the next."""
+    """Cut documents where their queue passes from one segment of ``size`` tokens to the next."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = range(-(-mixture.total // size))
@@ -195,8 +196,9 @@ def pack(
 ) -> DataFrame:
     """Cut all documents into pieces that fill windows without gaps; only the last may be short.
 
-    A document is its token ids followed by ``end_id``. A piece holds ``length`` of them from ``start``
-    on, as little-endian 32-bit ``ids``, and lies at ``offset`` in the window ``sequence_id``.
+    A document is its token ids followed by ``end_id``. A piece holds ``length`` of them from
+    ``start`` on, as little-endian 32-bit ``ids``, and lies at ``offset`` in the window
+    ``sequence_id``.
 
     By default every window has the proportions of the whole input. With ``phases``, up to that many
     stretches of the input each keep their own, which preserves a curriculum. With ``weights``, the
@@ -207,7 +209,8 @@ def pack(
     queue them by file name and place in the file, however Spark assigns the files to tasks.
 
     A null or empty text is ``end_id`` alone, and the null source is a source like any other. Every
-    row is packed, null ids and repeats too. Other columns are ignored; an empty table has no pieces.
+    row is packed, null ids and repeats too. Other columns are ignored; an empty table has no
+    pieces.
     """
     if min(window, phases) < 1 or (weights and phases > 1):
         raise ValueError("window and phases must be positive, and weights exclude phases")

@@ -1,4 +1,4 @@
-"""Ready-made corpus queries. Each takes a folder that holds ``documents`` or ``pages`` as Parquet."""
+"""Ready-made corpus queries. Each takes a folder with ``documents`` or ``pages`` as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +74,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = licences.scan(docs, licences.train(docs)).selectExpr(
         "doc_id", "size(notices) AS n_suspected", "filter(notices, n -> n.confirmed) AS confirmed"
     )
-    best = "array_max(transform(confirmed, n -> struct(n.probability, -n.start, n AS notice))).notice"
+    best = "array_max(transform(confirmed, n -> struct(n.probability, -n.start, n AS it))).it"
     return scanned.withColumn("best", F.expr(best)).selectExpr(
         "doc_id",
         "best IS NOT NULL AS has_licence",

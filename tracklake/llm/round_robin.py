@@ -22,10 +22,10 @@ def _apportion(amount: int, parts: list[int]) -> list[int]:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Target proportions. A row of ``knots`` says how many tokens each queue has given at some point.
+    """Target proportions. A row of ``knots`` has the tokens given by each queue at some point.
 
-    The first row is zero and the last holds the queues' lengths. Proportions are constant between two
-    rows, and ``positions`` holds the rows' sums.
+    The first row is zero and the last holds the queues' lengths. Proportions are constant between
+    two rows, and ``positions`` holds the rows' sums.
     """
 
     knots: np.ndarray

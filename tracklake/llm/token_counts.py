@@ -88,8 +88,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     The count is that of the ``tokenizers`` library for a byte-level BPE file, without added begin
     or end tokens. A special token's string inside a text counts as one token.
 
-    Null and empty texts give 0 and 0. Every row is counted, repeats too, and keeps its other columns;
-    any with one of the two names is replaced. An empty table gives an empty result.
+    Null and empty texts give 0 and 0. Every row is counted, repeats too, and keeps its other
+    columns; any with one of the two names is replaced. An empty table gives an empty result.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     count = text_function(lambda: TokenCounter(definition.value), "bigint", SLICE_BYTES)

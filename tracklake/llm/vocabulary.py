@@ -24,7 +24,9 @@ _WORDS_PER_PASSAGE = 128
 _IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 # The last two UTF-8 bytes of each white space character beyond ASCII; U+3000 is the greatest.
 _WIDE_SPACE_ENDINGS = [
-    int.from_bytes(char.encode()[-2:], "big") for char in map(chr, range(128, 0x3001)) if char.isspace()
+    int.from_bytes(char.encode()[-2:], "big")
+    for char in map(chr, range(128, 0x3001))
+    if char.isspace()
 ]
 
 

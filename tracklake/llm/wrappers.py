@@ -65,7 +65,7 @@ def _align(template: Slot, page: Node) -> dict[Node, Slot]:
 
 
 def _uncover_article(page: Node) -> None:
-    """Clear the furniture mark of a wrapper, like ``<div class="has-sidebar">``, around the article."""
+    """Clear the furniture mark of the article's wrappers, like ``<div class="has-sidebar">``."""
 
     def has_article(node: Node, tags: set[str]) -> bool:
         present = {below.tag for below in node.walk()}
