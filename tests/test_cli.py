@@ -48,7 +48,7 @@ def test_from_responses_to_sql_step_by_step(spark, tmp_path, layers):
 
 
 def test_a_query_takes_the_parameters_that_it_has(spark, tmp_path):
-    rows = [raw_row(artist(name, followers=day), day) for name in ("Nova", "Echo") for day in (1, 5)]
+    rows = [raw_row(artist(name, followers=n), n) for name in ("Nova", "Echo") for n in (1, 5)]
     raw_table(spark, rows).write.parquet(f"{tmp_path}/raw_artists.parquet")
     options = ["--data", str(tmp_path), "--day", "2024-06-07", "--artist", "nova"]
     assert main(["query", "artist_as_of", *options, "--out", f"{tmp_path}/out"]) == Exit.OK

@@ -24,7 +24,15 @@ from tracklake.records import TRACKS
 from tracklake.sources import deliveries
 
 # Endings that try to close whatever a parser might have wrapped the text in.
-FORGED_ENDS = [",null]} junk", "]}} junk", '],"k":null}}', '],"text":[{}', ']},"x":{"y":[1', ",null", "]"]
+FORGED_ENDS = [
+    ",null]} junk",
+    "]}} junk",
+    '],"k":null}}',
+    '],"text":[{}',
+    ']},"x":{"y":[1',
+    ",null",
+    "]",
+]
 
 
 @pytest.fixture
@@ -35,7 +43,8 @@ def plain(spark):
 
 
 def test_responses(plain):
-    bodies = ['{"data":[{"id":1,"title":"a","title":"a"}]}', *('{"data":[]}' + e for e in FORGED_ENDS)]
+    bodies = ['{"data":[{"id":1,"title":"a","title":"a"}]}']
+    bodies += ['{"data":[]}' + end for end in FORGED_ENDS]
     rows = [response("deezer chart_tracks", body, n) for n, body in enumerate(bodies)]
     outcomes = classify(responses(plain, rows)).select("request_id", "outcome")
     assert_rows(outcomes, enumerate(["usable", *["bad_body"] * len(FORGED_ENDS)]))

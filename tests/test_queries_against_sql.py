@@ -19,7 +19,7 @@ def published_columns(name):
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_query_has_its_columns_its_rows_and_scalable_plans(spark, data_dir, duck, stored_plans, name):
+def test_query_has_its_columns_rows_and_scalable_plans(spark, data_dir, duck, stored_plans, name):
     result = all_queries()[name](spark, data_dir)
     assert ", ".join(map(" ".join, result.dtypes)) == published_columns(name)
     if has_expected_sql(name):

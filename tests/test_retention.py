@@ -1,4 +1,4 @@
-"""Archiving moves superseded raw rows without losing or doubling one, and leaves staging as it is."""
+"""Archiving moves superseded raw rows without losing or doubling one, and changes no staged row."""
 
 import pytest
 

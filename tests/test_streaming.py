@@ -245,7 +245,8 @@ def test_a_batch_redoes_the_artist_history_only_from_its_earliest_day(spark, sta
 
 
 def test_a_day_in_twenty_batches_is_loaded_once(spark, inputs, state, stored_plans):
-    files = delivery(1, 1) + [delivery(1, 1, at(2, n), tracks=[track(f"t{n}")])[0] for n in range(17)]
+    files = delivery(1, 1)
+    files += [delivery(1, 1, at(2, n), tracks=[track(f"t{n}")])[0] for n in range(17)]
     for number, file in enumerate(files):
         arrive(inputs, "landing_files", landing_files(spark, [file | {"file_id": -number}]))
     raw = RawLayer(spark, f"{state}/raw")

@@ -101,7 +101,7 @@ def test_a_backfill_of_an_earlier_day_repairs_the_history(spark, warehouse):
 
 def nova_on(spark, *days):
     records = {
-        TRACKS: [(track(f"t{day}", primary_artist_name="Nova", album_id="lp"), day) for day in days],
+        TRACKS: [(track(f"t{day}", primary_artist_name="Nova"), day) for day in days],
         ARTISTS: [(artist("Nova", followers=day), day) for day in days],
     }
     return {e: raw_table(spark, [raw_row(*row) for row in records.get(e, [])]) for e in ENTITIES}
@@ -132,7 +132,8 @@ def test_descriptions_are_published_can_be_extended_and_outlast_builds(spark, wa
     entries = {(row.model, row.column_name): row for row in data_dictionary(warehouse).collect()}
     assert len(entries) == 3 * 4 + 19 + 11 + 21 + 14 + 40 + 14
     assert all(row.model_description and row.column_description for row in entries.values())
-    assert entries["stg_tracks", "track_id"][4:9] == ("raw_tracks", "not_null,unique", 2, 0, "Ours.")
+    key = entries["stg_tracks", "track_id"]
+    assert key[3:9] == ("string", "raw_tracks", "not_null,unique", 2, 0, "Ours.")
     assert entries[FACT, "energy"][4:8] == ("dim_artists,stg_audio_features,stg_tracks", "", 2, 2)
     for model in ("raw_artists", "stg_artists", FACT):
         assert entries[model, "run_date"].column_description == "The load's day."

@@ -74,7 +74,9 @@ def _affinities(holdings: DataFrame, providers: DataFrame, count: int) -> DataFr
 
     def search(blocks: DataFrame) -> DataFrame:
         together = ["curve", "block", "provider"]
-        tracks = blocks.where("id > 0").selectExpr(*together, "id AS neighbour", "features AS other")
+        tracks = blocks.where("id > 0").selectExpr(
+            *together, "id AS neighbour", "features AS other"
+        )
         # Rounded, so that the order of summation cannot decide between equally placed tracks.
         scored = blocks.where("id < 0").join(tracks, together).selectExpr(
             "curve", "id", "neighbour", f"-round({product}, 4) AS distance"
@@ -88,8 +90,8 @@ def _affinities(holdings: DataFrame, providers: DataFrame, count: int) -> DataFr
 def recommend(members: DataFrame, count: int = 10) -> DataFrame:
     """The tracks that would best extend each playlist, numbered by ``pick_rank``.
 
-    An implicit-feedback factor model (Hu, Koren and Volinsky, 2008) learns from every membership, in
-    work proportional to their number. The provider's most listed tracks break ties and fill up.
+    An implicit-feedback factor model (Hu, Koren and Volinsky, 2008) learns from every membership,
+    in work proportional to their number. The provider's most listed tracks break ties and fill up.
     ``members`` should be stored.
     """
     listings = derive(summarise(members, TRACK, rarity="-count(*)"), whole="0")
@@ -113,9 +115,8 @@ def recommend(members: DataFrame, count: int = 10) -> DataFrame:
     offers.append(lookup(liked.join(lists, "id"), popular.drop("provider"), ["neighbour"]))
 
     tally = summarise(stack(offers), [*PLAYLIST, "track_id"], distance="min(distance)")
-    picks = top_per_group(
-        lookup(tally, popular, TRACK), PLAYLIST, ["distance NULLS LAST", "place"], count, "pick_rank"
-    )
+    order = ["distance NULLS LAST", "place"]
+    picks = top_per_group(lookup(tally, popular, TRACK), PLAYLIST, order, count, "pick_rank")
     return picks.select(*PLAYLIST, "pick_rank", "track_id")
 
 

@@ -59,7 +59,9 @@ def current(dimension: DataFrame) -> DataFrame:
 def as_of(dimension: DataFrame, day: date, artist: str | None = None) -> DataFrame:
     """Every artist, or the one with that name, as the dimension knew them on ``day``."""
     known = dimension.where(in_force(f"DATE '{day.isoformat()}'"))
-    return known if artist is None else known.where(f"artist_name_key = {name_key(literal(artist))}")
+    if artist is None:
+        return known
+    return known.where(f"artist_name_key = {name_key(literal(artist))}")
 
 
 def changes(dimension: DataFrame, incoming: DataFrame) -> DataFrame:

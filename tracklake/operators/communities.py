@@ -1,9 +1,9 @@
 """Communities of a weighted, undirected graph, found by merging greedily for modularity.
 
 Every node starts as a community. In each pass a community picks the neighbour whose merger would
-raise modularity most (Clauset, Newman and Moore, 2004), and a constant share of the picks is carried
-out at once. The graph is then contracted, so passes get cheaper quickly. Unlike label propagation,
-this does not let one hub swallow the graph: a heavy community is a poor partner.
+raise modularity most (Clauset, Newman and Moore, 2004), and a constant share of the picks is
+carried out at once. The graph is then contracted, so passes get cheaper quickly. Unlike label
+propagation, this does not let one hub swallow the graph: a heavy community is a poor partner.
 """
 
 from itertools import count
@@ -32,8 +32,8 @@ def _picks(links: DataFrame, scale: float) -> DataFrame:
 def _moves(picks: DataFrame, seed: int) -> DataFrame:
     """The picks that can be carried out together: no community both moves and is moved into.
 
-    Of two that pick each other, one stays. Any other that is picked stays if a hash says so, and one
-    that nobody picks is free to move. So even in a chain of picks, a quarter are carried out.
+    Of two that pick each other, one stays. Any other that is picked stays if a hash says so, and
+    one that nobody picks is free to move. So even in a chain of picks, a quarter are carried out.
     """
     roles = summarise(
         stack([picks, picks.selectExpr("label AS node", "true AS picked")]),

@@ -45,7 +45,7 @@ def _split(entries: DataFrame) -> DataFrame:
 
 
 def _crowded(anchors: DataFrame, max_anchors: int) -> DataFrame:
-    """The buckets to split again, with the length of the ``head`` and ``tail`` that their anchors share."""
+    """The buckets to split again, and how long a ``head`` and ``tail`` their anchors share."""
 
     def shared_start(text: str) -> str:
         same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (x, y) -> x = y)"
@@ -66,7 +66,7 @@ def _crowded(anchors: DataFrame, max_anchors: int) -> DataFrame:
 
 
 def _stripped(entries: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The entries of crowded buckets without those lengths, which brings no two texts further apart."""
+    """The entries of crowded buckets, cut by those lengths, which adds to no edit distance."""
     cut = derive(
         lookup(entries, crowded, ["bucket"], "inner"),
         rest="substring(rest, head + 1, length(rest) - head - tail)",

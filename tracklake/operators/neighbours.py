@@ -10,6 +10,7 @@ another one would hardly find anything better.
 import itertools
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -81,9 +82,9 @@ def search_along_curves(
     """The best ``count`` of all that ``search`` finds for each ``id``, by ``rank``.
 
     ``search`` gets the points with a ``curve`` and a ``block``, and returns ``id``, ``neighbour``
-    and ``distance`` from within each block. The share of all finds that only one curve made estimates
-    how much of a further curve's finds would be new (Good, 1953). The search ends when that is at
-    most ``tolerance``.
+    and ``distance`` from within each block. The share of all finds that only one curve made
+    estimates how much of a further curve's finds would be new (Good, 1953). The search ends when
+    that is at most ``tolerance``.
     """
     with Workspace(points.sparkSession) as work:
         points, best = work.store(points), []
@@ -111,4 +112,4 @@ def search_along_curves(
 
 def nearest_neighbours(points: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For ``id``, ``vector`` rows: ``count`` neighbours each, by ``rank``, at true distances."""
-    return search_along_curves(points, lambda blocks: _search_blocks(blocks, count), count, block_size)
+    return search_along_curves(points, partial(_search_blocks, count=count), count, block_size)

@@ -5,8 +5,8 @@ just means a partner in fewer groups, which allows exact shortcuts:
 
 * Members with the same groups are interchangeable, so one stands for the whole *class*.
 * Among the classes that have a given set of groups, none is a better partner on account of that set
-  than its *leaders*: the first few by number of groups and id. So a class can look up each subset of
-  its groups instead of meeting everyone in them (after Deng, Tao and Li, "Overlap set similarity
+  than its *leaders*: the first few by number of groups and id. So a class can look up each subset
+  of its groups instead of meeting everyone in them (after Deng, Tao and Li, "Overlap set similarity
   joins with theoretical guarantees", 2018).
 
 A class takes that way for its largest groups, for as long as the subsets are fewer than the classes

@@ -18,7 +18,7 @@ def spread_tiles(tiles: DataFrame, *key: str) -> DataFrame:
 def tiled_join(
     rows: DataFrame, chosen: str, group: str, member: str, carry: Sequence[str]
 ) -> DataFrame:
-    """Each row that meets the condition ``chosen`` with each row of its ``group``, as ``a`` and ``b``.
+    """Each row ``a`` that meets the condition ``chosen`` with each row ``b`` of its ``group``.
 
     Both sides of a group are hashed into blocks of about :data:`TILE` members, and each two blocks
     meet under a join key of their own. ``rows`` are read several times, so they should be stored.

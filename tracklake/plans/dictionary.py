@@ -16,7 +16,7 @@ _DESCRIBED = ("model_description", "column_description")
 
 
 def data_dictionary(warehouse: Warehouse, suite: Sequence[Rule] = RULES) -> DataFrame:
-    """Each column's type, lineage, rules, null count and descriptions; audit timestamps are left out.
+    """Each column's type, lineage, rules, null count and descriptions, audit timestamps aside.
 
     Every model is scanned once, for all its columns.
     """
@@ -26,15 +26,14 @@ def data_dictionary(warehouse: Warehouse, suite: Sequence[Rule] = RULES) -> Data
         about = spark.catalog.getTable(warehouse.qualify(name)).description
         columns = rows.drop(DIMENSION_STAMP, FACT_STAMP).schema
         for column in columns:
-            checks = {rule.name for rule in suite if (rule.model, rule.column) == (name, column.name)}
+            checks = {r.name for r in suite if (r.model, r.column) == (name, column.name)}
             stated = model.layer, name, column.name, column.dataType.simpleString()
             listed = ",".join(sorted(model.parents)), ",".join(sorted(checks))
             entries.append((*stated, *listed, about, column.metadata.get("comment")))
         filled = ", ".join(f"{literal(c.name)}, count({identifier(c.name)})" for c in columns)
         counted = rows.selectExpr("count(*) AS row_count", f"map({filled}) AS filled")
-        counts.append(
-            counted.selectExpr(f"'{name}' AS model", "row_count", "explode(filled) AS (column_name, n)")
-        )
+        per_column = "explode(filled) AS (column_name, n)"
+        counts.append(counted.selectExpr(f"'{name}' AS model", "row_count", per_column))
     names = (*_STATED, *_DESCRIBED)
     schema = ", ".join(f"{name} string" for name in names)
     catalogued = literal_rows(spark, (dict(zip(names, entry)) for entry in entries), schema)

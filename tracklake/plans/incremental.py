@@ -40,7 +40,8 @@ def merge_artists(
     """Create the stored dimension from a snapshot, or merge the snapshot into it.
 
     Only the open versions, and those that ended on a day of the snapshot's changes, are read and
-    rewritten. If the snapshot is of a single ``day``, naming it spares the pass that finds those days.
+    rewritten. If the snapshot is of a single ``day``, naming it spares the pass that finds those
+    days.
     """
     incoming = stamped(snapshot, DIMENSION_STAMP)
     if not table.exists():

@@ -44,7 +44,7 @@ ALBUMS = "dim_albums"
 
 @dataclass(frozen=True)
 class Model:
-    """Where and how a model is kept, what it reads, and the SQL for the day that a row stands for."""
+    """Where and how a model is kept, what it reads, and SQL for the day that a row stands for."""
 
     layer: str
     stored_as: str

@@ -54,7 +54,7 @@ class Dataset(Inputs):
 
     @contextmanager
     def scratch_warehouse(self, last_day: date | None = None) -> Iterator[Warehouse]:
-        """A warehouse with the raw rows up to ``last_day``. Its files outlast its catalog entries."""
+        """A warehouse with the raw rows up to ``last_day``. Only its files outlast the block."""
         history = {e: between(rows, None, last_day) for e, rows in self.raw_tables().items()}
         token = uuid.uuid4().hex
         layers = Layers(*(f"{layer}_{token}" for layer in astuple(Layers())))

@@ -103,7 +103,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist version and its tracks, after adding the newest day to a warehouse built before."""
+    """Each artist version and its tracks, after adding the newest day to a built warehouse."""
     data = Dataset(spark, data_dir)
     [(day,)] = stack(data.raw_tables().values()).selectExpr("max(run_date)").collect()
     day = day or date.today()

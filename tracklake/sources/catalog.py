@@ -27,7 +27,7 @@ class Comments:
 
 @dataclass(frozen=True)
 class Database:
-    """A catalog database. Its tables only point to their files, and are created with ``comments``."""
+    """A catalog database. Its tables only point to their files, and carry ``comments``."""
 
     spark: SparkSession
     name: str
@@ -41,8 +41,9 @@ class Database:
 
     def define_view(self, view: str, columns: Sequence[str], query: str) -> None:
         comments = self.comments(view)
+        listed = ", ".join(map(comments.column, columns))
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualify(view)} ({', '.join(map(comments.column, columns))})"
+            f"CREATE OR REPLACE VIEW {self.qualify(view)} ({listed})"
             f" COMMENT {literal(comments.table)} AS {query}"
         )
 

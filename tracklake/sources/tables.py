@@ -201,7 +201,7 @@ class DatedTable:
         return reader.parquet(*wanted).selectExpr(*schema.names)
 
     def replace(self, rows: DataFrame, label: str = "write", only: DayTest = _any_day) -> DataFrame:
-        """Let ``rows`` take the place of the days that pass ``only``; return the table as stored."""
+        """Let ``rows`` replace the days that pass ``only``, and return the table as stored."""
         current = self._state()[1]
         spare = {day: (current.get(day, -1) + 1) % self.copies for day in self._days_on_disk()}
         before = self._files(day_copy for day_copy in spare.items() if only(day_copy[0]))

@@ -67,7 +67,7 @@ class DailyJournal:
         self._table = DatedTable(spark, f"{folder}/journal/{model.name}", copies=2)
 
     def add(self, candidates: DataFrame) -> None:
-        """Append staged rows. Now and then, days in many small files are reduced to their winners."""
+        """Append staged rows. Now and then, days in many small files are cut to their winners."""
         self._table.append(candidates)
         if len(self._table.labels()) % _BATCHES_PER_COMPACTION == 0:
             locations = self._table.locations()

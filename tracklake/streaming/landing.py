@@ -65,5 +65,5 @@ class LandingIngest(StreamJob):
         self._record(loaded | best, files)
 
     def _record(self, loaded: Mapping[str, str], files: Mapping[str, str]) -> None:
-        lines = [f"{day} {delivery} {files[day]}" for day, delivery in loaded.items() if day in files]
+        lines = [f"{day} {loaded[day]} {files[day]}" for day in loaded if day in files]
         folders.write_lines(self.spark, self._ledger, lines)

@@ -50,7 +50,8 @@ class DailyLeaderboard(StreamJob):
     """Keeps each day's top artists, by their most played track, with details from the dimension.
 
     Each artist's totals are stored, and a batch changes them by the records that it adds and
-    supersedes. An artist's other tracks are read again only if a correction lowers their best count.
+    supersedes. An artist's other tracks are read again only if a correction lowers their best
+    count.
     """
 
     def __init__(self, spark: SparkSession, folder: str, artists: DatedTable | SnapshotTable):
@@ -76,22 +77,21 @@ class DailyLeaderboard(StreamJob):
             self._tracks.add(fresh)
 
             totals = self._totals.read(days)
-            top = work.store(
-                top_per_group(totals, ["run_date"], LEADERBOARD_ORDER, LEADERBOARD_SIZE, "artist_rank")
-            )
+            ranking = LEADERBOARD_ORDER, LEADERBOARD_SIZE, "artist_rank"
+            top = work.store(top_per_group(totals, ["run_date"], *ranking))
             # Both broadcasts hold at most a leaderboard per day, and spare shuffling the dimension.
             artists = dimension.current(self._artists.read()).drop("artist_name")
             details = artists.join(F.broadcast(top), "artist_name_key", "left_semi")
             self.table.replace(top.join(F.broadcast(details), "artist_name_key", "left"))
 
     def _totals_with(self, fresh: DataFrame, days: DayTest, work: Workspace) -> DataFrame:
-        """The totals of ``days`` once the ``fresh`` records, which the journal lacks, are counted."""
+        """The totals of ``days`` with the ``fresh`` records, which the journal still lacks."""
         if not self._totals.exists():
             return _totalled(_shares(fresh))
         stored = self._totals.read(days)
         before = work.store(self._tracks.winners(days, fresh.select(_TRACK)))
         after = _PLAYS.winners(stack([before, fresh]), per_day=True)
-        withdrawn = _shares(before).selectExpr(*_ARTIST, "-1L AS track_count", "total_plays AS lost")
+        withdrawn = before.selectExpr(*_ARTIST, "-1L AS track_count", "play_count AS lost")
         changes = work.store(stack([derive(_shares(after), gained="total_plays"), withdrawn]))
         touched = _totalled(
             stack([_of_artists(stored, changes), changes]),
