@@ -90,6 +90,18 @@ def test_raw_duplicate_keys(run):
     assert_rows(found, [("repeat", 2, 1, 1), ("conflict", 3, 3, 2)])
 
 
+def test_artist_join_coverage(run):
+    credits = [("a", "NOVA ", "id-Nova"), ("b", "Nova", None), ("c", "Renamed", "id-Nova")]
+    songs = [track(k, primary_artist_name=name, primary_artist_id=by) for k, name, by in credits]
+    coverage = run(
+        quality.artist_join_coverage,
+        tracks=list(map(raw_row, [*songs, track("d"), track("e", source=None)])),
+        artists=[raw_row(artist("Nova"))],
+        features=[raw_row({"track_id": "d"})],
+    )
+    assert_rows(coverage, [("spotify", 4, 2, 2, 1, 1), (None, 1, 0, 0, 1, 0)])
+
+
 def test_endpoint_health(run):
     attempts = [
         response("deezer chart_tracks", None, 1, status=429),

@@ -9,15 +9,26 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are tens of times larger than the text they stand for, so batches are cut to this.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[[pa.Array], pa.Array]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches to Python, unless the session states a size of its own.
+
+    A batch is held several times over outside the heap, in the executor and in its Python worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -85,5 +96,6 @@ def text_function(
             for part in bounded_slices(texts, max_bytes):
                 yield function(texts[part])
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimiser from evaluating it once for a filter and again for the output.
     return F.arrow_udf(apply, returns).asNondeterministic()

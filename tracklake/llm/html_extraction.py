@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.arrays import bounded_slices
+from tracklake.llm.arrays import bounded_slices, limit_batches
 from tracklake.llm.wrappers import extract_site
 from tracklake.operators.frames import derive, summarise
 
@@ -62,6 +62,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null or empty HTML gives an empty text. Repeats each get a row but do not turn their text into
     template. Other columns are ignored, and an empty table gives an empty result.
     """
+    limit_batches(pages.sparkSession)
     hosted = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "string(url) AS url",

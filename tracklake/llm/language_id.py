@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm import kneser_ney
-from tracklake.llm.arrays import bounded_slices, text_function, to_struct
+from tracklake.llm.arrays import bounded_slices, limit_batches, text_function, to_struct
 from tracklake.llm.calibration import Sigmoid
 from tracklake.operators.frames import derive, summarise
 from tracklake.operators.ranking import over
@@ -178,6 +178,7 @@ def train(
     Repeats count as often as they occur, and other columns are ignored. With too few labelled rows
     nothing is rejected for its entropy, and with none no language is learned.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).selectExpr(
         "lang", "text", "pmod(xxhash64(text), 10) = 0 AS held_back"
     )

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tracklake.llm.arrays import bounded_slices, flat_bytes, offsets_of, sorted_distinct, to_binary
+from tracklake.llm.arrays import (
+    bounded_slices,
+    flat_bytes,
+    limit_batches,
+    offsets_of,
+    sorted_distinct,
+    to_binary,
+)
 from tracklake.llm.documents import TEXT
 from tracklake.llm.round_robin import Mixture
 from tracklake.llm.vocabulary import SLICE_BYTES, WordMemo, broadcast_tokenizer
@@ -31,7 +38,7 @@ PIECE_SCHEMA = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-SEGMENT_TOKENS = 1 << 19
+SEGMENT_TOKENS = 1 << 17
 
 # A run is what one task read from one file, and a cell is one source's part of a run.
 _RUN = ["file", "block", "task"]
@@ -215,6 +222,7 @@ def pack(
     if min(window, phases) < 1 or (weights and phases > 1):
         raise ValueError("window and phases must be positive, and weights exclude phases")
     spark = docs.sparkSession
+    limit_batches(spark)
     definition = broadcast_tokenizer(spark, tokenizer_file)
     greatest_id = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
     dtype = "<u2" if greatest_id < 1 << 16 else "<u4"

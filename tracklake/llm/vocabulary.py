@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -21,7 +22,13 @@ SLICE_BYTES = 8 << 20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_PASSAGE = 128
 
-_IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
+# Cutting these off leaves far fewer distinct words.
+_STOPS = ".,;:!?"
+_SPACE, _STOP, _LETTER = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(SPACES.encode())] = _SPACE
+_KINDS[list(_STOPS.encode())] = _STOP
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
 # The last two UTF-8 bytes of each white space character beyond ASCII; U+3000 is the greatest.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(char.encode()[-2:], "big")
@@ -43,7 +50,7 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
         splitter.get("type") != "ByteLevel",
         splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(SPACES)
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(SPACES + _STOPS)
             for token in stated["added_tokens"]
         ),
     ]
@@ -53,13 +60,14 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each offset into UTF-8 text, whether ASCII white space follows something other there.
+    """For each offset into UTF-8 text, whether white space begins or a stop follows a letter there.
 
     No token spans such a place, and the tokens on one side do not depend on the other side.
     """
-    space = _IS_SPACE[data]
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = space[1:] & ~space[:-1]
+    cuts[1:-1] = (after == _SPACE) & (before != _SPACE) | (after == _STOP) & (before == _LETTER)
     doubtful = np.flatnonzero(cuts[1:] & (data >= 128)) + 1
     endings = data[doubtful - 2].astype(np.int64) << 8 | data[doubtful - 1]
     cuts[doubtful[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
@@ -93,7 +101,10 @@ class WordMemo:
             # Frequent words tend to be met first.
             self._words = self._words[: _REMEMBERED_WORDS // 2]
             self._values = self._values[: _REMEMBERED_WORDS // 2]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # This way round, the hash table is built over the shorter list.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         if len(new):
