@@ -1,5 +1,6 @@
 """Stored staging equals the model over the raw table, and parses no more of it than it must."""
 
+import os
 import random
 from contextlib import contextmanager
 
@@ -36,16 +37,23 @@ def plays(staged):
     return dict(staged.select("track_id", "play_count").collect())
 
 
+def overwrite_unnoticed(file, content):
+    """Keep the file's time, as a day whose files change in size or time counts as replaced."""
+    before = file.stat()
+    file.write_bytes(content)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 @contextmanager
 def unreadable(folder):
-    """Damage the files on purpose for a while, to show that they are not read."""
+    """Fill the files with zeros for a while, made up for the test, to show that none is read."""
     contents = {file: file.read_bytes() for file in folder.glob("*.parquet")}
     assert contents
-    for file in contents:
-        file.write_bytes(b"made up for the test")
+    for file, content in contents.items():
+        overwrite_unnoticed(file, bytes(len(content)))
     yield
     for file, content in contents.items():
-        file.write_bytes(content)
+        overwrite_unnoticed(file, content)
 
 
 def test_history_is_parsed_only_for_records_that_a_reload_withdraws(raw, stored, tmp_path):
