@@ -117,31 +117,23 @@ def _classify(docs: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     return derive(lookup(rows, known, ["digest"]), origin=f"coalesce(origin, {len(snapshots)})")
 
 
-def _elect(members: DataFrame) -> DataFrame:
-    groups = summarise(
+def _members(docs: DataFrame, snapshots: Sequence[Snapshot] | None, work: Workspace) -> DataFrame:
+    """The classified rows of all snapshots and of the incoming batch."""
+    if snapshots is None:
+        early = F.xxhash64("doc_id") < 0
+        snapshots = [Snapshot.write(docs.where(early), work.new_folder())]
+        docs = docs.where(~early)
+    return stack([*(old.members() for old in snapshots), work.store(_classify(docs, snapshots))])
+
+
+def _groups(members: DataFrame) -> DataFrame:
+    """Each text's ``group_size``, and as ``keeper`` the row key of the document that stays."""
+    return summarise(
         members,
         _GROUP,
         group_size="count(*)",
         keeper="min(struct(-n_chars, row_key.doc_id IS NULL, row_key)).row_key",
     )
-    return lookup(members, groups, _GROUP, "inner").selectExpr(
-        "row_key",
-        "row_key.doc_id",
-        "keeper.doc_id AS keep_id",
-        "group_size",
-        "row_key = keeper AS kept",
-        "lower(hex(digest)) AS text_sha256",
-    )
-
-
-def _verdicts(docs: DataFrame, snapshots: Sequence[Snapshot] | None) -> DataFrame:
-    with Workspace(docs.sparkSession) as work:
-        if snapshots is None:
-            early = F.xxhash64("doc_id") < 0
-            snapshots = [Snapshot.write(docs.where(early), work.new_folder())]
-            docs = docs.where(~early)
-        incoming = work.store(_classify(docs, snapshots))
-        return materialise(_elect(stack([*(old.members() for old in snapshots), incoming])))
 
 
 def exact_duplicates(docs: DataFrame, snapshots: Sequence[Snapshot] | None = None) -> DataFrame:
@@ -154,9 +146,20 @@ def exact_duplicates(docs: DataFrame, snapshots: Sequence[Snapshot] | None = Non
     Null, empty and blank texts form one group. Repeats of a row each count in ``group_size`` and
     share their verdict. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _verdicts(docs, snapshots).drop("row_key")
+    with Workspace(docs.sparkSession) as work:
+        members = _members(docs, snapshots, work)
+        verdicts = lookup(members, _groups(members), _GROUP, "inner").selectExpr(
+            "row_key.doc_id",
+            "keeper.doc_id AS keep_id",
+            "group_size",
+            "row_key = keeper AS kept",
+            "lower(hex(digest)) AS text_sha256",
+        )
+        return materialise(verdicts)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns and without repeats."""
-    return keep_documents(docs, _verdicts(docs, None).where("kept"))
+    with Workspace(docs.sparkSession) as work:
+        keepers = _groups(_members(docs, None, work)).selectExpr("keeper AS row_key")
+        return keep_documents(docs, materialise(keepers))
