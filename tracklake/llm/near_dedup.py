@@ -180,42 +180,35 @@ def _tile_links(tiles: DataFrame, sets: DataFrame, rule: Similarity) -> DataFram
     return complete.groupBy("tile").applyInArrow(spanning_links, "source bigint, target bigint")
 
 
-def _verdicts(docs: DataFrame, rule: Similarity) -> DataFrame:
+def _components(docs: DataFrame, rule: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Every row's signature, and every node with the ``label`` of its component."""
     texts = keyed_texts(docs)
     sign = text_function(
         lambda: partial(_sign, rule), "set_digest binary, n_shingles bigint, buckets array<bigint>"
     )
-    with Workspace(docs.sparkSession) as work:
-        signed = texts.select("row_key", sign("text").alias("signature"))
-        signed = work.store(signed.select("row_key", "signature.*"))
-        distinct = first_per_key(
-            signed.where("n_shingles > 0"), ["set_digest"], ["row_key.doc_id IS NULL", "row_key"]
-        )
-        nodes = work.store(derive(distinct, node="monotonically_increasing_id()"))
-
-        candidates = work.store(_candidates(nodes))
-        sets = work.store(_full_sets(texts, candidates, rule, work))
-        members = work.store(_with_pivots(candidates))
-        to_pivots = work.store(_pivot_links(members, sets, rule))
-        in_tiles = _tile_links(_tiles(members, to_pivots), sets, rule)
-        links = stack([to_pivots.selectExpr("node AS source", "pivot AS target"), in_tiles])
-
-        labelled = nodes.join(connected_components(links, work), "node", "left")
-        labelled = derive(labelled, label="coalesce(label, node)")
-        heads = summarise(
-            labelled, ["label"], head="min(struct(row_key.doc_id IS NULL, row_key)).row_key"
-        )
-        headed = lookup(labelled, heads, ["label"], "inner").select("set_digest", "head")
-        rows = derive(lookup(signed, headed, ["set_digest"]), head="coalesce(head, row_key)")
-        return materialise(
-            rows.selectExpr(
-                "row_key",
-                "row_key.doc_id",
-                "n_shingles",
-                "head.doc_id AS component_id",
-                "row_key = head AS kept",
-            )
-        )
+    signed = texts.select("row_key", sign("text").alias("signature"))
+    signed = work.store(signed.select("row_key", "signature.*"))
+    distinct = first_per_key(
+        signed.where("n_shingles > 0"), ["set_digest"], ["row_key.doc_id IS NULL", "row_key"]
+    )
+    nodes = work.store(derive(distinct, node="monotonically_increasing_id()"))
+
+    candidates = work.store(_candidates(nodes))
+    sets = work.store(_full_sets(texts, candidates, rule, work))
+    members = work.store(_with_pivots(candidates))
+    to_pivots = work.store(_pivot_links(members, sets, rule))
+    in_tiles = _tile_links(_tiles(members, to_pivots), sets, rule)
+    links = stack([to_pivots.selectExpr("node AS source", "pivot AS target"), in_tiles])
+
+    labelled = nodes.join(connected_components(links, work), "node", "left")
+    return signed, derive(labelled, label="coalesce(label, node)")
+
+
+def _heads(labelled: DataFrame) -> DataFrame:
+    """Per ``label``, the row key of the document that stays."""
+    return summarise(
+        labelled, ["label"], head="min(struct(row_key.doc_id IS NULL, row_key)).row_key"
+    )
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -227,9 +220,20 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     A text without words, null included, is linked with nothing and kept. Repeats of a row share its
     verdict. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _verdicts(docs, rule).drop("row_key")
+    with Workspace(docs.sparkSession) as work:
+        signed, labelled = _components(docs, rule, work)
+        headed = lookup(labelled, _heads(labelled), ["label"], "inner").select("set_digest", "head")
+        rows = derive(lookup(signed, headed, ["set_digest"]), head="coalesce(head, row_key)")
+        verdicts = rows.selectExpr(
+            "row_key.doc_id", "n_shingles", "head.doc_id AS component_id", "row_key = head AS kept"
+        )
+        return materialise(verdicts)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns and without repeats."""
-    return keep_documents(docs, _verdicts(docs, rule).where("kept"))
+    with Workspace(docs.sparkSession) as work:
+        signed, labelled = _components(docs, rule, work)
+        heads = _heads(labelled).selectExpr("head AS row_key")
+        wordless = signed.where("n_shingles = 0").select("row_key")
+        return keep_documents(docs, materialise(stack([heads, wordless])))
