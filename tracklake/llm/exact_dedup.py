@@ -123,7 +123,8 @@ def _members(docs: DataFrame, snapshots: Sequence[Snapshot] | None, work: Worksp
         early = F.xxhash64("doc_id") < 0
         snapshots = [Snapshot.write(docs.where(early), work.new_folder())]
         docs = docs.where(~early)
-    return stack([*(old.members() for old in snapshots), work.store(_classify(docs, snapshots))])
+    incoming = work.store(_classify(docs, snapshots))
+    return stack([*(old.members() for old in snapshots), incoming])
 
 
 def _groups(members: DataFrame) -> DataFrame:
