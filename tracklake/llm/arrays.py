@@ -5,6 +5,7 @@ Ragged data is held as one flat array and ``offsets``: item ``i`` is
 """
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[[pa.Array], pa.Array]
+Built = TypeVar("Built")
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -29,6 +31,21 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """Like ``build``, but tasks that follow each other in a Python worker share one result.
+
+    It lives in the worker's copy of a broadcast, which Spark drops when other work comes along.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def built() -> Built:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return built
+
+
 def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

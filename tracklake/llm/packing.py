@@ -24,6 +24,7 @@ from tracklake.llm.arrays import (
     flat_bytes,
     limit_batches,
     offsets_of,
+    once_per_worker,
     sorted_distinct,
     to_binary,
 )
@@ -227,8 +228,8 @@ def pack(
     greatest_id = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
     dtype = "<u2" if greatest_id < 1 << 16 else "<u4"
 
-    tokenised = _tokenise(docs, by_file, lambda: _Encoder(definition.value, end_id, dtype))
-    tokenised = derive(materialise(tokenised), source_key="struct(source)")
+    encoder = once_per_worker(spark, lambda: _Encoder(definition.value, end_id, dtype))
+    tokenised = derive(materialise(_tokenise(docs, by_file, encoder)), source_key="struct(source)")
     with Workspace(spark) as work:
         cells = work.store(summarise(tokenised, _CELL, tokens="sum(doc_tokens)"))
         cells, sources = _with_queues(cells, window)
