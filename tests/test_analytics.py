@@ -268,6 +268,28 @@ def test_recommendations_are_valid_and_beat_the_most_listed_tracks(spark):
     assert hits["learned"] > 3 * hits["popular"]
 
 
+def test_recommendations_equal_brute_force_when_a_third_of_the_lists_are_copies(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    tastes = draw.normal(size=(7500, playlists.FACTORS))
+    sounds = draw.normal(size=(4000, playlists.FACTORS)) * draw.uniform(0.5, 1, (4000, 1))
+    tastes[:2500] = tastes[0]
+    held = [0] * 2500 + [n % 4000 for n in range(5000)]
+    # Playlists are numbered down from -1 by name, and tracks up from 1 by listings and name.
+    known = pd.DataFrame(
+        {"id": [*range(-1, -7501, -1), *range(1, 4001)], "features": [*tastes, *sounds]}
+    )
+    factors = spark.createDataFrame(known, "id bigint, features array<double>")
+    monkeypatch.setattr(playlists, "_factors", lambda _: factors)
+    rows = [("spotify", f"{n:04}", f"{member:04}") for n, member in enumerate(held)]
+    members = spark.createDataFrame(rows, "provider string, request_arg string, track_id string")
+
+    picks = playlists.recommend(members).toPandas().sort_values(["request_arg", "pick_rank"])
+    scores = np.round(tastes @ sounds.T, 4)
+    scores[np.arange(7500), held] = 0
+    wanted = np.argsort(-scores, kind="stable")[:, :10]
+    assert np.mean(picks.track_id.astype(int).to_numpy().reshape(-1, 10) == wanted) == 1
+
+
 def test_sample_recommendations_beat_the_most_listed_tracks(spark, data_dir, duck):
     picks = relations.playlist_recommender(spark, data_dir).collect()
     hidden = {(row.provider, row.request_arg, row.hidden_track_id) for row in picks}

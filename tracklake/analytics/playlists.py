@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 
 from tracklake.operators.frames import derive, stack, summarise
 from tracklake.operators.joins import lookup
-from tracklake.operators.neighbours import search_along_curves
 from tracklake.operators.numbering import number_rows
 from tracklake.operators.overlap import best_partners
+from tracklake.operators.products import largest_products
 from tracklake.operators.ranking import top_per_group
 from tracklake.providers.endpoints import PLAYLISTS
 from tracklake.providers.registry import identified_items
@@ -63,28 +63,12 @@ def _factors(holdings: DataFrame) -> DataFrame:
 def _affinities(holdings: DataFrame, providers: DataFrame, count: int) -> DataFrame:
     """For each playlist ``id``, the tracks that it lacks and the model likes best, by ``distance``.
 
-    Playlists have negative ids. They are scored only against tracks that point in a like direction.
+    Playlists have negative ids. The result is that of scoring all tracks of their provider.
     """
-    product = "aggregate(zip_with(features, other, (x, y) -> x * y), 0D, (sum, term) -> sum + term)"
-    described = derive(_factors(holdings).join(providers, "id"), other="features")
-    points = derive(
-        derive(described, scale=f"coalesce(sqrt(try_divide({FACTORS}, {product})), 0)"),
-        vector="transform(features, x -> round(x * scale, 3))",
-    )
-
-    def search(blocks: DataFrame) -> DataFrame:
-        together = ["curve", "block", "provider"]
-        tracks = blocks.where("id > 0").selectExpr(
-            *together, "id AS neighbour", "features AS other"
-        )
-        # Rounded, so that the order of summation cannot decide between equally placed tracks.
-        scored = blocks.where("id < 0").join(tracks, together).selectExpr(
-            "curve", "id", "neighbour", f"-round({product}, 4) AS distance"
-        )
-        lacking = scored.where("distance < 0").join(holdings, ["id", "neighbour"], "left_anti")
-        return top_per_group(lacking, ["curve", "id"], ["distance", "neighbour"], count, "rank")
-
-    return search_along_curves(points.drop("other", "scale"), search, count)
+    described = checkpoint(_factors(holdings).join(providers, "id"))
+    tracks = described.where("id > 0").withColumnRenamed("id", "neighbour")
+    best = largest_products(described.where("id < 0"), tracks, holdings, "provider", count)
+    return best.selectExpr("id", "neighbour", "-score AS distance")
 
 
 def recommend(members: DataFrame, count: int = 10) -> DataFrame:
