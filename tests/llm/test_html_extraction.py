@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING, prose
 from tests.support import assert_rows, table
-from tracklake.llm import dom, queries
+from tracklake.llm import dom, html_extraction, queries
 from tracklake.llm.html_extraction import extract_main_text
 from tracklake.llm.wrappers import Slot, extract_site, match_trees
 
@@ -113,6 +113,38 @@ def test_odd_pages_and_a_host_spread_over_cohorts(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
+def supplement_page(number):
+    """A second made-up layout, with a constant paragraph among those of the article."""
+    title, *paragraphs = article(number)
+    body = "".join(f"<p>{text}" for text in [*paragraphs, "Reprinted by kind permission."])
+    return f"<body><section><div><h1>{title}</h1>{body}</div></section>"
+
+
+def assert_articles(spark, site):
+    """Each of one host's pages, given with the number of its article, yields just that."""
+    rows = [(n, f"https://gazette.example/{n}", page) for n, (_, page) in enumerate(site)]
+    found = sorted(extract_main_text(pages(spark, rows)).collect())
+    assert [row.page_id for row in found] == list(range(len(site)))
+    assert sum(row.text != "\n".join(article(n)) for row, (n, _) in zip(found, site)) == 0
+
+
+def test_a_layout_on_a_tenth_of_a_large_host_is_learned(spark):
+    layouts = [supplement_page, *[unmarked_page] * 9]
+    assert_articles(spark, [(n, layouts[n % 10](n)) for n in range(2000)])
+
+
+def test_pages_too_long_to_share_a_cohort_share_a_template(spark):
+    padding = f"<!--{' ' * (html_extraction.COHORT_CHARS // 2)}-->"
+    rows = [(n, "https://gazette.example/", supplement_page(n) + padding) for n in range(8)]
+    long = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = sorted(extract_main_text(long).collect())
+    assert [row.text for row in found] == ["\n".join(article(n)) for n in range(8)]
+
+
+def test_copies_in_different_cohorts_have_one_vote(spark):
+    assert_articles(spark, [(n, supplement_page(n)) for n in [*range(10), *[0] * 2000]])
+
+
 def test_the_query_returns_the_samples_articles(spark, data_dir, corpus):
     wanted = []
     for page_id, url, page in corpus.execute("SELECT page_id, url, html FROM pages").fetchall():

@@ -1,6 +1,7 @@
 """A page as a tree of its block elements, read leniently from HTML."""
 
 import html
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -170,3 +171,24 @@ def parse(page: str) -> Node:
     builder.end_block()
     _merge_lists(builder.path[0])
     return builder.path[0]
+
+
+def pack(page: Node) -> bytes:
+    """A tree as bytes, to pass between tasks. The text inside furniture is left out."""
+
+    def nested(node: Node, shown: bool) -> tuple:
+        children = [nested(child, shown and not child.furniture) for child in node.children]
+        blocks = list(map(tuple, node.blocks)) if shown else []
+        return node.tag, node.label, node.furniture, blocks, children
+
+    return pickle.dumps(nested(page, True))
+
+
+def unpack(packed: bytes) -> Node:
+    """The tree that :func:`pack` was given."""
+
+    def node(tag: str, label: str, furniture: bool, blocks: list, children: list) -> Node:
+        below = [node(*child) for child in children]
+        return Node(tag, label, furniture, list(map(Block._make, blocks)), below)
+
+    return node(*pickle.loads(packed))

@@ -1,5 +1,6 @@
 """Extracting the main text of web pages by wrapper induction, host by host."""
 
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -7,20 +8,30 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
-from tracklake.llm.arrays import bounded_slices, limit_batches
-from tracklake.llm.wrappers import extract_site
+from tracklake.llm import dom, wrappers
+from tracklake.llm.arrays import bounded_slices, limit_batches, text_function
 from tracklake.operators.frames import derive, summarise
+from tracklake.operators.joins import lookup
+from tracklake.operators.ranking import first_per_key
+from tracklake.scratch import Workspace, materialise
 
-# A cohort, which induces one wrapper, is closed at this many pages or characters.
+# A cohort, whose trees are aligned with each other, is closed at this many pages or characters.
 COHORT_PAGES = 32
 COHORT_CHARS = 8 << 20
 # A host is salted only if it has more than one in this many pages, so there are no more such hosts.
 MAX_SALTED_HOSTS = 100_000
 
 _HOST = r"lower(regexp_extract(url, r'^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)', 1))"
-_SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_MARK = pa.struct(
+    {"number": pa.int32(), "slot": pa.int64(), "text": pa.int64(), "needed": pa.int32()}
+)
+_MARKED = pa.schema(
+    {"host": pa.string(), "draw": pa.int64(), "voter": pa.int64(), "marks": pa.list_(_MARK)}
+)
 _OUTPUT_ROWS = 1024
+_PAGE = ["host", "draw"]
 
 
 def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
@@ -28,7 +39,7 @@ def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
     full, filling, chars = [], [], 0
     for page in pages:
         filling.append(page)
-        chars += len(page["html"])
+        chars += page["chars"]
         if len(filling) >= size or chars >= COHORT_CHARS:
             if full:
                 yield full
@@ -37,26 +48,94 @@ def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
         yield full + filling
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (batch[part] for batch in batches for part in bounded_slices(batch["html"]))
-    pages = (page for part in parts for page in part.to_pylist())
-    extracted = (
-        page | {"text": text}
-        for _, site in groupby(pages, itemgetter("host", "salt"))
-        for cohort in _cohorts(site, COHORT_PAGES)
-        for page, text in zip(cohort, extract_site([page["html"] for page in cohort]))
+def _outlines(pages: pa.Array) -> pa.Array:
+    """Each page's tree with hashes in place of its texts, which is all that alignment needs."""
+    outlines = []
+    for page in map(wrappers.read_page, pages.to_pylist()):
+        for node in page.walk():
+            node.blocks = [
+                dom.Block(block.number, xxh3_64_hexdigest(block.text.encode()), 0)
+                for block in node.blocks
+            ]
+        outlines.append(dom.pack(page))
+    return pa.array(outlines, pa.binary())
+
+
+def _trees(pages: pa.Array) -> pa.Array:
+    trees = map(wrappers.read_page, pages.to_pylist())
+    return pa.array([zlib.compress(dom.pack(tree)) for tree in trees], pa.binary())
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marked() -> Iterator[dict]:
+        pages = (page for batch in batches for page in batch.to_pylist())
+        for (host, _), site in groupby(pages, itemgetter("host", "salt")):
+            for cohort in _cohorts(site, COHORT_PAGES):
+                trees = [dom.unpack(page["outline"]) for page in cohort]
+                for page, tree, marks in zip(cohort, trees, wrappers.mark_blocks(trees, host)):
+                    yield page | {"voter": wrappers.voter(tree, host), "marks": marks}
+
+    return (pa.RecordBatch.from_pylist(rows, _MARKED) for rows in _cohorts(marked(), _OUTPUT_ROWS))
+
+
+def _aligned(hosted: DataFrame) -> DataFrame:
+    """Each page's ``marks``, and the ``voter`` that it shares with its copies."""
+    per_salt = max(COHORT_PAGES, -(-hosted.count() // MAX_SALTED_HOSTS))
+    large = summarise(hosted, ["host"], salts=f"count(*) div {per_salt}").where("salts > 1")
+    outlined = hosted.join(F.broadcast(large), "host", "left").select(
+        *_PAGE,
+        F.expr("pmod(draw, coalesce(salts, 1)) AS salt"),
+        F.length("html").alias("chars"),
+        text_function(lambda: _outlines, "binary")("html").alias("outline"),
     )
-    return (pa.RecordBatch.from_pylist(rows, _SCHEMA) for rows in _cohorts(extracted, _OUTPUT_ROWS))
+    ordered = outlined.repartition("host", "salt").sortWithinPartitions("host", "salt", "draw")
+    return ordered.mapInArrow(
+        _mark,
+        "host string, draw bigint, voter bigint, "
+        "marks array<struct<number int, slot bigint, text bigint, needed int>>",
+    )
+
+
+def _template_blocks(hosted: DataFrame) -> DataFrame:
+    """For each page that has any, the numbers of the blocks that are ``constant`` on its host."""
+    with Workspace(hosted.sparkSession) as work:
+        marked = work.store(_aligned(hosted))
+        ballots = marked.select(*_PAGE, "voter", "marks.slot", "marks.text", "marks.needed")
+        voters = first_per_key(ballots, ["host", "voter"], ["draw"])
+        # A vote without a text counts the page as one that fills the slot.
+        texts = "arrays_zip(slot, text, needed)"
+        slots = f"transform({texts}, m -> struct(m.slot, bigint(NULL) AS text, m.needed))"
+        votes = voters.selectExpr(f"inline(array_union({texts}, {slots}))")
+        totals = summarise(votes, ["slot", "text", "needed"], pages="count(*)")
+        totals = work.store(totals.where("pages >= needed"))
+        filling = totals.where("text IS NULL").selectExpr("slot", "pages AS filling")
+        shares = lookup(totals.where("text IS NOT NULL"), filling, ["slot"], "inner")
+        agreed = shares.where(f"pages >= {wrappers.CONSTANT_SHARE} * filling")
+        blocks = marked.selectExpr(*_PAGE, "inline(marks)")
+        constant = lookup(blocks, work.store(agreed), ["slot", "text"], "left_semi")
+        return materialise(summarise(constant, _PAGE, constant="collect_set(number)"))
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in (batch[rows] for rows in bounded_slices(batch["tree"])):
+            texts = [
+                wrappers.content(dom.unpack(zlib.decompress(tree)), set(constant or ()))
+                for tree, constant in zip(part["tree"].to_pylist(), part["constant"].to_pylist())
+            ]
+            kept = part.select(["page_id", "url"])
+            yield kept.append_column("text", pa.array(texts, pa.string()))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``page_id``, ``url`` and ``html``: the first two and the main ``text``.
 
     The pages of a host are dealt at random into cohorts, and the trees of each cohort are aligned.
-    Text that stays constant in its slot is template. Of the varying slots, those that the markup
-    declares to be menus, adverts, comments and the like are set aside, and the region that holds
-    the rest is the article. Its blocks are decoded, trimmed and joined by line breaks in page
-    order. Every page takes part and is shuffled once; a large host is spread over all tasks.
+    Text that stays constant in its slot, counted over the whole host, is template. Of the varying
+    slots, those that the markup declares to be menus, adverts, comments and the like are set aside,
+    and the region that holds the rest is the article. Its blocks are decoded, trimmed and joined by
+    line breaks in page order. Every page takes part and is parsed twice, so that its text is
+    shuffled at most once; a large host is spread over all tasks.
 
     A page that is alone on its host, or whose URL is null or has none, is judged by its own markup.
     Null or empty HTML gives an empty text. Repeats each get a row but do not turn their text into
@@ -70,13 +149,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         f"nullif({_HOST}, '') AS host",
         "xxhash64(page_id, url, html) AS draw",
     )
-    per_salt = max(COHORT_PAGES, -(-hosted.count() // MAX_SALTED_HOSTS))
-    large = summarise(hosted, ["host"], salts=f"count(*) div {per_salt}").where("salts > 1")
-    salted = derive(
-        hosted.join(F.broadcast(large), "host", "left"),
-        salt="IF(host IS NULL, draw, pmod(draw, coalesce(salts, 1)))",
-    )
-    ordered = salted.repartition("host", "salt").sortWithinPartitions("host", "salt", "draw")
-    return ordered.drop("salts", "draw").mapInArrow(
-        _extract, "page_id bigint, url string, text string"
-    )
+    template = _template_blocks(hosted.where("host IS NOT NULL"))
+    parsed = hosted.withColumn("tree", text_function(lambda: _trees, "binary")("html"))
+    judged = parsed.drop("html").join(template, _PAGE, "left")
+    return judged.drop(*_PAGE).mapInArrow(_extract, "page_id bigint, url string, text string")

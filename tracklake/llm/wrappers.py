@@ -2,17 +2,22 @@
 
 Every page's tree is aligned with the template so far by simple tree matching (Yang, "Identifying
 syntactic differences between two programs", 1991). Nodes without a partner are added to it.
+
+Slots are named by their path, so pages that were aligned apart can be counted together.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from xxhash import xxh3_64_intdigest
 
 from tracklake.llm import dom
 from tracklake.llm.dom import Block, Node
 
 # A text belongs to the template if this share of the pages that fill its slot have it there ...
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
 # ... and they are at least this many. Articles share bare paragraphs too, so those take more.
 _MIN_PAGES, _MIN_PAGES_FOR_PROSE = 3, 8
 # A part of a page with this share of its varying text is taken to be the article.
@@ -21,16 +26,23 @@ _DOMINANT_SHARE = 0.6
 
 @dataclass(eq=False)
 class Slot:
-    """A node of the template, with the texts that the aligned pages have in it."""
+    """A node of the template."""
 
     label: str
-    pages: int = 0
-    texts: Counter = field(default_factory=Counter)
     children: list["Slot"] = field(default_factory=list)
 
-    def is_constant(self, text: str) -> bool:
-        needed = _MIN_PAGES_FOR_PROSE if self.label in dom.PROSE else _MIN_PAGES
-        return self.texts[text] >= max(needed, _CONSTANT_SHARE * self.pages)
+
+class Mark(NamedTuple):
+    """A page's block ``number`` has ``text`` in ``slot``, where ``needed`` pages must agree."""
+
+    number: int
+    slot: int
+    text: int
+    needed: int
+
+
+def _digest(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
 def match_trees(slot: Slot, node: Node) -> list[tuple[Node, Slot]]:
@@ -109,9 +121,56 @@ def _article(page: Node, varying: dict[Node, list[Block]]) -> Node:
     return node
 
 
-def _content(page: Node, slots: dict[Node, Slot]) -> str:
+def _slot_paths(template: Slot, site: str) -> dict[Slot, tuple[int, int]]:
+    """Hashes of each slot's path: by labels alone, and with its places among equal labels.
+
+    The first is the same in every template of the site. The second tells like siblings apart.
+    """
+    paths, pending = {template: (_digest(site),) * 2}, [template]
+    while pending:
+        parent = pending.pop()
+        labelled, placed = paths[parent]
+        alike, passed = Counter(slot.label for slot in parent.children), Counter()
+        for slot in parent.children:
+            label = slot.label
+            passed[label] += 1
+            place = f" {passed[label]} of {alike[label]}" if alike[label] > 1 else ""
+            paths[slot] = _digest(f"{labelled}/{label}"), _digest(f"{placed}/{label}{place}")
+        pending += parent.children
+    return paths
+
+
+def read_page(html: str) -> Node:
+    page = dom.parse(html)
+    _uncover_article(page)
+    return page
+
+
+def voter(page: Node, site: str = "") -> int:
+    """Equal for copies of a page. They have one vote, or their article would pass for template."""
+    texts = (block.text for node in page.walk() for block in node.blocks)
+    return _digest("\n".join([site, *texts]))
+
+
+def mark_blocks(pages: Sequence[Node], site: str = "") -> Iterator[list[Mark]]:
+    """Align some pages of a site, and list each one's blocks under the paths of their slots."""
+    template = Slot("body")
+    aligned = [_align(template, page) for page in pages]
+    paths = _slot_paths(template, site)
+    for page, slots in zip(pages, aligned):
+        marks = []
+        for node in page.walk():
+            needed = _MIN_PAGES_FOR_PROSE if node.label in dom.PROSE else _MIN_PAGES
+            for block in node.blocks:
+                text = _digest(block.text)
+                marks += [Mark(block.number, path, text, needed) for path in {*paths[slots[node]]}]
+        yield marks
+
+
+def content(page: Node, constant: Container[int]) -> str:
+    """The main text of a page, given the numbers of its blocks that are template."""
     varying = {
-        node: [block for block in node.blocks if not slots[node].is_constant(block.text)]
+        node: [block for block in node.blocks if block.number not in constant]
         for node in page.walk()
     }
     blocks = [block for node in _article(page, varying).walk() for block in varying[node]]
@@ -119,18 +178,19 @@ def _content(page: Node, slots: dict[Node, Slot]) -> str:
 
 
 def extract_site(pages: Sequence[str]) -> list[str]:
-    """The main text of each of some pages of one site, by the template that they share."""
-    template, aligned, seen = Slot("body"), [], set()
-    for page in map(dom.parse, pages):
-        _uncover_article(page)
-        slots = _align(template, page)
-        aligned.append((page, slots))
-        # Copies of a page have one vote, or their article would pass for template.
-        filled = [node for node in page.walk() if node.blocks]
-        texts = tuple(block.text for node in filled for block in node.blocks)
-        if texts not in seen:
-            seen.add(texts)
-            for node in filled:
-                slots[node].pages += 1
-                slots[node].texts.update({block.text for block in node.blocks})
-    return [_content(page, slots) for page, slots in aligned]
+    """The main text of each page of a site that fits in memory, by the template that they share."""
+    trees = list(map(read_page, pages))
+    marked = list(mark_blocks(trees))
+    filling, agreeing = Counter(), Counter()
+    for marks in dict(zip(map(voter, reversed(trees)), reversed(marked))).values():
+        filling.update({mark.slot for mark in marks})
+        agreeing.update({(mark.slot, mark.text) for mark in marks})
+
+    def is_constant(mark: Mark) -> bool:
+        needed = max(mark.needed, CONSTANT_SHARE * filling[mark.slot])
+        return agreeing[mark.slot, mark.text] >= needed
+
+    return [
+        content(tree, {mark.number for mark in marks if is_constant(mark)})
+        for tree, marks in zip(trees, marked)
+    ]
