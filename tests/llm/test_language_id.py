@@ -99,6 +99,25 @@ def test_a_bounded_model_still_tells_the_languages_apart(spark):
     assert tuple(row.lang_pred for row in found) == LEARNED
 
 
+def test_a_bounded_model_has_the_full_estimates_and_the_room_of_stray_labels(spark):
+    texts = [prose(n, 100) for n in range(100)]
+    docs = [*(Doc(1, text, "en") for text in texts), *(Doc(2, "a", f"x{n}") for n in range(20))]
+    [(grams, _)] = kneser_ney.ngram_windows(texts)
+    whole = kneser_ney.estimate(*np.unique(grams, return_counts=True))
+    bound = len(whole[-2].shares.hashes) + 100
+    model = language_id.train(frame(spark, docs), max_ngrams=bound).models[0]
+
+    top = model[-1].shares
+    assert 0.8 * bound < len(top.hashes) <= bound < len(whole[-1].shares.hashes)
+    assert top.values == pytest.approx(whole[-1].shares.get(top.hashes, 0))
+    for level, wanted in zip(model[:-1], whole):
+        assert level.shares.values == pytest.approx(wanted.shares.values)
+        assert level.spared.values == pytest.approx(wanted.spared.values)
+    for context in grams[:20] >> 16:
+        every_ending = context << 16 | np.arange(65536, dtype=np.uint64)
+        assert kneser_ney.probabilities([model], every_ending).sum() == pytest.approx(1)
+
+
 @pytest.mark.parametrize(
     "docs, lang", [([], "und"), ([Doc(1, "abc", None)], "und"), ([Doc(1, "a")], "en")]
 )

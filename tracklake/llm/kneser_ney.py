@@ -49,6 +49,14 @@ def _suffixes(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & np.uint64((1 << _BITS * length) - 1)
 
 
+def suffix_sql(gram: str, length: int) -> str:
+    return f"{gram} & {(1 << _BITS * length) - 1}"
+
+
+def context_sql(gram: str) -> str:
+    return f"shiftrightunsigned({gram}, {_BITS})"
+
+
 class HashArray(NamedTuple):
     """Values filed under the sorted hashes of their keys."""
 
@@ -76,17 +84,29 @@ class Level(NamedTuple):
 Model = list[Level]
 
 
+def discount_for(once: int, twice: int) -> float:
+    """The discount of a level in which so many grams have the counts one and two."""
+    return once / (once + 2 * twice) if once and twice else 0.75
+
+
+def level_of(grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, discount: float) -> Level:
+    """A level from any of its grams, each with the full total of its context.
+
+    The mass of the grams that are not given is spared for the shorter levels.
+    """
+    contexts, first, context_of = np.unique(grams >> _BITS, return_index=True, return_inverse=True)
+    spared = 1 - np.bincount(context_of, counts - discount) / totals[first]
+    return Level(HashArray.of(grams, (counts - discount) / totals), HashArray.of(contexts, spared))
+
+
 def estimate(grams: np.ndarray, counts: np.ndarray) -> Model:
     """A model, shortest level first, from distinct n-grams of full length and their counts."""
     levels = []
     for length in range(ORDER, 0, -1):
-        once, twice = np.sum(counts == 1), np.sum(counts == 2)
-        discount = once / (once + 2 * twice) if once and twice else 0.75
-        contexts, context_of = np.unique(grams >> _BITS, return_inverse=True)
-        totals = np.bincount(context_of, counts)
-        shares = HashArray.of(grams, (counts - discount) / totals[context_of])
-        spared = HashArray.of(contexts, discount * np.bincount(context_of) / totals)
-        levels.insert(0, Level(shares, spared))
+        discount = discount_for(np.sum(counts == 1), np.sum(counts == 2))
+        _, context_of = np.unique(grams >> _BITS, return_inverse=True)
+        totals = np.bincount(context_of, counts)[context_of]
+        levels.insert(0, level_of(grams, counts, totals, discount))
         # A shorter gram counts once for each character that it has followed.
         grams, counts = np.unique(_suffixes(grams, length - 1), return_counts=True)
     return levels

@@ -7,17 +7,20 @@ each prediction a probability and rejects texts that fit no learned language.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tracklake.llm import kneser_ney
 from tracklake.llm.arrays import bounded_slices, limit_batches, text_function, to_struct
 from tracklake.llm.calibration import Sigmoid
-from tracklake.operators.frames import derive, summarise
+from tracklake.operators.frames import derive, literal_rows, stack, summarise
+from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import over
 from tracklake.scratch import Workspace
 
@@ -29,6 +32,9 @@ _MIN_CALIBRATION_TEXTS = 10
 # A text is judged as if this many ordinary characters came with it, which spares very short ones.
 _PRIOR_CHARACTERS = 32
 
+_COUNTS = ("n", "n_not_held_back")
+_LEVEL = ["lang", "length"]
+
 
 def _surprise(entropy: np.ndarray, length: np.ndarray, typical: np.ndarray) -> np.ndarray:
     """The logarithm of a text's entropy over its language's typical one."""
@@ -94,25 +100,64 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     yield pa.record_batch([*labels, distinct, counts], names)
 
 
-def _most_frequent(counts: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` n-grams of each language, by whole bands of similar frequency.
+def _all_lengths(counts: DataFrame, work: Workspace) -> DataFrame:
+    """The grams of every ``length``. A shorter one counts once for each character it followed."""
+    levels = [derive(counts, length=str(kneser_ney.ORDER))]
+    followed = {name: f"count_if({name} > 0)" for name in _COUNTS}
+    for length in range(kneser_ney.ORDER - 1, 0, -1):
+        ends = derive(levels[-1], gram=kneser_ney.suffix_sql("gram", length), length=str(length))
+        levels.append(work.store(summarise(ends, [*_LEVEL, "gram"], **followed)))
+    return stack(levels)
+
+
+def _quotas(sizes: list[Row], max_ngrams: int) -> Iterator[dict]:
+    """Equal shares of ``max_ngrams`` for each length. What a language leaves goes to the larger."""
+    for length in range(1, kneser_ney.ORDER + 1):
+        rising = sorted((size.grams, size.lang) for size in sizes if size.length == length)
+        left = max_ngrams
+        for place, (grams, lang) in enumerate(rising):
+            quota = min(grams, left // (len(rising) - place))
+            left -= quota
+            yield {"lang": lang, "length": length, "quota": quota}
+
+
+def _most_frequent(counts: DataFrame, quotas: DataFrame) -> DataFrame:
+    """At most ``quota`` grams of each language and length, by whole bands of similar frequency.
 
     Bands are subdivided by hash, so that even equally frequent n-grams can be taken in part.
     """
     banded = derive(counts, band="int(log2(n)) * 64 + pmod(hash(gram), 64)")
-    sizes = summarise(banded, ["lang", "band"], grams="count(*)")
-    running = derive(sizes, total=f"sum(grams) {over(['lang'], ['band DESC'])}")
-    floors = summarise(running.where(f"total <= {per_language}"), ["lang"], floor="min(band)")
-    return banded.join(F.broadcast(floors), "lang").where("band >= floor").select(*counts.columns)
+    sizes = summarise(banded, [*_LEVEL, "band"], grams="count(*)").join(F.broadcast(quotas), _LEVEL)
+    running = derive(sizes, total=f"sum(grams) {over(_LEVEL, ['band DESC'])}")
+    floors = summarise(running.where("total <= quota"), _LEVEL, floor="min(band)")
+    return banded.join(F.broadcast(floors), _LEVEL).where("band >= floor").select(*counts.columns)
+
+
+def _statistics(levels: DataFrame, max_ngrams: int) -> tuple[pa.Table, list[Row]]:
+    """The grams to keep, with their contexts' totals, and each level's sizes, from all counts."""
+    rare = {f"{name}_is_{n}": f"count_if({name} = {n})" for name in _COUNTS for n in (1, 2)}
+    sizes = sorted(summarise(levels, _LEVEL, grams="count(*)", **rare).collect())
+    quotas = literal_rows(
+        levels.sparkSession, _quotas(sizes, max_ngrams), "lang string, length int, quota bigint"
+    )
+    placed, context = derive(levels, context=kneser_ney.context_sql("gram")), [*_LEVEL, "context"]
+    totals = summarise(placed, context, **{f"{name}_total": f"sum({name})" for name in _COUNTS})
+    kept = lookup(_most_frequent(placed, quotas), totals, context, "inner")
+    return kept.drop("context").toArrow(), sizes
 
 
-def _estimate(counts: pa.Table, column: str) -> dict[str, kneser_ney.Model]:
-    counts = counts.filter(pc.field(column) > 0)
+def _estimate(kept: pa.Table, sizes: list[Row], column: str) -> dict[str, kneser_ney.Model]:
     models = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == lang)
-        grams = own["gram"].to_numpy().view(np.uint64)
-        models[lang] = kneser_ney.estimate(grams, own[column].to_numpy())
+    for lang, own_sizes in groupby(sizes, attrgetter("lang")):
+        own, levels = kept.filter((pc.field("lang") == lang) & (pc.field(column) > 0)), []
+        for size in own_sizes:
+            if rows := own.filter(pc.field("length") == size.length):
+                grams = rows["gram"].to_numpy().view(np.uint64)
+                counts, totals = rows[column].to_numpy(), rows[f"{column}_total"].to_numpy()
+                discount = kneser_ney.discount_for(size[f"{column}_is_1"], size[f"{column}_is_2"])
+                levels.append(kneser_ney.level_of(grams, counts, totals, discount))
+        if len(levels) == kneser_ney.ORDER:
+            models[lang] = levels
     return models
 
 
@@ -147,9 +192,11 @@ def _trials(sample: DataFrame, models: dict[str, kneser_ney.Model]) -> DataFrame
 
 
 def _calibrate(
-    labelled: DataFrame, counts: pa.Table, shares: dict[str, float], languages: list[str]
+    labelled: DataFrame,
+    models: dict[str, kneser_ney.Model],
+    shares: dict[str, float],
+    languages: list[str],
 ) -> Calibration | None:
-    models = _estimate(counts, "n_not_held_back")
     if not models:
         return None
     share = F.create_map(*(F.lit(part) for lang in models for part in (lang, shares[lang])))
@@ -171,9 +218,11 @@ def train(
 ) -> LanguageIdentifier:
     """Learn every ``lang`` from the whole ``text`` of all rows that have both a label and a letter.
 
-    The models keep the ``max_ngrams`` most frequent n-grams, which bounds what is collected and
-    shipped to the executors. Rejection is calibrated on a random sample of the held-back texts with
-    about ``calibration_chars`` characters. The languages share both bounds equally.
+    The models are estimated from all counts. They then keep the ``max_ngrams`` most frequent grams
+    of each length, which bounds what is collected and shipped to the executors; the mass of any
+    others passes to the shorter grams. What a language leaves of its equal share goes to the larger
+    ones. Rejection is calibrated on a random sample of the held-back texts with about
+    ``calibration_chars`` characters, which the languages share equally.
 
     Repeats count as often as they occur, and other columns are ignored. With too few labelled rows
     nothing is rejected for its entropy, and with none no language is learned.
@@ -194,11 +243,11 @@ def train(
             raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
         if not held_back:
             return LanguageIdentifier([], [], None)
-        kept = _most_frequent(counts, max_ngrams // len(held_back)).toArrow()
-    models = _estimate(kept, "n")
+        kept, sizes = _statistics(_all_lengths(counts, work), max_ngrams)
+    models, trial_models = (_estimate(kept, sizes, column) for column in _COUNTS)
     wanted = calibration_chars / len(held_back)
     shares = {lang: wanted / max(chars, 1) for lang, chars in held_back.items()}
-    calibration = _calibrate(labelled, kept, shares, list(models))
+    calibration = _calibrate(labelled, trial_models, shares, list(models))
     return LanguageIdentifier(list(models), list(models.values()), calibration)
 
 
