@@ -106,6 +106,18 @@ def test_more_sources_than_a_window_has_tokens(spark):
     assert_round_trip(docs, windows_of(pack(frame(spark, docs), window=8).collect(), 8))
 
 
+@pytest.mark.parametrize("weights", [None, {"a": 1, "c": 2, "d": 1}])
+def test_sources_that_share_a_queue_keep_their_proportions(spark, weights):
+    sizes = {"a": 200, "b": 160, "c": 120, "d": 80, "e": 40}
+    docs = [Doc(n, None, source=source) for n, source in enumerate(Counter(sizes).elements())]
+    windows = windows_of(pack(frame(spark, docs), window=2, weights=weights).collect(), 2)
+    assert_round_trip(docs, windows)
+    shares, packed = Counter(weights or sizes), Counter()
+    for window in windows[:100]:
+        packed += tokens_by_source(window)
+        assert all(abs(packed[s] - packed.total() * shares[s] / shares.total()) <= 2 for s in sizes)
+
+
 @pytest.mark.parametrize("count, last", [(20, [0] * 4), (21, [0] * 5 + [7] * 11), (0, None)])
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, count, last):
     pieces = pack(frame(spark, [Doc(n, None) for n in range(count)]), window=16)

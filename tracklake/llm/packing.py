@@ -31,7 +31,8 @@ from tracklake.llm.arrays import (
 from tracklake.llm.documents import TEXT
 from tracklake.llm.round_robin import Mixture
 from tracklake.llm.vocabulary import SLICE_BYTES, WordMemo, broadcast_tokenizer
-from tracklake.operators.frames import derive, literal_rows, summarise
+from tracklake.operators.frames import derive, literal_rows, stack, summarise
+from tracklake.operators.joins import lookup
 from tracklake.operators.numbering import sum_before
 from tracklake.scratch import Workspace, materialise
 
@@ -103,35 +104,76 @@ def _tokenise(docs: DataFrame, by_file: bool, start_encoder) -> DataFrame:
     )
 
 
-def _with_queues(cells: DataFrame, max_queues: int) -> tuple[DataFrame, list[str | None]]:
-    """Number the largest sources' queues. All further sources share the queue after those."""
+def _with_queues(
+    cells: DataFrame, max_queues: int, weights: Mapping[str | None, float]
+) -> tuple[DataFrame, int]:
+    """Add each cell's ``weight`` and ``queue``, and count the largest sources' own queues.
+
+    Further sources share the two queues after those: one for all with a weight, one for the rest.
+    """
+
+    def by_source(values: Mapping, name: str, kind: str) -> DataFrame:
+        rows = [{"source": source, name: value} for source, value in values.items()]
+        listed = literal_rows(cells.sparkSession, rows, f"source string, {name} {kind}")
+        return F.broadcast(listed.selectExpr("struct(source) AS source_key", name))
+
     sizes = summarise(cells, ["source_key"], tokens="sum(tokens)")
     largest = sizes.orderBy(F.desc("tokens"), "source_key").limit(max_queues).collect()
-    sources = [row.source_key.source for row in largest]
-    numbers = literal_rows(
-        cells.sparkSession,
-        [{"source": source, "queue": queue} for queue, source in enumerate(sources)],
-        "source string, queue int",
-    ).selectExpr("struct(source) AS source_key", "queue")
-    numbered = cells.join(F.broadcast(numbers), "source_key", "left")
-    return derive(numbered, queue=f"coalesce(queue, {len(sources)})"), sources
+    own = {row.source_key.source: queue for queue, row in enumerate(largest)}
+    stated = {source: float(weight) for source, weight in weights.items() if weight > 0}
+    numbered = cells.join(by_source(own, "queue", "int"), "source_key", "left")
+    weighed = numbered.join(by_source(stated, "weight", "double"), "source_key", "left")
+    return derive(weighed, queue=f"coalesce(queue, {len(own)} + int(weight IS NULL))"), len(own)
+
+
+def _with_phases(cells: DataFrame, phases: int) -> DataFrame:
+    """Add the ``phase``: in which of about equal stretches of the input a cell lies."""
+    if phases == 1:
+        return derive(cells, phase="0")
+    runs = derive(summarise(cells, _RUN, tokens="sum(tokens)"), whole="0")
+    started = sum_before(runs, ["whole"], _RUN, "tokens", "start")
+    total = cells.selectExpr("sum(tokens)").first()[0]
+    return cells.join(started.selectExpr(*_RUN, f"start * {phases} div {total} AS phase"), _RUN)
 
 
 def _phase_totals(cells: DataFrame, phases: int, queues: int) -> np.ndarray:
-    """Each queue's tokens up to the end of each of about equal stretches of the input."""
-    phased = derive(cells, phase="0")
-    if phases > 1:
-        runs = derive(summarise(cells, _RUN, tokens="sum(tokens)"), whole="0")
-        started = sum_before(runs, ["whole"], _RUN, "tokens", "start")
-        total = cells.selectExpr("sum(tokens)").first()[0]
-        phase = f"start * {phases} div {total} AS phase"
-        phased = cells.join(started.selectExpr(*_RUN, phase), _RUN)
+    """Each queue's tokens up to the end of each phase."""
     totals = np.zeros((phases, queues), np.int64)
-    for row in summarise(phased, ["phase", "queue"], tokens="sum(tokens)").collect():
+    for row in summarise(cells, ["phase", "queue"], tokens="sum(tokens)").collect():
         totals[row.phase, row.queue] = row.tokens
     return totals.cumsum(0)
 
 
+def _by_weight(cells: DataFrame, lengths: np.ndarray) -> Mixture:
+    """A mixture in which a queue has the weights of those of its sources that still have tokens."""
+    sizes = summarise(
+        cells.where("weight > 0"), ["source_key", "queue", "weight"], tokens="sum(tokens)"
+    )
+    sources = sizes.drop("source_key").toArrow()
+    tokens, weights, queues = (sources[name].to_numpy() for name in ("tokens", "weight", "queue"))
+    return Mixture.by_source_weight(lengths, queues, tokens, weights)
+
+
+def _interleave(tokenised: DataFrame, cells: DataFrame) -> DataFrame:
+    """The documents of ``cells`` that share a queue, with their place ``in_queue``.
+
+    A document is due once its source should have reached its middle. Sources advance by their
+    weights, or else so that all finish a phase together.
+    """
+    stretch, document = ["source_key", "phase"], [*_CELL, "in_cell"]
+    paces = summarise(cells, stretch, pace="coalesce(max(weight), sum(tokens))")
+    started = lookup(sum_before(cells, stretch, _RUN, "tokens", "cell_start"), paces, stretch)
+    timed = lookup(tokenised, started, _CELL, "inner").selectExpr(
+        *document,
+        "queue",
+        "phase",
+        "doc_tokens",
+        "(cell_start + in_cell + doc_tokens / 2) / pace AS due",
+    )
+    placed = sum_before(timed, ["queue"], ["phase", "due", *document], "doc_tokens", "in_queue")
+    return tokenised.join(materialise(placed.select(*document, "queue", "in_queue")), document)
+
+
 def _to_segments(queued: DataFrame, mixture: Mixture, size: int, dtype: str) -> DataFrame:
     """Cut documents where their queue passes from one segment of ``size`` tokens to the next."""
 
@@ -211,7 +253,8 @@ def pack(
     By default every window has the proportions of the whole input. With ``phases``, up to that many
     stretches of the input each keep their own, which preserves a curriculum. With ``weights``, the
     sources have those proportions for as long as they last, and sources without weight come last.
-    As many sources as a window has tokens get their own queues; any smaller ones share one.
+    As many sources as a window has tokens get their own queues. Any smaller ones keep their
+    proportions too, but take turns by whole documents instead of sharing every window.
 
     Documents queue in the frame's order. Set ``by_file`` for a frame read straight from files, to
     queue them by file name and place in the file, however Spark assigns the files to tasks.
@@ -232,20 +275,19 @@ def pack(
     tokenised = derive(materialise(_tokenise(docs, by_file, encoder)), source_key="struct(source)")
     with Workspace(spark) as work:
         cells = work.store(summarise(tokenised, _CELL, tokens="sum(doc_tokens)"))
-        cells, sources = _with_queues(cells, window)
-        if not sources:
+        cells, own = _with_queues(cells, window, weights or {})
+        if not own:
             return literal_rows(spark, [], PIECE_SCHEMA)
-        totals = _phase_totals(cells, phases, len(sources) + 1)
-        starts = materialise(sum_before(cells, ["queue"], _CELL, "tokens", "cell_start"))
-    if weights:
-        stated = [*(weights.get(source, 0.0) for source in sources), 0.0]
-        mixture = Mixture.by_weight(totals[-1], np.array(stated))
-    else:
-        mixture = Mixture.through(totals)
-
-    queued = tokenised.join(starts, _CELL).selectExpr(
-        "doc_id", "source", "doc_tokens", "queue", "cell_start + in_cell AS in_queue", "ids"
-    )
+        cells = _with_phases(cells, phases)
+        totals = _phase_totals(cells, phases, own + 2)
+        mixture = _by_weight(cells, totals[-1]) if weights else Mixture.through(totals)
+        starts = sum_before(cells.where(f"queue < {own}"), ["queue"], _CELL, "tokens", "cell_start")
+        alone = tokenised.join(materialise(starts), _CELL)
+        placed = [derive(alone, in_queue="cell_start + in_cell")]
+        if totals[-1, own:].any():
+            placed.append(_interleave(tokenised, cells.where(f"queue >= {own}")))
+
+    queued = stack(placed).select("doc_id", "source", "doc_tokens", "queue", "in_queue", "ids")
     size = window * max(1, SEGMENT_TOKENS // window)
     return _fill_windows(_to_segments(queued, mixture, size, dtype), mixture, size, window, dtype)
 

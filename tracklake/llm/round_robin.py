@@ -40,9 +40,19 @@ class Mixture:
     @classmethod
     def by_weight(cls, lengths: np.ndarray, weights: np.ndarray) -> "Mixture":
         """A queue that runs dry leaves its share to the others. Those without weight come last."""
-        moments = np.sort(lengths[weights > 0] / weights[weights > 0])
-        given = np.minimum(np.rint(np.outer(moments, weights)), lengths).astype(np.int64)
-        return cls.through(np.vstack([given, lengths]))
+        queues = np.flatnonzero(weights > 0)
+        return cls.by_source_weight(lengths, queues, lengths[queues], weights[queues])
+
+    @classmethod
+    def by_source_weight(
+        cls, lengths: np.ndarray, queues: np.ndarray, tokens: np.ndarray, weights: np.ndarray
+    ) -> "Mixture":
+        """:meth:`by_weight` for sources that may share ``queues``, and run dry one by one."""
+        given = [
+            np.bincount(queues, np.minimum(np.rint(moment * weights), tokens), len(lengths))
+            for moment in np.unique(tokens / weights)
+        ]
+        return cls.through(np.vstack([*given, lengths]).astype(np.int64))
 
     @property
     def total(self) -> int:
