@@ -50,6 +50,16 @@ def test_a_moved_passage_matches_at_one_offset(spark):
     assert found[0].place < 14 and found[-1].place > 100
 
 
+def test_a_shared_passage_of_nine_words_shares_an_anchor(spark):
+    texts = [
+        " ".join([*[f"before{side}"] * (n % 4), *words(n, 9), *[f"after{side}"] * side])
+        for n in range(200)
+        for side in (0, 1)
+    ]
+    rows = sorted(fingerprint(frame(spark, list(enumerate(texts)))).collect())
+    assert all(jaccard(a.fingerprint, b.fingerprint) for a, b in zip(rows[::2], rows[1::2]))
+
+
 def test_text_without_spaces_has_many_anchors(spark):
     unspaced = "".join(chr(0x4E00 + n * n % 997) for n in range(300))
     [row] = fingerprint(frame(spark, [Doc(1, unspaced)])).collect()
