@@ -22,8 +22,9 @@ from tests.support import (
 )
 from tracklake.models.staging import read_records, with_record_id
 from tracklake.plans import archive, load
-from tracklake.plans.extract import extract_to_folder
+from tracklake.plans.extract import extract, extract_to_folder
 from tracklake.records import ARTISTS, AUDIO_FEATURES, ENTITIES, TRACKS
+from tracklake.sources.inputs import Inputs
 from tracklake.sources.landing import LandingZone
 from tracklake.sources.raw import RawLayer
 
@@ -142,6 +143,49 @@ def test_providers_are_loaded_together_and_refused_alone(spark, raw):
     assert set(json.loads(first.raw_data)) == set(TRACKS.fields)
 
 
+def stored_responses(spark, folder, rows):
+    responses(spark, rows).write.parquet(str(folder / "api_responses.parquet"))
+    return Inputs(spark, str(folder)).responses()
+
+
+def test_attempts_are_ranked_once_for_all_providers(spark, tmp_path, stored_plans):
+    def search(track_id, request_id, **columns):
+        body = {"tracks": {"items": [spotify_item(track_id)]}}
+        return response("spotify search_tracks", body, request_id, **columns)
+
+    rows = [
+        *lastfm_day(1, ["l"]),
+        search("retried", 1),
+        search("s", 1, attempt=2),
+        search("lost to an endpoint that is not extracted", 2),
+        response("deezer track", {}, 2, attempt=2),
+        search("lost to another provider's feed", 3),
+        response("deezer chart_tracks", {"data": deezer_items(50)}, 3, attempt=2),
+        search("lost to an attempt without an answer", 4),
+        response("spotify search_tracks", None, 4, attempt=2, status=None),
+        response("spotify artists_batch", {"artists": [None, {"id": "lead"}]}, 5),
+        response("spotify audio_features", {"audio_features": [{"id": None}, {"id": "s"}]}, 6),
+        response("spotify artist", {}, 7, day=2),
+    ]
+    extraction = extract(stored_responses(spark, tmp_path, rows + rows))
+    assert sum("attempt#" in plan and "Window" in plan for plan in stored_plans) == 1
+    assert_rows(
+        extraction.report().drop("unique_tracks"),
+        [
+            (june(1), "spotify", True, 1, 1, 1),
+            (june(1), "deezer", True, 50, 1, 50),
+            (june(1), "lastfm", True, 1, 1, 1),
+            (june(2), "spotify", True, 0, 0, 0),
+        ],
+    )
+    assert_rows(extraction.records[TRACKS].rows.where("ordinal = 0").select("track_id"), [("s",)])
+
+
+def test_loading_no_responses_changes_nothing(spark, raw):
+    assert load.load_responses(raw, responses(spark, [])).days == []
+    assert ids_by_day(raw, TRACKS) == {1: ["old"], 2: ["old"], 3: ["old"]}
+
+
 def test_an_archive_returns_every_value_unchanged_and_rejects_damage(spark, tmp_path):
     records = [
         artist(' "Quoted",\ttab\nline\\   é 🎵 ', genres=["", None], followers=2**63 - 1),

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tracklake.operators.frames import literal_rows, stack, summarise
 from tracklake.operators.numbering import number_rows
 from tracklake.providers.common import one_after_another
+from tracklake.providers.endpoints import track_feeds_of
 from tracklake.providers.registry import Provider, provider_named
+from tracklake.providers.responses import settle
 from tracklake.records import ARTISTS, AUDIO_FEATURES, ENTITIES, PROVIDERS, TRACKS, Entity
-from tracklake.scratch import checkpoint
+from tracklake.scratch import Workspace, checkpoint
 from tracklake.session import in_parallel
 from tracklake.sources.landing import LandingZone
 from tracklake.sources.raw import DayLoad
@@ -66,14 +68,15 @@ class Extraction:
 class _ProviderRun:
     """One provider's tracks, computed once, and the verdict on each of its captured days."""
 
-    def __init__(self, provider: Provider, responses: DataFrame):
+    def __init__(self, provider: Provider, pages: DataFrame, captures: DataFrame):
         self._provider = provider
-        self._responses = responses
-        self._tracks = checkpoint(provider.tracks(responses))
+        self._pages = pages
+        self._tracks = checkpoint(provider.tracks(pages))
+        days = captures.where(F.col("provider") == provider.NAME).select("run_date")
         evidence = [
-            responses.where(F.col("provider") == provider.NAME).select("run_date"),
+            days,
             self._tracks.select("run_date", "track_id"),
-            provider.complete_days(responses, self._tracks).selectExpr("run_date", "true AS fit"),
+            provider.complete_days(pages, self._tracks, days).selectExpr("run_date", "true AS fit"),
         ]
         self.verdicts = summarise(
             stack(evidence), ["run_date"], unique_tracks="count(track_id)", landed="count(fit) > 0"
@@ -86,7 +89,7 @@ class _ProviderRun:
             AUDIO_FEATURES: self._provider.audio_features,
         }[entity]
         accepted = F.col("run_date").isin([day.run_date for day in self.verdicts if day.landed])
-        return derive_from_tracks(self._responses, self._tracks).where(accepted)
+        return derive_from_tracks(self._pages, self._tracks).where(accepted)
 
 
 def between(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
@@ -98,6 +101,15 @@ def between(rows: DataFrame, first: date | None, last: date | None) -> DataFrame
     return rows
 
 
+def _shared_pages(responses: DataFrame, providers: Sequence[Provider], folder: str) -> DataFrame:
+    """The responses that ``providers`` read, settled once unless they have just one reader."""
+    feeds = [endpoint for provider in providers for endpoint in track_feeds_of(provider.NAME)]
+    lookups = [endpoint for provider in providers for endpoint in provider.LOOKUPS]
+    if len(providers) > 1 or lookups:
+        return settle(responses, [*feeds, *lookups], folder)
+    return responses
+
+
 def extract(responses: DataFrame, providers: Sequence[str] = PROVIDERS) -> Extraction:
     """Extract every captured day. Within a day, ordinals rise through ``providers`` in turn.
 
@@ -105,13 +117,16 @@ def extract(responses: DataFrame, providers: Sequence[str] = PROVIDERS) -> Extra
     """
     spark = responses.sparkSession
     chosen = [provider_named(name) for name in providers]
-    runs = in_parallel(spark, lambda provider: _ProviderRun(provider, responses), chosen)
+    # Numbering stores the records, so they outlast the workspace.
+    with Workspace(spark) as workspace:
+        pages = _shared_pages(responses, chosen, workspace.new_folder())
+        runs = in_parallel(spark, lambda provider: _ProviderRun(provider, pages, responses), chosen)
 
-    def numbered(entity: Entity) -> DataFrame:
-        records = one_after_another(run.accepted_records(entity) for run in runs.values())
-        return number_rows(records, ["run_date"], ["arrival"], "ordinal").drop("arrival")
+        def numbered(entity: Entity) -> DataFrame:
+            records = one_after_another(run.accepted_records(entity) for run in runs.values())
+            return number_rows(records, ["run_date"], ["arrival"], "ordinal").drop("arrival")
 
-    records = in_parallel(spark, numbered, ENTITIES)
+        records = in_parallel(spark, numbered, ENTITIES)
     days = _day_reports(runs, records)
     for day in days:
         if not day.landed:

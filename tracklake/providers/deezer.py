@@ -11,6 +11,7 @@ from tracklake.providers.responses import field, unwrap, with_default
 from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS
 
 NAME = "deezer"
+LOOKUPS = ()
 
 # A blocked client gets empty lists with status 200, so a day this thin counts as a failure.
 MIN_TRACKS_PER_DAY = 50
@@ -97,7 +98,7 @@ def audio_features(responses: DataFrame, day_tracks: DataFrame) -> DataFrame:
     )
 
 
-def complete_days(responses: DataFrame, day_tracks: DataFrame) -> DataFrame:
+def complete_days(responses: DataFrame, day_tracks: DataFrame, days: DataFrame) -> DataFrame:
     """The days with enough tracks."""
     counted = summarise(day_tracks, ["run_date"], tracks="count(*)")
     return counted.where(f"tracks >= {MIN_TRACKS_PER_DAY}")

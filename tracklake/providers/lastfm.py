@@ -12,6 +12,7 @@ from tracklake.providers.responses import field, final_attempts, unwrap, with_de
 from tracklake.records import ARTISTS, AUDIO_FEATURES, TRACKS
 
 NAME = "lastfm"
+LOOKUPS = (LASTFM_ARTISTS,)
 
 
 def count_or_zero(value: str) -> str:
@@ -87,7 +88,7 @@ def audio_features(responses: DataFrame, day_tracks: DataFrame) -> DataFrame:
     )
 
 
-def complete_days(responses: DataFrame, day_tracks: DataFrame) -> DataFrame:
+def complete_days(responses: DataFrame, day_tracks: DataFrame, days: DataFrame) -> DataFrame:
     """The days on which both charts answered, even if with nothing."""
     charts = [LASTFM_CHART, LASTFM_ARTISTS]
     usable = final_attempts(responses, charts, with_outcome).where("outcome = 'usable'")

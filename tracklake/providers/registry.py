@@ -12,11 +12,16 @@ from tracklake.providers.feeds import feed_items
 
 
 class Provider(Protocol):
-    """What each provider's module offers. ``day_tracks`` is the result of its ``tracks``."""
+    """What each provider's module offers.
+
+    ``day_tracks`` is the result of its ``tracks``, and ``days`` holds each ``run_date`` on which it
+    was captured. ``LOOKUPS`` are all endpoints that these functions read besides the track feeds.
+    """
 
     NAME: str
     IS_VALID_TRACK: str
     TRACK_ID: str
+    LOOKUPS: Sequence[Endpoint]
 
     def tracks(self, responses: DataFrame) -> DataFrame: ...
 
@@ -24,7 +29,9 @@ class Provider(Protocol):
 
     def audio_features(self, responses: DataFrame, day_tracks: DataFrame) -> DataFrame: ...
 
-    def complete_days(self, responses: DataFrame, day_tracks: DataFrame) -> DataFrame: ...
+    def complete_days(
+        self, responses: DataFrame, day_tracks: DataFrame, days: DataFrame
+    ) -> DataFrame: ...
 
 
 DEFAULT_PROVIDER = lastfm.NAME

@@ -22,6 +22,9 @@ ORIGIN = ("run_date", "provider", "endpoint")
 # Sorts a day's items of one provider in the order in which they arrived.
 ARRIVAL = "array(feed_rank, request_id, page, position)"
 
+# A column that marks responses which are all final attempts already.
+_SETTLED = "_settled"
+
 # Status 200 proves nothing: it can carry HTML, cut-off JSON or an error object.
 _OUTCOME = rf"""
     CASE
@@ -104,11 +107,24 @@ def final_attempts(
     whole bodies. Attempts logged under other endpoints compete with their keys alone.
     """
     wanted = any_of(endpoints)
+    if _SETTLED in responses.columns:
+        return condense(responses.where(wanted))
     rivals = responses.where(f"NOT ({wanted})").select(*ATTEMPT_KEY)
     attempts = stack([condense(responses.where(wanted)), rivals])
     return first_per_key(attempts, PAGE_KEY, ["attempt DESC"]).where("provider IS NOT NULL")
 
 
+def settle(responses: DataFrame, endpoints: Sequence[Endpoint], folder: str) -> DataFrame:
+    """Store the final attempts, to stand in for ``responses`` wherever ``endpoints`` are read.
+
+    Each endpoint is filed apart in the new ``folder``, so a reader scans only its own pages, and
+    :func:`final_attempts` does not rank them again.
+    """
+    pages = derive(final_attempts(responses, endpoints), **{_SETTLED: "true"})
+    pages.write.partitionBy("provider", "endpoint").parquet(folder)
+    return responses.sparkSession.read.schema(pages.schema).parquet(folder)
+
+
 def explode_items(pages: DataFrame, page_items: str) -> DataFrame:
     """One row per item, with where it came from and its ``arrival`` sort key."""
     place = (*PAGE_KEY, *ORIGIN, "request_arg", "feed_rank")

@@ -20,6 +20,7 @@ from tracklake.providers.responses import field, unwrap, with_default
 from tracklake.records import ARTISTS, AUDIO_FEATURES, AUDIO_MEASURES, TRACKS
 
 NAME = "spotify"
+LOOKUPS = (SPOTIFY_ARTISTS, SPOTIFY_FEATURES)
 
 _ID = as_text(field("id"))
 _NAME = as_text(field("name"))
@@ -112,6 +113,6 @@ def audio_features(responses: DataFrame, day_tracks: DataFrame) -> DataFrame:
     return first_seen(records, AUDIO_FEATURES).join(day_tracks.select(key), key, "left_semi")
 
 
-def complete_days(responses: DataFrame, day_tracks: DataFrame) -> DataFrame:
+def complete_days(responses: DataFrame, day_tracks: DataFrame, days: DataFrame) -> DataFrame:
     """Every captured day: one without valid tracks lands empty."""
-    return responses.where(f"provider = '{NAME}'").select("run_date")
+    return days
