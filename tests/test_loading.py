@@ -181,6 +181,26 @@ def test_attempts_are_ranked_once_for_all_providers(spark, tmp_path, stored_plan
     assert_rows(extraction.records[TRACKS].rows.where("ordinal = 0").select("track_id"), [("s",)])
 
 
+def test_one_pass_over_all_responses_finds_the_days_and_their_load_times(
+    spark, raw, tmp_path, stored_plans
+):
+    rows = [
+        *lastfm_day(1, ["a"]),
+        response("lastfm top_tracks", None, 100, attempt=0, status=None, fetched_at=at(1, 20)),
+        *lastfm_day(2, ["b"]),
+        response("radio playlist", {}, 1, day=2, fetched_at=at(2, 21)),
+        response("radio playlist", {}, 2, day=2, fetched_at=None),
+        response("spotify search_tracks", None, 3, day=3, status=500),
+        response("spotify search_tracks", {}, 3, day=4, attempt=2),
+    ]
+    load.load_responses(raw, stored_responses(spark, tmp_path, rows + rows))
+    for entity in ENTITIES:
+        stamps = raw.read(entity).select("run_date", "loaded_at")
+        assert_rows(stamps, [(june(1), at(1, 20)), (june(2), at(2, 21))])
+    scans = [line for plan in stored_plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("fetched_at#" in scan and "body#" not in scan for scan in scans) == 1
+
+
 def test_loading_no_responses_changes_nothing(spark, raw):
     assert load.load_responses(raw, responses(spark, [])).days == []
     assert ids_by_day(raw, TRACKS) == {1: ["old"], 2: ["old"], 3: ["old"]}

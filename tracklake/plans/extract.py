@@ -38,10 +38,14 @@ class DayReport:
 
 @dataclass(frozen=True)
 class Extraction:
-    """The numbered records of all accepted days, and a report on every captured day."""
+    """The numbered records of all accepted days, and a report on every captured day.
+
+    ``captures`` has the last ``fetched_at`` of each ``run_date`` and ``provider`` in the responses.
+    """
 
     records: Mapping[Entity, DayLoad]
     days: Sequence[DayReport]
+    captures: DataFrame
 
     @property
     def refused(self) -> list[DayReport]:
@@ -117,10 +121,12 @@ def extract(responses: DataFrame, providers: Sequence[str] = PROVIDERS) -> Extra
     """
     spark = responses.sparkSession
     chosen = [provider_named(name) for name in providers]
+    last_fetches = summarise(responses, ["run_date", "provider"], fetched_at="max(fetched_at)")
+    captures = checkpoint(last_fetches)
     # Numbering stores the records, so they outlast the workspace.
     with Workspace(spark) as workspace:
         pages = _shared_pages(responses, chosen, workspace.new_folder())
-        runs = in_parallel(spark, lambda provider: _ProviderRun(provider, pages, responses), chosen)
+        runs = in_parallel(spark, lambda provider: _ProviderRun(provider, pages, captures), chosen)
 
         def numbered(entity: Entity) -> DataFrame:
             records = one_after_another(run.accepted_records(entity) for run in runs.values())
@@ -132,7 +138,7 @@ def extract(responses: DataFrame, providers: Sequence[str] = PROVIDERS) -> Extra
         if not day.landed:
             log.warning("refused %s for %s: its answers are incomplete", day.run_date, day.source)
     loads = {entity: DayLoad(records[entity], _totals(days, entity)) for entity in ENTITIES}
-    return Extraction(loads, days)
+    return Extraction(loads, days, captures)
 
 
 def extract_to_folder(

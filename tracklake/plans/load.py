@@ -143,7 +143,8 @@ def load_responses(raw: RawLayer, responses: DataFrame) -> Extraction:
     each would erase the one before.
     """
     extraction = extract(responses)
-    load_times = capture_times(responses)
+    # With one row per day and provider, a single task sums them up without a shuffle.
+    load_times = capture_times(extraction.captures.coalesce(1))
 
     def as_raw(entity: Entity, load: DayLoad) -> DayLoad:
         text = F.to_json(F.struct(*entity.fields), {"ignoreNullFields": "false"})
