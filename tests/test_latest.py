@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import assert_same, at, june, raw_row, raw_table, track
+from tests.support import assert_rows, assert_same, at, june, raw_row, raw_table, track
 from tracklake.models.staging import STG_TRACKS
 from tracklake.plans.latest import LatestRecords
 from tracklake.records import TRACKS
@@ -83,6 +83,30 @@ def test_a_day_merged_just_before_a_stop_can_still_be_withdrawn(raw, stored, mon
     assert plays(stored.follow(load(raw, 2, "c"))) == {"a": 1, "c": 2}
 
 
+def test_a_small_new_day_is_added_without_reading_the_stored_records(raw, stored, tmp_path):
+    draw = random.Random(5)
+    keys = [f"t{draw.getrandbits(128):x}" for _ in range(2000)]
+    stored.follow(load(raw, 1, keys))
+    with unreadable(tmp_path / "staged" / "copy-1"):
+        staged = stored.follow(load(raw, 2, [keys[0], "new", "new", None]))
+    assert_rows(
+        staged.select("track_id", "play_count"),
+        (dict.fromkeys(keys, 1) | {keys[0]: 2, "new": 2}).items(),
+    )
+
+
+def test_a_ledger_that_was_cut_short_hides_no_withdrawal(spark, raw, stored, tmp_path):
+    def cut_ledger(lines):
+        ledger = str(tmp_path / "staged" / "_days")
+        folders.write_lines(spark, ledger, folders.read_lines(spark, ledger)[:lines])
+
+    stored.follow(load(load(raw, 1, "a"), 2, "ab"))
+    cut_ledger(2)
+    assert plays(stored.follow(raw)) == {"a": 2, "b": 2}
+    cut_ledger(1)
+    assert plays(stored.follow(load(raw, 2, "c"))) == {"a": 1, "c": 2}
+
+
 def test_a_changed_model_is_rebuilt(spark, raw, stored, tmp_path):
     stored.follow(load(raw, 1, "a"))
     widened = LatestRecords(SnapshotTable(spark, str(tmp_path / "staged")), STG_TRACKS)

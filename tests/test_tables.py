@@ -49,6 +49,15 @@ def test_a_large_table_is_rewritten_for_a_large_change_but_not_for_a_small_one(s
     assert_rows(base.read().groupBy("edition").count(), [(1, 2000), (3, 3000)])
 
 
+def test_a_large_change_is_combined_in_one_pass(spark, base, stored_plans):
+    stored = KeyedTable(base, ["id"], highest)
+    stored.upsert(table(spark, SCHEMA, [(1, 5), (2, None), (3, None), (4, 1)]))
+    stored.upsert(table(spark, SCHEMA, [(1, 2), (2, 7), (2, 7), (4, None), (5, 1), (5, 3)]))
+    assert_rows(base.read(), [(1, 5), (2, 7), (3, None), (4, 1), (5, 3)])
+    assert stored_plans[-1].count("FileScan") == 2
+    assert "Join" not in stored_plans[-1]
+
+
 def test_a_change_replaces_all_rows_of_its_keys_and_may_bring_a_column(spark, base):
     stored = KeyedTable(base, ["id"], max_share=1)
     for change in ([(1, 1), (1, 2), (2, 1)], [(1, 3), (1, 4), (1, 5)], [], [(1, 6), (1, None)]):

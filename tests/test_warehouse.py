@@ -121,6 +121,23 @@ def test_adding_a_day_twice_equals_adding_it_once_and_the_mart_reads_only_that_d
     assert re.search(r"PartitionFilters: \[[^\]]*run_date#\d+ = ", stored_plans[-1])
 
 
+def test_the_mart_gets_only_the_newest_days_files_also_once_that_day_is_emptied(
+    spark, warehouse, monkeypatch
+):
+    build, days_given = mart.build, []
+
+    def recording(fact):
+        days_given.append({re.search(r"run_date=([\d-]+)", file)[1] for file in fact.inputFiles()})
+        return build(fact)
+
+    monkeypatch.setattr(mart, "build", recording)
+    warehouse.raw.restore(nova_on(spark, 1, 2, 3))
+    warehouse.build_marts()
+    refresh.add_day(warehouse, nova_on(spark, 1, 2), june(3))
+    assert days_given == [{str(june(3))}, {str(june(2))}]
+    assert_rows(warehouse.table(FACT).read().select("track_id"), [("t1",), ("t2",)])
+
+
 def test_descriptions_are_published_can_be_extended_and_outlast_builds(spark, warehouse, layers):
     warehouse.raw.restore(nova_on(spark, 1))
     warehouse.build_marts()

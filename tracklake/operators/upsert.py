@@ -20,13 +20,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def upsert_combined(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], combine: Combine
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], combine: Combine, bulk: bool = False
 ) -> DataFrame:
     """Like :func:`upsert`, but ``combine`` decides what is kept of a key's rows from both sides.
 
     Only contested rows are combined: when the incoming keys are few enough for Spark to broadcast,
-    the other stored rows are never shuffled.
+    the other stored rows are never shuffled. Telling the two apart takes two joins, which does not
+    pay for a ``bulk`` of incoming rows. Then all rows are combined in one pass, so ``stored`` must
+    hold only rows that ``combine`` keeps.
     """
+    if bulk:
+        rows = stack([stored, incoming])
+        return combine(rows).select(rows.columns)
     keys = incoming.select(*key)
     kept = stored.join(keys, list(key), "left_anti").select(stored.columns)
     contested = stored.join(keys, list(key), "left_semi")

@@ -1,7 +1,7 @@
 """A staging model kept as a stored table, so that no job has to parse all of history again."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -43,18 +43,21 @@ class LatestRecords:
         if not intact:
             folders.write_lines(self._spark, self._ledger, [])
             self._table.replace(self._model.best(raw.read(self._model.entity)))
-        elif covered != set(digests.values()):
-            self._catch_up(raw, intact, changed=sorted(digests.keys() - intact))
-        folders.write_lines(self._spark, self._ledger, digests.values())
+        elif not self._reflects(digests.values()):
+            only_added = self._reflects(digests[day] for day in intact)
+            self._catch_up(raw, intact, sorted(digests.keys() - intact), only_added)
+        folders.write_lines(self._spark, self._ledger, self._entries(digests.values()))
         return self.read()
 
     def peek(self, raw: RawLayer) -> DataFrame:
         """What :meth:`follow` would return, without writing anything."""
-        if self._table.exists() and self._covered() == set(self._digests(raw).values()):
+        if self._table.exists() and self._reflects(self._digests(raw).values()):
             return self.read()
         return self._model.latest(raw.read(self._model.entity))
 
-    def _catch_up(self, raw: RawLayer, intact: Sequence[date], changed: Sequence[date]) -> None:
+    def _catch_up(
+        self, raw: RawLayer, intact: Sequence[date], changed: Sequence[date], only_added: bool
+    ) -> None:
         """Take in the ``changed`` days, and withdraw the stored records of days not ``intact``.
 
         A withdrawn record may have hidden an older one, and only to find those is history searched.
@@ -62,7 +65,7 @@ class LatestRecords:
         """
         model, stored = self._model, self._table.read()
         is_intact = F.col("run_date").isin(intact)
-        if stored.where(~is_intact).isEmpty():
+        if only_added or stored.where(~is_intact).isEmpty():
             self.merge(raw.read(model.entity, changed))
             return
 
@@ -81,6 +84,14 @@ class LatestRecords:
         )
         return compared.where("new IS NULL OR new < old").select(key)
 
+    def _reflects(self, digests: Iterable[str]) -> bool:
+        """Whether the table is known to hold the records of these days and of no others."""
+        return self._covered() == set(self._entries(digests))
+
+    def _entries(self, digests: Iterable[str]) -> list[str]:
+        """The ledger's lines. The last exposes a stop before or while the ledger was written."""
+        return [*digests, self._table.version()]
+
     def _covered(self) -> set[str]:
         return set(folders.read_lines(self._spark, self._ledger))
 

@@ -75,9 +75,14 @@ def add_day(warehouse: Warehouse, raw: Mapping[Entity, DataFrame], day: date) ->
 
     Only that day is parsed, and the settled versions of the dimension stay in their files.
     """
-    rows = {entity: between(table, day, day) for entity, table in raw.items()}
+
+    def day_of(table: DataFrame) -> DayLoad:
+        rows = between(table, day, day)
+        # Rows replace their day by themselves; only an empty day has to be named.
+        return DayLoad(rows, {} if rows.select("run_date").take(1) else {day: 0})
+
     with step(warehouse.spark, f"load {day}"):
-        warehouse.raw.replace_days({e: DayLoad(rows[e], {day: rows[e].count()}) for e in rows})
+        warehouse.raw.replace_days({entity: day_of(table) for entity, table in raw.items()})
     with step(warehouse.spark, "build the models"):
         warehouse.build_staging()
         warehouse.build_marts()

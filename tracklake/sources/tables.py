@@ -259,7 +259,8 @@ class KeyedTable:
     of them or they take up ``max_share`` of the table's bytes.
 
     ``combine`` reduces all rows of a key to those to keep, and must not care in which order or
-    portions it gets them. Without it, a change's rows replace all earlier rows with their key.
+    portions it gets them; rows that create or replace the table must be reduced already. Without
+    it, a change's rows replace all earlier rows with their key.
     """
 
     base: SnapshotTable
@@ -271,6 +272,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.base.exists()
 
+    def version(self) -> str:
+        """Text that changes with every completed write."""
+        return f"{len(self.base.labels())}+{self._change_count()} writes"
+
     def read(self) -> DataFrame:
         stored, count = self.base.read(), self._change_count()
         return self._with_changes(stored, count, stored.schema) if count else stored
@@ -288,9 +293,10 @@ class KeyedTable:
         incoming.write.parquet(folder, mode="overwrite")
 
         added = [column for column in incoming.schema if column.name not in stored.columns]
-        if added or number >= self.max_changes or self._share_of_changes() >= self.max_share:
+        bulk = self._share_of_changes() >= self.max_share
+        if added or number >= self.max_changes or bulk:
             columns = StructType([*stored.schema, *added])
-            self.replace(self._with_changes(stored, number, columns))
+            self.replace(self._with_changes(stored, number, columns, bulk))
         else:
             _commit(spark, self._changes_folder(), number, "upsert")
         return spark.read.schema(incoming.schema).parquet(folder)
@@ -307,12 +313,14 @@ class KeyedTable:
         total = folders.size_in_bytes(spark, self.base.location())
         return folders.size_in_bytes(spark, self._changes_folder()) / total
 
-    def _with_changes(self, stored: DataFrame, count: int, columns: StructType) -> DataFrame:
+    def _with_changes(
+        self, stored: DataFrame, count: int, columns: StructType, bulk: bool = False
+    ) -> DataFrame:
         root = self._changes_folder()
         numbered = [f"{root}/_change={number}" for number in range(1, count + 1)]
         reader = self.base.spark.read.schema(StructType(list(columns)).add("_change", "integer"))
         changes = reader.option("basePath", root).parquet(*numbered)
         if self.combine:
-            return upsert_combined(stored, changes.drop("_change"), self.key, self.combine)
+            return upsert_combined(stored, changes.drop("_change"), self.key, self.combine, bulk)
         ranked = derive(changes, _age=f"rank() {over(self.key, ['_change DESC'])}")
         return upsert(stored, ranked.where("_age = 1").drop("_age", "_change"), self.key)
